@@ -24,6 +24,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan among all cores if it would leave most of them idle, as one packed file does.
+
+    It pays off before work that costs much more per row than a shuffle, such as parsing text.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def run_together(
     spark: SparkSession, steps: Sequence[Callable], at_once: int | None = None
 ) -> list:

@@ -25,15 +25,25 @@ from uptake.operators.vectors import VECTOR
 _ORIGIN_ROWS = 101
 
 
-def co_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def co_moments(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """One row per group and ordered pair of columns, given by position in slot_a and slot_b.
 
     ``co_moment`` sums the products of the pair's deviations from their means over ``n_rows`` rows.
-    ``squares_a`` and ``squares_b`` sum the squared deviations of each.
+    ``squares_a`` and ``squares_b`` sum the squared deviations of each, and ``mean_a`` is the mean
+    of the first. The aggregates in ``also`` are computed in the same pass.
     """
-    shifted = _shift_per_group(rows, columns, by) if by else _shift(rows, columns)
-    sums = shifted.groupBy(*by).agg(_product_sums(len(columns)))
-    return _pairs(sums, len(columns), by)
+    if by:
+        rows, origins = _with_group_origins(rows, columns, by)
+    else:
+        head = rows.select(*columns).take(_ORIGIN_ROWS)
+        origins = [f"double('{origin}')" for origin in _origins(head, len(columns))]
+    shifts = [f"`{c}` - {origin} AS _{at}" for at, (c, origin) in enumerate(zip(columns, origins))]
+    kept_origins = F.expr(f"array({', '.join(f'first({o})' if by else o for o in origins)})")
+    groups = rows.selectExpr("*", *shifts).groupBy(*by)
+    sums = groups.agg(_product_sums(len(columns)), kept_origins.alias("_origins"), *also)
+    return _pairs(sums, len(columns))
 
 
 def vector_co_moments(rows: DataFrame, width: int, column: str = VECTOR) -> DataFrame:
@@ -43,7 +53,7 @@ def vector_co_moments(rows: DataFrame, width: int, column: str = VECTOR) -> Data
     its Arrow batches as matrices instead. Spark then adds up the tasks' sums cell by cell.
     """
     vectors = rows.select(column)
-    origin = np.array(_origins([row[0] for row in vectors.take(_ORIGIN_ROWS)], width))
+    origin = np.array(_origins([row[0] for row in vectors.take(_ORIGIN_ROWS)], width), float)
 
     def sum_products(batches):
         sums = np.zeros((width + 1, width + 1))
@@ -57,7 +67,8 @@ def vector_co_moments(rows: DataFrame, width: int, column: str = VECTOR) -> Data
     per_task = vectors.mapInArrow(sum_products, "cell long, total double")
     cells = per_task.groupBy("cell").agg(F.sum("total").alias("total"))
     in_order = F.sort_array(F.collect_list(F.struct("cell", "total")))
-    return _pairs(cells.agg(in_order["total"].alias("_sums")), width, ())
+    sums = cells.agg(in_order["total"].alias("_sums"), F.lit(origin).alias("_origins"))
+    return _pairs(sums, width)
 
 
 def covariance() -> Column:
@@ -109,48 +120,41 @@ def _origins(head: Sequence[Sequence[float]], width: int) -> list[float]:
     return [median_low(values) for values in zip(*head)] or [0] * width
 
 
-def _shift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    origins = _origins(rows.select(*columns).take(_ORIGIN_ROWS), len(columns))
-    shifted = [F.col(name) - float(origin) for name, origin in zip(columns, origins)]
-    return rows.select(*(value.alias(f"_{place}") for place, value in enumerate(shifted, start=1)))
-
-
-def _shift_per_group(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _with_group_origins(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
     """Give each group its own origins: the whole numbers nearest its means, within its range."""
-    keyed = rows.withColumn("_group", F.struct(*by))
+    keyed, names = rows.withColumn("_group", F.struct(*by)), [f"`_origin_{c}`" for c in columns]
     middles = [
-        F.expr(f"greatest(min(`{c}`), least(max(`{c}`), rint(avg(`{c}`)))) AS _origin_{place}")
-        for place, c in enumerate(columns, start=1)
+        F.expr(f"greatest(min(`{c}`), least(max(`{c}`), rint(avg(`{c}`)))) AS {name}")
+        for c, name in zip(columns, names)
     ]
-    origins = broadcast_if_small(keyed.groupBy("_group").agg(*middles))
-    shifted = [f"`{c}` - _origin_{place} AS _{place}" for place, c in enumerate(columns, start=1)]
-    return keyed.join(origins, "_group").select(*by, *map(F.expr, shifted))
+    return keyed.join(broadcast_if_small(keyed.groupBy("_group").agg(*middles)), "_group"), names
 
 
 def _product_sums(width: int) -> Column:
     """The lower triangle of the sums of products, row by row, as one array."""
-    factors = ["1D", *(f"_{place}" for place in range(1, width + 1))]
+    factors = ["1D", *(f"_{at}" for at in range(width))]
     sums = [f"sum({a} * {b})" for row, a in enumerate(factors) for b in factors[: row + 1]]
     return F.expr(f"array({', '.join(sums)}) AS _sums")
 
 
-def _pairs(sums: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
-    def cell(row: str, column: str) -> str:
-        return f"get(_sums, int(({row}) * ({row} + 1) div 2 + {column}))"
+def _pairs(sums: DataFrame, width: int) -> DataFrame:
+    """Unfold the array ``_sums``, in which the column of ones counts as slot -1."""
+
+    def product(high: str, low: str = "-1") -> str:
+        return f"get(_sums, int(({high} + 1) * ({high} + 2) div 2 + {low} + 1))"
 
     def centred(high: str, low: str) -> str:
-        high, low = f"{high} + 1", f"{low} + 1"
-        return f"{cell(high, low)} - try_divide({cell(high, '0')} * {cell(low, '0')}, n_rows)"
+        return f"{product(high, low)} - try_divide({product(high)} * {product(low)}, n_rows)"
 
     slots = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
     counted = sums.withColumn("n_rows", F.expr("bigint(coalesce(get(_sums, 0), 0))"))
     pairs = counted.withColumn("slot_a", slots).withColumn("slot_b", slots)
-    return pairs.select(
-        *by,
-        "slot_a",
-        "slot_b",
-        "n_rows",
-        F.expr(centred("greatest(slot_a, slot_b)", "least(slot_a, slot_b)")).alias("co_moment"),
-        F.expr(centred("slot_a", "slot_a")).alias("squares_a"),
-        F.expr(centred("slot_b", "slot_b")).alias("squares_b"),
+    return pairs.selectExpr(
+        "* EXCEPT (_sums, _origins)",
+        f"_origins[slot_a] + try_divide({product('slot_a')}, n_rows) AS mean_a",
+        f"{centred('greatest(slot_a, slot_b)', 'least(slot_a, slot_b)')} AS co_moment",
+        f"{centred('slot_a', 'slot_a')} AS squares_a",
+        f"{centred('slot_b', 'slot_b')} AS squares_b",
     )

@@ -38,8 +38,10 @@ class Components:
         covariances = np.zeros((width, width))
         for slot_a, slot_b, n_rows, co_moment in cells:
             covariances[slot_a, slot_b] = co_moment / (n_rows - 1) if n_rows > 1 else 0.0
-        eigenvalues, eigenvectors = np.linalg.eigh(covariances)
-        leading = eigenvectors.T[::-1][:k]
+        # With the largest variances first, one huge column does not blur the smaller components.
+        order = np.argsort(-covariances.diagonal(), kind="stable")
+        eigenvalues, eigenvectors = np.linalg.eigh(covariances[np.ix_(order, order)])
+        leading = eigenvectors[np.argsort(order)].T[::-1][:k]
         signs = np.sign(leading[np.arange(k), np.abs(leading).argmax(axis=1)])
         return cls(leading * signs[:, None], eigenvalues[::-1][:k], float(covariances.trace()))
 

@@ -1,79 +1,88 @@
 """Profile labelled rows before training, at once or file by file as exports come in."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.execution import small_frame, spread
 from uptake.functions.statistics import MOMENT_NOISE, zero_below
-from uptake.operators.columns import name_slots
+from uptake.operators.columns import melt, name_slots
 from uptake.operators.correlation import co_moments, mixed_pearson
 from uptake.operators.encoding import Encoding
 from uptake.operators.ordering import Order, Running, running_totals
-from uptake.operators.summary import describe
-from uptake.sources.csv_lines import CsvLayout, classify_lines
+from uptake.sources.csv_lines import CsvLayout, classify_lines, list_files, read_files
 from uptake.sources.stored_tables import AppendTable
 
-_FILE_SCHEMA = """
-    file_name string, first_line_no long, last_line_no long, n_rows long, positives long,
-    features array<struct<low: long, high: long, mean: double, variance: double, covariance: double>>
+_MOMENTS_SCHEMA = """
+    file_name string, slot int, first_line_no long, last_line_no long, n_rows long, positives long,
+    min_value long, max_value long, mean double, variance double, covariance double
 """
 
 
 def profile(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """One row per coded column: its summary, and in ``corr_<feature>`` its ``mixed_pearson``.
 
-    The label has a summary but no correlations.
+    The label has a summary but no correlations. The rows, which must be valid, are read once.
     """
-    features = encoding.features
-    pairs = co_moments(rows, features).select("slot_a", "slot_b", mixed_pearson().alias("r"))
-    cells = [
-        F.max(F.when(F.col("slot_b") == slot, F.col("r"))).alias(f"corr_{name}")
-        for slot, name in enumerate(features)
-    ]
-    matrix = name_slots(pairs.groupBy("slot_a").agg(*cells), features, "slot_a")
-    summaries = describe(rows, encoding.columns).join(matrix, "feature", "left")
-    return summaries.withColumnsRenamed({"feature": "column_name", "n_values": "n_rows"})
+    columns, features = encoding.columns, encoding.features
+    ranges = ", ".join(f"struct(min(`{c}`) AS min_value, max(`{c}`) AS max_value)" for c in columns)
+    pairs = co_moments(rows, columns, also=[F.expr(f"array({ranges}) AS ranges")])
+    summaries = pairs.select(
+        "slot_a",
+        "n_rows",
+        F.expr("ranges[slot_a].min_value AS min_value"),
+        F.expr("ranges[slot_a].max_value AS max_value"),
+        F.col("mean_a").alias("mean_value"),
+        F.expr("sqrt(try_divide(squares_a, n_rows - 1))").alias("stddev_value"),
+        "slot_b",
+        F.when(F.col("slot_a") < len(features), mixed_pearson()).alias("r"),
+    )
+    cells = [f"max(r) FILTER (WHERE slot_b = {at}) AS `corr_{c}`" for at, c in enumerate(features)]
+    table = summaries.groupBy(*summaries.columns[:-2]).agg(*map(F.expr, cells))
+    return name_slots(table, columns, "slot_a", "column_name")
 
 
 class StoredProfile:
     """A profile of labelled exports that grows with each load of files.
 
-    Only a few moments per file are stored. They merge exactly, so no file is ever read again.
+    Only a few moments per file and feature are stored. They merge, so no file is read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: CsvLayout) -> None:
-        self._layout = layout
-        self._files = AppendTable(spark, folder, _FILE_SCHEMA)
+        self._spark, self._layout = spark, layout
+        self._moments = AppendTable(spark, folder, _MOMENTS_SCHEMA)
+
+    def add_folder(self, path: str) -> None:
+        """Add the CSV files under ``path`` that are new, after all known ones; open no others."""
+        stored = self._moments.read()
+        listed = [(name,) for name in list_files(self._spark, path)]
+        unknown = small_frame(self._spark, listed, "file_name string").join(stored, "file_name", "anti")
+        if new_files := [row.file_name for row in unknown.collect()]:
+            last_line_no = stored.agg(F.max("last_line_no")).first()[0] or 0
+            self.add(read_files(self._spark, new_files, first_line_no=last_line_no + 1))
 
     def add(self, lines: DataFrame) -> None:
         """Add the files in a lines table, each of them whole. A known file changes nothing."""
         encoding = self._layout.encoding
-        moments = [
-            F.struct(
-                F.min(name).alias("low"),
-                F.max(name).alias("high"),
-                F.avg(name).alias("mean"),
-                F.var_pop(name).alias("variance"),
-                F.covar_pop(name, encoding.label).alias("covariance"),
-            )
-            for name in encoding.features
-        ]
-        files = (
-            classify_lines(lines, self._layout)
-            .groupBy("file_name")
+        classified = classify_lines(spread(lines), self._layout)
+        moments = (
+            melt(classified, encoding.features, keep=["file_name", "line_no", encoding.label])
+            .groupBy("file_name", "slot")
             .agg(
                 F.min("line_no").alias("first_line_no"),
                 F.max("line_no").alias("last_line_no"),
-                F.count(encoding.label).alias("n_rows"),
+                F.count("value").alias("n_rows"),
                 F.sum(encoding.label).alias("positives"),
-                F.array(*moments).alias("features"),
+                F.min("value").alias("min_value"),
+                F.max("value").alias("max_value"),
+                F.avg("value").alias("mean"),
+                F.var_pop("value").alias("variance"),
+                F.covar_pop("value", encoding.label).alias("covariance"),
             )
         )
-        new_files = files.join(self._files.read(), "file_name", "left_anti")
-        self._files.append(new_files, batch=len(self._files.batches()))
-
-    def next_line_no(self) -> int:
-        """The number to give the first line of a load that follows all stored ones."""
-        return (self._files.read().agg(F.max("last_line_no")).first()[0] or 0) + 1
+        new_moments = moments.join(self._moments.read(), ["file_name", "slot"], "anti")
+        self._moments.append(new_moments, batch=len(self._moments.batches()))
 
     def history(self) -> DataFrame:
         """Per file and feature, the profile of the well-formed lines up to and including that file.
@@ -81,26 +90,24 @@ class StoredProfile:
         Files count in the order of their first lines. ``response_r`` is the feature's Pearson
         correlation with the label.
         """
-        files = self._files.read().where("n_rows > 0")
-        # Moments about the first file's means add up across files and stay precise.
-        first_means = files.agg(F.min_by("features.mean", "first_line_no")).scalar()
-        cells = files.select("*", F.posexplode("features").alias("slot", "cell"))
-        cells = cells.withColumn("shift", F.col("cell.mean") - first_means[F.col("slot")])
+        moments = self._moments.read().where("n_rows > 0")
+        # Moments about the first file's means, one per feature, add up and stay precise.
+        origins = moments.groupBy("slot").agg(F.min_by("mean", "first_line_no").alias("origin"))
         so_far = running_totals(
-            cells.drop("features"),
-            Order.of(files, "first_line_no"),
+            moments.join(F.broadcast(origins), "slot").withColumn("shift", F.expr("mean - origin")),
+            Order.of(moments, "first_line_no"),
             n=_per_feature("n_rows"),
             p=_per_feature("positives"),
-            low=_per_feature("cell.low", F.min),
-            high=_per_feature("cell.high", F.max),
-            total=_per_feature("n_rows * cell.mean"),
+            low=_per_feature("min_value", F.min),
+            high=_per_feature("max_value", F.max),
+            total=_per_feature("n_rows * mean"),
             shifts=_per_feature("n_rows * shift"),
-            squares=_per_feature("n_rows * (cell.variance + shift * shift)"),
-            products=_per_feature("n_rows * cell.covariance + positives * shift"),
+            squares=_per_feature("n_rows * (variance + shift * shift)"),
+            products=_per_feature("n_rows * covariance + positives * shift"),
         )
-        varies, spread = F.expr("low < high"), F.expr("squares - shifts * shifts / n")
-        deviation = F.when(varies, F.sqrt(spread / F.expr("n - 1"))).when(F.col("n") > 1, 0.0)
-        scale = F.sqrt(spread * F.expr("p / n * (n - p)"))
+        varies, squares = F.expr("low < high"), F.expr("squares - shifts * shifts / n")
+        deviation = F.when(varies, F.sqrt(squares / F.expr("n - 1"))).when(F.col("n") > 1, 0.0)
+        scale = F.sqrt(squares * F.expr("p / n * (n - p)"))
         correlation = F.when(varies, F.try_divide(F.expr("products - shifts * p / n"), scale))
         profiles = so_far.select(
             "file_name",
@@ -115,5 +122,5 @@ class StoredProfile:
         return name_slots(profiles, self._layout.encoding.features)
 
 
-def _per_feature(expression: str, combine=F.sum) -> Running:
+def _per_feature(expression: str, combine: Callable = F.sum) -> Running:
     return Running(F.expr(expression), ["slot"], combine)

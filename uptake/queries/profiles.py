@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.insurance import (
-    CATEGORY_WORDS,
     FEATURES,
     LABEL,
     LABELLED,
+    MEASURES,
     RECIPE,
+    SEGMENTS,
     TRAINING_CSV,
     UNLABELLED,
 )
@@ -92,8 +93,8 @@ def pca_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_bin_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each numeric feature splits into as many equally filled bins as the forest uses."""
-    numeric = [name for name in FEATURES if name not in CATEGORY_WORDS]
-    return bin_boundaries(read_table(spark, data_dir, "policyholders"), numeric, ForestSettings.bins)
+    rows = read_table(spark, data_dir, "policyholders")
+    return bin_boundaries(rows, [*MEASURES, *SEGMENTS], ForestSettings.bins)
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

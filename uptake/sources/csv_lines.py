@@ -5,12 +5,15 @@ The exports have no quoting or escaping: a line is split at every comma. The ope
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from uptake.execution import spread
 from uptake.functions.coding import LABEL_PATTERN, NUMBER_PATTERN, category_code, whole_part
 from uptake.operators.encoding import Encoding
 from uptake.sources.storage import materialize, scratch_folder
@@ -64,21 +67,32 @@ def scan_fields(spark: SparkSession, path: str, layout: CsvLayout, set_aside: st
 
     Lines with too few or too many fields are written to the new folder ``set_aside`` instead.
     """
-    lines = _text_files(spark, path).select(_file_name(), "line_text")
+    lines = _text_files(spark, [path]).select(_file_name(), "line_text")
     lines.where(~_has_all_fields(layout)).write.parquet(set_aside)
     return split_fields(lines, layout).drop("file_name")
 
 
-def read_lines(spark: SparkSession, path: str, first_line_no: int = 1) -> DataFrame:
-    """Read a CSV file or folder as a lines table. A path ending in ``.parquet`` already is one.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file or folder as a lines table. A path ending in ``.parquet`` already is one."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(LINES_SCHEMA).parquet(path)
+    return read_files(spark, [path])
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that reading ``path`` would open, as they are named in ``file_name``."""
+    uris = _text_files(spark, [path]).inputFiles()
+    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in uris)
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], first_line_no: int = 1) -> DataFrame:
+    """Read UTF-8 text files or folders as a lines table.
 
     ``line_no`` runs through the files in the order of their names, and ``file_line_no`` starts
     anew in each. Large files are read in splits side by side, so only a line's place within its
     split is known at first. The lines are stored with it, and then offset by the splits before.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES_SCHEMA).parquet(path)
-    placed = _text_files(spark, path).select(
+    placed = _text_files(spark, paths).select(
         _file_name(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
@@ -177,17 +191,18 @@ def land(lines: DataFrame, layout: CsvLayout, folder: str | None = None) -> Land
     """
     spark = lines.sparkSession
     folder = folder or f"{scratch_folder(spark, 'landing')}/lines"
-    classified = classify_lines(drop_header_rows(lines, layout), layout)
+    classified = classify_lines(spread(drop_header_rows(lines, layout)), layout)
     classified.write.partitionBy("status").parquet(folder)
     return separate(spark.read.schema(classified.schema).parquet(folder), layout)
 
 
-def _text_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("line_text string").text(path, recursiveFileLookup=True)
+def _text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.schema("line_text string").text(list(paths), recursiveFileLookup=True)
 
 
 def _file_name() -> Column:
-    return F.col("_metadata.file_path").alias("file_name")
+    """The file's path. Spark gives it as a URI, in which a plus sign stands for itself."""
+    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name")
 
 
 def _fields() -> Column:

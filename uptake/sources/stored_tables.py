@@ -59,9 +59,13 @@ class AppendTable:
         """The numbers of the stored loads."""
         return self._batches.numbers()
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether the load with this number is stored."""
+        return exists(self._spark, self._batches.path(batch))
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as load number ``batch``, unless that load is stored already."""
-        if not exists(self._spark, self._batches.path(batch)):
+        if not self.has_batch(batch):
             with self._batches.publishing(batch) as staging:
                 rows.select(*self._schema.names).write.parquet(staging)
 

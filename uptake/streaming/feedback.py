@@ -11,7 +11,7 @@ from uptake.insurance import REPLY_WAIT
 from uptake.operators.encoding import CLASSES
 from uptake.operators.replies import match_replies
 from uptake.sources.stored_tables import AppendTable
-from uptake.streaming.runner import start_stream
+from uptake.streaming.runner import append_batch, start_stream
 
 # Times are kept as microseconds, for which Parquet files carry statistics that prune reads.
 _EVENT_SCHEMA = "is_reply boolean, number long, id long, micros long, verdict long, model_name string"
@@ -45,7 +45,7 @@ class ReplyMatching:
         return start_stream(events, self._checkpoint, self._write, every)
 
     def _write(self, events: DataFrame, batch: int) -> None:
-        self._history.append(events, batch)
+        append_batch(events, batch, {self._history: events})
         new = self._history.read([batch])
         earlier = self._within_reach(new, [n for n in self._history.batches() if n < batch])
         # A pair is found in the batch that brings the later of its two rows.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from uptake.execution import run_together
+from uptake.execution import spread
 from uptake.sources.csv_lines import (
     ACCEPTED,
     HEADER,
@@ -15,7 +15,7 @@ from uptake.sources.csv_lines import (
     separate,
 )
 from uptake.sources.stored_tables import AppendTable
-from uptake.streaming.runner import start_stream
+from uptake.streaming.runner import append_batch, start_stream
 
 
 class LineIngestion:
@@ -32,8 +32,7 @@ class LineIngestion:
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of lines. Of a header line only the place is kept, for the tally."""
-        classified = classify_lines(lines, self._layout)
-        return start_stream(classified, f"{self._folder}/checkpoint", self._write, every)
+        return start_stream(lines, f"{self._folder}/checkpoint", self._write, every)
 
     def tally(self, total: str) -> DataFrame:
         """Per file, what became of its lines, and in ``total`` the sum of that accepted column."""
@@ -48,11 +47,9 @@ class LineIngestion:
             F.sum(total).alias("total"),
         )
 
-    def _write(self, classified: DataFrame, batch: int) -> None:
+    def _write(self, lines: DataFrame, batch: int) -> None:
+        classified = classify_lines(spread(lines), self._layout)
         rows, malformed = separate(classified, self._layout)
-        appends = [
-            lambda: self.accepted.append(rows, batch),
-            lambda: self.quarantine.append(malformed, batch),
-            lambda: self._headers.append(classified.where(F.col("status") == HEADER), batch),
-        ]
-        run_together(self._spark, appends)
+        headers = classified.where(F.col("status") == HEADER)
+        outputs = {self.accepted: rows, self.quarantine: malformed, self._headers: headers}
+        append_batch(classified, batch, outputs)

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from uptake.execution import run_together
 from uptake.functions.features import Bounds
 from uptake.insurance import RECIPE, UNLABELLED
 from uptake.plans.model import ResponseModel, saved_versions
 from uptake.sources.storage import exists, publishing, read_text, write_text
 from uptake.sources.stored_tables import AppendTable, KeyedTable
 from uptake.sources.tables import SCHEMAS
-from uptake.streaming.runner import start_stream
+from uptake.streaming.runner import append_batch, start_stream
 
 
 class CurrentProspects:
@@ -52,11 +51,11 @@ class _DeliveryJob(ABC):
         return start_stream(deliveries, f"{self._folder}/checkpoint", self._write, every)
 
     def _write(self, deliveries: DataFrame, batch: int) -> None:
-        appends = [
-            lambda: self.results.append(self._process(UNLABELLED.valid_rows(deliveries)), batch),
-            lambda: self.quarantine.append(UNLABELLED.invalid_rows(deliveries), batch),
-        ]
-        run_together(self._spark, appends)
+        outputs = {
+            self.results: self._process(UNLABELLED.valid_rows(deliveries)),
+            self.quarantine: UNLABELLED.invalid_rows(deliveries),
+        }
+        append_batch(deliveries, batch, outputs)
 
     @abstractmethod
     def _process(self, valid: DataFrame) -> DataFrame:

@@ -41,8 +41,8 @@ class Retraining(LineIngestion):
         self.model_folder = f"{folder}/model"
         self.decisions = AppendTable(spark, f"{folder}/decisions", _DECISION_SCHEMA)
 
-    def _write(self, classified: DataFrame, batch: int) -> None:
-        super()._write(classified, batch)
+    def _write(self, lines: DataFrame, batch: int) -> None:
+        super()._write(lines, batch)
         if batch in self.decisions.batches():
             return
         rows = self.accepted.read()
@@ -73,8 +73,8 @@ class LineScoring(LineIngestion):
         self._model_folder, self._version, self._model = model_folder, None, None
         self.scores = AppendTable(spark, f"{folder}/scores", _SCORE_SCHEMA)
 
-    def _write(self, classified: DataFrame, batch: int) -> None:
-        super()._write(classified, batch)
+    def _write(self, lines: DataFrame, batch: int) -> None:
+        super()._write(lines, batch)
         newest = saved_versions(self._spark, self._model_folder).latest()
         if newest != self._version:
             self._model = ResponseModel.load(self._spark, self._model_folder, newest)

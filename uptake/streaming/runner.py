@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from uptake.execution import cached
+from uptake.execution import cached, run_together
+from uptake.sources.stored_tables import AppendTable
 
 # State grows with the feed, so it belongs on the executors' disks rather than on their heaps.
 STATE_SETTINGS = {
@@ -14,6 +16,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for Spark's progress report would cost a lookup before each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,19 +33,29 @@ def start_stream(
     With an interval such as ``every="1 minute"`` the query keeps running. Without, it works off
     what has arrived and ends.
     """
-
-    def write_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            write_batch(batch, number)
-            # State is saved as rows flow, so they must flow even if a repeated batch is skipped.
-            batch.write.format("noop").mode("append").save()
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_cached)
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
     with _defaults(stream.sparkSession, STATE_SETTINGS):
         return writer.start(checkpointLocation=checkpoint)
 
 
+def append_batch(batch: DataFrame, number: int, outputs: Mapping[AppendTable, DataFrame]) -> None:
+    """Append rows that derive from one micro-batch to their tables, computing the batch once."""
+    appends = [
+        partial(table.append, rows, number)
+        for table, rows in outputs.items()
+        if not table.has_batch(number)
+    ]
+    if len(appends) > 1:
+        with cached(batch):
+            run_together(batch.sparkSession, appends)
+    elif appends:
+        appends[0]()
+    else:
+        # State is saved as rows flow, so those of a repeated batch must flow although none is kept.
+        batch.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A query copies them as it starts."""
