@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. Every customer and every corrupted line is made up for the tests."""
+"""Small tables full of odd rows. All customers and corrupted lines are made up for the tests."""
 
 import math
 import random
@@ -25,7 +25,12 @@ FIELDS = {
     "training_lines": _LINES,
     "scoring_lines": _LINES,
     "policyholders": [("id", pa.int64()), *_FEATURES, ("response", pa.int64())],
-    "prospects": [("delivery_id", pa.int64()), ("id", pa.int64()), *_FEATURES, ("updated_at", _TIME)],
+    "prospects": [
+        ("delivery_id", pa.int64()),
+        ("id", pa.int64()),
+        *_FEATURES,
+        ("updated_at", _TIME),
+    ],
     "prediction_log": [
         ("entry_id", pa.int64()),
         ("model_name", pa.string()),
@@ -122,7 +127,8 @@ def _spoiled(dice: random.Random, features: dict) -> dict:
 
 
 def _lines(dice: random.Random, header: str, count: int) -> list[dict]:
-    strays = ["", "   ", "\t", header, header.lower(), f"{header} ", "," * header.count(","), "x" * 9_000]
+    strays = ["", "   ", "\t", header, header.lower(), f"{header} "]
+    strays += ["," * header.count(","), "x" * 9_000]
     lines = [{"line_no": -5, "file_name": "only a header.csv", "line_text": header}]
     for place in range(count):
         features = _features(dice)
@@ -180,9 +186,9 @@ def _entry(dice: random.Random, key: int) -> dict:
 
 
 def _reply(dice: random.Random, key: int) -> dict:
-    replied_at = None if dice.random() < 0.1 else _time(dice)
+    time = None if dice.random() < 0.1 else _time(dice)
     response = dice.choice([None, -1, 0, 0, 1, 1, 1])
-    return {"reply_id": key, "id": _customer_id(dice), "replied_at": replied_at, "response": response}
+    return {"reply_id": key, "id": _customer_id(dice), "replied_at": time, "response": response}
 
 
 def _vector(dice: random.Random, key: int) -> dict:

@@ -55,7 +55,7 @@ def test_validation_sets_the_exit_status(run, exports, tmp_path):
     assert run("validate", exports[0]) == 1
 
 
-def test_profiles_and_queries_are_shown_or_written(spark, run, exports, small_dir, tmp_path, capsys):
+def test_tables_are_shown_or_written(spark, run, exports, small_dir, tmp_path, capsys):
     run("profile", exports[0], tmp_path / "store")
     assert "annual_premium" in capsys.readouterr().out
     run("query", "describe_columns", small_dir, "--output", tmp_path / "summary")
@@ -70,6 +70,7 @@ def test_a_saved_model_serves_the_other_commands(spark, run, small_dir, tmp_path
     run("score", small_dir, model, tmp_path / "batch")
     run("export-forest", model, "--output", tmp_path / "nodes")
     run("follow", "score-prospects", small_dir, tmp_path / "stream", "--model", model)
-    batch, stream = (spark.read.parquet(f"{tmp_path}/{t}") for t in ("batch/scores", "stream/results"))
+    batch = spark.read.parquet(f"{tmp_path}/batch/scores")
+    stream = spark.read.parquet(f"{tmp_path}/stream/results")
     assert not batch.isEmpty() and batch.subtract(stream.select(*batch.columns)).isEmpty()
     assert spark.read.parquet(str(tmp_path / "nodes")).where("node_no = 0").count() == 3

@@ -37,7 +37,8 @@ def test_the_leftmost_fault_decides(spark):
         f"{GOOD}0": ("bad_label", "response"),
         TRAINING_HEADER.lower(): ("unknown_category", "gender"),
     }
-    found = csv_lines.malformed_lines(lines_of(spark, [GOOD, TRAINING_HEADER, *faults]), TRAINING_CSV)
+    lines = lines_of(spark, [GOOD, TRAINING_HEADER, *faults])
+    found = csv_lines.malformed_lines(lines, TRAINING_CSV)
     assert {row.line_text: (row.reason, row.column_name) for row in found.collect()} == faults
 
 
@@ -48,11 +49,12 @@ def test_strict_mode_names_line_and_column(spark):
 
 
 def test_landing_stores_rows_and_quarantine(spark, tmp_path):
-    folder = tmp_path / "landed"
-    landed = csv_lines.land(lines_of(spark, [TRAINING_HEADER, GOOD, "a;b"]), TRAINING_CSV, str(folder))
+    lines, folder = lines_of(spark, [TRAINING_HEADER, GOOD, "a;b"]), tmp_path / "landed"
+    landed = csv_lines.land(lines, TRAINING_CSV, str(folder))
     assert rows_of(landed.rows) == [(2, "export.csv", *GOOD_VALUES)]
     assert rows_of(landed.quarantine) == [(3, "export.csv", "a;b", "field_count", None)]
-    assert {path.name for path in folder.glob("status=*")} == {"status=accepted", "status=quarantined"}
+    subfolders = {path.name for path in folder.glob("status=*")}
+    assert subfolders == {"status=accepted", "status=quarantined"}
 
 
 def test_files_are_numbered_across_splits_endings_and_compression(spark, tmp_path):
@@ -73,7 +75,7 @@ def test_files_are_numbered_across_splits_endings_and_compression(spark, tmp_pat
         for number, text in enumerate(texts[name], start=1)
     ]
     assert lines == [(line_no, *place) for line_no, place in enumerate(places, start=1)]
-    assert csv_lines.list_files(spark, str(tmp_path)) == [f"file:{tmp_path}/{name}" for name in texts]
+    assert csv_lines.list_files(spark, str(tmp_path)) == sorted({line[1] for line in lines})
 
 
 def test_scanning_keeps_text_as_it_is_and_sets_miscounted_lines_aside(spark, tmp_path):

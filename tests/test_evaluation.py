@@ -5,7 +5,6 @@ from datetime import timedelta
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.sql import functions as F
 
 from tests.helpers import duckdb_rows, rows_of
 from tests.made_up import START
@@ -18,8 +17,8 @@ TABLES = pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"
 
 MONTHLY_AREAS = """
 WITH scored AS (
-    SELECT model_name, date_trunc('month', make_timestamp(epoch_us(scored_at)))::DATE AS month_start,
-           label, score
+    SELECT model_name, label, score,
+           date_trunc('month', make_timestamp(epoch_us(scored_at)))::DATE AS month_start
     FROM prediction_log WHERE label IN (0, 1) AND score BETWEEN 0 AND 1),
 areas AS (
     SELECT model_name, month_start, avg((sign(p.score - n.score) + 1) / 2) AS area
@@ -67,7 +66,8 @@ def test_the_estimated_area_holds_where_scores_crowd(spark):
 @TABLES
 def test_bootstrap_bounds_lie_about_two_standard_errors_out(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    intervals = {r[:2]: r[2:] for r in rows_of(predictions.bootstrap_metric_intervals(spark, data_dir))}
+    rows = rows_of(predictions.bootstrap_metric_intervals(spark, data_dir))
+    intervals = {row[:2]: row[2:] for row in rows}
     models = rows_of(duckdb_rows(data_dir, predictions_sql.MODEL_METRICS))
     assert len(intervals) == 3 * len(models)
 

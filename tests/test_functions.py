@@ -25,7 +25,8 @@ def apply(spark, expression, values, kind="long"):
 
 def test_numbers_are_cut_toward_zero(spark):
     texts = ["28", "28.0", "28.9", "-28.9", " +07. ", "0.99999999999999999999", "9" * 15]
-    assert apply(spark, coerce_integer(F.col("x")), texts, "string") == [28, 28, 28, -28, 7, 0, 10**15 - 1]
+    numbers = apply(spark, coerce_integer(F.col("x")), texts, "string")
+    assert numbers == [28, 28, 28, -28, 7, 0, 10**15 - 1]
 
 
 def test_other_text_is_no_number(spark):
@@ -35,7 +36,8 @@ def test_other_text_is_no_number(spark):
 
 def test_words_are_matched_exactly(spark):
     code = category_code(F.col("x"), ("No", "Yes"))
-    assert apply(spark, code, ["Yes", "No", "yes", "No ", None], "string") == [1, 0, None, None, None]
+    words = ["Yes", "No", "yes", "No ", None]
+    assert apply(spark, code, words, "string") == [1, 0, None, None, None]
 
 
 def test_zero_gets_the_first_code():
@@ -48,7 +50,8 @@ def test_zero_gets_the_first_code():
     [([2630, 24327, 42507, 145414], [0, 30, 55, 200]), ([5, 5], [100, 100]), ([0, 97], [0, 199])],
 )
 def test_scaling_agrees_with_mllib(spark, values, expected):
-    assert apply(spark, minmax_scale(F.col("x"), Bounds(min(values), max(values)), 200), values) == expected
+    bounds = Bounds(min(values), max(values))
+    assert apply(spark, minmax_scale(F.col("x"), bounds, 200), values) == expected
     vectors = small_frame(spark, [(v,) for v in values], "x long").select(model_vector(["x"]))
     scaler = MinMaxScaler(inputCol="features", outputCol="scaled", max=200).fit(vectors)
     scaled = scaler.transform(vectors).select(vector_to_array("scaled")[0].cast("long"))
@@ -56,12 +59,14 @@ def test_scaling_agrees_with_mllib(spark, values, expected):
 
 
 def test_scaling_does_not_clip(spark):
-    assert apply(spark, minmax_scale(F.col("x"), Bounds(0, 400), 200), [-3, 1000, None]) == [-1, 500, None]
+    scaled = minmax_scale(F.col("x"), Bounds(0, 400), 200)
+    assert apply(spark, scaled, [-3, 1000, None]) == [-1, 500, None]
 
 
 def test_buckets_are_cut_toward_zero(spark):
     ages = [20, 29, 30, 77, -15, 2**62 + 5]
-    assert apply(spark, bucket_fixed_width(F.col("x"), 10), ages) == [20, 20, 30, 70, -10, 2**62 - 4]
+    decades = apply(spark, bucket_fixed_width(F.col("x"), 10), ages)
+    assert decades == [20, 20, 30, 70, -10, 2**62 - 4]
 
 
 @pytest.mark.parametrize(
@@ -95,7 +100,8 @@ def test_metrics_from_counts(spark):
 
 def test_days_are_utc_days_also_before_the_epoch(spark):
     times = [datetime(2025, 3, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)]
-    assert apply(spark, utc_date(F.col("x")), times, "timestamp") == [date(2025, 3, 1), date(1969, 12, 31)]
+    days = apply(spark, utc_date("x"), times, "timestamp")
+    assert days == [date(2025, 3, 1), date(1969, 12, 31)]
 
 
 @pytest.mark.parametrize("mean", [0.15, 0.5, 12.0])

@@ -24,7 +24,9 @@ def frame(rows):
     return rows.toArrow().to_pandas()
 
 
-def column(data_dir, sql):
+def keys_of(data_dir, source, key, condition="true"):
+    """The distinct keys in one of the common table expressions, in order."""
+    sql = f"WITH {source} SELECT DISTINCT {key} FROM {source.split()[0]} WHERE {condition}"
     return sorted(duckdb_rows(data_dir, sql).column(0).to_pylist())
 
 
@@ -37,9 +39,10 @@ def assert_consistent_scores(table):
     assert (table.prediction == (table.score > 0.5)).all()
 
 
-def assert_follows_response_rates(data_dir, sources, known, unknown, key, predicted):
+def assert_follows_response_rates(data_dir, labelled, unlabelled, key, predicted):
     """Groups that respond often are picked, those that hardly do are not, and equal rows agree."""
-    scored = f"{unknown} JOIN predicted USING ({key})"
+    sources, known = f"{labelled}, {unlabelled}", labelled.split()[0]
+    scored = f"{unlabelled.split()[0]} JOIN predicted USING ({key})"
     groups = f"""
         WITH {sources}
         SELECT rate / (SELECT avg(response) FROM {known}), picked
@@ -56,23 +59,22 @@ def assert_follows_response_rates(data_dir, sources, known, unknown, key, predic
 
 def test_the_whole_job_predicts_every_scoring_line(spark, sample_dir):
     result = models.train_and_score(spark, sample_dir).toArrow()
-    line_nos = column(sample_dir, f"WITH {SCORING} SELECT line_no FROM scoring")
-    assert [row[:2] for row in rows_of(result)] == [(n, at) for at, n in enumerate(line_nos, start=1)]
+    line_nos = keys_of(sample_dir, SCORING, "line_no")
+    assert rows_of(result.select(["id", "line_no"])) == list(enumerate(line_nos, start=1))
     predicted = result.rename_columns({"response": "prediction"})
-    sources = f"{TRAINING}, {SCORING}"
-    assert_follows_response_rates(sample_dir, sources, "training", "scoring", "line_no", predicted)
+    assert_follows_response_rates(sample_dir, TRAINING, SCORING, "line_no", predicted)
 
 
 def test_the_baseline_forest_checks_well(spark, sample_dir):
     table = frame(models.forest_fit(spark, sample_dir))
-    assert sorted(table.line_no) == column(sample_dir, f"WITH {TRAINING} SELECT line_no FROM training")
+    assert sorted(table.line_no) == keys_of(sample_dir, TRAINING, "line_no")
     assert_consistent_scores(table)
     assert balanced_accuracy(table[table.side == "check"]) >= FLOOR
 
 
 def test_tuning_validates_ten_candidates_on_the_same_rows(spark, sample_dir):
     table = frame(models.forest_tune(spark, sample_dir)).sort_values("max_bins")
-    [n_lines] = column(sample_dir, f"WITH {TRAINING} SELECT count(*) FROM training")
+    n_lines = len(keys_of(sample_dir, TRAINING, "line_no"))
     assert list(table.max_bins) == list(range(20, 30))
     assert (table.tp + table.fn).nunique() == (table.fp + table.tn).nunique() == 1
     assert (table[["tp", "fp", "fn", "tn"]].sum(axis=1) / n_lines).between(0.12, 0.17).all()
@@ -94,11 +96,10 @@ def test_tuning_validates_ten_candidates_on_the_same_rows(spark, sample_dir):
 )
 def test_prospects_are_scored_with_a_saved_model(spark, sample_dir, query, wanted):
     scores = query(spark, sample_dir).toArrow()
-    expected = column(sample_dir, f"WITH {DELIVERIES} SELECT delivery_id FROM deliveries WHERE {wanted}")
+    expected = keys_of(sample_dir, DELIVERIES, "delivery_id", wanted)
     assert sorted(scores["delivery_id"].to_pylist()) == expected
     assert_consistent_scores(scores.to_pandas())
-    sources = f"{HOLDERS}, {DELIVERIES}"
-    assert_follows_response_rates(sample_dir, sources, "holders", "deliveries", "delivery_id", scores)
+    assert_follows_response_rates(sample_dir, HOLDERS, DELIVERIES, "delivery_id", scores)
 
 
 def test_a_loaded_model_scores_as_before_and_invalid_prospects_are_kept(spark, odd_dir, tmp_path):
@@ -152,7 +153,8 @@ def test_the_tuned_forest_exports_as_twenty_full_binary_trees(spark, odd_dir):
 def test_a_forest_with_nothing_to_learn_scores_all_rows_alike(spark, label, expected):
     rows = spark.range(2_000).selectExpr("id", "7L AS x", f"{label} AS y")
     model = fit_model(rows, Recipe(("x",)), "id", "y")
-    assert rows_of(model.score(rows).select("score").distinct()) == [(pytest.approx(expected, abs=0.02),)]
+    [(score,)] = rows_of(model.score(rows).select("score").distinct())
+    assert score == pytest.approx(expected, abs=0.02)
     assert model.export(spark).where("split_feature IS NULL").count() == 20
 
 
@@ -162,8 +164,9 @@ def test_training_without_rows_says_so(spark, empty_dir):
 
 
 def test_importances_rank_the_strongest_feature_first(spark, sample_dir):
-    table = frame(models.forest_feature_importance(spark, sample_dir)).sort_values("importance_rank")
-    statistics = dict(row[:2] for row in rows_of(duckdb_rows(sample_dir, selection_sql.FEATURE_TESTS)))
+    table = frame(models.forest_feature_importance(spark, sample_dir).orderBy("importance_rank"))
+    tests = duckdb_rows(sample_dir, selection_sql.FEATURE_TESTS)
+    statistics = dict(rows_of(tests.select(["feature", "statistic"])))
     assert dict(zip(table.feature, table.statistic)) == pytest.approx(statistics)
     assert list(table.importance_rank) == list(range(1, 10))
     assert table.importance.is_monotonic_decreasing and table.importance.sum() == pytest.approx(1)
@@ -172,7 +175,7 @@ def test_importances_rank_the_strongest_feature_first(spark, sample_dir):
 
 def test_every_fold_checks_well(spark, sample_dir):
     table = frame(models.forest_cross_validation(spark, sample_dir))
-    assert sorted(table.id) == column(sample_dir, f"WITH {HOLDERS} SELECT id FROM holders")
+    assert sorted(table.id) == keys_of(sample_dir, HOLDERS, "id")
     assert_consistent_scores(table)
     for fold in range(5):
         assert (table.fold_no == fold).mean() == pytest.approx(0.2, abs=0.011)
@@ -181,7 +184,8 @@ def test_every_fold_checks_well(spark, sample_dir):
 
 def test_no_label_reaches_the_scores_of_its_own_fold(spark, odd_dir):
     def first_fold(rows):
-        scores = experiments.cross_validate(rows, RECIPE, "id", LABEL, 2, settings=ForestSettings(3))
+        small = ForestSettings(trees=3)
+        scores = experiments.cross_validate(rows, RECIPE, "id", LABEL, folds=2, settings=small)
         return rows_of(scores.where("fold_no = 0").select("id", "score"))
 
     rows = inputs.valid_policyholders(spark, odd_dir)
@@ -192,7 +196,7 @@ def test_no_label_reaches_the_scores_of_its_own_fold(spark, odd_dir):
 
 def test_wide_vectors_are_all_scored(spark, sample_dir):
     table = frame(models.forest_wide_vectors(spark, sample_dir))
-    assert sorted(table.id) == column(sample_dir, f"WITH {ELEMENTS} SELECT DISTINCT id FROM elements")
+    assert sorted(table.id) == keys_of(sample_dir, ELEMENTS, "id")
     assert ((table.side == "unlabelled") == ~table.label.isin([0, 1])).all()
     assert_consistent_scores(table)
     assert balanced_accuracy(table[table.side == "check"]) >= FLOOR
@@ -202,7 +206,7 @@ def test_weights_find_the_rare_class(spark, sample_dir):
     table = frame(models.compare_imbalance_handling(spark, sample_dir)).set_index("variant_name")
     assert sorted(table.index) == ["both", "oversampling", "plain", "weights"]
     assert (table.tp + table.fn).nunique() == (table.fp + table.tn).nunique() == 1
-    assert [*set(table.n_valid)] == column(sample_dir, f"WITH {HOLDERS} SELECT count(*) FROM holders")
+    assert set(table.n_valid) == {len(keys_of(sample_dir, HOLDERS, "id"))}
     for variant in ("weights", "both"):
         assert table.balanced_accuracy[variant] >= FLOOR and table.tp[variant] >= table.tp["plain"]
 
@@ -234,8 +238,9 @@ def brute_force_tree(table):
         if not options or min(options)[0] == impurity(rows):
             return [(*size, None, None)]
         _, slot, cut = min(options)
-        left, right = rows[rows[:, slot] <= cut], rows[rows[:, slot] > cut]
-        return [(*size, RECIPE.outputs[slot], cut), *grow(2 * node, left), *grow(2 * node + 1, right)]
+        goes_left = rows[:, slot] <= cut
+        children = grow(2 * node, rows[goes_left]) + grow(2 * node + 1, rows[~goes_left])
+        return [(*size, RECIPE.outputs[slot], cut), *children]
 
     return sorted(grow(1, table))
 

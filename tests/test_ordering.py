@@ -15,8 +15,9 @@ from uptake.operators.ordering import Order, Running, number_rows, running_total
 def test_running_totals_equal_those_of_a_window(spark):
     dice = random.Random(1)
     scores = [0.5, 0.5, 0.0, -0.0, None, math.nan, math.inf, -math.inf, 5e-324, -5e-324]
+    teams = ["a", "a", "b", None]
     values = [
-        (dice.choice(["a", "a", "b", None]), dice.choice([*scores, dice.random()]), key, key % 7 - 3)
+        (dice.choice(teams), dice.choice([*scores, dice.random()]), key, key % 7 - 3)
         for key in dice.sample(range(10**6), 3_000)
     ]
     rows = small_frame(spark, values, "team string, score double, key long, x long").repartition(5)

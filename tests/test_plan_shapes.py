@@ -5,16 +5,24 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import executed_plan, settings
+from tests.helpers import assert_same_rows, executed_plan, settings
 from uptake.insurance import REPLY_WAIT
 from uptake.operators.replies import label_from_replies, match_replies
-from uptake.queries import balance, exports, features, models, predictions, profiles, selection, wide
+from uptake.operators.skew import hot_keys
+from uptake.queries import (
+    balance,
+    exports,
+    features,
+    models,
+    predictions,
+    profiles,
+    selection,
+    wide,
+)
 
-EAGER_SKEW_SPLITTING = {
+PLAIN_SHUFFLE_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.enabled": "false",
 }
 
 
@@ -66,13 +74,17 @@ def test_the_roc_curve_counts_its_scores_once(spark, small_dir):
 
 
 @pytest.mark.parametrize("relate", [label_from_replies, match_replies])
-def test_a_hot_customer_is_split_over_tasks(spark, relate):
-    rows = spark.range(90_000, numPartitions=8)
-    moment = F.timestamp_micros(F.pmod(F.xxhash64("id"), F.lit(10**12)))
-    entries = rows.select(F.expr("IF(id % 3 = 0, 7, id) AS id"), moment.alias("scored_at"))
-    replies = rows.select("id", moment.alias("replied_at"))
-    with settings(spark, EAGER_SKEW_SPLITTING):
-        assert "skew=true" in executed_plan(relate(entries, replies, REPLY_WAIT))
+def test_hot_customers_are_spread_over_tasks_with_the_same_result(spark, relate):
+    rows = spark.range(30_000, numPartitions=8).withColumn("time", F.timestamp_seconds("id"))
+    entries = rows.selectExpr("IF(id % 3 = 0, 29999, id) AS id", "time AS scored_at")
+    replies = rows.selectExpr("IF(id % 3 = 0, 1, id) AS id", "time AS replied_at")
+    hot = [hot_keys(entries, "id"), hot_keys(replies, "id")]
+    assert hot == [[29_999], [1]]
+    with settings(spark, PLAIN_SHUFFLE_JOINS):
+        salted = relate(entries, replies, REPLY_WAIT, *hot[: 2 if relate is match_replies else 1])
+        sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+    assert_same_rows(salted, relate(entries, replies, REPLY_WAIT))
 
 
 def test_training_leaves_nothing_cached(spark, small_dir):

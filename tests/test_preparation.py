@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.helpers import assert_same_rows, duckdb_rows, rows_of
+from tests.helpers import assert_same_rows, duckdb_rows
 from uptake.execution import small_frame
 from uptake.insurance import LABELLED, RECIPE
 from uptake.operators import sampling
@@ -39,7 +39,7 @@ def test_strict_encoding_names_the_column(spark):
     values = (1, *made_up.customer(vehicle_damage="yes").values(), 0)
     rows = small_frame(spark, [values], SCHEMAS["policyholders"])
     assert LABELLED.invalid_rows(rows).first().invalid_column == "vehicle_damage"
-    with pytest.raises(PySparkException, match="column vehicle_damage holds the unlisted word 'yes'"):
+    with pytest.raises(PySparkException, match="vehicle_damage holds the unlisted word 'yes'"):
         LABELLED.encode(rows, strict=True).collect()
 
 
@@ -51,8 +51,8 @@ def test_missing_columns_are_named(spark):
 
 
 def test_fitted_codes_hold_for_scoring_and_refitted_ones_move(spark, tmp_path):
-    schema = "flag long, amount long, noise long, y long"
-    rows = small_frame(spark, [(-2, 0, 1, 0), (0, 0, 1, 0), (2, 50, 1, 1), (4, 100, 1, 1)] * 5, schema)
+    values = [(-2, 0, 1, 0), (0, 0, 1, 0), (2, 50, 1, 1), (4, 100, 1, 1)] * 5
+    rows = small_frame(spark, values, "flag long, amount long, noise long, y long")
     fitted = Preparation.fit(rows, Recipe(("flag", "amount", "noise"), scaled={"amount": 10}), "y")
     assert fitted.selected == ("flag", "amount")
     assert fitted.categories == {"flag": (0, -2, 2, 4), "amount": (0, 5, 10)}
@@ -60,18 +60,24 @@ def test_fitted_codes_hold_for_scoring_and_refitted_ones_move(spark, tmp_path):
     assert load_preparation(spark, str(tmp_path)) == fitted
 
     scoring = small_frame(spark, [(1, 100, 4), (1, 900, 7)], "noise long, amount long, flag long")
-    for preparation, expected in ((fitted, [[3, 2], [4, 3]]), (fitted.refit(scoring), [[0, 0], [1, 1]])):
-        assert [list(row.features) for row in preparation.transform(scoring).collect()] == expected
+
+    def vectors(preparation):
+        return [list(row.features) for row in preparation.transform(scoring).collect()]
+
+    assert vectors(fitted) == [[3, 2], [4, 3]]
+    assert vectors(fitted.refit(scoring)) == [[0, 0], [1, 1]]
 
 
 def test_a_late_fifth_value_makes_a_column_continuous(spark):
-    rows = spark.range(5_000).selectExpr("IF(id = 4999, 9, id % 4) AS late", "id % 4 - 1 AS few", "id")
+    columns = ["id", "IF(id = 4999, 9, id % 4) AS late", "id % 4 - 1 AS few"]
+    rows = spark.range(5_000).selectExpr(*columns)
     assert fit_categories(rows, rows.columns) == {"few": (0, -1, 1, 2)}
 
 
 def test_vector_codes_agree_with_mllib(spark, sample_dir):
     slots = unpack(inputs.wide_vectors(spark, sample_dir), 40)
-    vectors = slots.withColumns({n: F.col(n) + 0.0 for n in wide.SLOTS}).select(model_vector(wide.SLOTS))
+    without_negative_zero = slots.withColumns({name: F.col(name) + 0.0 for name in wide.SLOTS})
+    vectors = without_negative_zero.select(model_vector(wide.SLOTS))
     maps = VectorIndexer(inputCol="features", maxCategories=4).fit(vectors).categoryMaps
     expected = {f"slot_{slot}": sorted(codes, key=codes.get) for slot, codes in maps.items()}
     indexed = wide.index_categoricals(spark, sample_dir)
@@ -114,8 +120,8 @@ def test_splitting_first_learns_from_the_training_side_alone(spark, request, tab
 
 def test_training_sets_repeat_copies_and_mark_categories(spark, small_dir):
     sets = inputs.export_training_sets(spark, small_dir)
-    appearances = sets.training.union(sets.check).groupBy("line_no").agg(F.count("*").alias("copies"))
-    assert_same_rows(appearances, sets.rows.select("line_no", "copies"))
+    appearances = sets.training.union(sets.check).groupBy("line_no").count()
+    assert_same_rows(appearances.toDF("line_no", "copies"), sets.rows.select("line_no", "copies"))
     assert sets.training.join(sets.check, "line_no").isEmpty()
     assert list(sets.feature_names) == [n for n in RECIPE.outputs if n in sets.feature_names]
     marked = sets.training.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
@@ -161,7 +167,8 @@ def test_samples_hold_only_whole_numbered_responders(spark, request, tables):
 @TABLES
 def test_oversampling_keeps_all_rows_and_copies_only_responders(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    rows, enlarged = read_table(spark, data_dir, "policyholders"), balance.oversample_minority(spark, data_dir)
+    rows = read_table(spark, data_dir, "policyholders")
+    enlarged = balance.oversample_minority(spark, data_dir)
     assert_same_rows(enlarged.where("copy_no = 0").drop("copy_no"), rows)
     copies, responders = enlarged.where("copy_no > 0").drop("copy_no"), rows.where("response = 1")
     assert copies.subtract(responders).isEmpty()
@@ -169,8 +176,10 @@ def test_oversampling_keeps_all_rows_and_copies_only_responders(spark, request,
 
 
 def test_oversampling_tips_the_weights_toward_the_responders(spark, sample_dir):
-    report = {(r.side, r.label): r for r in balance.training_balance_report(spark, sample_dir).collect()}
-    sizes = dict(inputs.labelled_policyholders(spark, sample_dir).groupBy("response").count().collect())
+    rows = balance.training_balance_report(spark, sample_dir).collect()
+    report = {(row.side, row.label): row for row in rows}
+    labelled = inputs.labelled_policyholders(spark, sample_dir)
+    sizes = dict(labelled.groupBy("response").count().collect())
     for label, size in sizes.items():
         assert report["training", label].n_rows + report["check", label].n_rows == size
         assert report["check", label].weight == pytest.approx(1 - size / sum(sizes.values()))

@@ -74,7 +74,8 @@ def test_chi_square_agrees_with_mllib(spark, sample_dir):
     rows = inputs.derived_policyholders(spark, sample_dir)
     vectors = rows.select("response", model_vector(RECIPE.outputs))
     ours = {test.feature: test for test in selection.chi_square_test(spark, sample_dir).collect()}
-    for slot, p_value, dof, statistic in ChiSquareTest.test(vectors, "features", "response", True).collect():
+    theirs = ChiSquareTest.test(vectors, "features", "response", flatten=True)
+    for slot, p_value, dof, statistic in theirs.collect():
         test = ours[RECIPE.outputs[slot]]
         assert tuple(test)[1:] == pytest.approx((statistic, dof, p_value), abs=1e-6)
 
@@ -84,11 +85,11 @@ def test_correlations_survive_huge_offsets_and_tiny_scales(spark):
     rows = spark.range(5, numPartitions=3).selectExpr(*(f"{e} AS {n}" for n, e in columns.items()))
     expected = [1.0, -1.0, np.corrcoef(np.arange(5), np.arange(5) ** 2)[0, 1], None]
     narrow = correlation.co_moments(rows, list(columns))
-    grouped = correlation.co_moments(rows.withColumn("g", F.lit(None).cast("int")), [*columns], ["g"])
+    grouped = correlation.co_moments(rows.selectExpr("*", "int(NULL) AS g"), list(columns), ["g"])
     packed = correlation.vector_co_moments(rows.select(pack([*columns]).alias("features")), 4)
-    measures = [correlation.pearson(), correlation.mixed_pearson(), correlation.covariance(), "mean_a"]
+    measures = [correlation.pearson(), correlation.mixed_pearson(), correlation.covariance()]
     for pairs in (narrow, grouped, packed):
-        with_x = pairs.where("slot_a = 0").orderBy("slot_b").select(*measures).collect()
+        with_x = pairs.where("slot_a = 0").orderBy("slot_b").select(*measures, "mean_a").collect()
         assert [row[0] for row in with_x] == pytest.approx(expected)
         assert tuple(with_x[0]) == pytest.approx((1.0, 0.8, 2.0, 2.0))
 
@@ -124,10 +125,12 @@ def test_projection_and_scatter_agree_with_numpy(spark, request, tables):
     assert [row[0] for row in actual] == table[:, 0].tolist()
     np.testing.assert_allclose([row[1:] for row in actual], points, rtol=1e-6, atol=1e-6)
 
-    cells = [tuple(cell) for cell in np.floor(points[:, :2] / 10).astype(int).tolist()]
-    positives = Counter(cell for cell, response in zip(cells, table[:, -1]) if response)
-    expected = sorted((*cell, n, positives[cell]) for cell, n in Counter(cells).items())
-    assert rows_of(profiles.pca_scatter_grid(spark, data_dir)) == expected
+    grids = {profiles.pca_scatter_grid: (2, 10), profiles.pca_scatter_cubes: (3, 20)}
+    for query, (axes, size) in grids.items():
+        cells = [tuple(cell) for cell in np.floor(points[:, :axes] / size).astype(int).tolist()]
+        positives = Counter(cell for cell, response in zip(cells, table[:, -1]) if response)
+        expected = sorted((*cell, n, positives[cell]) for cell, n in Counter(cells).items())
+        assert rows_of(query(spark, data_dir)) == expected
 
 
 @TABLES

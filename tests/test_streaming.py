@@ -44,7 +44,8 @@ def feed(spark, tmp_path):
             for table in tables:
                 made_up.add_file(inbox, table, rows[table][part::3])
             job = make_job(spark, str(folder))
-            job.start(*(stream_table(spark, str(inbox), table) for table in tables)).awaitTermination()
+            streams = [stream_table(spark, str(inbox), table) for table in tables]
+            job.start(*streams).awaitTermination()
             if part == 1:
                 forget_last_commit(folder)
         return job
@@ -73,7 +74,8 @@ def test_stored_tables_end_as_one_pass_would_leave_them(feed, odd_dir, make_job,
 
 def test_no_line_is_lost_or_doubled(feed, odd_dir):
     job = feed(lambda spark, folder: LineIngestion(spark, folder, SCORING_CSV), "scoring_lines")
-    assert rows_of(job.tally("annual_premium")) == rows_of(duckdb_rows(odd_dir, feeds_sql.FILE_TALLIES))
+    expected = duckdb_rows(odd_dir, feeds_sql.FILE_TALLIES)
+    assert rows_of(job.tally("annual_premium")) == rows_of(expected)
     assert job.quarantine.read().where("line_text IS NULL OR reason IS NULL").isEmpty()
 
 
@@ -136,7 +138,7 @@ def test_only_a_better_forest_replaces_the_saved_one(spark, tmp_path):
 
     # The first labels are noise. The later ones follow a rule that one batch teaches in full.
     loads = [(range(100), lambda _: [dice.randrange(2)])]
-    loads += [(range(n, n + 900), lambda features: [int(features["age"] >= 50)]) for n in (100, 1_000)]
+    loads += [(range(n, n + 900), lambda row: [int(row["age"] >= 50)]) for n in (100, 1_000)]
     for step, (line_nos, response) in enumerate(loads):
         training = Retraining(spark, str(tmp_path / "training"), settings=ForestSettings(trees=5))
         training.start(deliver("training_lines", line_nos, response)).awaitTermination()
@@ -146,7 +148,8 @@ def test_only_a_better_forest_replaces_the_saved_one(spark, tmp_path):
 
     decisions = training.decisions.read().select("version", "is_promoted")
     assert rows_of(decisions) == [(0, True), (1, True), (2, False)]
-    assert rows_of(scoring.scores.read().select("line_no", "model_version")) == [(0, 0), (1, 1), (2, 1)]
+    versions = scoring.scores.read().select("line_no", "model_version")
+    assert rows_of(versions) == [(0, 0), (1, 1), (2, 1)]
 
 
 def test_retraining_scores_every_well_formed_line(spark, odd_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Results smaller than these are floating-point noise and are reported as 0.
 MOMENT_NOISE = 1e-9
 TEST_NOISE = 1e-6
+SKETCH_GROUPS = 256
 
 
 def zero_below(value: Column, noise: float) -> Column:
@@ -45,6 +46,11 @@ def summary_aggregates(value: Column) -> list[Column]:
     ]
 
 
+def sketch_group() -> Column:
+    """A key for merging sketches in two steps, so that no task gets one from every input split."""
+    return (F.spark_partition_id() % SKETCH_GROUPS).alias("_sketch_group")
+
+
 def values_if_few(column: str, limit: int) -> Column:
     """Aggregate distinct values into an array if there are at most ``limit``, else into null.
 

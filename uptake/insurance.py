@@ -7,10 +7,7 @@ from uptake.operators.preparation import Recipe
 from uptake.sources.csv_lines import CsvLayout
 
 # The header lines of the unlabelled and the labelled export.
-SCORING_HEADER = (
-    "id,Gender,Age,Driving_License,Region_Code,Previously_Insured,"
-    "Vehicle_Age,Vehicle_Damage,Annual_Premium,Policy_Sales_Channel,Vintage"
-)
+SCORING_HEADER = "id,Gender,Age,Driving_License,Region_Code,Previously_Insured,Vehicle_Age,Vehicle_Damage,Annual_Premium,Policy_Sales_Channel,Vintage"
 TRAINING_HEADER = f"{SCORING_HEADER},Response"
 
 # The words of each category column. A word's code is its position.

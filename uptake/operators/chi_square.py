@@ -19,7 +19,7 @@ MAX_P_VALUE = 0.5
 def value_counts(
     rows: DataFrame, columns: Sequence[str | Column], label: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count ``n_rows`` and ``positives`` per group, ``slot`` and ``value``. Works on streams too."""
+    """Count ``n_rows`` and ``positives`` per group, ``slot`` and ``value``, also in a stream."""
     cells = melt(rows, columns, keep=[*by, label]).groupBy(*by, "slot", "value")
     return cells.agg(F.count("*").alias("n_rows"), F.count_if(F.col(label) == 1).alias("positives"))
 
@@ -47,8 +47,9 @@ def chi_square(counts: DataFrame, by: Sequence[str] = (), also: Sequence[Column]
     )
     excess = (F.col("_whole") - whole) + (F.col("_fraction") - fraction)
     dof = F.expr("IF(positives > 0 AND positives < n_rows, _values - 1, 0)")
-    statistic = F.when(dof > 0, excess * F.expr("n_rows / positives * n_rows / (n_rows - positives)"))
-    tests = totals.withColumns({"statistic": F.greatest(statistic, F.lit(0.0)), "dof": dof})
+    scale = F.expr("n_rows / positives * n_rows / (n_rows - positives)")
+    statistic = F.when((dof > 0) & (excess > 0), excess * scale).otherwise(0.0)
+    tests = totals.withColumns({"statistic": statistic, "dof": dof})
     tail = F.when(F.col("dof") > 0, chi_square_tail(F.col("statistic"), F.col("dof")))
     return (
         tests.withColumn("p_value", tail.otherwise(1.0))

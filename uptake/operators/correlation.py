@@ -124,12 +124,14 @@ def _with_group_origins(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str]
 ) -> tuple[DataFrame, list[str]]:
     """Give each group its own origins: the whole numbers nearest its means, within its range."""
-    keyed, names = rows.withColumn("_group", F.struct(*by)), [f"`_origin_{c}`" for c in columns]
+    names = [f"`_origin_{column}`" for column in columns]
     middles = [
         F.expr(f"greatest(min(`{c}`), least(max(`{c}`), rint(avg(`{c}`)))) AS {name}")
         for c, name in zip(columns, names)
     ]
-    return keyed.join(broadcast_if_small(keyed.groupBy("_group").agg(*middles)), "_group"), names
+    origins = rows.groupBy(*(F.col(key).alias(f"_group_{key}") for key in by)).agg(*middles)
+    same_group = [F.col(key).eqNullSafe(F.col(f"_group_{key}")) for key in by]
+    return rows.join(broadcast_if_small(origins), same_group), names
 
 
 def _product_sums(width: int) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions import metrics
+from uptake.functions.statistics import sketch_group
 from uptake.operators.encoding import CLASSES
 from uptake.operators.ordering import Order, Running, running_totals
 
@@ -55,13 +56,7 @@ def roc_curve(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_auc(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact chance that a positive outscores a negative, with ties counting half."""
-    wins = F.sum(F.expr("negatives * (tp - positives / 2)"))
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    area = F.try_divide(wins, positives.cast("double") * negatives)
-    groups = threshold_counts(rows, by).groupBy(*by)
-    return groups.agg(
-        positives.alias("positives"), negatives.alias("negatives"), area.alias("roc_auc")
-    )
+    return _area(threshold_counts(rows, by).withColumn("ahead", F.expr("tp - positives / 2")), by)
 
 
 def best_threshold(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -71,7 +66,7 @@ def best_threshold(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     really tie. The highest threshold wins a tie.
     """
     candidates = threshold_counts(rows, by).where("tp_total > 0 AND fp_total > 0")
-    complete = candidates.withColumns({"fn": F.expr("tp_total - tp"), "tn": F.expr("fp_total - fp")})
+    complete = candidates.selectExpr("*", "tp_total - tp AS fn", "fp_total - fp AS tn")
     merit = F.expr("CAST(tp AS DECIMAL(19, 0)) * fp_total + CAST(tn AS DECIMAL(19, 0)) * tp_total")
     best = F.max(F.struct(merit.alias("merit"), "threshold", *metrics.CELLS))
     winners = complete.groupBy(*by).agg(best.alias("_best")).select(*by, "_best.*").drop("merit")
@@ -99,30 +94,36 @@ def gains(rows: DataFrame, key: str, by: Sequence[str], tiers: int = 10) -> Data
 
 
 def approx_roc_auc(rows: DataFrame, by: Sequence[str], max_error: float = 0.004) -> DataFrame:
-    """Estimate ``roc_auc`` within ``max_error`` from one pass and one small sketch per class.
+    """Estimate ``roc_auc`` within ``max_error`` from one pass and a few small sketches.
 
-    Each class is stood in for by evenly spaced quantiles of its scores. The error lies in ranks
-    rather than in scores, so the bound also holds where scores crowd into a narrow band.
+    The rows of a class are stood in for by evenly spaced quantiles of their scores. The error lies
+    in ranks rather than in scores, so the bound also holds where scores crowd into a narrow band.
     """
     points = int(2 / max_error)
     # Per class, spacing errs by at most 1 / (2 * points) in rank, and the sketch by as much again.
     ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / points}D' for step in range(points))})")
-    quantiles = [
-        F.percentile_approx(F.when(F.col("label") == label, F.col("score")), ranks, 2 * points)
-        for label in CLASSES
-    ]
-    groups = scored(rows).groupBy(*by).agg(*_class_sizes(), F.array(*quantiles).alias("_classes"))
-    keys = [*by, "positives", "negatives"]
-    classes = groups.select(*keys, F.posexplode("_classes").alias("label", "_scores"))
-    stand_ins = classes.select(*keys, "label", F.explode("_scores").alias("score"))
-
-    is_negative = F.count_if(F.col("label") == 0)
-    upward = Window.partitionBy(*by).orderBy("score")
-    ties = upward.rangeBetween(Window.currentRow, Window.currentRow)
-    beaten = stand_ins.withColumn("_beaten", is_negative.over(upward) - is_negative.over(ties) / 2)
-    counts = (F.col("label") == 1) & (F.col("negatives") > 0)
-    area = F.avg(F.when(counts, F.col("_beaten"))) / points
-    return beaten.groupBy(*keys).agg(area.alias("approx_auc"))
+    quantiles = F.percentile_approx("score", ranks, 2 * points).alias("scores")
+    sketched = scored(rows).groupBy(*by, "label", sketch_group()).agg(*_class_sizes(), quantiles)
+    # Each stand-in carries the full count of its rows, so every sum is ``points`` times too large.
+    stand_ins = sketched.select(*by, "positives", "negatives", F.explode("scores").alias("score"))
+    downward = Window.partitionBy(*by).orderBy(F.desc("score"))
+    ties = downward.rangeBetween(Window.currentRow, Window.currentRow)
+    ahead = F.sum("positives").over(downward) - F.sum("positives").over(ties) / 2
+    sizes = {name: F.expr(f"{name} div {points}") for name in ("positives", "negatives")}
+    areas = _area(stand_ins.withColumn("ahead", ahead), by)
+    return areas.withColumns(sizes).withColumnRenamed("roc_auc", "approx_auc")
+
+
+def _area(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum up rows that tell in ``ahead`` how many positives outscore them, ties counting half."""
+    return counts.groupBy(*by).agg(
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
+        F.try_divide(
+            F.sum(F.col("negatives") * F.col("ahead")),
+            F.sum("positives").cast("double") * F.sum("negatives"),
+        ).alias("roc_auc"),
+    )
 
 
 def _class_sizes() -> list[Column]:

@@ -53,9 +53,9 @@ def grow_tree(
         counts = value_counts(placed.where(F.col("node").isin(mixed)), features, label, ["node"])
         for node, *choice in _best_splits(counts, share, max_fetched_counts):
             split = splits[node] = _Split(*choice)
-            node_rows, node_positives = sizes[node]
+            n_rows, positives = sizes[node]
             sizes[2 * node] = (split.left_rows, split.left_positives)
-            sizes[2 * node + 1] = (node_rows - split.left_rows, node_positives - split.left_positives)
+            sizes[2 * node + 1] = (n_rows - split.left_rows, positives - split.left_positives)
 
     rules = {node: (features[split.slot], split.threshold) for node, split in splits.items()}
     return small_frame(
@@ -117,10 +117,11 @@ def _search_with_spark(counts: DataFrame, share: float) -> list[Sequence[int]]:
         left_rows=Running(F.col("n_rows"), ["node", "slot"]),
         left_positives=Running(F.col("positives"), ["node", "slot"]),
     ).where("left_rows < left_rows_total")
-    with cached(candidates.select(*_SPLIT_COLUMNS, _gain(candidates, share).alias("gain"))) as gains:
+    gains = candidates.select(*_SPLIT_COLUMNS, _gain(candidates, share).alias("gain"))
+    with cached(gains):
         highest = gains.groupBy("node").agg(F.max("gain").alias("highest"))
         # One row per node of the level, so the depth bounds what is broadcast.
         splitting = F.broadcast(highest.where(F.col("highest") > GAIN_TOLERANCE))
-        tied = gains.join(splitting, "node").where(F.col("gain") >= F.col("highest") - GAIN_TOLERANCE)
+        tied = gains.join(splitting, "node").where(F.expr("highest - gain") <= GAIN_TOLERANCE)
         first = tied.groupBy("node").agg(F.min(F.struct(*_SPLIT_COLUMNS)).alias("split"))
         return first.select("split.*").collect()

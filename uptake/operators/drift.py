@@ -50,23 +50,19 @@ def unseen_values(
         .when(value > F.col("high"), "above_range")
     )
     compared = counts.select("*", lookup).join(known, ["slot", "lookup"], "left")
-    findings = compared.select("slot", value.alias("feature_value"), finding.alias("finding"), "n_rows")
+    findings = compared.select(
+        "slot", value.alias("feature_value"), finding.alias("finding"), "n_rows"
+    )
     return name_slots(findings.where(F.isnotnull("finding")), columns)
 
 
-def refit_mismatch(preparation: Preparation, scoring: DataFrame) -> DataFrame:
-    """Per selected feature, count the rows that ``Preparation.refit`` would prepare differently."""
-    refitted, features = preparation.refit(scoring), preparation.selected
-    gaps = scoring.select(
-        *(F.abs(preparation.expression(n) - refitted.expression(n)).alias(n) for n in features)
+def refit_mismatch(fitted: Preparation, refitted: Preparation, rows: DataFrame) -> DataFrame:
+    """Per selected feature, count the rows that a preparation and its refit prepare differently."""
+    features = fitted.selected
+    gaps = {name: F.abs(fitted.expression(name) - refitted.expression(name)) for name in features}
+    audits = ", ".join(
+        f"""struct({slot} AS slot, count(*) AS n_rows, count_if(`{name}` > 0) AS n_changed,
+                   coalesce(max(`{name}`), 0) AS max_difference)"""
+        for slot, name in enumerate(features)
     )
-    audits = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col(name) > 0).alias("n_changed"),
-            F.coalesce(F.max(name), F.lit(0)).alias("max_difference"),
-        )
-        for name in features
-    ]
-    return gaps.agg(F.array(*audits).alias("_audits")).select(F.inline("_audits"))
+    return name_slots(rows.withColumns(gaps).selectExpr(f"inline(array({audits}))"), features)

@@ -1,4 +1,4 @@
-"""Evaluate hard 0/1 predictions in the columns ``label`` and ``prediction``. Rows are unweighted."""
+"""Evaluate hard 0/1 predictions in the columns ``label`` and ``prediction``, without weights."""
 
 from collections.abc import Sequence
 
@@ -40,7 +40,9 @@ def misclassified(rows: DataFrame) -> DataFrame:
 
 def confusion_counts(rows: DataFrame, by: Sequence = ()) -> DataFrame:
     """Count tp, fp, fn and tn per group in one pass. Works on streams too."""
-    return decided(rows).groupBy(*by).agg(*metrics.confusion_aggregates("label", "prediction"))
+    # The filter only drops empty groups. On a model's fresh predictions it would score rows twice.
+    groups = decided(rows).groupBy(*by) if by else rows.groupBy()
+    return groups.agg(*metrics.confusion_aggregates("label", "prediction"))
 
 
 def with_metrics(counts: DataFrame, names: Sequence[str] = tuple(METRICS)) -> DataFrame:
@@ -72,8 +74,9 @@ def compare_models(verdicts: DataFrame, model: str, subject: str) -> DataFrame:
     outcome = F.struct(F.col(model).alias("model"), is_right.alias("is_right"))
     outcomes = F.sort_array(F.collect_list(outcome)).alias("outcomes")
     patterns = verdicts.groupBy(subject).agg(outcomes).groupBy("outcomes").count()
-    later = F.explode(F.slice("outcomes", F.col("place") + 2, F.size("outcomes")))
-    pairs = patterns.select("*", F.posexplode("outcomes").alias("place", "a")).withColumn("b", later)
+    firsts = patterns.select("*", F.posexplode("outcomes").alias("place", "a"))
+    later = F.slice("outcomes", F.col("place") + 2, F.size("outcomes"))
+    pairs = firsts.withColumn("b", F.explode(later))
     a_right, b_right = F.col("a.is_right"), F.col("b.is_right")
     cases = {
         "n_subjects": F.lit(True),

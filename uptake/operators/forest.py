@@ -15,17 +15,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from uptake.execution import cached, run_together, small_frame
-from uptake.functions.metrics import balanced_accuracy
+from uptake.execution import cached, run_together, shuffle_partitions, small_frame
+from uptake.functions.metrics import balanced_accuracy, confusion_aggregates
 from uptake.functions.randomness import DEFAULT_SEED
-from uptake.operators.columns import melt, name_slots
 from uptake.operators.evaluation import confusion_counts
 from uptake.operators.vectors import VECTOR
 
 Forest = RandomForestClassificationModel
 
-# A fitting task is worth starting from the first size on, and must not outgrow the second.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 1_000_000
+# Tasks as small as the first size pay off while cores are idle; after that, the second is better.
+SMALL_TASK_ROWS, LARGE_TASK_ROWS = 20_000, 1_000_000
 # Declaring both classes saves MLlib a pass, and keeps class 1 in models that never saw it.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -59,9 +58,12 @@ def held_for_fitting(rows: DataFrame, key: str, n_rows: int) -> AbstractContextM
     its bootstrap by row position, so a fixed order also makes the forest repeatable, even when a
     lost partition has to be computed again.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, n_rows // MIN_TASK_ROWS), n_rows // MAX_TASK_ROWS)
-    return cached(rows.repartition(partitions, key).sortWithinPartitions(key))
+    if not n_rows:
+        raise ValueError("there are no usable labelled rows to train on")
+    spark = rows.sparkSession
+    for_cores = min(n_rows // SMALL_TASK_ROWS, spark.sparkContext.defaultParallelism)
+    for_size = min(n_rows // LARGE_TASK_ROWS, shuffle_partitions(spark))
+    return cached(rows.repartition(max(1, for_cores, for_size), key).sortWithinPartitions(key))
 
 
 def fit_forest(
@@ -85,23 +87,20 @@ def fit_forest(
 
 def predict(forest: Forest, rows: DataFrame) -> DataFrame:
     """Add ``score``, the probability of class 1, and ``prediction``, which is 1.0 above 0.5."""
-    outputs = {
-        forest.probabilityCol: "_probabilities",
-        forest.rawPredictionCol: "",
-        forest.predictionCol: "",
-    }
-    chances = forest.transform(rows, outputs)
-    scored = chances.withColumn("score", vector_to_array("_probabilities")[1]).drop("_probabilities")
+    unwanted = {forest.rawPredictionCol: "", forest.predictionCol: ""}
+    chances = forest.transform(rows, {forest.probabilityCol: "_chances", **unwanted})
+    scored = chances.withColumn("score", vector_to_array("_chances")[1]).drop("_chances")
     return scored.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
 
 
 def compare_forests(forests: Mapping[str, Forest], rows: DataFrame, into: str) -> DataFrame:
     """The confusion counts of several forests on the same labelled rows, from one pass."""
-    columns = [f"_prediction_{place}" for place in range(len(forests))]
-    for column, forest in zip(columns, forests.values()):
-        rows = predict(forest, rows).withColumnRenamed("prediction", column)
-    verdicts = melt(rows, columns, keep=["label"]).withColumnRenamed("value", "prediction")
-    return name_slots(confusion_counts(verdicts, ["slot"]), list(forests), into=into)
+    boards = []
+    for place, (name, forest) in enumerate(forests.items()):
+        rows = predict(forest, rows).withColumnRenamed("prediction", f"_prediction_{place}")
+        counts = confusion_aggregates("label", f"_prediction_{place}")
+        boards.append(F.struct(F.lit(name).alias(into), *counts))
+    return rows.agg(F.array(*boards).alias("_boards")).select(F.inline("_boards"))
 
 
 def bin_candidates(centre: int) -> list[int]:

@@ -7,16 +7,23 @@ broadcast, and a task holds no more than a range, however large a group is.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake.execution import shuffle_partitions
+
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 20_000
+# Tied rows may crowd into a stretch of the tiebreaker, so they are cut this much finer than needed.
+TIE_SURPLUS = 16
+
 _LARGEST_EXACT_DOUBLE = 2.0**53
 _RANGE = "_range"
 _IS_CARRY = "_is_carry"
@@ -24,49 +31,43 @@ _IS_CARRY = "_is_carry"
 
 @dataclass(frozen=True)
 class Order:
-    """An ascending order by numeric keys, with the edges that cut it into ranges.
+    """An ascending order by a numeric key and an optional tiebreaker, with the quantiles of each.
 
-    The edges only balance the work. Results are exact whatever rows they were estimated on.
+    The quantiles only balance the work. Results are exact whatever rows they were estimated on.
     """
 
-    keys: tuple[Column, ...]
-    edges: tuple[Sequence[float], ...]
+    keys: Sequence[Column]
+    quantiles: Sequence[Sequence[float]]
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str | Column) -> "Order":
-        """Estimate the edges in one pass over the key columns. Negate a key to sort it downward."""
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        count = min(MAX_RANGES, RANGES_PER_PARTITION * partitions)
-        columns = tuple(F.col(key) if isinstance(key, str) else key for key in keys)
-        positions = _positions(columns)
+    def of(cls, rows: DataFrame, key: str | Column, tiebreaker: str | None = None) -> "Order":
+        """Estimate the quantiles in one pass over the keys. Negate the key to sort it downward."""
+        count = min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        keys = [F.col(k) if isinstance(k, str) else k for k in (key, tiebreaker) if k is not None]
+        positions = _positions(keys)
         quantiles = rows.withColumns(positions).approxQuantile(
             list(positions), [step / count for step in range(1, count)], 0.25 / count
         )
-        return cls(columns, tuple(quantiles))
+        return cls(keys, quantiles)
 
     def with_ranges(self, rows: DataFrame) -> DataFrame:
-        """Add a column that names each row's range and sorts as the keys do.
+        """Add a column with the number of each row's range, which never falls as the keys rise.
 
-        A value that is frequent enough to overfill a range is always an edge. Each edge therefore
-        gets a range of its own, with an odd number, and the next key cuts that range further.
+        A key value that overfills a range shows up as several equal quantiles. It gets a bucket of
+        its own, which the tiebreaker's buckets cut into as many ranges as its size calls for.
         """
-        positions = _positions(self.keys)
+        positions, splits = _positions(self.keys), [_splits(edges) for edges in self.quantiles]
         buckets = [f"{name}_bucket" for name in positions]
         bucketizer = Bucketizer(
-            splitsArray=[_splits(edges) for edges in self.edges],
-            inputCols=list(positions),
-            outputCols=buckets,
-            handleInvalid="keep",
+            splitsArray=splits, inputCols=list(positions), outputCols=buckets, handleInvalid="keep"
         )
-        parts, tied = [], F.lit(True)
-        for position, bucket in zip(positions, buckets):
-            number = F.col(bucket).cast("int")
-            parts.append(F.when(tied, number))
-            tied = tied & (number % 2 == 1) & (F.abs(position) < _LARGEST_EXACT_DOUBLE)
+        number = F.col(buckets[0]).cast("long")
+        if len(buckets) > 1:
+            fineness = F.lit(_tie_fineness(splits[0], self.quantiles[0]))[number]
+            within = F.floor(F.coalesce(F.col(buckets[1]) + 1, F.lit(0)) * fineness)
+            number = number * (len(splits[1]) + 1) + within
         bucketed = bucketizer.transform(rows.withColumns(positions))
-        key_range = F.struct(*parts) if len(parts) > 1 else parts[0]
-        return bucketed.withColumn(_RANGE, key_range).drop(*positions, *buckets)
+        return bucketed.withColumn(_RANGE, number).drop(*positions, *buckets)
 
 
 class Running(NamedTuple):
@@ -119,16 +120,26 @@ def _positions(keys: Sequence[Column]) -> dict[str, Column]:
     return {f"_key_{place}": key.cast("double") + 0.0 for place, key in enumerate(keys)}
 
 
-def _splits(edges: Sequence[float]) -> list[float]:
-    """Bucket limits under which every odd bucket holds a single value."""
+def _splits(quantiles: Sequence[float]) -> list[float]:
+    """The lower ends of the buckets, and infinity. Each quantile has a bucket to itself."""
     splits = [-math.inf]
-    for edge in edges:
-        above = math.nextafter(edge, math.inf) + 0.0
-        if splits[-1] < edge and above < math.inf:
-            splits += [edge, above]
+    for quantile in quantiles:
+        above = math.nextafter(quantile, math.inf) + 0.0
+        if splits[-1] <= quantile and math.isfinite(quantile) and math.isfinite(above):
+            splits += [above] if splits[-1] == quantile else [quantile, above]
     return [*splits, math.inf] if len(splits) > 1 else _splits([0.0])
 
 
+def _tie_fineness(splits: Sequence[float], quantiles: Sequence[float]) -> np.ndarray:
+    """For each bucket of the key, the share of the tiebreaker's cuts that apply within it.
+
+    Integers too large for a double to tell apart may share a bucket without being tied.
+    """
+    sizes = Counter(quantile for quantile in quantiles if abs(quantile) < _LARGEST_EXACT_DOUBLE)
+    ranges = np.array([sizes[start] if sizes[start] > 1 else 0 for start in splits])
+    return np.minimum(1.0, TIE_SURPLUS * ranges / max(1, len(quantiles)))
+
+
 def _subtotals(rows: DataFrame, by: Sequence[str], combiners: dict[str, Callable]) -> DataFrame:
     return rows.groupBy(_RANGE, *by).agg(*(f(name).alias(name) for name, f in combiners.items()))
 

@@ -12,6 +12,7 @@ from uptake.functions.features import weighted_sum
 
 # Loadings smaller than this are floating-point noise and are reported as 0.
 LOADING_NOISE = 1e-6
+_SCHEMA = "component int, slot int, loading double, eigenvalue double, explained_share double"
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,7 @@ class Components:
             for slot, loading in enumerate(loadings[place].tolist())
             if self.total_variance > 0
         ]
-        columns = "component int, slot int, loading double, eigenvalue double, explained_share double"
-        return small_frame(spark, rows, columns)
+        return small_frame(spark, rows, _SCHEMA)
 
 
 def scatter_grid(projected: DataFrame, label: str, cell_size: float, axes: str = "xy") -> DataFrame:

@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from uptake.functions.coding import category_code, category_order
@@ -50,15 +50,16 @@ class Recipe:
     def _absorbed(self) -> set[str]:
         return {name for terms in self.combined.values() for name in terms} - set(self.combined)
 
-    def bound_aggregates(self) -> list[Column]:
-        """One (minimum, maximum) aggregate per scaled column, under that column's name."""
-        return [F.struct(F.min(name), F.max(name)).alias(name) for name in self.scaled]
-
     def fit_bounds(self, rows: DataFrame) -> dict[str, Bounds]:
         """Find the range of each scaled column."""
+        return self.fit_bounds_with(rows)[0] if self.scaled else {}
+
+    def fit_bounds_with(self, rows: DataFrame, *others: Column) -> tuple[dict[str, Bounds], Row]:
+        """``fit_bounds``, and a row with the values of other aggregates from the same pass."""
         require_columns(rows, self.inputs)
-        extremes = rows.agg(*self.bound_aggregates()).first() if self.scaled else {}
-        return {name: Bounds(*extremes[name]) for name in self.scaled}
+        ranges = [F.struct(F.min(name), F.max(name)).alias(name) for name in self.scaled]
+        totals = rows.agg(*ranges, *others).first()
+        return {name: Bounds(*totals[name]) for name in self.scaled}, totals
 
     def expression(self, feature: str, bounds: Mapping[str, Bounds]) -> Column:
         """A derived feature in terms of the input columns."""
@@ -71,7 +72,7 @@ class Recipe:
         return F.col(feature)
 
     def derive(self, rows: DataFrame, bounds: Mapping[str, Bounds] | None = None) -> DataFrame:
-        """Replace the inputs by the derived features, scaling by ``bounds`` or else the rows' own."""
+        """Replace the inputs by the derived features. ``bounds`` default to the rows' own."""
         bounds = self.fit_bounds(rows) if bounds is None else bounds
         changed = [*self.scaled, *self.bucketed, *self.combined]
         derived = rows.withColumns({name: self.expression(name, bounds) for name in changed})

@@ -1,23 +1,28 @@
 """Relate predictions (``id``, ``scored_at``) to the replies (``id``, ``replied_at``) that follow.
 
 A reply answers a prediction if it comes from the same customer within a waiting time, both ends
-included. Both operators end in plain equi-joins, whose hot customers adaptive execution splits.
+included.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.timestamps import microseconds, period_number
+from uptake.operators.skew import salt
 
 
-def label_from_replies(entries: DataFrame, acceptances: DataFrame, wait: timedelta) -> DataFrame:
+def label_from_replies(
+    entries: DataFrame, acceptances: DataFrame, wait: timedelta, often_scored: Sequence[int] = ()
+) -> DataFrame:
     """Set ``label`` to 1 for each entry that at least one of ``acceptances`` answers, else to 0.
 
     Time is cut into periods as long as the wait, so an entry's wait covers the end of its own
     period and the start of the next. Only the last reply of the one and the first reply of the
-    other matter. Each entry thus meets one row, however often its customer replied.
+    other matter. Each entry thus meets one row, however often its customer replied. The entries
+    of the customers in ``often_scored`` are spread over many tasks.
     """
     period, moment = period_number("replied_at", wait), F.unix_micros("replied_at")
     own, following = F.col("_ahead") == 0, F.col("_ahead") == 1
@@ -30,18 +35,33 @@ def label_from_replies(entries: DataFrame, acceptances: DataFrame, wait: timedel
             F.min(F.when(following, moment)).alias("_first_of_next"),
         )
     )
-    # Joining on a packed key puts an exchange right below the join, which skew splitting needs.
-    packed = F.struct("id", "_period").alias("_key")
-    keyed = entries.withColumn("_period", period_number("scored_at", wait)).select("*", packed)
-    joined = keyed.join(evidence.select(packed, "_last_of_own", "_first_of_next"), "_key", "left")
+    dated = entries.withColumn("_period", period_number("scored_at", wait))
+    dated, evidence = salt(dated, evidence, "id", often_scored, "_lane")
     start = F.unix_micros("scored_at")
     end = start + microseconds(wait)
     is_answered = (F.col("_last_of_own") >= start) | (F.col("_first_of_next") <= end)
-    labelled = joined.withColumn("label", F.when(is_answered, 1).otherwise(0))
-    return labelled.drop("_key", "_period", "_last_of_own", "_first_of_next")
+    return (
+        dated.join(evidence, ["id", "_period", "_lane"], "left")
+        .withColumn("label", F.when(is_answered, 1).otherwise(0))
+        .drop("_period", "_lane", "_last_of_own", "_first_of_next")
+    )
+
 
+def match_replies(
+    entries: DataFrame,
+    replies: DataFrame,
+    wait: timedelta,
+    often_scored: Sequence[int] = (),
+    often_replying: Sequence[int] = (),
+) -> DataFrame:
+    """One row per entry and reply that answers it, with the columns of both.
 
-def match_replies(entries: DataFrame, replies: DataFrame, wait: timedelta) -> DataFrame:
-    """One row per entry and reply that answers it, with the columns of both."""
+    The customers in ``often_scored`` and ``often_replying`` are each spread over many tasks.
+    """
+    only_replying = [customer for customer in often_replying if customer not in often_scored]
+    entries, replies = salt(entries, replies, "id", often_scored, "_entry_lane")
+    replies, entries = salt(replies, entries, "id", only_replying, "_reply_lane")
+    lanes = ("_entry_lane", "_reply_lane")
     delay = F.unix_micros("replied_at") - F.unix_micros("scored_at")
-    return entries.join(replies, "id").where(delay.between(0, microseconds(wait)))
+    pairs = entries.join(replies, ["id", *lanes]).drop(*lanes)
+    return pairs.where(delay.between(0, microseconds(wait)))

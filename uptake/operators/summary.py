@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.execution import small_frame
-from uptake.functions.statistics import MOMENT_NOISE, is_finite, summary_aggregates, zero_below
+from uptake.functions.statistics import (
+    MOMENT_NOISE,
+    is_finite,
+    sketch_group,
+    summary_aggregates,
+    zero_below,
+)
 from uptake.operators.columns import melt, name_slots
 from uptake.operators.encoding import Encoding
 from uptake.operators.vectors import VECTOR
@@ -15,8 +21,6 @@ from uptake.operators.vectors import VECTOR
 QUANTILE_SKETCH_SIZE = 8_000
 # A distinct-count sketch of 2^14 hashes is exact up to that many values; beyond, it errs by 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# Sketches are merged in this many groups first, so that no task gets one from every input split.
-SKETCH_GROUPS = 512
 
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +58,7 @@ def center(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def bin_boundaries(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """Estimate the values that cut each integer column into ``bins`` equally filled bins."""
-    sketches = rows.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
+    sketches = rows.groupBy(sketch_group()).agg(
         *(F.kll_sketch_agg_bigint(name, QUANTILE_SKETCH_SIZE).alias(name) for name in columns)
     )
     merged = (
@@ -75,7 +79,7 @@ def distinct_counts(rows: DataFrame, max_categories: int, column: str = VECTOR)
     The sketch keeps every 64-bit hash until it is full, so small counts and the mark are exact.
     """
     elements = rows.select(F.posexplode(column).alias("slot", "value"))
-    sketches = elements.groupBy("slot", F.spark_partition_id() % SKETCH_GROUPS).agg(
+    sketches = elements.groupBy("slot", sketch_group()).agg(
         F.count("value").alias("n_values"),
         F.theta_sketch_agg(F.col("value") + 0.0, DISTINCT_SKETCH_BITS).alias("sketch"),
     )

@@ -1,12 +1,14 @@
 """Measure what the training choices are worth. All take coded, labelled rows with a unique key."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.execution import run_together
+from uptake.functions.features import Bounds
 from uptake.functions.metrics import CELLS, balanced_accuracy
 from uptake.operators.chi_square import selected_slots
 from uptake.operators.correlation import co_moments
@@ -25,7 +27,6 @@ from uptake.operators.sampling import (
     Sampling,
     class_weight,
     oversample,
-    positive_share,
     prevalence_aggregates,
 )
 from uptake.operators.vectors import model_vector
@@ -39,19 +40,19 @@ def compare_imbalance_handling(
     sampling: Sampling = Sampling(),
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Check forests that were trained with class weights, with oversampling, with both or neither."""
+    """Check forests trained with class weights, with oversampling, with both and with neither.
+
+    All four get the same features, derived from all rows.
+    """
     labelled, is_training = rows.withColumnRenamed(label, "label"), sampling.side(key) == TRAINING
-    derived, n_valid, share = run_together(
-        rows.sparkSession,
-        [
-            lambda: recipe.derive(labelled),
-            rows.count,
-            lambda: positive_share(labelled.where(is_training), "label"),
-        ],
+    training_labels = F.when(is_training, F.col("label"))
+    bounds, totals = recipe.fit_bounds_with(
+        labelled, F.count(training_labels).alias("n_rows"), F.avg(training_labels).alias("share")
     )
-    weight = class_weight("label", share).alias("weight")
+    weight = class_weight("label", totals.share or 0.0).alias("weight")
+    derived = recipe.derive(labelled, bounds)
     vectors = derived.select(key, "label", weight, model_vector(recipe.outputs))
-    with held_for_fitting(vectors.where(is_training), key, n_valid) as weighted:
+    with held_for_fitting(vectors.where(is_training), key, totals.n_rows) as weighted:
         plain = weighted.withColumn("weight", F.lit(1.0))
         variants = {
             "plain": plain,
@@ -59,9 +60,9 @@ def compare_imbalance_handling(
             "oversampling": oversample(plain, key, "label", sampling),
             "both": oversample(weighted, key, "label", sampling),
         }
-        fits = {name: partial(fit_forest, training, settings) for name, training in variants.items()}
-        forests = _fit_all(rows, fits, settings)
-    return _scoreboard(forests, vectors.where(~is_training), "variant_name", n_valid)
+        fits = [partial(fit_forest, training, settings) for training in variants.values()]
+        forests = dict(zip(variants, run_together(rows.sparkSession, fits, settings.fits_at_once)))
+    return _scoreboard(forests, vectors.where(~is_training), "variant_name", totals.n_rows)
 
 
 def compare_feature_sets(
@@ -79,14 +80,7 @@ def compare_feature_sets(
     """
     spark = rows.sparkSession
     labelled, is_training = rows.withColumnRenamed(label, "label"), sampling.side(key) == TRAINING
-    bounds, n_valid, share = run_together(
-        spark,
-        [
-            lambda: recipe.fit_bounds(labelled.where(is_training)),
-            rows.count,
-            lambda: positive_share(labelled.where(is_training), "label"),
-        ],
-    )
+    bounds, weight, n_training = _learn_basics(labelled.where(is_training), recipe)
     derivations = {f"derived_{name}": recipe.expression(name, bounds) for name in recipe.outputs}
     extended, derived = labelled.withColumns(derivations), list(derivations)
     slots, principal = run_together(
@@ -102,16 +96,13 @@ def compare_feature_sets(
         "selected": [derived[slot] for slot in slots],
         "projected": principal.names,
     }
-    vectors = principal.project(extended, derived).select(
-        key,
-        "label",
-        class_weight("label", share).alias("weight"),
-        *(model_vector(columns, into=name) for name, columns in feature_sets.items()),
-    )
-    with held_for_fitting(vectors.where(is_training), key, n_valid) as training:
-        fits = {name: partial(fit_forest, training, settings, name) for name in feature_sets}
-        forests = _fit_all(rows, fits, settings)
-    board = _scoreboard(forests, vectors.where(~is_training), "feature_set", n_valid)
+    packed = [model_vector(columns, into=name) for name, columns in feature_sets.items()]
+    vectors = principal.project(extended, derived).select(key, "label", weight, *packed)
+    with held_for_fitting(vectors.where(is_training), key, n_training) as training:
+        fits = [partial(fit_forest, training, settings, name) for name in feature_sets]
+        forests = dict(zip(feature_sets, run_together(spark, fits, settings.fits_at_once)))
+
+    board = _scoreboard(forests, vectors.where(~is_training), "feature_set", n_training)
     widths = F.map_from_arrays(F.lit(list(feature_sets)), F.lit([*map(len, feature_sets.values())]))
     n_features = widths[F.col("feature_set")].alias("n_features")
     return board.select("feature_set", n_features, *board.columns[1:])
@@ -133,10 +124,8 @@ def cross_validate(
 
     def score_fold(fold: int) -> DataFrame:
         is_held_out = F.col("fold_no") == fold
-        others = folded.where(~is_held_out)
-        n_rows, _, share = others.agg(*prevalence_aggregates("label")).first()
-        weight = class_weight("label", share or 0.0).alias("weight")
-        derived = recipe.derive(folded, recipe.fit_bounds(others))
+        bounds, weight, n_rows = _learn_basics(folded.where(~is_held_out), recipe)
+        derived = recipe.derive(folded, bounds)
         vectors = derived.select(key, "label", "fold_no", weight, model_vector(recipe.outputs))
         with held_for_fitting(vectors.where(~is_held_out), key, n_rows) as training:
             forest = fit_forest(training, settings)
@@ -147,19 +136,24 @@ def cross_validate(
     return reduce(DataFrame.union, run_together(rows.sparkSession, steps, settings.fits_at_once))
 
 
-def _fit_all(
-    rows: DataFrame, fits: Mapping[str, Callable[[], Forest]], settings: ForestSettings
-) -> dict[str, Forest]:
-    forests = run_together(rows.sparkSession, list(fits.values()), settings.fits_at_once)
-    return dict(zip(fits, forests))
+class _Basics(NamedTuple):
+    bounds: Mapping[str, Bounds]
+    weight: Column
+    n_rows: int
+
+
+def _learn_basics(training: DataFrame, recipe: Recipe) -> _Basics:
+    bounds, totals = recipe.fit_bounds_with(training, *prevalence_aggregates("label"))
+    weight = class_weight("label", totals.prevalence or 0.0).alias("weight")
+    return _Basics(bounds, weight, totals.n_rows)
 
 
 def _scoreboard(
-    forests: Mapping[str, Forest], check: DataFrame, name: str, n_valid: int
+    forests: Mapping[str, Forest], check: DataFrame, name: str, n_training: int
 ) -> DataFrame:
     return compare_forests(forests, check, name).select(
         name,
-        F.lit(n_valid).cast("long").alias("n_valid"),
+        (F.expr("tp + fp + fn + tn") + n_training).alias("n_valid"),
         *CELLS,
         balanced_accuracy().alias("balanced_accuracy"),
     )

@@ -35,13 +35,14 @@ def load_preparation(spark: SparkSession, folder: str, version: int | None = Non
 
 
 def describe_preparation(spark: SparkSession, preparation: Preparation) -> DataFrame:
-    """One row per derived feature: its bounds, its slot and its values in the order of their codes."""
-    slots = {name: slot for slot, name in enumerate(preparation.selected)}
-    listed = {name: ",".join(map(str, values)) for name, values in preparation.categories.items()}
-    rows = [
-        (name, *preparation.bounds.get(name, (None, None)), name in slots, slots.get(name), listed.get(name))
-        for name in preparation.recipe.outputs
-    ]
+    """One row per derived feature: its bounds, its slot and its values in code order."""
+    rows = []
+    for name in preparation.recipe.outputs:
+        low, high = preparation.bounds.get(name, (None, None))
+        slot = preparation.selected.index(name) if name in preparation.selected else None
+        values = preparation.categories.get(name)
+        listed = None if values is None else ",".join(map(str, values))
+        rows.append((name, low, high, slot is not None, slot, listed))
     columns = "feature string, scale_min long, scale_max long, is_selected boolean, slot int"
     return small_frame(spark, rows, f"{columns}, categories string")
 

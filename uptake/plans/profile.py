@@ -56,8 +56,9 @@ class StoredProfile:
     def add_folder(self, path: str) -> None:
         """Add the CSV files under ``path`` that are new, after all known ones; open no others."""
         stored = self._moments.read()
-        listed = [(name,) for name in list_files(self._spark, path)]
-        unknown = small_frame(self._spark, listed, "file_name string").join(stored, "file_name", "anti")
+        names = [(name,) for name in list_files(self._spark, path)]
+        listed = small_frame(self._spark, names, "file_name string")
+        unknown = listed.join(stored.where("slot = 0"), "file_name", "anti")
         if new_files := [row.file_name for row in unknown.collect()]:
             last_line_no = stored.agg(F.max("last_line_no")).first()[0] or 0
             self.add(read_files(self._spark, new_files, first_line_no=last_line_no + 1))

@@ -49,7 +49,7 @@ class CurrentPredictions:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "model_name string, id long, entry_id long, scored_at timestamp, prediction double"
         self._table = KeyedTable(
-            spark, folder, schema, keys=["model_name", "id"], newest_by=["scored_at", "entry_id"]
+            spark, folder, schema, keys=["id", "model_name"], newest_by=["scored_at", "entry_id"]
         )
 
     def merge(self, entries: DataFrame) -> None:

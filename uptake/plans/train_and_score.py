@@ -11,10 +11,10 @@ from uptake.execution import run_together
 from uptake.insurance import LABEL, LABELLED, RECIPE, SCORING_CSV, TRAINING_CSV
 from uptake.operators.forest import ForestSettings
 from uptake.operators.ordering import Order, number_rows
+from uptake.operators.preparation import Preparation
 from uptake.operators.sampling import Sampling
-from uptake.plans.model import ResponseModel
 from uptake.plans.profile import profile
-from uptake.plans.training import prepare_training
+from uptake.plans.training import TrainingSets, prepare_training
 from uptake.sources.csv_lines import CsvLayout, Landed, land, read_lines
 from uptake.sources.prediction_files import RECORD_ENDING, write_predictions
 from uptake.sources.reports import write_report
@@ -55,41 +55,51 @@ def train_and_score(
     """
     inputs = [(training_path, TRAINING_CSV), (scoring_path, SCORING_CSV)]
     training, scoring = run_together(spark, [partial(_land, spark, *source) for source in inputs])
-    model, *_ = run_together(
+    sets, order, *_ = run_together(
         spark,
         [
-            lambda: _train(training.rows, output, options),
+            lambda: _prepare(training.rows, options),
+            lambda: Order.of(scoring.rows, "line_no"),
             lambda: write_report(profile(training.rows, LABELLED), output, "training_profile"),
             lambda: _write_quarantine(output, training, scoring),
         ],
     )
-    if options.refit_on_scoring:
-        model = replace(model, preparation=model.preparation.refit(scoring.rows))
 
-    scored = model.score(scoring.rows).select("line_no", "prediction")
-    numbered = number_rows(scored, Order.of(scoring.rows, "line_no"), id=[])
-    results = materialize(numbered, "predictions")
-    write_predictions(results, output, options.record_ending)
-    return results.select("line_no", "id", F.col("prediction").alias("response"))
+    def scoring_preparation() -> Preparation:
+        fitted = sets.preparation
+        return fitted.refit(scoring.rows) if options.refit_on_scoring else fitted
+
+    with sets.trainer(options.forest) as trainer:
+        steps = [trainer.baseline, trainer.tuned, scoring_preparation]
+        baseline, tuned, preparation = run_together(spark, steps)
+
+    scored = replace(tuned.model, preparation=preparation).score(scoring.rows)
+    results, *_ = run_together(
+        spark,
+        [
+            lambda: _deliver(scored, order, output, options.record_ending),
+            lambda: tuned.model.save(spark, f"{output}/model"),
+            lambda: write_report(baseline.check_metrics, output, "baseline_metrics"),
+            lambda: write_report(tuned.candidates, output, "tuning_candidates"),
+            lambda: write_report(tuned.check_metrics, output, "tuned_metrics"),
+        ],
+    )
+    return results
 
 
 def _land(spark: SparkSession, path: str, layout: CsvLayout) -> Landed:
     return land(read_lines(spark, path), layout)
 
 
-def _train(rows: DataFrame, output: str, options: JobOptions) -> ResponseModel:
-    spark = rows.sparkSession
-    sets = prepare_training(rows, RECIPE, "line_no", LABEL, options.sampling, options.fit_on)
-    with sets.trainer(options.forest) as trainer:
-        baseline, tuned = run_together(spark, [trainer.baseline, trainer.tuned])
-    reports = {
-        "baseline_metrics": baseline.check_metrics,
-        "tuning_candidates": tuned.candidates,
-        "tuned_metrics": tuned.check_metrics,
-    }
-    writes = [partial(write_report, table, output, name) for name, table in reports.items()]
-    run_together(spark, [*writes, partial(tuned.model.save, spark, f"{output}/model")])
-    return tuned.model
+def _prepare(rows: DataFrame, options: JobOptions) -> TrainingSets:
+    return prepare_training(rows, RECIPE, "line_no", LABEL, options.sampling, options.fit_on)
+
+
+def _deliver(scored: DataFrame, order: Order, output: str, record_ending: str) -> DataFrame:
+    numbered = number_rows(scored.select("line_no", "prediction"), order, id=[])
+    results = materialize(numbered, "predictions")
+    write_predictions(results, output, record_ending)
+    return results.select("line_no", "id", F.col("prediction").alias("response"))
 
 
 def _write_quarantine(output: str, training: Landed, scoring: Landed) -> None:

@@ -58,8 +58,6 @@ class TrainingSets:
     @contextmanager
     def trainer(self, settings: ForestSettings = ForestSettings()) -> Iterator["Trainer"]:
         """Cache the training side for the fits that are made within a ``with`` block."""
-        if not self.preparation.n_rows:
-            raise ValueError("there are no usable labelled rows to train on")
         with held_for_fitting(self.training, self.key, self.preparation.n_rows) as training:
             yield Trainer(self, training, settings)
 
@@ -113,11 +111,12 @@ class Trainer:
         """One forest with the given settings, whose bin count is also the centre for tuning."""
         return self._fit(self.settings)
 
-    def tuned(self) -> Trained:
-        """Try ten bin counts around the baseline's, and refit the best on all training rows."""
+    def tuned(self, centre: int | None = None) -> Trained:
+        """Try ten bin counts around ``centre``, by default the baseline's, and refit the best."""
         is_fit = self.sets.sampling.tuning_side(self.sets.key) == FIT
         fitting, validation = self.training.where(is_fit), self.training.where(~is_fit)
-        tuning = tune_bins(fitting, validation, bin_candidates(self.settings.bins), self.settings)
+        candidates = bin_candidates(centre or self.settings.bins)
+        tuning = tune_bins(fitting, validation, candidates, self.settings)
         return self._fit(tuning.best)._replace(candidates=tuning.candidates)
 
     def _fit(self, settings: ForestSettings) -> Trained:

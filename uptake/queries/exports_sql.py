@@ -1,20 +1,12 @@
 """The results of ``uptake.queries.exports`` in DuckDB's SQL."""
 
-from uptake.queries.inputs_sql import (
-    FEATURES,
-    SCORING,
-    SCORING_HEADER,
-    TEN,
-    TRAINING,
-    TRAINING_HEADER,
-    WORDS,
-    code,
-    number,
-)
+from uptake.insurance import SCORING_HEADER, TRAINING_HEADER
+from uptake.queries.inputs_sql import FEATURES, SCORING, TEN, TRAINING, WORDS, code, number
 
 
 def _records(table: str, header: str) -> str:
-    return f"(SELECT *, string_split(line_text, ',') AS f FROM {table} WHERE line_text <> '{header}')"
+    return f"""(
+        SELECT *, string_split(line_text, ',') AS f FROM {table} WHERE line_text <> '{header}')"""
 
 
 def _faults(input_name: str, header: str) -> str:

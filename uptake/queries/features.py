@@ -55,8 +55,8 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid policyholder's ten coded features as one array, apart from id and label."""
-    label = F.col(LABEL).cast("double").alias("label")
-    return valid_policyholders(spark, data_dir).select("id", label, pack(FEATURES).alias("features"))
+    rows, label = valid_policyholders(spark, data_dir), F.col(LABEL).cast("double")
+    return rows.select("id", label.alias("label"), pack(FEATURES).alias("features"))
 
 
 def fit_preparation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The final results of ``uptake.queries.feeds`` in DuckDB's SQL, computed in one go."""
 
+from uptake.insurance import SCORING_HEADER
 from uptake.queries.features_sql import tests_on
 from uptake.queries.inputs_sql import (
     CONFUSION,
@@ -10,7 +11,6 @@ from uptake.queries.inputs_sql import (
     NINE,
     RATIOS,
     SCORING,
-    SCORING_HEADER,
     TRAINING,
     derived,
     long_form,
@@ -19,7 +19,8 @@ from uptake.queries.inputs_sql import (
 
 FILE_TALLIES = f"""
 WITH {SCORING}
-SELECT file_name, count(*) AS n_lines, count(*) FILTER (line_text = '{SCORING_HEADER}') AS n_headers,
+SELECT file_name, count(*) AS n_lines,
+       count(*) FILTER (line_text = '{SCORING_HEADER}') AS n_headers,
        count(annual_premium) AS n_accepted, n_lines - n_headers - n_accepted AS n_rejected,
        coalesce(sum(annual_premium), 0)::BIGINT AS premium_sum
 FROM scoring_lines LEFT JOIN scoring USING (line_no, file_name) GROUP BY file_name
@@ -36,7 +37,8 @@ SELECT delivery_id, id, {NINE}, out_of_range FROM {derived("flagged", "holders")
 
 CURRENT_PROSPECTS = """
 SELECT id, * EXCLUDE (id) FROM prospects WHERE id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, delivery_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY updated_at DESC NULLS LAST, delivery_id DESC) = 1
 """
 
 DAILY_SUMMARIES = f"""

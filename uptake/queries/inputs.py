@@ -52,9 +52,14 @@ def derived_policyholders(spark: SparkSession, data_dir: str) -> DataFrame:
     return RECIPE.derive(valid_policyholders(spark, data_dir))
 
 
+def valid_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prospects that a model can score, with their categories coded."""
+    return UNLABELLED.valid_rows(read_table(spark, data_dir, "prospects"))
+
+
 def valid_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prospects that a model can score, coded. Rows with one delivery_id are copies and count once."""
-    return UNLABELLED.valid_rows(read_table(spark, data_dir, "prospects")).distinct()
+    """Valid prospects, each delivery once. Rows with the same delivery_id are copies."""
+    return valid_prospects(spark, data_dir).drop("updated_at").distinct()
 
 
 def wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,18 @@
-"""Common table expressions, in DuckDB's SQL, that the checks of several queries share.
+"""Pieces of DuckDB's SQL that the checks of several queries share.
 
-They spell out names and codes instead of importing them, so that they check the library
-independently.
+They take only names from the library, and spell out codes and formulas on their own.
 """
 
-FEATURES = [
-    "gender",
-    "age",
-    "driving_license",
-    "region_code",
-    "previously_insured",
-    "vehicle_age",
-    "vehicle_damage",
-    "annual_premium",
-    "policy_sales_channel",
-    "vintage",
-]
+from uptake import insurance
+
+FEATURES = list(insurance.FEATURES)
 DERIVED = [name for name in FEATURES if name != "vehicle_damage"]
+# The words of each category column, in the order of their codes.
 WORDS = {
     "gender": "['Female', 'Male']",
     "vehicle_age": "['< 1 Year', '1-2 Year', '> 2 Years']",
     "vehicle_damage": "['No', 'Yes']",
 }
-SCORING_HEADER = "id," + ",".join(name.title() for name in FEATURES)
-TRAINING_HEADER = SCORING_HEADER + ",Response"
 TEN, NINE = ", ".join(FEATURES), ", ".join(DERIVED)
 
 
@@ -83,7 +72,8 @@ def chi_square(cells: str, keys: str, label: str) -> str:
                    fsum((coalesce(o, 0) - n_v * n_y / n_rows) ^ 2 / (n_v * n_y / n_rows)) AS x
             FROM by_value JOIN by_label USING ({keys}) JOIN totals USING ({keys})
             LEFT JOIN observed USING ({keys}, v, y) GROUP BY ALL),
-        tails AS (SELECT *, CASE WHEN dof = 0 OR x = 0 THEN 1 ELSE 1 - {lower_tail} END AS p FROM sums)
+        tails AS (
+            SELECT *, CASE WHEN dof = 0 OR x = 0 THEN 1 ELSE 1 - {lower_tail} END AS p FROM sums)
         SELECT {keys}, n_rows, {snapped("x", 1e-6)} AS statistic, dof,
                {snapped("p", 1e-6)} AS p_value, p < 0.5 AS is_selected
         FROM tails)"""
@@ -114,7 +104,8 @@ def _parsed(table: str, columns: list[str]) -> str:
 _FILLED = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
 _LABELLED = f"{_FILLED} AND response IN (0, 1)"
 
-TRAINING = f"training AS (FROM {_parsed('training_lines', [*FEATURES, 'response'])} WHERE {_LABELLED})"
+TRAINING = f"""training AS (
+    FROM {_parsed("training_lines", [*FEATURES, "response"])} WHERE {_LABELLED})"""
 SCORING = f"scoring AS (FROM {_parsed('scoring_lines', FEATURES)} WHERE {_FILLED})"
 HOLDERS = f"holders AS (FROM {coded('policyholders')} WHERE {_LABELLED})"
 DELIVERIES = f"deliveries AS (SELECT DISTINCT * FROM {coded('prospects')} WHERE {_FILLED})"

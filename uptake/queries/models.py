@@ -90,8 +90,8 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the labelled wide vectors, report the check-side quality, and score all vectors."""
     rows = unpack(wide_vectors(spark, data_dir), VECTOR_WIDTH)
-    is_labelled = F.col("label").isin(*CLASSES)
-    sets = prepare_training(rows.where(is_labelled), Recipe(slot_names(VECTOR_WIDTH)), "id", "label")
+    is_labelled, unchanged = F.col("label").isin(*CLASSES), Recipe(slot_names(VECTOR_WIDTH))
+    sets = prepare_training(rows.where(is_labelled), unchanged, "id", "label")
     with sets.trainer() as trainer:
         trained = trainer.baseline()
     write_report(trained.check_metrics, scratch_folder(spark, "wide"), "wide_metrics")

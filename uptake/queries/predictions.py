@@ -10,6 +10,8 @@ from uptake.operators.encoding import CLASSES
 from uptake.operators.grouping import latest_per_key, top_per_group
 from uptake.operators.ordering import Order, number_rows
 from uptake.operators.replies import label_from_replies
+from uptake.operators.skew import hot_keys
+from uptake.operators.summary import bin_boundaries
 from uptake.plans.prospect_scoring import CurrentPredictions
 from uptake.queries.inputs import prediction_log
 from uptake.sources.prediction_files import read_model_predictions, write_model_predictions
@@ -76,11 +78,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_against_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the predictions without a label by whether an acceptance came within 30 days."""
     is_open = F.isnull("label") & F.isnotnull("id") & F.col("prediction").isin(*CLASSES)
-    columns = ("entry_id", "model_name", "id", "scored_at", "prediction")
-    entries = prediction_log(spark, data_dir).where(is_open).select(*columns).distinct()
+    rows = prediction_log(spark, data_dir).where(is_open)
+    entries = rows.select("entry_id", "model_name", "id", "scored_at", "prediction").distinct()
     acceptances = read_table(spark, data_dir, "offer_replies").where(F.col("response") == 1)
-    counts = evaluation.confusion_counts(label_from_replies(entries, acceptances, REPLY_WAIT), _MODEL)
-    return evaluation.with_metrics(counts, evaluation.RATIOS)
+    labelled = label_from_replies(entries, acceptances, REPLY_WAIT, hot_keys(rows, "id"))
+    return evaluation.with_metrics(evaluation.confusion_counts(labelled, _MODEL), evaluation.RATIOS)
 
 
 def roc_auc_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,8 @@ def top_customers_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and sales channel, a call list of the 100 customers with the best latest score."""
     is_callable = F.isnotnull("policy_sales_channel") & curves.has_probability()
     entries = prediction_log(spark, data_dir).where(is_callable)
-    current, by = _latest(entries, "policy_sales_channel", "score"), [*_MODEL, "policy_sales_channel"]
+    current = _latest(entries, "policy_sales_channel", "score")
+    by = [*_MODEL, "policy_sales_channel"]
     ranked = top_per_group(current, by, [F.desc("score"), F.asc("id")], 100, "call_rank")
     return ranked.select(*by, "call_rank", "id", "score")
 
@@ -133,7 +136,8 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current prediction per model, after merging the log in three loads."""
     log, entry_id = prediction_log(spark, data_dir), F.col("entry_id")
-    first_cut, second_cut = map(int, log.approxQuantile("entry_id", [1 / 3, 2 / 3], 0.05) or [0, 0])
+    thirds = bin_boundaries(log, ["entry_id"], bins=3).collect()
+    first_cut, second_cut = sorted(third.boundary for third in thirds) or (0, 0)
     current = CurrentPredictions(spark, scratch_folder(spark, "current"))
     current.merge(log.where(entry_id <= first_cut))
     current.merge(log.where((entry_id > first_cut) & (entry_id <= second_cut)))
@@ -143,6 +147,6 @@ def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _latest(entries: DataFrame, *columns: str) -> DataFrame:
     """Each model's latest entry per known customer."""
-    keys, newest_by = [*_MODEL, "id"], ["scored_at", "entry_id"]
+    keys, newest_by = ["id", *_MODEL], ["scored_at", "entry_id"]
     known = entries.where(F.isnotnull("id")).select(*keys, *newest_by, *columns)
     return latest_per_key(known, keys, newest_by)

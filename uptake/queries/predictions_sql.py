@@ -19,7 +19,8 @@ def _thresholds(keys: str) -> str:
                count(*) FILTER (label = 1) OVER whole AS positives,
                count(*) FILTER (label = 0) OVER whole AS negatives
         FROM scored
-        WINDOW whole AS (PARTITION BY {keys}), downward AS (PARTITION BY {keys} ORDER BY score DESC))"""
+        WINDOW whole AS (PARTITION BY {keys}),
+               downward AS (PARTITION BY {keys} ORDER BY score DESC))"""
 
 
 CONFUSION_COUNTS = f"WITH {DECIDED} SELECT model_name, {CONFUSION} FROM decided GROUP BY ALL"
@@ -86,7 +87,8 @@ ranked AS (
            rank() OVER (PARTITION BY model_name ORDER BY score)
            + (count(*) OVER (PARTITION BY model_name, score) - 1) / 2 AS midrank
     FROM scored)
-SELECT model_name, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
+SELECT model_name,
+       count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
        (sum(midrank * label) - positives * (positives + 1) / 2)
        / nullif(positives * negatives, 0) AS roc_auc
 FROM ranked GROUP BY model_name
@@ -106,7 +108,8 @@ SELECT model_name, region_code, threshold, tp, fp, positives - tp AS fn, negativ
 FROM {_thresholds("model_name, region_code")}
 WHERE region_code IS NOT NULL AND positives > 0 AND negatives > 0
 QUALIFY row_number() OVER (
-    PARTITION BY model_name, region_code ORDER BY tp * negatives + tn * positives DESC, threshold DESC
+    PARTITION BY model_name, region_code
+    ORDER BY tp * negatives + tn * positives DESC, threshold DESC
 ) = 1
 """
 
@@ -140,7 +143,8 @@ FROM latest QUALIFY call_rank <= 100
 NUMBERED_PREDICTIONS = """
 SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY entry_id) AS id,
        prediction AS response
-FROM (SELECT DISTINCT model_name, entry_id, prediction FROM prediction_log WHERE prediction IN (0, 1))
+FROM (SELECT DISTINCT model_name, entry_id, prediction
+      FROM prediction_log WHERE prediction IN (0, 1))
 """
 
 CURRENT_PREDICTIONS = f"""

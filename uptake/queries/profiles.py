@@ -91,6 +91,11 @@ def pca_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return scatter_grid(_projected(spark, data_dir, 2), LABEL, cell_size=10)
 
 
+def pca_scatter_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-dimensional scatter of all customers, as counts in cubes twenty units wide."""
+    return scatter_grid(_projected(spark, data_dir, 3), LABEL, cell_size=20, axes="xyz")
+
+
 def approx_bin_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each numeric feature splits into as many equally filled bins as the forest uses."""
     rows = read_table(spark, data_dir, "policyholders")

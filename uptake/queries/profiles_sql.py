@@ -28,7 +28,8 @@ def _summaries(table: str, count: str) -> str:
 def _pairs(table: str, key: str) -> str:
     cells = long_form(table, FEATURES)
     return f"""(
-        FROM (SELECT feature_a, unnest({FEATURES}) AS feature_b FROM unnest({FEATURES}) t(feature_a))
+        FROM (SELECT feature_a, unnest({FEATURES}) AS feature_b
+              FROM unnest({FEATURES}) t(feature_a))
         LEFT JOIN (
             SELECT a.feature AS feature_a, b.feature AS feature_b,
                    {snapped("covar_pop(a.v, b.v)", 1e-9)} AS covariance,
@@ -80,7 +81,9 @@ WITH {HOLDERS}
 SELECT id, {", ".join(f"{name} - avg({name}) OVER () AS {name}" for name in FEATURES)} FROM holders
 """
 
-COVARIANCES = f"WITH {HOLDERS} SELECT feature_a, feature_b, covariance FROM {_pairs('holders', 'id')}"
+COVARIANCES = f"""
+WITH {HOLDERS} SELECT feature_a, feature_b, covariance FROM {_pairs("holders", "id")}
+"""
 
 CORRELATIONS = f"""
 WITH {HOLDERS} SELECT feature_a, feature_b, pearson_r, mixed_r FROM {_pairs("holders", "id")}

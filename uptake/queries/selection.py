@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.execution import run_together
 from uptake.insurance import FEATURES, LABEL, MEASURES, RECIPE
 from uptake.operators.chi_square import chi_square, mark_selected, value_counts
 from uptake.operators.columns import name_slots
 from uptake.operators.drift import drift_test, refit_mismatch, unseen_values
 from uptake.operators.preparation import Preparation
-from uptake.operators.sampling import positive_share
-from uptake.queries.inputs import derived_policyholders, valid_deliveries, valid_policyholders
+from uptake.operators.sampling import prevalence_aggregates
+from uptake.queries.inputs import (
+    derived_policyholders,
+    valid_deliveries,
+    valid_policyholders,
+    valid_prospects,
+)
 
 _TEST = ("feature", "statistic", "dof", "p_value")
 
@@ -30,11 +34,10 @@ def chi_square_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts behind the test: how often each feature value responds, and what chance expects."""
+    """The counts behind the test: how often each value responds, and what chance expects."""
     rows = valid_policyholders(spark, data_dir)
-    derived, share = run_together(
-        spark, [lambda: RECIPE.derive(rows), lambda: positive_share(rows, LABEL)]
-    )
+    bounds, totals = RECIPE.fit_bounds_with(rows, *prevalence_aggregates(LABEL))
+    derived, share = RECIPE.derive(rows, bounds), totals.prevalence or 0.0
     counts = name_slots(value_counts(derived, RECIPE.outputs, LABEL), RECIPE.outputs)
     return counts.withColumnRenamed("value", "feature_value").withColumns(
         {
@@ -48,7 +51,8 @@ def scoring_drift_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether each derived feature is distributed among prospects as among policyholders."""
     training, scoring = valid_policyholders(spark, data_dir), valid_deliveries(spark, data_dir)
     bounds = RECIPE.fit_bounds(training)
-    return drift_test(RECIPE.derive(training, bounds), RECIPE.derive(scoring, bounds), RECIPE.outputs)
+    training, scoring = RECIPE.derive(training, bounds), RECIPE.derive(scoring, bounds)
+    return drift_test(training, scoring, RECIPE.outputs)
 
 
 def unseen_scoring_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,8 @@ def unseen_scoring_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many prospects get other features if bounds and codes are learned on them anew."""
-    training = valid_policyholders(spark, data_dir)
-    preparation = Preparation.fit(training, RECIPE, LABEL, max_p_value=None)
-    audit = refit_mismatch(preparation, valid_deliveries(spark, data_dir))
+    fitted = Preparation.fit(valid_policyholders(spark, data_dir), RECIPE, LABEL, max_p_value=None)
+    # Repeated rows change neither bounds nor codes, so the refit can do without the shuffle.
+    refitted = fitted.refit(valid_prospects(spark, data_dir))
+    audit = refit_mismatch(fitted, refitted, valid_deliveries(spark, data_dir))
     return audit.withColumnRenamed("n_rows", "n_deliveries")

@@ -45,7 +45,7 @@ def select_features_fpr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled vectors cut down to the selected slots, which the metadata lists as ``slots``."""
+    """The labelled vectors cut to the selected slots, which the metadata lists as ``slots``."""
     rows = _labelled(spark, data_dir)
     kept = selected_slots(rows, SLOTS, "label")
     projected = pack([SLOTS[slot] for slot in kept]).alias(VECTOR, metadata={"slots": kept})

@@ -4,7 +4,8 @@ from uptake.queries.inputs_sql import ELEMENTS, chi_square, correlation, snapped
 
 _TESTS = chi_square("(FROM elements WHERE label IN (0, 1))", "slot", "label")
 _CORRELATIONS = f"""correlations AS (
-    SELECT a.slot AS slot_a, b.slot AS slot_b, {snapped(correlation("a.v", "b.v"), 1e-9)} AS pearson_r
+    SELECT a.slot AS slot_a, b.slot AS slot_b,
+           {snapped(correlation("a.v", "b.v"), 1e-9)} AS pearson_r
     FROM elements AS a JOIN elements AS b USING (id) WHERE a.slot <> b.slot GROUP BY ALL)"""
 
 SLOT_SUMMARIES = f"""

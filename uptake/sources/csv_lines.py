@@ -63,7 +63,7 @@ class Landed(NamedTuple):
 
 
 def scan_fields(spark: SparkSession, path: str, layout: CsvLayout, set_aside: str) -> DataFrame:
-    """Read a UTF-8 CSV file or folder as the layout's text columns; nothing is trimmed or converted.
+    """Read a UTF-8 CSV file or folder as the layout's text columns, untrimmed and unconverted.
 
     Lines with too few or too many fields are written to the new folder ``set_aside`` instead.
     """

@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from uptake.operators.grouping import latest_per_key
@@ -67,7 +68,21 @@ class AppendTable:
         """Store ``rows`` as load number ``batch``, unless that load is stored already."""
         if not self.has_batch(batch):
             with self._batches.publishing(batch) as staging:
-                rows.select(*self._schema.names).write.parquet(staging)
+                rows.to(self._schema).write.parquet(staging)
+
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """One row for each ``key`` that the table lacks. Rows with the same key must be copies.
+
+        Only stored keys within the range of the new ones are read. Where keys rise as rows arrive,
+        Parquet's statistics thus skip all but the latest loads.
+        """
+        if not (batches := self.batches()):
+            return rows.distinct()
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        stored = self.read(batches).where(F.col(key).between(low, high))
+        # Finding the repeats first lets a small load be broadcast, so that no history is shuffled.
+        repeats = stored.join(rows.select(key).distinct(), key, "semi")
+        return rows.distinct().join(repeats, key, "anti")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all."""
@@ -114,9 +129,10 @@ class KeyedTable:
         pieces = self._pieces()
         merged = self._due_for_merge(pieces)
         load = pieces[-1].last + 1 if pieces else 1
-        both = self._scan(merged).unionByName(rows.select(*self._schema.names))
-        with self._written.publishing(_Piece(merged[0].first if merged else load, load).name) as path:
-            latest_per_key(both, self._keys, self._newest_by).write.parquet(path)
+        both = self._scan(merged).union(rows.to(self._schema))
+        successor = _Piece(merged[0].first if merged else load, load)
+        with self._written.publishing(successor.name) as staging:
+            latest_per_key(both, self._keys, self._newest_by).write.parquet(staging)
         # What this load superseded stays for one more load, so that running reads can finish.
         self._written.remove_all_but({piece.name for piece in pieces + self._pieces()})
 
@@ -132,7 +148,8 @@ class KeyedTable:
 
     def _pieces(self) -> list[_Piece]:
         """The pieces that no later one covers, oldest first."""
-        matches = [re.fullmatch(r"loads_(\d+)_(\d+)", n) for n in list_names(self._spark, self._folder)]
+        names = list_names(self._spark, self._folder)
+        matches = [re.fullmatch(r"loads_(\d+)_(\d+)", name) for name in names]
         stored = [_Piece(int(match[1]), int(match[2])) for match in matches if match]
         current = []
         for piece in sorted(stored, key=lambda piece: piece.last, reverse=True):

@@ -39,7 +39,10 @@ def stream_table(
     A backlog is worked off in batches of ``bytes_per_batch``, by default 1 GiB per core, so that
     a stop costs only the batch under way.
     """
-    limit = bytes_per_batch or 2**30 * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxBytesPerTrigger=bytes_per_batch or 2**30 * spark.sparkContext.defaultParallelism,
+        # Spark would otherwise skip a late file whose time stamp is over a week old.
+        maxFileAge="36500d",
+    )
     # A stream takes no path to a single file, but it takes a pattern that matches one.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", limit).parquet(pattern)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -1,20 +1,24 @@
 """Match replies to the predictions that they answer, while both arrive."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from uptake.execution import run_together
 from uptake.functions.timestamps import microseconds
 from uptake.insurance import REPLY_WAIT
 from uptake.operators.encoding import CLASSES
 from uptake.operators.replies import match_replies
+from uptake.operators.skew import hot_keys
 from uptake.sources.stored_tables import AppendTable
-from uptake.streaming.runner import append_batch, start_stream
+from uptake.streaming.runner import append_together, start_stream
 
 # Times are kept as microseconds, for which Parquet files carry statistics that prune reads.
-_EVENT_SCHEMA = "is_reply boolean, number long, id long, micros long, verdict long, model_name string"
+_ENTRY_SCHEMA = "entry_id long, id long, micros long, model_name string, prediction double"
+_REPLY_SCHEMA = "reply_id long, id long, micros long, response long"
 _MATCH_SCHEMA = """
     entry_id long, reply_id long, model_name string, id long,
     prediction double, response long, is_right boolean
@@ -26,62 +30,54 @@ class ReplyMatching:
 
     Either side may come first by any margin, so no row can ever be forgotten. A stream-stream
     join would hold all of them in state and tie each customer to one task. Here they are appended
-    to a Parquet history instead, and each batch joins its new rows with the stretch of history
-    that lies within reach. That is a batch join, so adaptive execution splits hot customers.
+    to Parquet histories instead, and each batch joins its new rows with the stretch of history
+    that lies within reach. That is a batch join, in which hot customers can be salted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = REPLY_WAIT) -> None:
-        self._checkpoint, self._wait = f"{folder}/checkpoint", wait
-        self._history = AppendTable(spark, f"{folder}/history", _EVENT_SCHEMA)
+        self._spark, self._checkpoint, self._wait = spark, f"{folder}/checkpoint", wait
+        self._entries = AppendTable(spark, f"{folder}/entries", _ENTRY_SCHEMA)
+        self._replies = AppendTable(spark, f"{folder}/replies", _REPLY_SCHEMA)
         self.matches = AppendTable(spark, f"{folder}/matches", _MATCH_SCHEMA)
 
     def start(self, log: DataFrame, replies: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the prediction log and the replies, counting each entry and each reply once."""
-        entry_events = _events(log, False, "entry_id", "scored_at", "prediction")
-        reply_events = _events(
-            replies.withColumn("model_name", F.lit(None)), True, "reply_id", "replied_at", "response"
+        predicted = log.where(F.col("prediction").isin(*CLASSES)).selectExpr(
+            "entry_id", "id", "unix_micros(scored_at) AS micros", "model_name", "prediction"
         )
-        events = entry_events.union(reply_events).dropDuplicates(["is_reply", "number"])
-        return start_stream(events, self._checkpoint, self._write, every)
+        answered = replies.where(F.col("response").isin(*CLASSES)).selectExpr(
+            "reply_id", "id", "unix_micros(replied_at) AS micros", "response"
+        )
+        events = predicted.unionByName(answered, allowMissingColumns=True)
+        usable = events.where("id IS NOT NULL AND micros IS NOT NULL")
+        return start_stream(usable, self._checkpoint, self._write, every)
 
     def _write(self, events: DataFrame, batch: int) -> None:
-        append_batch(events, batch, {self._history: events})
-        new = self._history.read([batch])
-        earlier = self._within_reach(new, [n for n in self._history.batches() if n < batch])
-        # A pair is found in the batch that brings the later of its two rows.
-        pairs = self._pairs(new, new.union(earlier)).union(self._pairs(earlier, new))
-        is_right = F.col("prediction") == F.col("response")
-        self.matches.append(pairs.withColumn("is_right", is_right), batch)
+        arrivals = {
+            history: history.unseen(events.where(F.isnotnull(key)), key)
+            for history, key in ((self._entries, "entry_id"), (self._replies, "reply_id"))
+        }
+        append_together(arrivals, batch)
 
-    def _within_reach(self, new: DataFrame, batches: list[int]) -> DataFrame:
-        first, last = new.agg(F.min("micros"), F.max("micros")).first() if batches else (None, None)
-        if first is None:
-            return self._history.read([])
-        reach = microseconds(self._wait)
-        return self._history.read(batches).where(F.col("micros").between(first - reach, last + reach))
+        new_entries, new_replies = self._entries.read([batch]), self._replies.read([batch])
+        old_entries = self._within_reach(self._entries, batch, new_replies)
+        replies = self._within_reach(self._replies, batch, new_entries).union(new_replies)
+        sides = (old_entries.union(new_entries), replies)
+        hot = run_together(self._spark, [partial(hot_keys, side, "id") for side in sides])
 
-    def _pairs(self, entry_events: DataFrame, reply_events: DataFrame) -> DataFrame:
-        entries = entry_events.where("NOT is_reply").selectExpr(
-            "id",
-            "number AS entry_id",
-            "timestamp_micros(micros) AS scored_at",
-            "double(verdict) AS prediction",
-            "model_name",
-        )
-        replies = reply_events.where("is_reply").selectExpr(
-            "id", "number AS reply_id", "timestamp_micros(micros) AS replied_at", "verdict AS response"
-        )
-        return match_replies(entries, replies, self._wait)
+        def match(entries: DataFrame, replies: DataFrame) -> DataFrame:
+            time = F.timestamp_micros("micros")
+            timed = entries.withColumn("scored_at", time), replies.withColumn("replied_at", time)
+            return match_replies(*timed, self._wait, *hot)
 
+        # A pair is found in the batch that brings the later of its two rows.
+        pairs = match(new_entries, replies).union(match(old_entries, new_replies))
+        self.matches.append(pairs.withColumn("is_right", F.expr("prediction = response")), batch)
 
-def _events(rows: DataFrame, is_reply: bool, number: str, time: str, verdict: str) -> DataFrame:
-    """The rows that can take part in a match, in the columns that entries and replies share."""
-    usable = rows.dropna(subset=["id", time]).where(F.col(verdict).isin(*CLASSES))
-    return usable.select(
-        F.lit(is_reply).alias("is_reply"),
-        F.col(number).alias("number"),
-        "id",
-        F.unix_micros(time).alias("micros"),
-        F.col(verdict).cast("long").alias("verdict"),
-        "model_name",
-    )
+    def _within_reach(self, side: AppendTable, batch: int, others: DataFrame) -> DataFrame:
+        """The rows from before ``batch`` that lie close enough in time to match ``others``."""
+        if not (earlier := [number for number in side.batches() if number < batch]):
+            return side.read([batch]).limit(0)
+        reach = microseconds(self._wait)
+        first, last = others.agg(F.min("micros") - reach, F.max("micros") + reach).first()
+        return side.read(earlier).where(F.col("micros").between(first, last))

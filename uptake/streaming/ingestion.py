@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from uptake.execution import spread
+from uptake.execution import cached, spread
 from uptake.sources.csv_lines import (
     ACCEPTED,
     HEADER,
@@ -15,11 +15,11 @@ from uptake.sources.csv_lines import (
     separate,
 )
 from uptake.sources.stored_tables import AppendTable
-from uptake.streaming.runner import append_batch, start_stream
+from uptake.streaming.runner import append_together, start_stream
 
 
 class LineIngestion:
-    """Appends well-formed lines to ``accepted`` as integers, and malformed ones to ``quarantine``."""
+    """Appends well-formed lines to ``accepted`` as integers, and bad ones to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str, layout: CsvLayout) -> None:
         self._spark, self._folder, self._layout = spark, folder, layout
@@ -52,4 +52,5 @@ class LineIngestion:
         rows, malformed = separate(classified, self._layout)
         headers = classified.where(F.col("status") == HEADER)
         outputs = {self.accepted: rows, self.quarantine: malformed, self._headers: headers}
-        append_batch(classified, batch, outputs)
+        with cached(classified):
+            append_together(outputs, batch)

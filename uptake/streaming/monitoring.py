@@ -38,8 +38,9 @@ class DailyProfile:
     def start(self, prospects: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed, counting each delivery once."""
         dated = UNLABELLED.valid_rows(prospects).where(F.isnotnull("updated_at"))
-        deliveries = dated.select("delivery_id", utc_date("updated_at").alias("event_day"), *FEATURES)
-        summaries = describe(deliveries.dropDuplicates(["delivery_id"]), FEATURES, ["event_day"])
+        day = utc_date("updated_at").alias("event_day")
+        deliveries = dated.select("delivery_id", day, *FEATURES).dropDuplicates(["delivery_id"])
+        summaries = describe(deliveries, FEATURES, ["event_day"])
         changes = summaries.withColumnRenamed("n_values", "n_deliveries")
         return start_stream(changes, self._checkpoint, self._write, every, "update")
 

@@ -13,7 +13,7 @@ from uptake.plans.model import ResponseModel, saved_versions
 from uptake.sources.storage import exists, publishing, read_text, write_text
 from uptake.sources.stored_tables import AppendTable, KeyedTable
 from uptake.sources.tables import SCHEMAS
-from uptake.streaming.runner import append_batch, start_stream
+from uptake.streaming.runner import append_together, start_stream
 
 
 class CurrentProspects:
@@ -40,22 +40,21 @@ class _DeliveryJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, columns: str) -> None:
         self._spark, self._folder = spark, folder
-        self.results = AppendTable(spark, f"{folder}/results", f"delivery_id long, id long, {columns}")
+        self.results = AppendTable(
+            spark, f"{folder}/results", f"delivery_id long, id long, {columns}"
+        )
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", f"{SCHEMAS['prospects']}, invalid_column string"
         )
 
     def start(self, prospects: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the feed."""
-        deliveries = prospects.dropDuplicates(["delivery_id"])
-        return start_stream(deliveries, f"{self._folder}/checkpoint", self._write, every)
-
-    def _write(self, deliveries: DataFrame, batch: int) -> None:
-        outputs = {
-            self.results: self._process(UNLABELLED.valid_rows(deliveries)),
-            self.quarantine: UNLABELLED.invalid_rows(deliveries),
-        }
-        append_batch(deliveries, batch, outputs)
+        """Follow the feed. The two tables are the only state: they tell which rows are repeats."""
+        return start_stream(prospects, f"{self._folder}/checkpoint", self._write, every)
+
+    def _write(self, prospects: DataFrame, batch: int) -> None:
+        valid = self.results.unseen(UNLABELLED.valid_rows(prospects), "delivery_id")
+        invalid = self.quarantine.unseen(UNLABELLED.invalid_rows(prospects), "delivery_id")
+        append_together({self.results: self._process(valid), self.quarantine: invalid}, batch)
 
     @abstractmethod
     def _process(self, valid: DataFrame) -> DataFrame:

@@ -14,15 +14,18 @@ from uptake.sources.stored_tables import AppendTable
 from uptake.streaming.ingestion import LineIngestion
 
 _DECISION_SCHEMA = """
-    version long, n_training_rows long,
+    version long, n_lines long,
     challenger_accuracy double, champion_accuracy double, is_promoted boolean
 """
-_SCORE_SCHEMA = "line_no long, file_name string, model_version long, score double, prediction double"
+_SCORE_SCHEMA = """
+    line_no long, file_name string, model_version long, score double, prediction double
+"""
 
 
 class Retraining(LineIngestion):
-    """Ingests labelled lines and, after each batch, trains a challenger on all lines so far.
+    """Ingests labelled lines, and trains a challenger whenever they have grown by ``min_growth``.
 
+    Waiting for that share of new lines keeps the cost of all fits within a multiple of the last.
     The challenger and the current model are checked on the same rows. A line's side hangs on its
     number alone, so neither of them has trained on any of those. If the challenger has the higher
     balanced accuracy, it is saved in ``model_folder`` with the batch's number as its version.
@@ -33,40 +36,52 @@ class Retraining(LineIngestion):
         self,
         spark: SparkSession,
         folder: str,
+        min_growth: float = 0.1,
         sampling: Sampling = Sampling(),
         settings: ForestSettings = ForestSettings(),
     ) -> None:
         super().__init__(spark, folder, TRAINING_CSV)
-        self._sampling, self._settings = sampling, settings
+        self._min_growth, self._sampling, self._settings = min_growth, sampling, settings
         self.model_folder = f"{folder}/model"
         self.decisions = AppendTable(spark, f"{folder}/decisions", _DECISION_SCHEMA)
 
     def _write(self, lines: DataFrame, batch: int) -> None:
         super()._write(lines, batch)
-        if batch in self.decisions.batches():
+        rows = self.accepted.read().withColumnRenamed(LABEL, "label")
+        n_lines = rows.count()
+        if n_lines <= (1 + self._min_growth) * self._lines_at_last_contest():
             return
-        rows = self.accepted.read()
-        sets = prepare_training(rows, RECIPE, "line_no", LABEL, self._sampling)
+        sets = prepare_training(rows, RECIPE, "line_no", "label", self._sampling)
         if not sets.preparation.n_rows:
             return
         with sets.trainer(self._settings) as trainer:
             challenger = trainer.baseline().model
+        check = rows.where(self._sampling.side("line_no") == CHECK)
+        decision = (batch, n_lines, *self._contest(challenger, check, batch))
+        self.decisions.append(small_frame(self._spark, [decision], _DECISION_SCHEMA), batch)
+
+    def _lines_at_last_contest(self) -> int:
+        last = self.decisions.batches()[-1:]
+        return self.decisions.read(last).first().n_lines if last else 0
 
-        check = rows.where(self._sampling.side("line_no") == CHECK).withColumnRenamed(LABEL, "label")
+    def _contest(self, challenger: ResponseModel, check: DataFrame, batch: int) -> tuple:
+        """Save the challenger if it wins. Gives both accuracies and whether it did."""
         versions = saved_versions(self._spark, self.model_folder).numbers()
-        # A batch that is run again may have saved its challenger already.
-        earlier = [version for version in versions if version < batch]
-        champion = ResponseModel.load(self._spark, self.model_folder, earlier[-1]) if earlier else None
-        new, old = _accuracy(challenger, check), champion and _accuracy(champion, check)
-        is_promoted = batch in versions or champion is None or (new is not None and new > old)
+        new, old = _accuracy(challenger, check), None
+        if earlier := [version for version in versions if version < batch]:
+            old = _accuracy(ResponseModel.load(self._spark, self.model_folder, earlier[-1]), check)
+        # A batch that is run again after a stop may have saved its challenger already.
+        is_promoted = batch in versions or old is None or new > old
         if is_promoted and batch not in versions:
             challenger.save(self._spark, self.model_folder, batch)
-        decision = (batch, sets.preparation.n_rows, new, old, is_promoted)
-        self.decisions.append(small_frame(self._spark, [decision], _DECISION_SCHEMA), batch)
+        return new, old, is_promoted
 
 
 class LineScoring(LineIngestion):
-    """Ingests unlabelled lines and appends to ``scores`` what the newest saved model says."""
+    """Ingests unlabelled lines and appends to ``scores`` what the newest saved model says.
+
+    The job fails while no model has been saved, and catches up when it is started again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str) -> None:
         super().__init__(spark, folder, SCORING_CSV)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from uptake.execution import cached, run_together
+from uptake.execution import run_together
 from uptake.sources.stored_tables import AppendTable
 
 # State grows with the feed, so it belongs on the executors' disks rather than on their heaps.
@@ -39,21 +39,10 @@ def start_stream(
         return writer.start(checkpointLocation=checkpoint)
 
 
-def append_batch(batch: DataFrame, number: int, outputs: Mapping[AppendTable, DataFrame]) -> None:
-    """Append rows that derive from one micro-batch to their tables, computing the batch once."""
-    appends = [
-        partial(table.append, rows, number)
-        for table, rows in outputs.items()
-        if not table.has_batch(number)
-    ]
-    if len(appends) > 1:
-        with cached(batch):
-            run_together(batch.sparkSession, appends)
-    elif appends:
-        appends[0]()
-    else:
-        # State is saved as rows flow, so those of a repeated batch must flow although none is kept.
-        batch.write.format("noop").mode("append").save()
+def append_together(outputs: Mapping[AppendTable, DataFrame], batch: int) -> None:
+    """Append the outputs of one micro-batch to their tables, side by side."""
+    spark = next(iter(outputs.values())).sparkSession
+    run_together(spark, [partial(table.append, rows, batch) for table, rows in outputs.items()])
 
 
 @contextmanager
