@@ -38,6 +38,11 @@ def odd_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def uniform_dir(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("uniform"), made_up.uniform_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -98,6 +98,23 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     return tables
 
 
+def uniform_tables() -> dict[str, list[dict]]:
+    """Tables without any variation: one class, and one customer who appears once or twice."""
+    line = ",".join(map(str, ["1", *customer().values()]))
+    entry = {"entry_id": 1, "model_name": "only", "id": 1, "region_code": 1, "scored_at": START}
+    return {
+        "training_lines": [
+            {"line_no": n, "file_name": str(n), "line_text": f"{line},1"} for n in (1, 2)
+        ],
+        "scoring_lines": [{"line_no": 2**63 - 1, "file_name": "", "line_text": line}],
+        "policyholders": [{"id": -(2**63), **customer(), "response": 0}],
+        "prospects": [{"delivery_id": 1, "id": 1, **customer(age=7), "updated_at": START}] * 2,
+        "prediction_log": [entry | {"score": 0.0, "prediction": 0.0, "label": 0}],
+        "offer_replies": [{"reply_id": 1, "id": 1, "replied_at": START, "response": 0}],
+        "feature_vectors": [{"id": n, "label": 1, "features": [0.1] * 40} for n in (1, 2, 3)],
+    }
+
+
 def _features(dice: random.Random) -> dict:
     insured, region = dice.randrange(2), dice.choice([3, 3, 3, 8, 28, -1, dice.randrange(40, 60)])
     return {

@@ -5,8 +5,8 @@ import gzip
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import rows_of, settings
-from uptake.execution import small_frame
+from tests.helpers import rows_of
+from uptake.execution import settings, small_frame
 from uptake.insurance import LABELLED, SCORING_HEADER, TRAINING_CSV, TRAINING_HEADER
 from uptake.sources import csv_lines
 

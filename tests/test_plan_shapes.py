@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, executed_plan, settings
+from tests.helpers import assert_same_rows, executed_plan
+from uptake.execution import settings
 from uptake.insurance import REPLY_WAIT
+from uptake.operators.forest import held_for_fitting
 from uptake.operators.replies import label_from_replies, match_replies
 from uptake.operators.skew import hot_keys
 from uptake.queries import (
@@ -19,6 +21,7 @@ from uptake.queries import (
     selection,
     wide,
 )
+from uptake.sources.storage import list_names
 
 PLAIN_SHUFFLE_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,8 +71,17 @@ def test_call_lists_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)
 
 
-def test_the_roc_curve_counts_its_scores_once(spark, small_dir):
-    plan = executed_plan(predictions.roc_curve(spark, small_dir))
+@pytest.mark.parametrize(
+    "query",
+    [
+        predictions.roc_curve,
+        predictions.roc_auc_scores,
+        predictions.best_threshold,
+        predictions.gains_by_decile,
+    ],
+)
+def test_rows_and_their_carries_share_one_scan(spark, small_dir, query):
+    plan = executed_plan(query(spark, small_dir))
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 
@@ -87,6 +99,14 @@ def test_hot_customers_are_spread_over_tasks_with_the_same_result(spark, relate)
     assert_same_rows(salted, relate(entries, replies, REPLY_WAIT))
 
 
-def test_training_leaves_nothing_cached(spark, small_dir):
-    models.forest_fit(spark, small_dir).count()
+def test_training_leaves_no_cache_or_checkpoint_behind(spark, small_dir):
+    for query in (models.forest_fit, models.grow_decision_tree):
+        assert query(spark, small_dir).count()
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert list_names(spark, spark.sparkContext.getCheckpointDir()) == []
+
+
+def test_spark_may_repeat_any_stage_of_a_fit(spark):
+    with held_for_fitting(spark.range(1_000), "id", 1_000) as rows:
+        sampled = rows._jdf.rdd().sample(False, 0.5, 1)
+        assert sampled.outputDeterministicLevel().toString() == "DETERMINATE"

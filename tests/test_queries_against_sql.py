@@ -1,4 +1,4 @@
-"""Each query whose result SQL can state, on the sample tables, on odd rows and on no rows."""
+"""Each query whose result SQL can state, on sample, odd, uniform and empty tables."""
 
 import pytest
 
@@ -89,7 +89,7 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "uniform_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)

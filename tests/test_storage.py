@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.helpers import rows_of, settings
-from uptake.execution import small_frame
+from tests.helpers import rows_of
+from uptake.execution import settings, small_frame
 from uptake.sources import prediction_files
 from uptake.sources.storage import publishing, read_text, scratch_folder, write_text
 from uptake.sources.stored_tables import AppendTable, KeyedTable

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from tests import made_up
-from tests.helpers import assert_same_rows, duckdb_rows, rows_of, settings
+from tests.helpers import assert_same_rows, duckdb_rows, rows_of
+from uptake.execution import settings
 from uptake.insurance import RECIPE, SCORING_CSV, TRAINING_CSV
 from uptake.operators.forest import ForestSettings
 from uptake.plans import prospect_scoring

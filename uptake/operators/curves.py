@@ -14,6 +14,8 @@ from uptake.functions.statistics import sketch_group
 from uptake.operators.encoding import CLASSES
 from uptake.operators.ordering import Order, Running, running_totals
 
+_CLASS_SIZES = ("positives", "negatives")
+
 
 def has_probability() -> Column:
     """True where the score lies within [0, 1]. Spark sorts NaN above every number."""
@@ -56,7 +58,7 @@ def roc_curve(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_auc(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact chance that a positive outscores a negative, with ties counting half."""
-    return _area(threshold_counts(rows, by).withColumn("ahead", F.expr("tp - positives / 2")), by)
+    return _area(threshold_counts(rows, by), by)
 
 
 def best_threshold(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -106,24 +108,24 @@ def approx_roc_auc(rows: DataFrame, by: Sequence[str], max_error: float = 0.004)
     sketched = scored(rows).groupBy(*by, "label", sketch_group()).agg(*_class_sizes(), quantiles)
     # Each stand-in carries the full count of its rows, so every sum is ``points`` times too large.
     stand_ins = sketched.select(*by, "positives", "negatives", F.explode("scores").alias("score"))
-    downward = Window.partitionBy(*by).orderBy(F.desc("score"))
-    ties = downward.rangeBetween(Window.currentRow, Window.currentRow)
-    ahead = F.sum("positives").over(downward) - F.sum("positives").over(ties) / 2
-    sizes = {name: F.expr(f"{name} div {points}") for name in ("positives", "negatives")}
-    areas = _area(stand_ins.withColumn("ahead", ahead), by)
-    return areas.withColumns(sizes).withColumnRenamed("roc_auc", "approx_auc")
-
-
-def _area(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum up rows that tell in ``ahead`` how many positives outscore them, ties counting half."""
-    return counts.groupBy(*by).agg(
-        F.sum("positives").alias("positives"),
-        F.sum("negatives").alias("negatives"),
-        F.try_divide(
-            F.sum(F.col("negatives") * F.col("ahead")),
-            F.sum("positives").cast("double") * F.sum("negatives"),
-        ).alias("roc_auc"),
-    )
+    ties = stand_ins.groupBy(*by, "score").agg(*(F.sum(name).alias(name) for name in _CLASS_SIZES))
+    # The number of sketches and points bounds these groups, so plain windows do.
+    group = Window.partitionBy(*by)
+    for name, size in zip(("tp", "fp"), _CLASS_SIZES):
+        so_far = F.sum(size).over(group.orderBy(F.desc("score")))
+        ties = ties.withColumns({name: so_far, f"{name}_total": F.sum(size).over(group)})
+    sizes = {name: F.expr(f"{name} div {points}") for name in _CLASS_SIZES}
+    return _area(ties, by).withColumns(sizes).withColumnRenamed("roc_auc", "approx_auc")
+
+
+def _area(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add up the trapezoids under the ROC curve, given the columns of ``threshold_counts``."""
+    width = F.try_divide("negatives", "fp_total")
+    height = F.try_divide(F.expr("tp - positives / 2"), "tp_total")
+    sizes = [F.sum(name).alias(name) for name in _CLASS_SIZES]
+    # Rounding could take a perfect area a hair above 1.
+    area = F.when(F.sum(width * height) > 1, 1.0).otherwise(F.sum(width * height))
+    return thresholds.groupBy(*by).agg(*sizes, area.alias("roc_auc"))
 
 
 def _class_sizes() -> list[Column]:

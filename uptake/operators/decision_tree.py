@@ -43,6 +43,20 @@ def grow_tree(
     others to node 2k + 1. Both classes carry equal total weight. The split with the highest Gini
     gain wins; ties go to the earlier feature, then to the lower threshold.
     """
+    with cached(rows.select(*features, label)) as held:
+        sizes, splits = _grow(held, features, label, depth, max_fetched_counts)
+    rules = {node: (features[split.slot], split.threshold) for node, split in splits.items()}
+    return small_frame(
+        rows.sparkSession,
+        [(node, *size, *rules.get(node, (None, None))) for node, size in sorted(sizes.items())],
+        "node_no int, n_rows long, positives long, split_feature string, threshold long",
+    )
+
+
+def _grow(
+    rows: DataFrame, features: Sequence[str], label: str, depth: int, max_fetched: int
+) -> tuple[dict[int, tuple[int, int]], dict[int, _Split]]:
+    """The rows and positives of every node, and the split of every inner node."""
     n_rows, positives, share = rows.agg(*prevalence_aggregates(label)).first()
     sizes, splits = {1: (n_rows, positives)}, {}
     for level in range(depth):
@@ -51,18 +65,12 @@ def grow_tree(
             break
         placed = rows.withColumn("node", _route(1, splits, features))
         counts = value_counts(placed.where(F.col("node").isin(mixed)), features, label, ["node"])
-        for node, *choice in _best_splits(counts, share, max_fetched_counts):
+        for node, *choice in _best_splits(counts, share, max_fetched):
             split = splits[node] = _Split(*choice)
             n_rows, positives = sizes[node]
             sizes[2 * node] = (split.left_rows, split.left_positives)
             sizes[2 * node + 1] = (n_rows - split.left_rows, positives - split.left_positives)
-
-    rules = {node: (features[split.slot], split.threshold) for node, split in splits.items()}
-    return small_frame(
-        rows.sparkSession,
-        [(node, *size, *rules.get(node, (None, None))) for node, size in sorted(sizes.items())],
-        "node_no int, n_rows long, positives long, split_feature string, threshold long",
-    )
+    return sizes, splits
 
 
 def _route(node: int, splits: Mapping[int, _Split], features: Sequence[str]) -> Column:

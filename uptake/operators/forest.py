@@ -15,11 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from uptake.execution import cached, run_together, shuffle_partitions, small_frame
+from uptake.execution import run_together, shuffle_partitions, small_frame
 from uptake.functions.metrics import balanced_accuracy, confusion_aggregates
 from uptake.functions.randomness import DEFAULT_SEED
 from uptake.operators.evaluation import confusion_counts
 from uptake.operators.vectors import VECTOR
+from uptake.sources.storage import checkpointed
 
 Forest = RandomForestClassificationModel
 
@@ -52,18 +53,19 @@ class Tuning(NamedTuple):
 
 
 def held_for_fitting(rows: DataFrame, key: str, n_rows: int) -> AbstractContextManager[DataFrame]:
-    """Spread about ``n_rows`` rows evenly in key order, and cache them for a ``with`` block.
+    """Spread about ``n_rows`` rows evenly in key order, and checkpoint them for a ``with`` block.
 
-    A fit passes over its rows once per tree level, so even tasks repay the shuffle. MLlib draws
-    its bootstrap by row position, so a fixed order also makes the forest repeatable, even when a
-    lost partition has to be computed again.
+    A fit passes over its rows once per tree level, so even tasks repay the shuffle. MLlib samples
+    by row position, so a fixed order makes the forest repeatable. A cache would not do: Spark
+    takes a sample of shuffled rows to be unrepeatable, and aborts the fit if an executor is lost.
     """
     if not n_rows:
         raise ValueError("there are no usable labelled rows to train on")
     spark = rows.sparkSession
     for_cores = min(n_rows // SMALL_TASK_ROWS, spark.sparkContext.defaultParallelism)
     for_size = min(n_rows // LARGE_TASK_ROWS, shuffle_partitions(spark))
-    return cached(rows.repartition(max(1, for_cores, for_size), key).sortWithinPartitions(key))
+    dealt = rows.repartition(max(2, for_cores, for_size), key)
+    return checkpointed(dealt.sortWithinPartitions(key))
 
 
 def fit_forest(

@@ -120,24 +120,25 @@ def _positions(keys: Sequence[Column]) -> dict[str, Column]:
     return {f"_key_{place}": key.cast("double") + 0.0 for place, key in enumerate(keys)}
 
 
+def _large_ties(quantiles: Sequence[float]) -> dict[float, int]:
+    """The values that fill more than one range, with the number of ranges.
+
+    Integers too large for a double to tell apart may look equal without being tied.
+    """
+    counts = Counter(quantiles).items()
+    return {value: n for value, n in counts if n > 1 and abs(value) < _LARGEST_EXACT_DOUBLE}
+
+
 def _splits(quantiles: Sequence[float]) -> list[float]:
-    """The lower ends of the buckets, and infinity. Each quantile has a bucket to itself."""
-    splits = [-math.inf]
-    for quantile in quantiles:
-        above = math.nextafter(quantile, math.inf) + 0.0
-        if splits[-1] <= quantile and math.isfinite(quantile) and math.isfinite(above):
-            splits += [above] if splits[-1] == quantile else [quantile, above]
-    return [*splits, math.inf] if len(splits) > 1 else _splits([0.0])
+    """The limits of the buckets, among which each large tie has one to itself."""
+    above_ties = [math.nextafter(value, math.inf) + 0.0 for value in _large_ties(quantiles)]
+    return sorted({-math.inf, 0.0, math.inf, *quantiles, *above_ties})
 
 
 def _tie_fineness(splits: Sequence[float], quantiles: Sequence[float]) -> np.ndarray:
-    """For each bucket of the key, the share of the tiebreaker's cuts that apply within it.
-
-    Integers too large for a double to tell apart may share a bucket without being tied.
-    """
-    sizes = Counter(quantile for quantile in quantiles if abs(quantile) < _LARGEST_EXACT_DOUBLE)
-    ranges = np.array([sizes[start] if sizes[start] > 1 else 0 for start in splits])
-    return np.minimum(1.0, TIE_SURPLUS * ranges / max(1, len(quantiles)))
+    """For each bucket of the key, the share of the tiebreaker's cuts that apply within it."""
+    shares = {value: n / len(quantiles) for value, n in _large_ties(quantiles).items()}
+    return np.array([min(1.0, TIE_SURPLUS * shares.get(start, 0.0)) for start in splits])
 
 
 def _subtotals(rows: DataFrame, by: Sequence[str], combiners: dict[str, Callable]) -> DataFrame:

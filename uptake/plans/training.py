@@ -57,7 +57,7 @@ class TrainingSets:
 
     @contextmanager
     def trainer(self, settings: ForestSettings = ForestSettings()) -> Iterator["Trainer"]:
-        """Cache the training side for the fits that are made within a ``with`` block."""
+        """Checkpoint the training side for the fits that are made within a ``with`` block."""
         with held_for_fitting(self.training, self.key, self.preparation.n_rows) as training:
             yield Trainer(self, training, settings)
 
@@ -101,7 +101,7 @@ class Trained(NamedTuple):
 
 @dataclass(frozen=True)
 class Trainer:
-    """Fits forests on a cached training side. Get one from ``TrainingSets.trainer``."""
+    """Fits forests on a checkpointed training side. Get one from ``TrainingSets.trainer``."""
 
     sets: TrainingSets
     training: DataFrame

@@ -21,10 +21,11 @@ def tests_on(table: str) -> str:
 
 def categories_on(table: str) -> str:
     """The values of each derived feature that has at most four, in the order of their codes."""
+    values = f"(SELECT DISTINCT feature, v FROM {long_form(derived(table, table), DERIVED)})"
     return f"""(
-        SELECT feature, list(v ORDER BY v <> 0, v) AS seen
-        FROM (SELECT DISTINCT feature, v FROM {long_form(derived(table, table), DERIVED)})
-        GROUP BY feature HAVING count(*) <= 4)"""
+        SELECT feature, coalesce(list(v ORDER BY v <> 0, v) FILTER (v IS NOT NULL), []) AS seen
+        FROM unnest({DERIVED}) AS names(feature) LEFT JOIN {values} USING (feature)
+        GROUP BY feature HAVING count(v) <= 4)"""
 
 
 def indexed(table: str, fitted_on: str) -> str:

@@ -13,13 +13,15 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from uptake.execution import spread
+from uptake.execution import broadcast_if_small, spread
 from uptake.functions.coding import LABEL_PATTERN, NUMBER_PATTERN, category_code, whole_part
 from uptake.operators.encoding import Encoding
 from uptake.sources.storage import materialize, scratch_folder
 
 LINES_SCHEMA = "line_no long, file_name string, line_text string"
 ACCEPTED, QUARANTINED, HEADER = "accepted", "quarantined", "header"
+# The line offsets of this many input splits take about 100 MB and cover some 250 TB of text.
+MAX_BROADCAST_SPLITS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -94,25 +96,27 @@ def read_files(spark: SparkSession, paths: Sequence[str], first_line_no: int = 1
     """
     placed = _text_files(spark, paths).select(
         _file_name(),
-        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("serial"),
         "line_text",
     )
-    lines = materialize(placed, "lines")
-    sizes = lines.groupBy("file_name", "split").agg(
+    lines = materialize(placed, "lines").withColumn("split", F.xxhash64("file_name", "start"))
+    sizes = lines.groupBy("file_name", "start", "split").agg(
         F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
     )
     # These windows see one row per input split.
-    in_input = F.sum("n_lines").over(Window.orderBy("file_name", "split"))
-    in_file = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
+    in_input = F.sum("n_lines").over(Window.orderBy("file_name", "start"))
+    in_file = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("start"))
     offsets = sizes.select(
-        "file_name",
         "split",
+        "n_lines",
+        "last_serial",
         (in_input - F.col("last_serial") + (first_line_no - 1)).alias("input_offset"),
         (in_file - F.col("last_serial")).alias("file_offset"),
     )
-    # Stored offsets have a known size, so Spark can tell whether to broadcast or to shuffle.
-    return lines.join(materialize(offsets, "offsets"), ["file_name", "split"]).select(
+    joined = lines.join(broadcast_if_small(offsets, MAX_BROADCAST_SPLITS), "split")
+    # The serial numbers tell two splits apart, should their hashes ever be the same.
+    return joined.where("serial > last_serial - n_lines AND serial <= last_serial").select(
         F.expr("serial + input_offset").alias("line_no"),
         "file_name",
         F.expr("serial + file_offset").alias("file_line_no"),
@@ -202,7 +206,9 @@ def _text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _file_name() -> Column:
     """The file's path. Spark gives it as a URI, in which a plus sign stands for itself."""
-    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name")
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_name")
 
 
 def _fields() -> Column:

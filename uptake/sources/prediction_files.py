@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from uptake.sources.storage import exists, list_names, publishing
 
 PREDICTIONS = "predictions"
-# The systems that take the result files expect records that end in a bare carriage return.
+# The result format ends each record in a bare carriage return.
 RECORD_ENDING = "\r"
 
 _RECORD_SCHEMA = "id long, response double"
@@ -59,6 +59,6 @@ def read_model_predictions(
 
 
 def _records(predictions: DataFrame, *folders: str) -> DataFrame:
-    response = F.col("prediction").cast("long").cast("double").alias("Response")
+    response = (F.col("prediction") == 1).cast("double").alias("Response")
     records = predictions.select(*folders, "id", response)
     return records.repartitionByRange(*folders, "id").sortWithinPartitions(*folders, "id")

@@ -13,6 +13,9 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from uptake.execution import is_local
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,6 +35,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Save ``rows`` in the checkpoint folder for one block, partition by partition and in order."""
+    spark = rows.sparkSession
+    root = _checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    saved = rows.checkpoint()
+    try:
+        yield saved
+    finally:
+        # Spark would leave behind the subfolder that it has just written for these rows.
+        files, path = _locate(spark, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        files.delete(path, True)
+
+
+def with_row_key(rows: DataFrame, key: str) -> DataFrame:
+    """Give a table that lacks one the unique ``key`` that splits and samples hang on.
+
+    The rows are stored with it, so that computing them again cannot hand out other keys.
+    """
+    return materialize(rows.withColumn(key, F.monotonically_increasing_id()), "keyed")
+
+
 @contextmanager
 def publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     """Yield a path to write to, which becomes ``folder/name`` once the block has succeeded.
@@ -115,7 +142,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="uptake-"))
     return context.getCheckpointDir()

@@ -1,13 +1,12 @@
 """Start a stream whose micro-batches are written by a function."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from uptake.execution import run_together
+from uptake.execution import is_local, run_together, settings, shuffle_partitions
 from uptake.sources.stored_tables import AppendTable
 
 # State grows with the feed, so it belongs on the executors' disks rather than on their heaps.
@@ -35,7 +34,8 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    # A query copies the session's settings as it starts.
+    with settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -45,14 +45,11 @@ def append_together(outputs: Mapping[AppendTable, DataFrame], batch: int) -> Non
     run_together(spark, [partial(table.append, rows, batch) for table, rows in outputs.items()])
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them as it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Those of ``STATE_SETTINGS`` that the session leaves open, and a partition count."""
+    chosen = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    if is_local(spark):
+        # Each state partition is saved with every batch, and one machine never gains cores.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        chosen["spark.sql.shuffle.partitions"] = str(partitions)
+    return chosen
