@@ -48,6 +48,12 @@ def test_the_whole_job_writes_and_replaces_its_output(spark, run, exports, small
     assert len(reports["training_profile"]) == 11
 
 
+def test_a_strict_job_fails_before_it_writes(run, exports, tmp_path):
+    with pytest.raises(Exception, match=r"input line \d+, in .*training.csv, is malformed"):
+        run("train-and-score", *exports, tmp_path / "output", "--strict")
+    assert not (tmp_path / "output").exists()
+
+
 def test_validation_sets_the_exit_status(run, exports, tmp_path):
     clean = tmp_path / "clean.csv"
     clean.write_text("1,Male,44,1,28,0,1-2 Year,Yes,100,26,217\n")

@@ -44,7 +44,7 @@ def test_the_leftmost_fault_decides(spark):
 
 def test_strict_mode_names_line_and_column(spark):
     lines = lines_of(spark, [GOOD, GOOD.replace("Male", "male")])
-    with pytest.raises(PySparkException, match="line 2 of export.csv .* in column gender"):
+    with pytest.raises(PySparkException, match="line 2, in export.csv, .* in column gender"):
         csv_lines.parse_lines(lines, TRAINING_CSV, strict=True).count()
 
 

@@ -1,8 +1,12 @@
 """Each query whose result SQL can state, on sample, odd, uniform and empty tables."""
 
+from functools import partial
+
+import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_rows
+from uptake.execution import run_together
 from uptake.queries import (
     balance,
     balance_sql,
@@ -89,8 +93,23 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "uniform_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, data_dir), duckdb_rows(data_dir, EXPECTED[query]))
+def test_query_matches_its_sql(spark, query, sample_dir, odd_dir, uniform_dir, empty_dir):
+    def check(data_dir):
+        try:
+            assert_same_rows(query(spark, data_dir), duckdb_rows(data_dir, EXPECTED[query]))
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    folders = (sample_dir, odd_dir, uniform_dir, empty_dir)
+    run_together(spark, [partial(check, data_dir) for data_dir in folders])
+
+
+@pytest.mark.parametrize(
+    "other",
+    [{"x": [1.0, 2.0]}, {"x": [1.0, 2.0, 2.00001]}, {"x": [1.0, 2.0, None]}, {"x": [1, 2, 2]}],
+)
+def test_the_comparison_notices_rows_values_nulls_and_types(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(pa.table({"x": [2.0, 1.0, 2.0]}), pa.table(other))

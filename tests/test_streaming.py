@@ -1,6 +1,7 @@
 """Streaming jobs across batches, restarts and batches that are run twice."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -15,10 +16,11 @@ from uptake.queries.inputs_sql import SCORING
 from uptake.sources.tables import read_table, stream_table
 from uptake.streaming.feedback import ReplyMatching
 from uptake.streaming.ingestion import LineIngestion
-from uptake.streaming.monitoring import DailyProfile, RollingMetrics, RunningSelection
+from uptake.streaming.monitoring import DailyProfile, RollingMetrics
 from uptake.streaming.prospects import CurrentProspects, ProspectPreparation, ProspectScoring
 from uptake.streaming.retraining import LineScoring, Retraining
 from uptake.streaming.runner import STATE_SETTINGS
+from uptake.streaming.selection import RunningSelection
 
 
 @pytest.fixture(autouse=True)
@@ -55,22 +57,27 @@ def feed(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("make_job", "table", "sql"),
+    ("monitor", "table", "sql"),
     [
-        (CurrentProspects, "prospects", feeds_sql.CURRENT_PROSPECTS),
         (DailyProfile, "prospects", feeds_sql.DAILY_SUMMARIES),
         (RollingMetrics, "prediction_log", feeds_sql.WEEKLY_METRICS),
-        (
-            lambda spark, folder: RunningSelection(spark, folder, TRAINING_CSV, RECIPE),
-            "training_lines",
-            feeds_sql.LINE_FEATURE_TESTS,
-        ),
     ],
-    ids=["prospects", "daily", "rolling", "selection"],
+    ids=["daily", "rolling"],
 )
-def test_stored_tables_end_as_one_pass_would_leave_them(feed, odd_dir, make_job, table, sql):
-    expected = duckdb_rows(odd_dir, sql)
-    assert_same_rows(feed(make_job, table).table.read().select(*expected.column_names), expected)
+def test_figures_end_as_one_pass_would_leave_them(feed, odd_dir, monitor, table, sql):
+    assert_same_rows(feed(monitor, table).read(), duckdb_rows(odd_dir, sql))
+
+
+def test_an_older_delivery_never_replaces_a_newer_one(feed, odd_dir):
+    expected = duckdb_rows(odd_dir, feeds_sql.CURRENT_PROSPECTS)
+    current = feed(CurrentProspects, "prospects").table.read()
+    assert_same_rows(current.select(*expected.column_names), expected)
+
+
+def test_new_extremes_rescale_the_earlier_counts(spark, feed, odd_dir):
+    job = feed(partial(RunningSelection, layout=TRAINING_CSV, recipe=RECIPE), "training_lines")
+    assert_same_rows(job.table.read(), duckdb_rows(odd_dir, feeds_sql.LINE_FEATURE_TESTS))
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 def test_no_line_is_lost_or_doubled(feed, odd_dir):
@@ -92,7 +99,6 @@ def test_each_delivery_is_prepared_or_quarantined_once(spark, feed, odd_dir):
     deliveries = read_table(spark, odd_dir, "prospects").distinct()
     others = deliveries.join(job.results.read(), "delivery_id", "anti")
     assert_same_rows(job.quarantine.read().drop("invalid_column"), others)
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 def test_scoring_resumes_with_the_model_it_started_with(spark, feed, odd_dir, tmp_path):

@@ -30,9 +30,10 @@ from uptake.sources.csv_lines import malformed_lines, read_lines
 from uptake.sources.tables import read_table, stream_table
 from uptake.streaming.feedback import ReplyMatching
 from uptake.streaming.ingestion import LineIngestion
-from uptake.streaming.monitoring import DailyProfile, RollingMetrics, RunningSelection
+from uptake.streaming.monitoring import DailyProfile, RollingMetrics
 from uptake.streaming.prospects import CurrentProspects, ProspectPreparation, ProspectScoring
 from uptake.streaming.retraining import LineScoring, Retraining
+from uptake.streaming.selection import RunningSelection
 
 _QUERY_MODULES = (balance, exports, features, feeds, models, predictions, profiles, selection, wide)
 QUERIES = {
@@ -76,6 +77,7 @@ def _train_and_score(spark: SparkSession, args: argparse.Namespace) -> None:
         forest=_forest_settings(args),
         fit_on=args.fit_on,
         refit_on_scoring=args.refit_on_scoring,
+        strict=args.strict,
         record_ending={"cr": "\r", "lf": "\n"}[args.record_ending],
     )
     train_and_score(spark, args.training, args.scoring, args.output, options)
@@ -179,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
         default=Sampling.oversampling,
         help="the mean number of extra copies of each positive",
     )
+    whole_job.add_argument("--strict", action="store_true", help="fail on any malformed line")
     whole_job.add_argument("--record-ending", choices=("cr", "lf"), default="cr")
     validate = command(_validate, "export")
     validate.add_argument("--unlabelled", action="store_true", help="the export has no Response")

@@ -46,6 +46,21 @@ def summary_aggregates(value: Column) -> list[Column]:
     ]
 
 
+def merged_summary(count: str = "n_values") -> list[Column]:
+    """Aggregates that merge one or two rows of ``summary_aggregates`` into the summary of both."""
+    n, low, high = F.sum(count), F.min("min_value"), F.max("max_value")
+    within = F.sum((F.col(count) - 1) * F.coalesce("stddev_value", F.lit(0.0)) ** 2)
+    between = (F.max("mean_value") - F.min("mean_value")) ** 2 * F.min(count) * F.max(count) / n
+    deviation = F.when(low < high, F.sqrt((within + between) / (n - 1))).when(n > 1, 0.0)
+    return [
+        n.alias(count),
+        low.alias("min_value"),
+        high.alias("max_value"),
+        (F.sum(F.col(count) * F.col("mean_value")) / n).alias("mean_value"),
+        deviation.alias("stddev_value"),
+    ]
+
+
 def sketch_group() -> Column:
     """A key for merging sketches in two steps, so that no task gets one from every input split."""
     return (F.spark_partition_id() % SKETCH_GROUPS).alias("_sketch_group")

@@ -27,12 +27,14 @@ class JobOptions:
 
     ``fit_on`` is passed to ``prepare_training``. With ``refit_on_scoring``, bounds and category
     codes are learned anew from the unlabelled input instead of being taken over from training.
+    With ``strict``, a malformed line fails the job instead of being quarantined.
     """
 
     sampling: Sampling = Sampling()
     forest: ForestSettings = ForestSettings()
     fit_on: Literal["training", "all"] = "training"
     refit_on_scoring: bool = False
+    strict: bool = False
     record_ending: str = RECORD_ENDING
 
 
@@ -54,7 +56,8 @@ def train_and_score(
     - ``model``: gains the tuned model as its newest version.
     """
     inputs = [(training_path, TRAINING_CSV), (scoring_path, SCORING_CSV)]
-    training, scoring = run_together(spark, [partial(_land, spark, *source) for source in inputs])
+    landings = [partial(_land, spark, path, layout, options.strict) for path, layout in inputs]
+    training, scoring = run_together(spark, landings)
     sets, order, *_ = run_together(
         spark,
         [
@@ -87,8 +90,8 @@ def train_and_score(
     return results
 
 
-def _land(spark: SparkSession, path: str, layout: CsvLayout) -> Landed:
-    return land(read_lines(spark, path), layout)
+def _land(spark: SparkSession, path: str, layout: CsvLayout, strict: bool) -> Landed:
+    return land(read_lines(spark, path), layout, strict=strict)
 
 
 def _prepare(rows: DataFrame, options: JobOptions) -> TrainingSets:

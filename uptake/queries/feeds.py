@@ -9,9 +9,10 @@ from uptake.sources.storage import scratch_folder
 from uptake.sources.tables import read_table, stream_table
 from uptake.streaming.feedback import ReplyMatching
 from uptake.streaming.ingestion import LineIngestion
-from uptake.streaming.monitoring import DailyProfile, RollingMetrics, RunningSelection
+from uptake.streaming.monitoring import DailyProfile, RollingMetrics
 from uptake.streaming.prospects import CurrentProspects, ProspectPreparation, ProspectScoring
 from uptake.streaming.retraining import LineScoring, Retraining
+from uptake.streaming.selection import RunningSelection
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +50,14 @@ def stream_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each feature per day, to notice when the scoring input shifts."""
     job = DailyProfile(spark, scratch_folder(spark, "daily"))
     job.start(stream_table(spark, data_dir, "prospects")).awaitTermination()
-    return job.table.read()
+    return job.read()
 
 
 def stream_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's metrics over a sliding week, to notice when it grows stale."""
     job = RollingMetrics(spark, scratch_folder(spark, "rolling"))
     job.start(stream_table(spark, data_dir, "prediction_log")).awaitTermination()
-    return job.table.read().drop("n_entries")
+    return job.read()
 
 
 def stream_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:

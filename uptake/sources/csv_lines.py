@@ -142,13 +142,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout, strict: bool = False) -> Da
 
     Other lines give no row. With ``strict``, a malformed one fails the job and names its fault.
     """
-    is_kept = layout.is_well_formed()
-    if strict:
-        fault = _fault(layout)
-        place = F.format_string("line %d of %s is malformed:", "line_no", "file_name")
-        column = F.concat(F.lit("in column "), fault["column_name"])
-        failure = F.raise_error(F.concat_ws(" ", place, fault["reason"], column))
-        is_kept = F.when(is_kept, True).when(layout.is_header(), False).otherwise(failure)
+    is_kept = _is_record_or_fail(layout) if strict else layout.is_well_formed()
     records = lines.where(is_kept).withColumn("_fields", _fields())
     return records.withColumns(_integers(layout)).drop("line_text", "_fields")
 
@@ -187,15 +181,18 @@ def separate(classified: DataFrame, layout: CsvLayout) -> Landed:
     )
 
 
-def land(lines: DataFrame, layout: CsvLayout, folder: str | None = None) -> Landed:
+def land(
+    lines: DataFrame, layout: CsvLayout, folder: str | None = None, strict: bool = False
+) -> Landed:
     """Parse an input once into Parquet, so that later passes read only the columns they need.
 
     The new ``folder``, by default in scratch space, gets the subfolders ``status=accepted`` and
-    ``status=quarantined``.
+    ``status=quarantined``. With ``strict``, a malformed line fails the job instead.
     """
     spark = lines.sparkSession
     folder = folder or f"{scratch_folder(spark, 'landing')}/lines"
-    classified = classify_lines(spread(drop_header_rows(lines, layout)), layout)
+    records = lines.where(_is_record_or_fail(layout)) if strict else drop_header_rows(lines, layout)
+    classified = classify_lines(spread(records), layout)
     classified.write.partitionBy("status").parquet(folder)
     return separate(spark.read.schema(classified.schema).parquet(folder), layout)
 
@@ -228,6 +225,15 @@ def _integers(layout: CsvLayout) -> dict[str, Column]:
     }
 
 
+def _is_record_or_fail(layout: CsvLayout) -> Column:
+    """True for a well-formed line and false for the header. Any other line raises an error."""
+    fault = _fault(layout)
+    place = F.format_string("input line %d, in %s, is malformed:", "line_no", "file_name")
+    column = F.concat(F.lit("in column "), fault["column_name"])
+    failure = F.raise_error(F.concat_ws(" ", place, fault["reason"], column))
+    return F.when(layout.is_well_formed(), True).when(layout.is_header(), False).otherwise(failure)
+
+
 def _fault(layout: CsvLayout) -> Column:
     """Why a line is malformed. One match finds the run of good fields; the next is at fault."""
     good_run = ""

@@ -3,6 +3,7 @@
 A load becomes visible whole or not at all, and applying it a second time changes nothing.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
@@ -56,30 +57,26 @@ class AppendTable:
         self._spark, self._schema = spark, _as_struct(schema)
         self._batches = NumberedFolders(spark, folder, "batch")
 
-    def batches(self) -> list[int]:
-        """The numbers of the stored loads."""
-        return self._batches.numbers()
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether the load with this number is stored."""
-        return exists(self._spark, self._batches.path(batch))
+    def batches(self, before: float = math.inf) -> list[int]:
+        """The numbers of the stored loads, or of those below ``before``."""
+        return [number for number in self._batches.numbers() if number < before]
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as load number ``batch``, unless that load is stored already."""
-        if not self.has_batch(batch):
+        if not exists(self._spark, self._batches.path(batch)):
             with self._batches.publishing(batch) as staging:
                 rows.to(self._schema).write.parquet(staging)
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """One row for each ``key`` that the table lacks. Rows with the same key must be copies.
+    def new_in(self, rows: DataFrame, key: str, batch: int) -> DataFrame:
+        """One row for each ``key`` that no load before ``batch`` has. Equal keys mean copies.
 
         Only stored keys within the range of the new ones are read. Where keys rise as rows arrive,
         Parquet's statistics thus skip all but the latest loads.
         """
-        if not (batches := self.batches()):
+        if not (earlier := self.batches(before=batch)):
             return rows.distinct()
         low, high = rows.agg(F.min(key), F.max(key)).first()
-        stored = self.read(batches).where(F.col(key).between(low, high))
+        stored = self.read(earlier).where(F.col(key).between(low, high))
         # Finding the repeats first lets a small load be broadcast, so that no history is shuffled.
         repeats = stored.join(rows.select(key).distinct(), key, "semi")
         return rows.distinct().join(repeats, key, "anti")

@@ -3,5 +3,5 @@
 Each job keeps its tables and its checkpoint in one folder. Started again on that folder, it goes
 on where it stopped, without losing or doubling rows. No job sets a watermark: a late row counts
 however late it comes. Repeats are recognised by their key, which is looked up in the job's own
-tables if it stores the rows, and else in RocksDB.
+tables, so Spark's state does not grow with the number of rows.
 """

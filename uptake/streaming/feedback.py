@@ -54,7 +54,7 @@ class ReplyMatching:
 
     def _write(self, events: DataFrame, batch: int) -> None:
         arrivals = {
-            history: history.unseen(events.where(F.isnotnull(key)), key)
+            history: history.new_in(events.where(F.isnotnull(key)), key, batch)
             for history, key in ((self._entries, "entry_id"), (self._replies, "reply_id"))
         }
         append_together(arrivals, batch)
@@ -76,7 +76,7 @@ class ReplyMatching:
 
     def _within_reach(self, side: AppendTable, batch: int, others: DataFrame) -> DataFrame:
         """The rows from before ``batch`` that lie close enough in time to match ``others``."""
-        if not (earlier := [number for number in side.batches() if number < batch]):
+        if not (earlier := side.batches(before=batch)):
             return side.read([batch]).limit(0)
         reach = microseconds(self._wait)
         first, last = others.agg(F.min("micros") - reach, F.max("micros") + reach).first()

@@ -1,113 +1,121 @@
-"""Keep figures current that tell when inputs shift or models grow stale.
+"""Keep figures current that tell when inputs shift or models grow stale."""
 
-The aggregates live in Spark's state. Each batch merges only the rows that it changed into a
-stored table, where a row with a higher count is the newer one.
-"""
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from uptake.functions.features import Bounds, minmax_scale
+from uptake.execution import cached, run_together
+from uptake.functions.metrics import CELLS
+from uptake.functions.statistics import merged_summary
 from uptake.functions.timestamps import utc_date
 from uptake.insurance import FEATURES, UNLABELLED
-from uptake.operators.chi_square import chi_square, mark_selected, value_counts
-from uptake.operators.columns import name_slots
 from uptake.operators.evaluation import RATIOS, confusion_counts, decided, with_metrics
-from uptake.operators.preparation import Recipe
 from uptake.operators.summary import describe
-from uptake.sources.csv_lines import CsvLayout, parse_lines
-from uptake.sources.stored_tables import KeyedTable
+from uptake.sources.stored_tables import AppendTable, KeyedTable
 from uptake.streaming.runner import start_stream
 
 
-class DailyProfile:
-    """Summarises the features of valid prospects per UTC day of ``updated_at``, in ``table``."""
+class _Monitor(ABC):
+    """Summarises the rows that a batch brings for the first time, and merges that into a table.
 
-    _SCHEMA = """
-        event_day date, feature string, n_deliveries long,
-        min_value long, max_value long, mean_value double, stddev_value double
+    A stream's ``dropDuplicates`` would send all copies of a row to one task. Within a batch they
+    collapse before the shuffle instead, and the keys that were counted are kept in Parquet.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
-        self.table = KeyedTable(
-            spark, f"{folder}/profile", self._SCHEMA, ["event_day", "feature"], ["n_deliveries"]
+    def __init__(
+        self, spark: SparkSession, folder: str, row_key: str, groups: Sequence[str], schema: str
+    ) -> None:
+        self._checkpoint, self._row_key, self._groups = f"{folder}/checkpoint", row_key, groups
+        self._counted = AppendTable(spark, f"{folder}/counted", f"{row_key} long")
+        self._figures = KeyedTable(
+            spark, f"{folder}/figures", f"{schema}, batch long", groups, newest_by=["batch"]
         )
 
-    def start(self, prospects: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the feed, counting each delivery once."""
-        dated = UNLABELLED.valid_rows(prospects).where(F.isnotnull("updated_at"))
-        day = utc_date("updated_at").alias("event_day")
-        deliveries = dated.select("delivery_id", day, *FEATURES).dropDuplicates(["delivery_id"])
-        summaries = describe(deliveries, FEATURES, ["event_day"])
-        changes = summaries.withColumnRenamed("n_values", "n_deliveries")
-        return start_stream(changes, self._checkpoint, self._write, every, "update")
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the feed."""
+        return start_stream(self._usable(feed), self._checkpoint, self._write, every)
 
-    def _write(self, changes: DataFrame, batch: int) -> None:
-        self.table.upsert(changes)
+    def read(self) -> DataFrame:
+        """The stored figures, as of the last complete batch."""
+        return self._figures.read().drop("batch")
 
+    def _write(self, rows: DataFrame, batch: int) -> None:
+        with cached(self._counted.new_in(rows, self._row_key, batch)) as new:
+            writes = [lambda: self._counted.append(new, batch), lambda: self._merge(new, batch)]
+            run_together(rows.sparkSession, writes)
 
-class RollingMetrics:
-    """Evaluates each model over windows that start at every UTC midnight, in ``table``."""
+    def _merge(self, new: DataFrame, batch: int) -> None:
+        added = self._summarise(new).withColumn("batch", F.lit(batch))
+        both = self._figures.read().unionByName(added, allowMissingColumns=True)
+        times_added = F.count_if(F.col("batch") == batch).alias("times_added")
+        merged = both.groupBy(*self._groups).agg(*self._merges(), times_added)
+        # The other groups are either untouched, or hold this batch already from before a stop.
+        changed = merged.where("times_added = 1").withColumn("batch", F.lit(batch))
+        self._figures.upsert(self._finish(changed))
 
-    _SCHEMA = """
-        model_name string, window_start date, n_entries long, tp long, fp long, fn long, tn long,
-        pos_precision double, pos_recall double, roc_auc double
-    """
+    @abstractmethod
+    def _usable(self, feed: DataFrame) -> DataFrame:
+        """The rows that count, with their key and the columns to summarise."""
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 7) -> None:
-        self._checkpoint, self._days = f"{folder}/checkpoint", days
-        self.table = KeyedTable(
-            spark, f"{folder}/metrics", self._SCHEMA, ["model_name", "window_start"], ["n_entries"]
-        )
+    @abstractmethod
+    def _summarise(self, rows: DataFrame) -> DataFrame:
+        """One row per group."""
 
-    def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the prediction log, counting each entry once in every window that holds it."""
-        day = utc_date("scored_at").alias("day")
-        entries = decided(log).select("entry_id", "model_name", day, "label", "prediction")
-        spread = entries.dropDuplicates(["entry_id"]).withColumn(
-            "days_in", F.explode(F.lit(list(range(self._days))))
-        )
-        window_start = F.date_sub("day", F.col("days_in")).alias("window_start")
-        counts = confusion_counts(spread, ["model_name", window_start])
-        changes = with_metrics(counts, RATIOS).withColumn("n_entries", F.expr("tp + fp + fn + tn"))
-        return start_stream(changes, self._checkpoint, self._write, every, "update")
+    @abstractmethod
+    def _merges(self) -> list[Column]:
+        """The aggregates that merge a group's stored row with its new one."""
 
-    def _write(self, changes: DataFrame, batch: int) -> None:
-        self.table.upsert(changes)
+    def _finish(self, merged: DataFrame) -> DataFrame:
+        """Add the figures that follow from the merged ones."""
+        return merged
 
 
-class RunningSelection:
-    """Keeps the chi-square selection over all labelled lines so far, in ``table``.
+class DailyProfile(_Monitor):
+    """Summarises the features of valid prospects per UTC day of ``updated_at``."""
 
-    A new extreme changes the scaled value of every earlier row. The state therefore counts scaled
-    features by their raw values, and each batch rescales these counts instead of the lines.
-    """
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = """
+            event_day date, feature string, n_deliveries long,
+            min_value long, max_value long, mean_value double, stddev_value double
+        """
+        super().__init__(spark, folder, "delivery_id", ["event_day", "feature"], schema)
 
-    _SCHEMA = """
-        feature string, n_rows long, statistic double, dof long, p_value double, is_selected boolean
-    """
+    def _usable(self, feed: DataFrame) -> DataFrame:
+        dated = UNLABELLED.valid_rows(feed).where(F.isnotnull("updated_at"))
+        return dated.select("delivery_id", utc_date("updated_at").alias("event_day"), *FEATURES)
 
-    def __init__(self, spark: SparkSession, folder: str, layout: CsvLayout, recipe: Recipe) -> None:
-        self._checkpoint, self._layout, self._recipe = f"{folder}/checkpoint", layout, recipe
-        self.table = KeyedTable(spark, f"{folder}/selection", self._SCHEMA, ["feature"], ["n_rows"])
-
-    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of labelled lines."""
-        recipe = self._recipe
-        values = [n if n in recipe.scaled else recipe.expression(n, {}) for n in recipe.outputs]
-        counts = value_counts(parse_lines(lines, self._layout), values, self._layout.encoding.label)
-        return start_stream(counts, self._checkpoint, self._write, every, "complete")
-
-    def _write(self, counts: DataFrame, batch: int) -> None:
-        features = self._recipe.outputs
-        raw = value = F.col("value")
-        for name, top in self._recipe.scaled.items():
-            is_feature = F.col("slot") == features.index(name)
-            bounds = Bounds(*counts.where(is_feature).agg(F.min(raw), F.max(raw)).first())
-            value = F.when(is_feature, minmax_scale(raw, bounds, top)).otherwise(value)
-        rescaled = counts.groupBy("slot", value.alias("value")).agg(
-            F.sum("n_rows").alias("n_rows"), F.sum("positives").alias("positives")
-        )
-        self.table.upsert(name_slots(mark_selected(chi_square(rescaled)), features))
+    def _summarise(self, rows: DataFrame) -> DataFrame:
+        return describe(rows, FEATURES, ["event_day"]).withColumnRenamed("n_values", "n_deliveries")
+
+    def _merges(self) -> list[Column]:
+        return merged_summary("n_deliveries")
+
+
+class RollingMetrics(_Monitor):
+    """Evaluates each model in the prediction log over windows that start at every UTC midnight."""
+
+    def __init__(self, spark: SparkSession, folder: str, days: int = 7) -> None:
+        schema = """
+            model_name string, window_start date, tp long, fp long, fn long, tn long,
+            pos_precision double, pos_recall double, roc_auc double
+        """
+        super().__init__(spark, folder, "entry_id", ["model_name", "window_start"], schema)
+        self._days = days
+
+    def _usable(self, feed: DataFrame) -> DataFrame:
+        day = utc_date("scored_at").alias("day")
+        return decided(feed).select("entry_id", "model_name", day, "label", "prediction")
+
+    def _summarise(self, rows: DataFrame) -> DataFrame:
+        in_each_window = rows.withColumn("days_in", F.explode(F.lit(list(range(self._days)))))
+        window_start = F.date_sub("day", F.col("days_in")).alias("window_start")
+        return confusion_counts(in_each_window, ["model_name", window_start])
+
+    def _merges(self) -> list[Column]:
+        return [F.sum(cell).alias(cell) for cell in CELLS]
+
+    def _finish(self, merged: DataFrame) -> DataFrame:
+        return with_metrics(merged, RATIOS)

@@ -52,8 +52,8 @@ class _DeliveryJob(ABC):
         return start_stream(prospects, f"{self._folder}/checkpoint", self._write, every)
 
     def _write(self, prospects: DataFrame, batch: int) -> None:
-        valid = self.results.unseen(UNLABELLED.valid_rows(prospects), "delivery_id")
-        invalid = self.quarantine.unseen(UNLABELLED.invalid_rows(prospects), "delivery_id")
+        valid = self.results.new_in(UNLABELLED.valid_rows(prospects), "delivery_id", batch)
+        invalid = self.quarantine.new_in(UNLABELLED.invalid_rows(prospects), "delivery_id", batch)
         append_together({self.results: self._process(valid), self.quarantine: invalid}, batch)
 
     @abstractmethod

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from uptake.execution import is_local, run_together, settings, shuffle_partitions
 from uptake.sources.stored_tables import AppendTable
 
-# State grows with the feed, so it belongs on the executors' disks rather than on their heaps.
+# State that is kept on the executors' disks cannot outgrow their heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,6 +19,7 @@ STATE_SETTINGS = {
     # Counting the keys for Spark's progress report would cost a lookup before each write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def start_stream(
@@ -35,7 +37,7 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
     # A query copies the session's settings as it starts.
-    with settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+    with _STARTING, settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=checkpoint)
 
 
