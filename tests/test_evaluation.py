@@ -15,19 +15,6 @@ from uptake.queries import inputs, predictions, predictions_sql
 
 TABLES = pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 
-MONTHLY_AREAS = """
-WITH scored AS (
-    SELECT model_name, label, score,
-           date_trunc('month', make_timestamp(epoch_us(scored_at)))::DATE AS month_start
-    FROM prediction_log WHERE label IN (0, 1) AND score BETWEEN 0 AND 1),
-areas AS (
-    SELECT model_name, month_start, avg((sign(p.score - n.score) + 1) / 2) AS area
-    FROM scored AS p JOIN scored AS n USING (model_name, month_start)
-    WHERE p.label = 1 AND n.label = 0 GROUP BY ALL)
-SELECT model_name, month_start, sum(label)::BIGINT, sum(1 - label)::BIGINT, any_value(area)
-FROM scored LEFT JOIN areas USING (model_name, month_start) GROUP BY ALL
-"""
-
 
 def test_metrics_agree_with_mllib(spark, sample_dir):
     log = inputs.prediction_log(spark, sample_dir).where("model_name = 'tuned'")
@@ -49,7 +36,7 @@ def test_the_highest_of_equally_good_thresholds_wins(spark):
 @TABLES
 def test_monthly_areas_are_close_to_those_of_all_pairs(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = rows_of(duckdb_rows(data_dir, MONTHLY_AREAS))
+    exact = rows_of(duckdb_rows(data_dir, predictions_sql.EXACT_MONTHLY_ROC_AREAS))
     expected = [(*row[:-1], pytest.approx(row[-1], abs=0.004)) for row in exact]
     assert rows_of(predictions.approx_roc_auc(spark, data_dir)) == expected
 

@@ -17,7 +17,6 @@ from uptake.operators.preparation import Preparation, Recipe, fit_categories
 from uptake.operators.vectors import model_vector, unpack
 from uptake.plans.model import load_preparation, save_preparation
 from uptake.queries import balance, features, features_sql, inputs, wide
-from uptake.queries.inputs_sql import HOLDERS, TRAINING
 from uptake.sources.tables import SCHEMAS, read_table
 
 TABLES = pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
@@ -31,10 +30,6 @@ def assert_poisson(count, mean):
     assert abs(count - mean) <= 5 * math.sqrt(mean)
 
 
-def weight_from(table):
-    return f"abs(response - (SELECT avg(response) FROM {table})) AS weight"
-
-
 def test_strict_encoding_names_the_column(spark):
     values = (1, *made_up.customer(vehicle_damage="yes").values(), 0)
     rows = small_frame(spark, [values], SCHEMAS["policyholders"])
@@ -94,9 +89,7 @@ def test_projected_vectors_name_their_slots(spark, small_dir):
 def test_training_lines_are_prepared_on_all_rows(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     actual = features.prepare_training(spark, data_dir)
-    keys = f"line_no, response AS label, {weight_from('training')}"
-    prepared = features_sql.prepared("training", keys, "training", "training")
-    expected = duckdb_rows(data_dir, f"WITH {TRAINING} {prepared}")
+    expected = duckdb_rows(data_dir, features_sql.TRAINING_FEATURES)
     assert_same_rows(actual.select(*expected.column_names), expected)
 
     table = actual.toArrow().to_pandas()
@@ -110,10 +103,8 @@ def test_training_lines_are_prepared_on_all_rows(spark, request, tables):
 def test_splitting_first_learns_from_the_training_side_alone(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     actual = features.prepare_training_split_first(spark, data_dir).toArrow()
-    fitted = "fitted AS (FROM holders WHERE id IN (SELECT id FROM actual WHERE side = 'training'))"
-    keys = f"id, response AS label, {weight_from('fitted')}"
-    prepared = features_sql.prepared("holders", keys, "fitted", "fitted")
-    expected = duckdb_rows(data_dir, f"WITH {HOLDERS}, {fitted} {prepared}", actual=actual)
+    sides = actual.select(["id", "side"])
+    expected = duckdb_rows(data_dir, features_sql.SPLIT_FIRST_FEATURES, sides=sides)
     assert_same_rows(actual.select(expected.column_names), expected)
     assert_binomial(actual["side"].to_pylist().count("check"), actual.num_rows, 0.3)
 

@@ -68,9 +68,9 @@ def run_together(
         return [future.result() for future in futures]
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence, schema: StructType | str) -> DataFrame:
     """Turn a few fitted values into a DataFrame without starting Python workers."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 

@@ -27,7 +27,7 @@ def value_counts(
 def chi_square(counts: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """Fold ``value_counts`` into Pearson's test per group and slot, without continuity correction.
 
-    Gives n_rows, positives, statistic, dof and p_value, next to the aggregates in ``also``. A
+    Gives n_rows, positives, statistic, dof, p_value, cramers_v and the aggregates in ``also``. A
     constant feature or label has no degrees of freedom, a statistic of 0 and a p-value of 1.
 
     With P positives and Q negatives among N rows, the statistic is
@@ -51,11 +51,9 @@ def chi_square(counts: DataFrame, by: Sequence[str] = (), also: Sequence[Column]
     statistic = F.when((dof > 0) & (excess > 0), excess * scale).otherwise(0.0)
     tests = totals.withColumns({"statistic": statistic, "dof": dof})
     tail = F.when(F.col("dof") > 0, chi_square_tail(F.col("statistic"), F.col("dof")))
-    return (
-        tests.withColumn("p_value", tail.otherwise(1.0))
-        .withColumns({n: zero_below(F.col(n), TEST_NOISE) for n in ("statistic", "p_value")})
-        .drop("_values", "_whole", "_fraction")
-    )
+    verdicts = {"p_value": tail.otherwise(1.0), "cramers_v": F.expr("sqrt(statistic / n_rows)")}
+    cleaned = {name: zero_below(F.col(name), TEST_NOISE) for name in ("statistic", *verdicts)}
+    return tests.withColumns(verdicts).withColumns(cleaned).drop("_values", "_whole", "_fraction")
 
 
 def mark_selected(tests: DataFrame, max_p_value: float = MAX_P_VALUE) -> DataFrame:

@@ -123,7 +123,7 @@ def _area(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
     width = F.try_divide("negatives", "fp_total")
     height = F.try_divide(F.expr("tp - positives / 2"), "tp_total")
     sizes = [F.sum(name).alias(name) for name in _CLASS_SIZES]
-    # Rounding could take a perfect area a hair above 1.
+    # Floating-point noise could take a perfect area a hair above 1.
     area = F.when(F.sum(width * height) > 1, 1.0).otherwise(F.sum(width * height))
     return thresholds.groupBy(*by).agg(*sizes, area.alias("roc_auc"))
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.functions.statistics import TEST_NOISE, zero_below
 from uptake.operators.chi_square import chi_square, value_counts
 from uptake.operators.columns import melt, name_slots
 from uptake.operators.preparation import Preparation
@@ -21,9 +20,8 @@ def drift_test(training: DataFrame, scoring: DataFrame, columns: Sequence[str])
         for flag, rows in enumerate((training, scoring))
     ]
     tests = chi_square(value_counts(origins[0].union(origins[1]), columns, "_is_scoring"))
-    cramers_v = zero_below(F.expr("sqrt(statistic / n_rows)"), TEST_NOISE).alias("cramers_v")
     compared = tests.where("positives > 0 AND positives < n_rows")
-    return name_slots(compared.select("slot", "statistic", "dof", "p_value", cramers_v), columns)
+    return name_slots(compared.select("slot", "statistic", "dof", "p_value", "cramers_v"), columns)
 
 
 def unseen_values(

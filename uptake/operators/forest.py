@@ -3,7 +3,7 @@
 Training rows have the columns ``label``, ``features`` and ``weight``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.execution import run_together, shuffle_partitions, small_frame
@@ -26,23 +26,20 @@ Forest = RandomForestClassificationModel
 
 # Tasks as small as the first size pay off while cores are idle; after that, the second is better.
 SMALL_TASK_ROWS, LARGE_TASK_ROWS = 20_000, 1_000_000
+# At most this many fits run side by side, on at most this many rows per core together.
+MAX_FITS_AT_ONCE, MAX_ROWS_PER_CORE = 5, 1_000_000
 # Declaring both classes saves MLlib a pass, and keeps class 1 in models that never saw it.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. Splits minimise Gini impurity.
-
-    ``fits_at_once`` limits how many forests grow side by side, as each keeps its own binned copy
-    of the rows on the executors.
-    """
+    """The shape of a forest. Splits minimise Gini impurity."""
 
     trees: int = 20
     depth: int = 5
     bins: int = 25
     seed: int = DEFAULT_SEED
-    fits_at_once: int = 5
 
 
 class Tuning(NamedTuple):
@@ -68,6 +65,16 @@ def held_for_fitting(rows: DataFrame, key: str, n_rows: int) -> AbstractContextM
     return checkpointed(dealt.sortWithinPartitions(key))
 
 
+def run_fits(spark: SparkSession, fits: Sequence[Callable], n_rows: int) -> list:
+    """Run fits on about ``n_rows`` rows each, and return their results in order.
+
+    Small fits leave cores idle between their stages, so they run side by side. Large ones take
+    turns, as each keeps its own binned copy of the rows in the executors' memory.
+    """
+    room = MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(1, n_rows)
+    return run_together(spark, fits, at_once=max(1, min(MAX_FITS_AT_ONCE, room)))
+
+
 def fit_forest(
     training: DataFrame, settings: ForestSettings = ForestSettings(), vector: str = VECTOR
 ) -> Forest:
@@ -114,9 +121,13 @@ def tune_bins(
     fitting: DataFrame,
     validation: DataFrame,
     candidates: Sequence[int],
+    n_rows: int,
     settings: ForestSettings = ForestSettings(),
 ) -> Tuning:
-    """Fit a forest per bin count and pick the best by balanced accuracy; ties go to fewer bins."""
+    """Fit a forest per bin count and pick the best by balanced accuracy; ties go to fewer bins.
+
+    ``n_rows`` is about the number of rows in ``fitting``.
+    """
 
     def validate(bins: int) -> Row:
         forest = fit_forest(fitting, replace(settings, bins=bins))
@@ -124,7 +135,7 @@ def tune_bins(
 
     spark = fitting.sparkSession
     steps = [partial(validate, bins) for bins in candidates]
-    counts = dict(zip(candidates, run_together(spark, steps, settings.fits_at_once)))
+    counts = dict(zip(candidates, run_fits(spark, steps, n_rows)))
     best = max(candidates, key=lambda bins: (merit(counts[bins]), -bins))
     table = small_frame(
         spark,

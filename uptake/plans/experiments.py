@@ -19,6 +19,7 @@ from uptake.operators.forest import (
     fit_forest,
     held_for_fitting,
     predict,
+    run_fits,
 )
 from uptake.operators.pca import Components
 from uptake.operators.preparation import Recipe
@@ -61,7 +62,7 @@ def compare_imbalance_handling(
             "both": oversample(weighted, key, "label", sampling),
         }
         fits = [partial(fit_forest, training, settings) for training in variants.values()]
-        forests = dict(zip(variants, run_together(rows.sparkSession, fits, settings.fits_at_once)))
+        forests = dict(zip(variants, run_fits(rows.sparkSession, fits, totals.n_rows)))
     return _scoreboard(forests, vectors.where(~is_training), "variant_name", totals.n_rows)
 
 
@@ -100,7 +101,7 @@ def compare_feature_sets(
     vectors = principal.project(extended, derived).select(key, "label", weight, *packed)
     with held_for_fitting(vectors.where(is_training), key, n_training) as training:
         fits = [partial(fit_forest, training, settings, name) for name in feature_sets]
-        forests = dict(zip(feature_sets, run_together(spark, fits, settings.fits_at_once)))
+        forests = dict(zip(feature_sets, run_fits(spark, fits, n_training)))
 
     board = _scoreboard(forests, vectors.where(~is_training), "feature_set", n_training)
     widths = F.map_from_arrays(F.lit(list(feature_sets)), F.lit([*map(len, feature_sets.values())]))
@@ -121,19 +122,20 @@ def cross_validate(
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")
     folded = rows.withColumnRenamed(label, "label").withColumn("fold_no", sampling.fold(key, folds))
-
-    def score_fold(fold: int) -> DataFrame:
-        is_held_out = F.col("fold_no") == fold
-        bounds, weight, n_rows = _learn_basics(folded.where(~is_held_out), recipe)
-        derived = recipe.derive(folded, bounds)
-        vectors = derived.select(key, "label", "fold_no", weight, model_vector(recipe.outputs))
-        with held_for_fitting(vectors.where(~is_held_out), key, n_rows) as training:
+    spark, memberships = rows.sparkSession, [F.col("fold_no") == fold for fold in range(folds)]
+    lessons = [partial(_learn_basics, folded.where(~is_in), recipe) for is_in in memberships]
+    learned = run_together(spark, lessons)
+
+    def score_fold(is_held_out: Column, basics: _Basics) -> DataFrame:
+        columns = (key, "label", "fold_no", basics.weight, model_vector(recipe.outputs))
+        vectors = recipe.derive(folded, basics.bounds).select(*columns)
+        with held_for_fitting(vectors.where(~is_held_out), key, basics.n_rows) as training:
             forest = fit_forest(training, settings)
         scored = predict(forest, vectors.where(is_held_out))
         return scored.select(key, "label", "fold_no", "score", "prediction")
 
-    steps = [partial(score_fold, fold) for fold in range(folds)]
-    return reduce(DataFrame.union, run_together(rows.sparkSession, steps, settings.fits_at_once))
+    fits = [partial(score_fold, *fold) for fold in zip(memberships, learned)]
+    return reduce(DataFrame.union, run_fits(spark, fits, learned[0].n_rows))
 
 
 class _Basics(NamedTuple):

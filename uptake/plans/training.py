@@ -116,7 +116,8 @@ class Trainer:
         is_fit = self.sets.sampling.tuning_side(self.sets.key) == FIT
         fitting, validation = self.training.where(is_fit), self.training.where(~is_fit)
         candidates = bin_candidates(centre or self.settings.bins)
-        tuning = tune_bins(fitting, validation, candidates, self.settings)
+        n_rows = self.sets.preparation.n_rows
+        tuning = tune_bins(fitting, validation, candidates, n_rows, self.settings)
         return self._fit(tuning.best)._replace(candidates=tuning.candidates)
 
     def _fit(self, settings: ForestSettings) -> Trained:

@@ -45,6 +45,10 @@ def prepared(table: str, keys: str, fitted_on: str, selected_on: str) -> str:
         GROUP BY ALL"""
 
 
+def _label_and_weight(fitted_on: str) -> str:
+    return f"response AS label, abs(response - (SELECT avg(response) FROM {fitted_on})) AS weight"
+
+
 _PLACE = f"list_position({DERIVED}, feature)"
 
 CATEGORY_CODES = f"""
@@ -90,6 +94,18 @@ SELECT feature,
 FROM verdicts LEFT JOIN {categories_on("holders")} USING (feature)
 """
 
+# The columns of ``prepare_training`` that hold no random draws.
+TRAINING_FEATURES = f"""
+WITH {TRAINING}
+{prepared("training", f"line_no, {_label_and_weight('training')}", "training", "training")}
+"""
+
+# What ``prepare_training_split_first`` gives, once a table ``sides`` tells each id's side.
+SPLIT_FIRST_FEATURES = f"""
+WITH {HOLDERS}, fitted AS (FROM holders WHERE id IN (SELECT id FROM sides WHERE side = 'training'))
+{prepared("holders", f"id, {_label_and_weight('fitted')}", "fitted", "fitted")}
+"""
+
 REFITTED_SCORING_FEATURES = f"""
 WITH {TRAINING}, {SCORING} {prepared("scoring", "line_no", "scoring", "training")}
 """

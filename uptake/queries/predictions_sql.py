@@ -94,6 +94,20 @@ SELECT model_name,
 FROM ranked GROUP BY model_name
 """
 
+# What ``approx_roc_auc`` estimates, from all pairs of a positive and a negative.
+EXACT_MONTHLY_ROC_AREAS = """
+WITH scored AS (
+    SELECT model_name, label, score,
+           date_trunc('month', make_timestamp(epoch_us(scored_at)))::DATE AS month_start
+    FROM prediction_log WHERE label IN (0, 1) AND score BETWEEN 0 AND 1),
+areas AS (
+    SELECT model_name, month_start, avg((sign(p.score - n.score) + 1) / 2) AS area
+    FROM scored AS p JOIN scored AS n USING (model_name, month_start)
+    WHERE p.label = 1 AND n.label = 0 GROUP BY ALL)
+SELECT model_name, month_start, sum(label)::BIGINT, sum(1 - label)::BIGINT, any_value(area)
+FROM scored LEFT JOIN areas USING (model_name, month_start) GROUP BY ALL
+"""
+
 ROC_POINTS = f"""
 WITH {_SCORED}
 SELECT model_name, threshold, tp, fp, tp / nullif(positives, 0) AS true_positive_rate,

@@ -3,9 +3,9 @@
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from uptake.sources.storage import publishing, read_text, write_text
+from uptake.sources.storage import publishing, write_text
 
 MAX_REPORT_ROWS = 10_000
 
@@ -21,8 +21,3 @@ def write_report(table: DataFrame, output: str, name: str) -> None:
         logger.info("%s: %s", name, json.dumps(record))
     with publishing(table.sparkSession, f"{output}/reports", f"{name}.json") as staging:
         write_text(table.sparkSession, staging, json.dumps(records, indent=2))
-
-
-def read_report(spark: SparkSession, output: str, name: str) -> list[dict]:
-    """The rows of a stored report."""
-    return json.loads(read_text(spark, f"{output}/reports/{name}.json"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from uptake.execution import small_frame
 from uptake.operators.grouping import latest_per_key
 from uptake.sources.storage import OwnFolders, exists, list_names, publishing, size_in_bytes
 
@@ -53,8 +54,8 @@ class NumberedFolders:
 class AppendTable:
     """A table with one subfolder ``batch=<number>`` per load, readable by any Parquet reader."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
-        self._spark, self._schema = spark, _as_struct(schema)
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self._spark, self._schema = spark, StructType.fromDDL(schema)
         self._batches = NumberedFolders(spark, folder, "batch")
 
     def batches(self, before: float = math.inf) -> list[int]:
@@ -83,8 +84,8 @@ class AppendTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all."""
-        paths = map(self._batches.path, self.batches() if batches is None else batches)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        numbers = self.batches() if batches is None else batches
+        return _scan(self._spark, [self._batches.path(number) for number in numbers], self._schema)
 
 
 class _Piece(NamedTuple):
@@ -111,12 +112,12 @@ class KeyedTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: StructType | str,
+        schema: str,
         keys: Sequence[str],
         newest_by: Sequence[str],
         cheap_rewrite_bytes: int = CHEAP_REWRITE_BYTES,
     ) -> None:
-        self._spark, self._folder, self._schema = spark, folder, _as_struct(schema)
+        self._spark, self._folder, self._schema = spark, folder, StructType.fromDDL(schema)
         self._keys, self._newest_by = keys, newest_by
         self._cheap_rewrite_bytes = cheap_rewrite_bytes
         self._written = OwnFolders(spark, folder)
@@ -141,7 +142,7 @@ class KeyedTable:
 
     def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:
         paths = [f"{self._folder}/{piece.name}" for piece in pieces]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return _scan(self._spark, paths, self._schema)
 
     def _pieces(self) -> list[_Piece]:
         """The pieces that no later one covers, oldest first."""
@@ -162,5 +163,5 @@ class KeyedTable:
         return []
 
 
-def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+def _scan(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)

@@ -77,7 +77,7 @@ class ReplyMatching:
     def _within_reach(self, side: AppendTable, batch: int, others: DataFrame) -> DataFrame:
         """The rows from before ``batch`` that lie close enough in time to match ``others``."""
         if not (earlier := side.batches(before=batch)):
-            return side.read([batch]).limit(0)
+            return side.read([])
         reach = microseconds(self._wait)
         first, last = others.agg(F.min("micros") - reach, F.max("micros") + reach).first()
         return side.read(earlier).where(F.col("micros").between(first, last))
