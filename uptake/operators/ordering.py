@@ -25,7 +25,7 @@ MAX_RANGES = 20_000
 TIE_SURPLUS = 16
 
 _LARGEST_EXACT_DOUBLE = 2.0**53
-_RANGE = "_range"
+RANGE = "_range"
 _IS_CARRY = "_is_carry"
 
 
@@ -67,7 +67,7 @@ class Order:
             within = F.floor(F.coalesce(F.col(buckets[1]) + 1, F.lit(0)) * fineness)
             number = number * (len(splits[1]) + 1) + within
         bucketed = bucketizer.transform(rows.withColumns(positions))
-        return bucketed.withColumn(_RANGE, number).drop(*positions, *buckets)
+        return bucketed.withColumn(RANGE, number).drop(*positions, *buckets)
 
 
 class Running(NamedTuple):
@@ -96,14 +96,14 @@ def running_totals(rows: DataFrame, order: Order, **totals: Running) -> DataFram
         result = result.unionByName(_carries(per_range, by, combiners), allowMissingColumns=True)
     for by, combiners in groupings.items():
         so_far = (
-            Window.partitionBy(_RANGE, *by)
+            Window.partitionBy(RANGE, *by)
             .orderBy(F.desc(_IS_CARRY), *order.keys)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         running = {name: combine(name).over(so_far) for name, combine in combiners.items()}
         ends = {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in combiners}
         result = result.withColumns(running | ends)
-    return result.where(~F.col(_IS_CARRY)).drop(_RANGE, _IS_CARRY)
+    return result.where(~F.col(_IS_CARRY)).drop(RANGE, _IS_CARRY)
 
 
 def number_rows(rows: DataFrame, order: Order, **numberings: Sequence[str]) -> DataFrame:
@@ -142,16 +142,16 @@ def _tie_fineness(splits: Sequence[float], quantiles: Sequence[float]) -> np.nda
 
 
 def _subtotals(rows: DataFrame, by: Sequence[str], combiners: dict[str, Callable]) -> DataFrame:
-    return rows.groupBy(_RANGE, *by).agg(*(f(name).alias(name) for name, f in combiners.items()))
+    return rows.groupBy(RANGE, *by).agg(*(f(name).alias(name) for name, f in combiners.items()))
 
 
 def _carries(per_range: DataFrame, by: Sequence[str], combiners: dict[str, Callable]) -> DataFrame:
     """These windows see one row per range, so their size does not grow with the data."""
-    ranges = Window.partitionBy(*by).orderBy(_RANGE)
+    ranges = Window.partitionBy(*by).orderBy(RANGE)
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     every = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return per_range.select(
-        _RANGE,
+        RANGE,
         *by,
         F.lit(True).alias(_IS_CARRY),
         *(f(name).over(earlier).alias(name) for name, f in combiners.items()),
