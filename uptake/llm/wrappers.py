@@ -89,9 +89,10 @@ class _Wrapper:
     """The aligned trees of a cohort, with the amount of varying text in and below each slot."""
 
     def __init__(self, trees: list[Node]) -> None:
-        root = Slot(trees[0].label)
+        root = Slot("html")
         self._slots = {node: slot for tree in trees for node, slot in root.align(tree).items()}
-        voters = _different_articles(trees)
+        self._marked = {tree: _marked_articles(tree) for tree in trees}
+        voters = _different_articles(self._marked)
         self._n_voters = len(voters)
         for tree in voters:
             for slot, text in {(self._slots[n], n.text) for n in tree.walk() if n.text}:
@@ -102,7 +103,7 @@ class _Wrapper:
 
     def read(self, tree: Node) -> str:
         """The main text of one of the trees."""
-        marked = _marked_articles(tree)
+        marked = self._marked[tree]
         regions = marked or [self._narrow(tree)]
         return " ".join(text for part in regions for text in self._content(part, bool(marked)))
 
@@ -144,15 +145,23 @@ class _Wrapper:
         return slot.texts[node.text] >= max(pages, share * self._n_voters)
 
 
-def _different_articles(trees: list[Node]) -> list[Node]:
-    """One page of each set of copies, which are the pages that share their longest rare text."""
-    texts = [{node.text for node in tree.walk() if node.text} for tree in trees]
-    n_pages = Counter(text for own in texts for text in own)
-    chosen = {}
-    for tree, own in zip(trees, texts):
-        longest = max(own, key=lambda text: (len(text) / n_pages[text], text), default="")
-        chosen.setdefault(longest, tree)
-    return list(chosen.values())
+def _different_articles(marked: dict[Node, list[Node]]) -> list[Node]:
+    """One page of each set of near copies, which would otherwise pass for template.
+
+    A page differs if most word triples of its marked article are new. Without a mark, its blocks
+    that no earlier page has stand for the article.
+    """
+    chosen, seen_texts, seen_triples = [], set(), set()
+    for tree, articles in marked.items():
+        texts = {node.text for part in articles or [tree] for node in part.walk()}
+        triples = set()
+        for words in map(str.split, texts if articles else texts - seen_texts):
+            triples.update(zip(words, [*words[1:], ""], [*words[2:], "", ""]))
+        if 2 * len(triples - seen_triples) > len(triples):
+            chosen.append(tree)
+        seen_texts |= texts
+        seen_triples |= triples
+    return chosen
 
 
 def _marked_articles(tree: Node) -> list[Node]:
