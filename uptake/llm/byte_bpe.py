@@ -6,16 +6,17 @@ at three live positions, and each change climbs one path of the tree, so a piece
 takes ``O(n log n)``. The trees of all pieces of similar length advance together, as NumPy rows.
 """
 
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from uptake.llm.chunks import ChunkEncoder, regroup
 from uptake.llm.texts import bounds_of, byte_view, cut_bytes, plain_text, slices, text_slices
@@ -37,8 +38,8 @@ def encode(text: str | Column, ranks_path: str, pattern: str = SPLIT_PATTERN) ->
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks, pattern)
-        return pa.concat_arrays([encoder(part) for part in text_slices(texts)])
+        encode_texts = encoder(ranks, pattern)
+        return pa.concat_arrays([encode_texts(part) for part in text_slices(texts)])
 
     return bpe_encode(plain_text(text))
 
@@ -166,16 +167,19 @@ def _vocabulary(ranks: bytes) -> Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes, pattern: str):
+def encoder(ranks: bytes, pattern: str) -> Callable[[pa.Array], pa.Array]:
     """A function from an array of texts to their ids, kept for the life of a Python worker."""
-    vocabulary, splitter = _vocabulary(ranks), regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the split pattern must not have capturing groups")
+    # This engine has tiktoken's Unicode tables. The regex module knows letters that tiktoken lacks.
+    split = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+    vocabulary = _vocabulary(ranks)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        matches = list(map(splitter.findall, texts.cast(pa.large_string()).to_numpy(False)))
-        pieces = pa.array(list(chain.from_iterable(matches)), pa.large_binary()).dictionary_encode()
+        matches, bounds = [], [0]
+        for text in texts.cast(pa.large_string()).to_numpy(False):
+            matches += [match for match, _ in split(text)]
+            bounds.append(len(matches))
+        pieces = pa.array(matches, pa.large_binary()).dictionary_encode()
         ids = vocabulary.encode(pieces.dictionary).take(pieces.indices)
-        return regroup(ids, bounds_of(np.fromiter(map(len, matches), np.int64)))
+        return regroup(ids, np.array(bounds))
 
     return ChunkEncoder(encode_texts) if pattern == SPLIT_PATTERN else encode_texts
