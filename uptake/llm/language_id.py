@@ -49,7 +49,7 @@ class LanguageModel:
 
         @F.arrow_udf("lang string, score double")
         def identify(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._identify(part) for part in text_slices(texts)])
+            return pa.concat_arrays([self.identify(part) for part in text_slices(texts)])
 
         return identify(plain_text(text))
 
@@ -77,7 +77,8 @@ class LanguageModel:
         rows = np.repeat(np.arange(len(texts)), words.counts)
         return np.column_stack([np.bincount(rows, of[codes], len(texts)) for of in scores])
 
-    def _identify(self, texts: pa.Array) -> pa.Array:
+    def identify(self, texts: pa.Array) -> pa.Array:
+        """``predict`` for an array of texts without nulls."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(False)
         if self.languages and lettered.any():

@@ -54,8 +54,8 @@ def cut_pieces(
 
     @F.arrow_udf(_PIECES)
     def tokenize(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)
-        return pa.concat_arrays([_cut(encoder(t), capacity, end_id) for t in text_slices(texts)])
+        encode = encoder(definition)
+        return pa.concat_arrays([_cut(encode(t), capacity, end_id) for t in text_slices(texts)])
 
     texts = spread(docs.select(F.col(id_col).alias("id"), plain_text(text_col).alias("text")))
     return texts.select(F.col("id").alias(id_col), F.inline(tokenize("text")))
@@ -150,7 +150,7 @@ def _cut(ids: pa.Array, capacity: int, end_id: int) -> pa.Array:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> ChunkEncoder:
+def encoder(definition: bytes) -> ChunkEncoder:
     """A function from an array of texts to their ids, kept for the life of a Python worker."""
     tokenizer = Tokenizer.from_buffer(definition)
     splitter = tokenizer.pre_tokenizer
