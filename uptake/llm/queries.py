@@ -12,7 +12,7 @@ from uptake.llm.secret_scan import SecretScanner
 from uptake.llm.sharding import assign_shards
 from uptake.llm.simhash import near_duplicate_groups
 from uptake.llm.substring_dedup import remove_repeated_passages
-from uptake.llm.texts import bounds_of, cut_bytes
+from uptake.llm.texts import bounds_of, cut_bytes, plain_text
 from uptake.llm.vocabularies import vocabulary_path
 from uptake.llm.wrappers import extract_main_text
 from uptake.sources.tables import table_path
@@ -104,7 +104,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     parsed = remove_repeated_passages(docs).select("doc_id", "deduplicated.*")
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
-    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept = F.trim(F.regexp_replace(plain_text("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return parsed.select(
         "doc_id", "n_words", n_removed.alias("n_removed"), F.sha2(kept, 256).alias("kept_sha256")
     )
