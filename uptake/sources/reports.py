@@ -3,9 +3,9 @@
 import json
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from uptake.sources.storage import publishing, write_text
+from uptake.sources.storage import published, publishing, read_text, write_text
 
 MAX_REPORT_ROWS = 10_000
 
@@ -21,3 +21,8 @@ def write_report(table: DataFrame, output: str, name: str) -> None:
         logger.info("%s: %s", name, json.dumps(record))
     with publishing(table.sparkSession, f"{output}/reports", f"{name}.json") as staging:
         write_text(table.sparkSession, staging, json.dumps(records, indent=2))
+
+
+def read_report(spark: SparkSession, output: str, name: str) -> list[dict]:
+    """The records that ``write_report`` stored last."""
+    return json.loads(read_text(spark, published(spark, f"{output}/reports", f"{name}.json")))

@@ -27,6 +27,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``scratch_folder`` that is removed at the end of the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files, path = _locate(spark, folder)
+        files.delete(path, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives the loss of any executor."""
     spark = rows.sparkSession
@@ -63,9 +74,10 @@ def with_row_key(rows: DataFrame, key: str) -> DataFrame:
 def publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     """Yield a path to write to, which becomes ``folder/name`` once the block has succeeded.
 
-    Earlier output of that name is kept under ``folder/_replaced``.
+    Earlier output of that name is kept under ``folder/_replaced``, where ``published`` finds it
+    if the job stops between the two renames.
     """
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     staging = f"{folder}/_staging/{stamp}"
     files, staged = _locate(spark, staging)
     try:
@@ -78,6 +90,22 @@ def publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     _move(spark, staging, f"{folder}/{name}")
 
 
+def published(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the last complete output of ``publishing`` lies, even if a rerun has stopped midway."""
+    if exists(spark, f"{folder}/{name}"):
+        return f"{folder}/{name}"
+    for stamp in reversed(list_names(spark, f"{folder}/_replaced")):
+        if exists(spark, earlier := f"{folder}/_replaced/{stamp}/{name}"):
+            return earlier
+    raise FileNotFoundError(f"no {name} has been written to {folder}")
+
+
+def publish_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write ``rows`` as the Parquet table ``folder/name``, in place of any earlier one."""
+    with publishing(rows.sparkSession, folder, name) as staging:
+        rows.write.parquet(staging)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     files, path = _locate(spark, location)
