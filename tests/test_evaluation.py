@@ -3,6 +3,7 @@
 import math
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
@@ -10,6 +11,7 @@ from tests.helpers import duckdb_rows, rows_of
 from tests.made_up import START
 from uptake.execution import small_frame
 from uptake.operators import curves, evaluation
+from uptake.operators.calibration import isotonic_blocks
 from uptake.operators.replies import label_from_replies
 from uptake.queries import inputs, predictions, predictions_sql
 
@@ -84,3 +86,24 @@ def test_both_ends_of_the_wait_count(spark):
     replies = small_frame(spark, answers, "id long, replied_at timestamp")
     labels = label_from_replies(entries, replies, wait).select("id", "label")
     assert rows_of(labels) == [(0, 0), (1, 1), (2, 1), (3, 0), (4, 0)]
+
+
+@TABLES
+def test_chances_follow_the_max_min_formula_of_isotonic_regression(spark, request, tables):
+    data_dir, expected = request.getfixturevalue(tables), {}
+    sql = "SELECT DISTINCT * FROM prediction_log WHERE score BETWEEN 0 AND 1"
+    for _, entries in duckdb_rows(data_dir, sql).to_pandas().groupby("model_name"):
+        ties = entries[entries.label.isin([0, 1])].groupby("score").label.agg(["size", "sum"])
+        n, p = (np.append(0, ties[name].cumsum()) for name in ties)
+        least_onward = [((p[at + 1 :] - p[at]) / (n[at + 1 :] - n[at])).min() for at in range(len(ties))]
+        fitted = np.maximum.accumulate(least_onward)
+        chances = np.interp(entries.score, ties.index, fitted) if len(ties) else [None] * len(entries)
+        expected |= dict(zip(entries.entry_id, chances))
+    actual = rows_of(predictions.calibrate_scores(spark, data_dir))
+    assert [row[0] for row in actual] == sorted(expected)
+    assert [row[-1] for row in actual] == pytest.approx([expected[row[0]] for row in actual])
+
+
+def test_blocks_do_not_depend_on_how_ranges_are_merged(spark, small_dir):
+    log = inputs.prediction_log(spark, small_dir)
+    assert rows_of(isotonic_blocks(log, ranges_per_merge=4)) == rows_of(isotonic_blocks(log))

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from uptake.execution import shuffle_partitions
 
 RANGES_PER_PARTITION = 4
-MAX_RANGES = 20_000
 # Tied rows may crowd into a stretch of the tiebreaker, so they are cut this much finer than needed.
 TIE_SURPLUS = 16
 
 _LARGEST_EXACT_DOUBLE = 2.0**53
 RANGE = "_range"
 _IS_CARRY = "_is_carry"
+_PARTITION = "_partition"
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,18 @@ class Order:
     quantiles: Sequence[Sequence[float]]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str | Column, tiebreaker: str | None = None) -> "Order":
-        """Estimate the quantiles in one pass over the keys. Negate the key to sort it downward."""
-        count = min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    def of(
+        cls,
+        rows: DataFrame,
+        key: str | Column,
+        tiebreaker: str | None = None,
+        ranges: int | None = None,
+    ) -> "Order":
+        """Estimate the quantiles in one pass over the keys. Negate the key to sort it downward.
+
+        The number of ``ranges`` follows that of the session's shuffle partitions by default.
+        """
+        count = ranges or RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         keys = [F.col(k) if isinstance(k, str) else k for k in (key, tiebreaker) if k is not None]
         positions = _positions(keys)
         quantiles = rows.withColumns(positions).approxQuantile(
@@ -50,6 +59,11 @@ class Order:
         )
         return cls(keys, quantiles)
 
+    @property
+    def n_ranges(self) -> int:
+        """A bound on the numbers that ``with_ranges`` gives."""
+        return math.prod(len(_splits(edges)) + 1 for edges in self.quantiles)
+
     def with_ranges(self, rows: DataFrame) -> DataFrame:
         """Add a column with the number of each row's range, which never falls as the keys rise.
 
@@ -78,10 +92,13 @@ class Running(NamedTuple):
     combine: Callable[[str], Column] = F.sum
 
 
-def running_totals(rows: DataFrame, order: Order, **totals: Running) -> DataFrame:
+def running_totals(
+    rows: DataFrame, order: Order, *, partition_in_order: bool = False, **totals: Running
+) -> DataFrame:
     """Add ``<name>``, accumulated up to and including each row, and its end value ``<name>_total``.
 
-    Rows that tie on all keys are accumulated in no fixed order.
+    Rows that tie on all keys are accumulated in no fixed order. With ``partition_in_order``, the
+    partitions of the result follow the order, so that it can be written without another shuffle.
     """
     ranged = order.with_ranges(rows).withColumns({n: total.value for n, total in totals.items()})
     groupings: dict[tuple, dict[str, Callable]] = {}
@@ -94,25 +111,33 @@ def running_totals(rows: DataFrame, order: Order, **totals: Running) -> DataFram
     for by, combiners in groupings.items():
         per_range = subtotals if by == finest else _subtotals(subtotals, by, combiners)
         result = result.unionByName(_carries(per_range, by, combiners), allowMissingColumns=True)
+    places = [RANGE]
+    if partition_in_order:
+        count, places = shuffle_partitions(rows.sparkSession), [_PARTITION, RANGE]
+        partition = (F.col(RANGE) * count / order.n_ranges).cast("int")
+        result = result.withColumn(_PARTITION, partition).repartitionById(count, _PARTITION)
     for by, combiners in groupings.items():
         so_far = (
-            Window.partitionBy(RANGE, *by)
+            Window.partitionBy(*places, *by)
             .orderBy(F.desc(_IS_CARRY), *order.keys)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         running = {name: combine(name).over(so_far) for name, combine in combiners.items()}
         ends = {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in combiners}
         result = result.withColumns(running | ends)
-    return result.where(~F.col(_IS_CARRY)).drop(RANGE, _IS_CARRY)
+    return result.where(~F.col(_IS_CARRY)).drop(*places, _IS_CARRY)
 
 
-def number_rows(rows: DataFrame, order: Order, **numberings: Sequence[str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Order, *, partition_in_order: bool = False, **numberings: Sequence[str]
+) -> DataFrame:
     """Add gapless positions from 1. Each keyword names a new column and lists its groups.
 
     ``number_rows(lines, order, id=[], place=["file"])`` numbers all lines and those of each file.
     """
     counters = {name: Running(F.lit(1), by) for name, by in numberings.items()}
-    return running_totals(rows, order, **counters).drop(*(f"{name}_total" for name in counters))
+    numbered = running_totals(rows, order, partition_in_order=partition_in_order, **counters)
+    return numbered.drop(*(f"{name}_total" for name in counters))
 
 
 def _positions(keys: Sequence[Column]) -> dict[str, Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from uptake.functions.timestamps import utc_date
 from uptake.insurance import REPLY_WAIT, SEGMENTS
 from uptake.operators import curves, evaluation
+from uptake.operators.calibration import calibrate
 from uptake.operators.encoding import CLASSES
 from uptake.operators.grouping import latest_per_key, top_per_group
 from uptake.operators.ordering import Order, number_rows
@@ -114,6 +115,12 @@ def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.withColumnsRenamed({"tier": "decile", "n_rows": "n_entries"})
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry's real chance of a response, which class weights make its score overstate."""
+    entries = prediction_log(spark, data_dir).select("entry_id", *_MODEL, "id", "score", "label")
+    return calibrate(entries.distinct(), "entry_id", _MODEL).drop("label")
+
+
 def top_customers_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and sales channel, a call list of the 100 customers with the best latest score."""
     is_callable = F.isnotnull("policy_sales_channel") & curves.has_probability()
@@ -129,7 +136,8 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     log, output = prediction_log(spark, data_dir), scratch_folder(spark, "results")
     predicted = log.where(F.col("prediction").isin(*CLASSES))
     entries = predicted.select(*_MODEL, "entry_id", "prediction").distinct()
-    write_model_predictions(number_rows(entries, Order.of(log, "entry_id"), id=_MODEL), output)
+    numbered = number_rows(entries, Order.of(log, "entry_id"), partition_in_order=True, id=_MODEL)
+    write_model_predictions(numbered, output)
     return read_model_predictions(spark, output)
 
 

@@ -6,7 +6,7 @@ Large results span several files. Each has the header, and their names sort in r
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.sources.storage import exists, list_names, publishing
+from uptake.sources.storage import exists, list_names, published, publishing
 
 PREDICTIONS = "predictions"
 # The result format ends each record in a bare carriage return.
@@ -21,12 +21,14 @@ _NAME_INDEX = "_index/model_names"
 def write_predictions(predictions: DataFrame, output: str, ending: str = RECORD_ENDING) -> None:
     """Write ``id`` and ``prediction`` by ascending id, replacing ``<output>/predictions``."""
     with publishing(predictions.sparkSession, output, PREDICTIONS) as staging:
-        _records(predictions).write.csv(staging, header=True, lineSep=ending)
+        records = _records(predictions.repartitionByRange("id"))
+        records.write.csv(staging, header=True, lineSep=ending)
 
 
 def read_predictions(spark: SparkSession, output: str, ending: str = RECORD_ENDING) -> DataFrame:
     """Read back what ``write_predictions`` wrote, as ``id`` and ``response``."""
-    return spark.read.csv(f"{output}/{PREDICTIONS}", _RECORD_SCHEMA, header=True, lineSep=ending)
+    folder = published(spark, output, PREDICTIONS)
+    return spark.read.csv(folder, _RECORD_SCHEMA, header=True, lineSep=ending)
 
 
 def write_model_predictions(
@@ -34,7 +36,8 @@ def write_model_predictions(
 ) -> None:
     """As ``write_predictions``, with a subfolder ``model=<name>`` for each ``model_name``.
 
-    A name that would not survive as a folder name is replaced by its digest and listed in an index.
+    Each model's ids must rise from partition to partition, as ``number_rows`` can leave them. A
+    name that would not survive as a folder name is replaced by its digest and listed in an index.
     """
     spark, name = predictions.sparkSession, F.col("model_name")
     digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(name, 256))
@@ -50,7 +53,7 @@ def read_model_predictions(
     spark: SparkSession, output: str, ending: str = RECORD_ENDING
 ) -> DataFrame:
     """Read back what ``write_model_predictions`` wrote, as model_name, id and response."""
-    folder = f"{output}/{PREDICTIONS}"
+    folder = published(spark, output, PREDICTIONS)
     records = spark.read.csv(folder, f"{_RECORD_SCHEMA}, model string", header=True, lineSep=ending)
     if not exists(spark, f"{folder}/{_NAME_INDEX}"):
         return records.select(F.col("model").alias("model_name"), "id", "response")
@@ -60,5 +63,4 @@ def read_model_predictions(
 
 def _records(predictions: DataFrame, *folders: str) -> DataFrame:
     response = (F.col("prediction") == 1).cast("double").alias("Response")
-    records = predictions.select(*folders, "id", response)
-    return records.repartitionByRange(*folders, "id").sortWithinPartitions(*folders, "id")
+    return predictions.select(*folders, "id", response).sortWithinPartitions(*folders, "id")
