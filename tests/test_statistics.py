@@ -10,6 +10,7 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of
 from uptake.execution import broadcast_if_small, small_frame
 from uptake.insurance import RECIPE, TRAINING_CSV
@@ -94,6 +95,44 @@ def test_correlations_survive_huge_offsets_and_tiny_scales(spark):
         assert tuple(with_x[0]) == pytest.approx((1.0, 0.8, 2.0, 2.0))
 
 
+def wide_dir(folder, vectors):
+    rows = [{"id": key, "features": vector} for key, vector in enumerate(vectors.tolist())]
+    return made_up.write_tables(folder, {"feature_vectors": rows})
+
+
+@pytest.mark.parametrize("factor", [1e80, 1e-90])
+def test_wide_statistics_do_not_depend_on_the_scale(spark, tmp_path, factor):
+    vectors = np.random.default_rng(1).normal(size=(60, 40)).cumsum(axis=1)
+    data_dir = wide_dir(tmp_path, vectors * factor)
+    actual = [row[2] for row in rows_of(wide.pearson_matrix_wide(spark, data_dir))]
+    np.testing.assert_allclose(actual, np.corrcoef(vectors.T)[np.triu_indices(40, 1)], atol=1e-9)
+    loadings, variances = leading_components(vectors, 3)
+    table = np.array(rows_of(wide.pca_components(spark, data_dir)))
+    np.testing.assert_allclose(table[:, 2], loadings.ravel(), atol=1e-6)
+    np.testing.assert_allclose(table[::40, 3], variances[:3] * factor**2)
+
+
+def test_one_huge_element_gives_no_nan_and_no_silence(spark, tmp_path):
+    vectors = np.random.default_rng(2).normal(size=(100, 40))
+    vectors[7, 3] = 1e160
+    data_dir, shrunk = wide_dir(tmp_path, vectors), vectors / np.abs(vectors).max(axis=0)
+    actual = [row[2] for row in rows_of(wide.pearson_matrix_wide(spark, data_dir))]
+    np.testing.assert_allclose(actual, np.corrcoef(shrunk.T)[np.triu_indices(40, 1)], atol=1e-9)
+    assert wide.correlated_feature_groups(spark, data_dir).where("group_size > 1").isEmpty()
+    slot = wide.describe_vector_slots(spark, data_dir).where("slot = 3").first()
+    assert (slot.mean_value, slot.stddev_value) == pytest.approx((1e158, 1e159))
+    with pytest.raises(OverflowError, match="eigenvalue"):
+        wide.pca_components(spark, data_dir)
+
+
+def test_outliers_count_the_same_whether_they_come_first_or_last(spark):
+    n_rows, share = 1_000_000, 101 / 1_000_000
+    for is_outlier in ("id < 101", f"id >= {n_rows - 101}"):
+        rows = spark.range(n_rows).selectExpr(f"IF({is_outlier}, 1000000000000003, 3) AS x")
+        variance = correlation.co_moments(rows, ["x"]).select(correlation.covariance()).first()[0]
+        assert variance == pytest.approx(1e30 * share * (1 - share), rel=1e-10)
+
+
 def test_only_small_sides_are_broadcast(spark):
     rows = spark.range(10)
     assert broadcast_if_small(rows, max_rows=9) is rows

@@ -2,14 +2,15 @@
 
 Everything follows from the sums of products of the columns, with a column of ones put first. Sums
 merge across tasks by addition and run several times faster than one ``covar_pop`` per pair. Each
-column is first shifted by a typical value of its own, its *origin*. That keeps the sums precise
-for columns far from zero, and gives a constant column a variance of exactly 0.
+column is first shifted by a value near its mean, its *origin*, and divided by a power of two near
+its range, its *scale*. An earlier pass takes both from all rows. That keeps the sums precise for
+columns far from zero, keeps them within the range of a double, and gives a constant column a
+variance of exactly 0.
 
 The operators expect finite values without nulls.
 """
 
 from collections.abc import Sequence
-from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
@@ -21,29 +22,30 @@ from uptake.functions.statistics import MOMENT_NOISE, zero_below
 from uptake.operators.columns import name_slots
 from uptake.operators.vectors import VECTOR
 
-# The origins are medians of this many rows. They affect precision only; all rows are summed.
-_ORIGIN_ROWS = 101
-
 
 def co_moments(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
     """One row per group and ordered pair of columns, given by position in slot_a and slot_b.
 
-    ``co_moment`` sums the products of the pair's deviations from their means over ``n_rows`` rows.
-    ``squares_a`` and ``squares_b`` sum the squared deviations of each, and ``mean_a`` is the mean
-    of the first. The aggregates in ``also`` are computed in the same pass.
+    ``co_moment`` sums the products of the pair's deviations from their means over ``n_rows`` rows,
+    and ``squares_a`` and ``squares_b`` sum the squared deviations of each. Deviations are in units
+    of ``scale_a`` and ``scale_b``. ``mean_a`` is the plain mean of the first column. The
+    aggregates in ``also`` are computed in the same pass.
     """
+    frames = [_frame(column).alias(f"_frame_{at}") for at, column in enumerate(columns)]
     if by:
-        rows, origins = _with_group_origins(rows, columns, by)
+        known = rows.groupBy(*(F.col(key).alias(f"_group_{key}") for key in by)).agg(*frames)
+        same_group = [F.col(key).eqNullSafe(F.col(f"_group_{key}")) for key in by]
+        rows = rows.join(broadcast_if_small(known), same_group)
+        used = [f"_frame_{at}" for at in range(len(columns))]
+        kept = [f"array(first({frame}[0]), first({frame}[1]))" for frame in used]
     else:
-        head = rows.select(*columns).take(_ORIGIN_ROWS)
-        origins = [f"double('{origin}')" for origin in _origins(head, len(columns))]
-    shifts = [f"`{c}` - {origin} AS _{at}" for at, (c, origin) in enumerate(zip(columns, origins))]
-    kept_origins = F.expr(f"array({', '.join(f'first({o})' if by else o for o in origins)})")
+        used = kept = [f"array({origin}D, {scale}D)" for origin, scale in rows.agg(*frames).first()]
+    shifts = [f"`{columns[at]}` / {f}[1] - {f}[0] / {f}[1] AS _{at}" for at, f in enumerate(used)]
     groups = rows.selectExpr("*", *shifts).groupBy(*by)
-    sums = groups.agg(_product_sums(len(columns)), kept_origins.alias("_origins"), *also)
-    return _pairs(sums, len(columns))
+    all_frames = F.expr(f"array({', '.join(kept)}) AS _frames")
+    return _pairs(groups.agg(_product_sums(len(columns)), all_frames, *also), len(columns))
 
 
 def vector_co_moments(rows: DataFrame, width: int, column: str = VECTOR) -> DataFrame:
@@ -53,13 +55,16 @@ def vector_co_moments(rows: DataFrame, width: int, column: str = VECTOR) -> Data
     its Arrow batches as matrices instead. Spark then adds up the tasks' sums cell by cell.
     """
     vectors = rows.select(column)
-    origin = np.array(_origins([row[0] for row in vectors.take(_ORIGIN_ROWS)], width), float)
+    elements = vectors.select(F.posexplode(column).alias("slot", "value"))
+    known = dict(elements.groupBy("slot").agg(_frame("value")).collect())
+    frames = [known.get(slot, [0.0, 1.0]) for slot in range(width)]
+    origin, scale = np.array(frames).T
 
     def sum_products(batches):
         sums = np.zeros((width + 1, width + 1))
         for batch in batches:
             block = np.ones((batch.num_rows, width + 1))
-            block[:, 1:] = batch.column(0).flatten().to_numpy().reshape(-1, width) - origin
+            block[:, 1:] = batch[0].flatten().to_numpy().reshape(-1, width) / scale - origin / scale
             sums += block.T @ block
         cells = sums[np.tril_indices(width + 1)]
         yield pa.record_batch({"cell": np.arange(len(cells)), "total": cells})
@@ -67,13 +72,18 @@ def vector_co_moments(rows: DataFrame, width: int, column: str = VECTOR) -> Data
     per_task = vectors.mapInArrow(sum_products, "cell long, total double")
     cells = per_task.groupBy("cell").agg(F.sum("total").alias("total"))
     in_order = F.sort_array(F.collect_list(F.struct("cell", "total")))
-    sums = cells.agg(in_order["total"].alias("_sums"), F.lit(origin).alias("_origins"))
+    sums = cells.agg(in_order["total"].alias("_sums"), F.lit(frames).alias("_frames"))
     return _pairs(sums, width)
 
 
 def covariance() -> Column:
     """The population covariance of a row of ``co_moments``; null without rows."""
-    return zero_below(F.try_divide("co_moment", "n_rows"), MOMENT_NOISE)
+    return zero_below(F.expr("try_divide(co_moment, n_rows) * scale_a * scale_b"), MOMENT_NOISE)
+
+
+def deviation() -> Column:
+    """The sample deviation of the first column of a row of ``co_moments``; null under two rows."""
+    return F.expr("sqrt(try_divide(squares_a, n_rows - 1)) * scale_a")
 
 
 def pearson() -> Column:
@@ -113,25 +123,20 @@ def correlated_groups(pairs: DataFrame, width: int, min_correlation: float) -> D
 
 
 def _pearson() -> Column:
-    return F.expr("try_divide(co_moment, sqrt(squares_a * squares_b))")
+    return F.expr("try_divide(co_moment, sqrt(squares_a) * sqrt(squares_b))")
 
 
-def _origins(head: Sequence[Sequence[float]], width: int) -> list[float]:
-    return [median_low(values) for values in zip(*head)] or [0] * width
+def _frame(column: str) -> Column:
+    """Aggregate a column into its origin and its scale.
 
-
-def _with_group_origins(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str]
-) -> tuple[DataFrame, list[str]]:
-    """Give each group its own origins: the whole numbers nearest its means, within its range."""
-    names = [f"`_origin_{column}`" for column in columns]
-    middles = [
-        F.expr(f"greatest(min(`{c}`), least(max(`{c}`), rint(avg(`{c}`)))) AS {name}")
-        for c, name in zip(columns, names)
-    ]
-    origins = rows.groupBy(*(F.col(key).alias(f"_group_{key}") for key in by)).agg(*middles)
-    same_group = [F.col(key).eqNullSafe(F.col(f"_group_{key}")) for key in by]
-    return rows.join(broadcast_if_small(origins), same_group), names
+    A whole origin keeps the sums of integers exact. The mean is held within the range, which also
+    replaces a mean that has overflowed.
+    """
+    low, high, mean = (f"double({total}(`{column}`))" for total in ("min", "max", "avg"))
+    centre = f"IF({high} - {low} >= 1, rint({mean}), {mean})"
+    origin = f"coalesce(greatest({low}, least({high}, {centre})), 0D)"
+    scale = f"coalesce(pow(2, floor(log2({high} / 2 - {low} / 2))), 1D)"
+    return F.expr(f"array({origin}, {scale})")
 
 
 def _product_sums(width: int) -> Column:
@@ -154,8 +159,10 @@ def _pairs(sums: DataFrame, width: int) -> DataFrame:
     counted = sums.withColumn("n_rows", F.expr("bigint(coalesce(get(_sums, 0), 0))"))
     pairs = counted.withColumn("slot_a", slots).withColumn("slot_b", slots)
     return pairs.selectExpr(
-        "* EXCEPT (_sums, _origins)",
-        f"_origins[slot_a] + try_divide({product('slot_a')}, n_rows) AS mean_a",
+        "* EXCEPT (_sums, _frames)",
+        "_frames[slot_a][1] AS scale_a",
+        "_frames[slot_b][1] AS scale_b",
+        f"_frames[slot_a][0] + try_divide({product('slot_a')}, n_rows) * scale_a AS mean_a",
         f"{centred('greatest(slot_a, slot_b)', 'least(slot_a, slot_b)')} AS co_moment",
         f"{centred('slot_a', 'slot_a')} AS squares_a",
         f"{centred('slot_b', 'slot_b')} AS squares_b",

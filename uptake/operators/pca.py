@@ -24,27 +24,33 @@ class Components:
 
     loadings: np.ndarray
     eigenvalues: np.ndarray
-    total_variance: float
+    shares: np.ndarray
 
     @classmethod
     def fit(cls, pairs: DataFrame, k: int) -> "Components":
         """Find ``k`` components from ungrouped ``co_moments`` or ``vector_co_moments``.
 
-        Spark reduces the rows to a width x width matrix; only that matrix is fetched.
+        Spark reduces the rows to a width x width matrix; only that matrix is fetched. It is solved
+        in units of the largest scale, so the loadings are right even if a variance overflows.
         """
-        cells = pairs.select("slot_a", "slot_b", "n_rows", "co_moment").collect()
+        cells = pairs.select("slot_a", "slot_b", "n_rows", "co_moment", "scale_a").collect()
         width = max(cell.slot_a for cell in cells) + 1
         if not 1 <= k <= width:
             raise ValueError(f"k must lie between 1 and the {width} features, got {k}")
-        covariances = np.zeros((width, width))
-        for slot_a, slot_b, n_rows, co_moment in cells:
-            covariances[slot_a, slot_b] = co_moment / (n_rows - 1) if n_rows > 1 else 0.0
+        covariances, scales = np.zeros((width, width)), np.zeros(width)
+        for slot_a, slot_b, n_rows, co_moment, scale in cells:
+            if n_rows > 1 and co_moment:
+                covariances[slot_a, slot_b], scales[slot_a] = co_moment / (n_rows - 1), scale
+        unit = float(scales.max()) or 1.0
+        covariances *= np.outer(scales / unit, scales / unit)
         # With the largest variances first, one huge column does not blur the smaller components.
         order = np.argsort(-covariances.diagonal(), kind="stable")
         eigenvalues, eigenvectors = np.linalg.eigh(covariances[np.ix_(order, order)])
         leading = eigenvectors[np.argsort(order)].T[::-1][:k]
         signs = np.sign(leading[np.arange(k), np.abs(leading).argmax(axis=1)])
-        return cls(leading * signs[:, None], eigenvalues[::-1][:k], float(covariances.trace()))
+        largest = eigenvalues[::-1][:k]
+        variances = np.array([value * unit * unit for value in largest.tolist()])
+        return cls(leading * signs[:, None], variances, largest / (covariances.trace() or 1.0))
 
     @property
     def names(self) -> list[str]:
@@ -58,12 +64,13 @@ class Components:
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per component and slot; none if the fitted rows do not vary at all."""
+        if not np.isfinite(self.eigenvalues).all():
+            raise OverflowError("an eigenvalue is too large for a double; scale the features down")
         loadings = np.where(np.abs(self.loadings) < LOADING_NOISE, 0.0, self.loadings)
         rows = [
-            (place + 1, slot, loading, eigenvalue, eigenvalue / self.total_variance)
-            for place, eigenvalue in enumerate(self.eigenvalues.tolist())
-            for slot, loading in enumerate(loadings[place].tolist())
-            if self.total_variance > 0
+            (place + 1, slot, loading, self.eigenvalues[place], self.shares[place])
+            for (place, slot), loading in np.ndenumerate(loadings)
+            if self.shares.any()
         ]
         return small_frame(spark, rows, _SCHEMA)
 

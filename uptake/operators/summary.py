@@ -21,6 +21,7 @@ from uptake.operators.vectors import VECTOR
 QUANTILE_SKETCH_SIZE = 8_000
 # A distinct-count sketch of 2^14 hashes is exact up to that many values; beyond, it errs by 0.8%.
 DISTINCT_SKETCH_BITS = 14
+_HUGE, _SHRINKING = 2.0**400, 2.0**600
 
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -40,10 +41,16 @@ def describe_slots(rows: DataFrame, column: str = VECTOR) -> DataFrame:
     elements = rows.select(F.posexplode(column).alias("slot", "value"))
     finite = elements.withColumn("value", F.when(is_finite(F.col("value")), F.col("value")))
     n_bad = F.count_if(F.isnull("value")).alias("n_bad")
-    summaries = finite.groupBy("slot").agg(n_bad, *summary_aggregates(F.col("value")))
-    return summaries.withColumns(
-        {name: zero_below(F.col(name), MOMENT_NOISE) for name in ("mean_value", "stddev_value")}
-    )
+    # The squares of huge values overflow, so a slot that holds one is summarised at a smaller scale.
+    shrunk = F.struct(*summary_aggregates(F.col("value") / _SHRINKING)).alias("shrunk")
+    summaries = finite.groupBy("slot").agg(n_bad, *summary_aggregates(F.col("value")), shrunk)
+    is_huge = F.greatest(-F.col("min_value"), "max_value") > _HUGE
+    moments = {
+        name: F.when(is_huge, F.col("shrunk")[name] * _SHRINKING).otherwise(F.col(name))
+        for name in ("mean_value", "stddev_value")
+    }
+    cleaned = {name: zero_below(moment, MOMENT_NOISE) for name, moment in moments.items()}
+    return summaries.withColumns(cleaned).drop("shrunk")
 
 
 def center(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
