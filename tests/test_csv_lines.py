@@ -9,6 +9,7 @@ from tests.helpers import rows_of
 from uptake.execution import settings, small_frame
 from uptake.insurance import LABELLED, SCORING_HEADER, TRAINING_CSV, TRAINING_HEADER
 from uptake.sources import csv_lines
+from uptake.sources.csv_headers import land_by_header
 
 GOOD = "7,Male,44.9,1,28.0,0,> 2 Years,Yes,-40454.9, 26 ,217,1"
 GOOD_VALUES = (1, 44, 1, 28, 0, 2, 1, -40454, 26, 217, 1)
@@ -78,6 +79,32 @@ def test_files_are_numbered_across_splits_endings_and_compression(spark, tmp_pat
     assert csv_lines.list_files(spark, str(tmp_path)) == sorted({line[1] for line in lines})
 
 
+def test_files_are_landed_without_storing_the_text_of_good_lines(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("\n".join([TRAINING_HEADER, GOOD, "a;b"] * 200))
+    path, folder = str(tmp_path / "in.csv"), str(tmp_path / "landed")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        landed = csv_lines.land_files(spark, path, TRAINING_CSV, folder)
+    assert rows_of(landed.rows) == [(n, f"file:{path}", n, *GOOD_VALUES) for n in range(2, 600, 3)]
+    assert [row[0] for row in rows_of(landed.quarantine)] == list(range(3, 601, 3))
+    assert set(rows_of(spark.read.parquet(folder).select("line_text"))) == {(None,), ("a;b",)}
+
+
+def test_columns_in_another_order_are_refused_or_read_by_name(spark, tmp_path):
+    header, good, bad = (",".join(t.split(",")[::-1]) for t in (TRAINING_HEADER, GOOD, f"{GOOD}x"))
+    files = {"a": [TRAINING_HEADER, GOOD], "b": [header, bad, header, good], "c": [GOOD, GOOD]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines), "utf-8-sig")
+    with pytest.raises(ValueError, match="/b has its columns in another order"):
+        csv_lines.land_files(spark, str(tmp_path), TRAINING_CSV)
+
+    landed, refused = land_by_header(spark, str(tmp_path), TRAINING_CSV)
+    rows = rows_of(landed.rows.drop("line_no", "file_name"))
+    assert rows == [(2, TRAINING_HEADER, *GOOD_VALUES), (4, header, *GOOD_VALUES)]
+    faults = landed.quarantine.select("file_line_no", "line_text", "column_name")
+    assert rows_of(faults) == [(2, bad, "response")]
+    assert rows_of(refused) == [(f"file:{tmp_path}/c", GOOD)]
+
+
 def test_scanning_keeps_text_as_it_is_and_sets_miscounted_lines_aside(spark, tmp_path):
     raw = '"a, b",NA,null,, x ,\\,#,\x00,é,1.50,'
     (tmp_path / "in.csv").write_text("\n".join([TRAINING_HEADER, raw, "short,line"]), "utf-8")

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from uptake.execution import small_frame, spread
 from uptake.functions.statistics import MOMENT_NOISE, zero_below
 from uptake.operators.columns import melt, name_slots
-from uptake.operators.correlation import co_moments, mixed_pearson
+from uptake.operators.correlation import co_moments, deviation, mixed_pearson
 from uptake.operators.encoding import Encoding
 from uptake.operators.ordering import Order, Running, running_totals
-from uptake.sources.csv_lines import CsvLayout, classify_lines, list_files, read_files
+from uptake.sources.csv_lines import (
+    CsvLayout,
+    classify_lines,
+    list_files,
+    number_lines,
+    placed_lines,
+    store_by_status,
+)
+from uptake.sources.storage import scratch_space
 from uptake.sources.stored_tables import AppendTable
 
 _MOMENTS_SCHEMA = """
@@ -23,7 +31,7 @@ _MOMENTS_SCHEMA = """
 def profile(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """One row per coded column: its summary, and in ``corr_<feature>`` its ``mixed_pearson``.
 
-    The label has a summary but no correlations. The rows, which must be valid, are read once.
+    The label has a summary but no correlations. The rows must be valid.
     """
     columns, features = encoding.columns, encoding.features
     ranges = ", ".join(f"struct(min(`{c}`) AS min_value, max(`{c}`) AS max_value)" for c in columns)
@@ -34,7 +42,7 @@ def profile(rows: DataFrame, encoding: Encoding) -> DataFrame:
         F.expr("ranges[slot_a].min_value AS min_value"),
         F.expr("ranges[slot_a].max_value AS max_value"),
         F.col("mean_a").alias("mean_value"),
-        F.expr("sqrt(try_divide(squares_a, n_rows - 1))").alias("stddev_value"),
+        deviation().alias("stddev_value"),
         "slot_b",
         F.when(F.col("slot_a") < len(features), mixed_pearson()).alias("r"),
     )
@@ -61,12 +69,17 @@ class StoredProfile:
         unknown = listed.join(stored.where("slot = 0"), "file_name", "anti")
         if new_files := [row.file_name for row in unknown.collect()]:
             last_line_no = stored.agg(F.max("last_line_no")).first()[0] or 0
-            self.add(read_files(self._spark, new_files, first_line_no=last_line_no + 1))
+            classified = classify_lines(spread(placed_lines(self._spark, new_files)), self._layout)
+            with scratch_space(self._spark, "profile") as folder:
+                stored = store_by_status(classified, f"{folder}/lines")
+                self._add_classified(number_lines(stored, last_line_no + 1))
 
     def add(self, lines: DataFrame) -> None:
         """Add the files in a lines table, each of them whole. A known file changes nothing."""
+        self._add_classified(classify_lines(spread(lines), self._layout))
+
+    def _add_classified(self, classified: DataFrame) -> None:
         encoding = self._layout.encoding
-        classified = classify_lines(spread(lines), self._layout)
         moments = (
             melt(classified, encoding.features, keep=["file_name", "line_no", encoding.label])
             .groupBy("file_name", "slot")
@@ -107,7 +120,7 @@ class StoredProfile:
             products=_per_feature("n_rows * covariance + positives * shift"),
         )
         varies, squares = F.expr("low < high"), F.expr("squares - shifts * shifts / n")
-        deviation = F.when(varies, F.sqrt(squares / F.expr("n - 1"))).when(F.col("n") > 1, 0.0)
+        stddev = F.when(varies, F.sqrt(squares / F.expr("n - 1"))).when(F.col("n") > 1, 0.0)
         scale = F.sqrt(squares * F.expr("p / n * (n - p)"))
         correlation = F.when(varies, F.try_divide(F.expr("products - shifts * p / n"), scale))
         profiles = so_far.select(
@@ -117,7 +130,7 @@ class StoredProfile:
             F.col("low").alias("min_value"),
             F.col("high").alias("max_value"),
             F.expr("total / n").alias("mean_value"),
-            deviation.alias("stddev_value"),
+            stddev.alias("stddev_value"),
             zero_below(correlation, MOMENT_NOISE).alias("response_r"),
         )
         return name_slots(profiles, self._layout.encoding.features)

@@ -75,10 +75,13 @@ def scan_fields(spark: SparkSession, path: str, layout: CsvLayout, set_aside: st
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder as a lines table. A path ending in ``.parquet`` already is one."""
-    if path.rstrip("/").endswith(".parquet"):
+    """Read a UTF-8 file or folder as a lines table. A path ending in ``.parquet`` already is one.
+
+    The text is stored to number its lines, which ``land_files`` avoids.
+    """
+    if _is_table(path):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return read_files(spark, [path])
+    return number_lines(materialize(placed_lines(spark, [path]), "lines"))
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
@@ -87,20 +90,30 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(unquote(uri).replace(":///", ":/", 1) for uri in uris)
 
 
-def read_files(spark: SparkSession, paths: Sequence[str], first_line_no: int = 1) -> DataFrame:
-    """Read UTF-8 text files or folders as a lines table.
+def placed_lines(
+    spark: SparkSession, paths: Sequence[str], first_splits_only: bool = False
+) -> DataFrame:
+    """Each line with its ``file_name``, the ``start`` of its split and a rising ``serial``.
 
-    ``line_no`` runs through the files in the order of their names, and ``file_line_no`` starts
-    anew in each. Large files are read in splits side by side, so only a line's place within its
-    split is known at first. The lines are stored with it, and then offset by the splits before.
+    Large files are read in splits side by side, so only a line's place within its split is known
+    at first. The serials hold for one scan, and have to be stored before they are numbered.
     """
-    placed = _text_files(spark, paths).select(
+    texts, start = _text_files(spark, paths), F.col("_metadata.file_block_start")
+    return (texts.where(start == 0) if first_splits_only else texts).select(
         _file_name(),
-        F.col("_metadata.file_block_start").alias("start"),
+        start.alias("start"),
         F.monotonically_increasing_id().alias("serial"),
         "line_text",
     )
-    lines = materialize(placed, "lines").withColumn("split", F.xxhash64("file_name", "start"))
+
+
+def number_lines(placed: DataFrame, first_line_no: int = 1) -> DataFrame:
+    """Turn the places of stored ``placed_lines`` into line numbers.
+
+    ``line_no`` runs through the files in the order of their names, and ``file_line_no`` starts
+    anew in each.
+    """
+    lines = placed.withColumn("split", F.xxhash64("file_name", "start"))
     sizes = lines.groupBy("file_name", "start", "split").agg(
         F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
     )
@@ -120,7 +133,7 @@ def read_files(spark: SparkSession, paths: Sequence[str], first_line_no: int = 1
         F.expr("serial + input_offset").alias("line_no"),
         "file_name",
         F.expr("serial + file_offset").alias("file_line_no"),
-        "line_text",
+        *placed.drop("file_name", "start", "serial").columns,
     )
 
 
@@ -189,12 +202,50 @@ def land(
     The new ``folder``, by default in scratch space, gets the subfolders ``status=accepted`` and
     ``status=quarantined``. With ``strict``, a malformed line fails the job instead.
     """
-    spark = lines.sparkSession
-    folder = folder or f"{scratch_folder(spark, 'landing')}/lines"
     records = lines.where(_is_record_or_fail(layout)) if strict else drop_header_rows(lines, layout)
-    classified = classify_lines(spread(records), layout)
+    return separate(store_by_status(classify_lines(spread(records), layout), folder), layout)
+
+
+def land_files(
+    spark: SparkSession,
+    path: str,
+    layout: CsvLayout,
+    folder: str | None = None,
+    strict: bool = False,
+) -> Landed:
+    """``land`` what ``read_lines`` would read, in one scan that stores no text of a good line.
+
+    Fields are read by position. A file that opens with the header's names in another order is
+    refused with an error; ``csv_headers.land_by_header`` reads such files.
+    """
+    if _is_table(path):
+        return land(read_lines(spark, path), layout, folder, strict)
+    classified = classify_lines(spread(placed_lines(spark, [path])), layout)
+    landed = separate(number_lines(store_by_status(classified, folder)), layout)
+    has_the_names = F.sort_array(_fields()) == F.lit(sorted(layout.header.split(",")))
+    if other := landed.quarantine.where((F.col("file_line_no") == 1) & has_the_names).first():
+        raise ValueError(f"{other.file_name} has its columns in another order: {other.line_text}")
+    return require_clean(landed) if strict else landed
+
+
+def require_clean(landed: Landed) -> Landed:
+    """Raise an error that names the first malformed line, if there is one."""
+    if bad := landed.quarantine.orderBy("line_no").first():
+        fault = f"{bad.reason} in column {bad.column_name}" if bad.column_name else bad.reason
+        raise ValueError(f"input line {bad.line_no}, in {bad.file_name}, is malformed: {fault}")
+    return landed
+
+
+def store_by_status(classified: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write classified lines to a new folder, by default in scratch space, and read them back."""
+    spark = classified.sparkSession
+    folder = folder or f"{scratch_folder(spark, 'landing')}/lines"
     classified.write.partitionBy("status").parquet(folder)
-    return separate(spark.read.schema(classified.schema).parquet(folder), layout)
+    return spark.read.schema(classified.schema).parquet(folder)
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def _text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
