@@ -16,18 +16,23 @@ class Bounds(NamedTuple):
     high: float | None
 
 
-def minmax_scale(value: Column, bounds: Bounds, top: float) -> Column:
-    """Map ``bounds`` onto 0..``top`` and cut toward zero. Values beyond them are not clipped.
+def minmax_position(value: Column, bounds: Bounds, top: float) -> Column:
+    """Map ``bounds`` onto 0..``top``, in doubles. Values beyond them are not clipped.
 
     A constant column lands in the middle. The factor is worked out first, as in MLlib's
     ``MinMaxScaler``, so the largest value can fall just short of ``top``.
     """
     if bounds.low is None:
-        return F.lit(None).cast("long")
+        return F.lit(None).cast("double")
     low, high = float(bounds.low), float(bounds.high)
     if low == high:
-        return F.when(value.isNotNull(), top / 2).cast("long")
-    return ((value.cast("double") - low) * (top / (high - low))).cast("long")
+        return F.when(value.isNotNull(), top / 2)
+    return (value.cast("double") - low) * (top / (high - low))
+
+
+def minmax_scale(value: Column, bounds: Bounds, top: float) -> Column:
+    """``minmax_position`` cut toward zero; null if it does not fit a bigint."""
+    return minmax_position(value, bounds, top).try_cast("long")
 
 
 def bucket_fixed_width(value: Column, width: int) -> Column:
@@ -38,3 +43,14 @@ def bucket_fixed_width(value: Column, width: int) -> Column:
 def weighted_sum(coefficients: Mapping[str, float]) -> Column:
     """The sum of the named columns, each multiplied by its coefficient."""
     return reduce(add, (F.col(name) * factor for name, factor in coefficients.items()))
+
+
+def integer_sum(coefficients: Mapping[str, int]) -> Column:
+    """``weighted_sum`` of integers; null if it does not fit a bigint."""
+    terms = (F.try_multiply(name, F.lit(factor)) for name, factor in coefficients.items())
+    return reduce(F.try_add, terms)
+
+
+def saturated(exact: Column, estimate: Column) -> Column:
+    """``exact``, or where that has overflowed to null, the bigint nearest to ``estimate``."""
+    return F.coalesce(exact, F.when(estimate >= 0, 2**63 - 1).when(estimate < 0, -(2**63)))

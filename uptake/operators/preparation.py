@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from uptake.functions.coding import category_code, category_order
-from uptake.functions.features import Bounds, bucket_fixed_width, minmax_scale, weighted_sum
+from uptake.functions.features import (
+    Bounds,
+    bucket_fixed_width,
+    integer_sum,
+    minmax_position,
+    minmax_scale,
+    saturated,
+    weighted_sum,
+)
 from uptake.functions.statistics import values_if_few
 from uptake.operators.chi_square import MAX_P_VALUE, chi_square, value_counts
 from uptake.operators.columns import melt, require_columns
@@ -62,15 +70,33 @@ class Recipe:
         return {name: Bounds(*totals[name]) for name in self.scaled}, totals
 
     def expression(self, feature: str, bounds: Mapping[str, Bounds]) -> Column:
-        """A derived feature in terms of the input columns."""
-        if feature in self.scaled:
-            return minmax_scale(F.col(feature), bounds[feature], self.scaled[feature])
+        """A derived feature in terms of the input columns.
+
+        A value that does not fit a bigint becomes the largest or the smallest one. A tree sends it
+        the same way as the true value, so no extreme row can stop training or scoring.
+        """
+        if feature in self.scaled or feature in self.combined:
+            return saturated(*self._exact_and_estimate(feature, bounds))
         if feature in self.bucketed:
             return bucket_fixed_width(F.col(feature), self.bucketed[feature])
-        if feature in self.combined:
-            return weighted_sum(self.combined[feature])
         return F.col(feature)
 
+    def first_overflowing(self, bounds: Mapping[str, Bounds]) -> Column:
+        """The name of the first derived feature that does not fit a bigint; null if all do."""
+        faults = [F.lit(None).cast("string")]
+        for name in self.outputs:
+            if name in self.scaled or name in self.combined:
+                exact, estimate = self._exact_and_estimate(name, bounds)
+                faults.append(F.when(exact.isNull() & estimate.isNotNull(), name))
+        return F.coalesce(*faults)
+
+    def _exact_and_estimate(self, name: str, bounds: Mapping[str, Bounds]) -> tuple[Column, Column]:
+        if name in self.scaled:
+            scaling = (F.col(name), bounds[name], self.scaled[name])
+            return minmax_scale(*scaling), minmax_position(*scaling)
+        terms = self.combined[name]
+        return integer_sum(terms), weighted_sum({term: float(terms[term]) for term in terms})
+
     def derive(self, rows: DataFrame, bounds: Mapping[str, Bounds] | None = None) -> DataFrame:
         """Replace the inputs by the derived features. ``bounds`` default to the rows' own."""
         bounds = self.fit_bounds(rows) if bounds is None else bounds
