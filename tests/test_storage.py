@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.helpers import rows_of
 from uptake.execution import settings, small_frame
-from uptake.sources import prediction_files
+from uptake.sources import prediction_files, storage
 from uptake.sources.storage import publishing, read_text, scratch_folder, write_text
 from uptake.sources.stored_tables import AppendTable, KeyedTable
 
@@ -43,6 +43,40 @@ def test_publishing_replaces_output_only_on_success_and_deletes_none(spark, tmp_
     assert [path.read_text() for path in tmp_path.glob("_replaced/*/out")] == ["first"]
 
 
+def test_output_stays_readable_after_a_stop_between_the_renames(spark, tmp_path, monkeypatch):
+    def write(n_rows):
+        rows = spark.range(n_rows).withColumn("prediction", F.lit(1))
+        prediction_files.write_predictions(rows, str(tmp_path))
+
+    def stop_before_the_second(spark, source, target, move=storage._move):
+        if "_staging" in source:
+            raise InterruptedError
+        move(spark, source, target)
+
+    write(1)
+    write(2)
+    monkeypatch.setattr(storage, "_move", stop_before_the_second)
+    with pytest.raises(InterruptedError):
+        write(3)
+    assert prediction_files.read_predictions(spark, str(tmp_path)).count() == 2
+
+
+def test_only_the_loads_that_hold_an_arriving_key_are_opened(spark, tmp_path):
+    def keys(*values):
+        return small_frame(spark, [(value,) for value in values], "key long")
+
+    first_run, second_run = (AppendTable(spark, str(tmp_path), "key long", ["key"]) for _ in "12")
+    for batch in range(20):
+        first_run.append(keys(10 * batch, 10 * batch + 5), batch)
+    first_run.append(keys(), 20)
+    for table in (first_run, second_run):
+        new = table.new_in(keys(15, 15, 77, 192, 300), "key", 21)
+        assert rows_of(new) == [(77,), (192,), (300,)]
+        assert {Path(file).parent.name for file in new.inputFiles()} == {"batch=1", "batch=19"}
+    assert second_run.batches_near(keys(77), "key", 21, below=12) == [6, 7]
+    assert second_run.batches_near(keys(77), "key", 9, above=13) == [8]
+
+
 def test_an_appended_batch_counts_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert rows_of(table.read()) == []

@@ -19,12 +19,11 @@ from uptake.streaming.ingestion import LineIngestion
 from uptake.streaming.monitoring import DailyProfile, RollingMetrics
 from uptake.streaming.prospects import CurrentProspects, ProspectPreparation, ProspectScoring
 from uptake.streaming.retraining import LineScoring, Retraining
-from uptake.streaming.runner import STATE_SETTINGS
 from uptake.streaming.selection import RunningSelection
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(spark):
+def few_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -77,7 +76,20 @@ def test_an_older_delivery_never_replaces_a_newer_one(feed, odd_dir):
 def test_new_extremes_rescale_the_earlier_counts(spark, feed, odd_dir):
     job = feed(partial(RunningSelection, layout=TRAINING_CSV, recipe=RECIPE), "training_lines")
     assert_same_rows(job.table.read(), duckdb_rows(odd_dir, feeds_sql.LINE_FEATURE_TESTS))
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_raw_counts_are_read_again_only_when_a_bound_moves(spark, tmp_path):
+    for part, premiums in enumerate([(0, 900, 500), (20, 500, 700)]):
+        records = [(1, *made_up.customer(annual_premium=p).values(), p % 3 % 2) for p in premiums]
+        texts = [",".join(map(str, record)) for record in records]
+        lines = [{"line_no": 0, "file_name": "", "line_text": text} for text in texts]
+        made_up.add_file(tmp_path, "training_lines", lines)
+        job = RunningSelection(spark, str(tmp_path / "job"), TRAINING_CSV, RECIPE)
+        job.start(stream_table(spark, str(tmp_path), "training_lines")).awaitTermination()
+        # Made-up damage: opening these files again would fail.
+        for file in tmp_path.glob(f"job/raw_counts/batch={part}/*.parquet"):
+            file.write_bytes(b"no longer a table")
+    assert_same_rows(job.table.read(), duckdb_rows(str(tmp_path), feeds_sql.LINE_FEATURE_TESTS))
 
 
 def test_no_line_is_lost_or_doubled(feed, odd_dir):
@@ -158,6 +170,14 @@ def test_only_a_better_forest_replaces_the_saved_one(spark, tmp_path):
     versions = scoring.scores.read().select("line_no", "model_version")
     assert rows_of(versions) == [(0, 0), (1, 1), (2, 1)]
 
+    # One more line in a hundred gets a contest, unless the job is told to wait for more.
+    for start, options in ((2_000, {"min_growth": 0.1}), (2_020, {})):
+        training = Retraining(spark, str(tmp_path / "training"), **options)
+        lines = deliver("training_lines", range(start, start + 10), response)
+        training.start(lines).awaitTermination()
+    later = training.decisions.read([3, 4]).selectExpr("version", "challenger_accuracy IS NULL")
+    assert rows_of(later) == [(3, True), (4, False)]
+
 
 def test_retraining_scores_every_well_formed_line(spark, odd_dir):
     scored = feeds.stream_retrain_forest(spark, odd_dir).where("score BETWEEN 0 AND 1")

@@ -4,7 +4,7 @@ A reply answers a prediction if it comes from the same customer within a waiting
 included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,10 @@ from uptake.operators.skew import salt
 
 
 def label_from_replies(
-    entries: DataFrame, acceptances: DataFrame, wait: timedelta, often_scored: Sequence[int] = ()
+    entries: DataFrame,
+    acceptances: DataFrame,
+    wait: timedelta,
+    often_scored: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Set ``label`` to 1 for each entry that at least one of ``acceptances`` answers, else to 0.
 
@@ -51,17 +54,19 @@ def match_replies(
     entries: DataFrame,
     replies: DataFrame,
     wait: timedelta,
-    often_scored: Sequence[int] = (),
-    often_replying: Sequence[int] = (),
+    often_scored: Mapping[int, int] | None = None,
+    often_replying: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """One row per entry and reply that answers it, with the columns of both.
 
-    The customers in ``often_scored`` and ``often_replying`` are each spread over many tasks.
+    A reply meets only the entries of its own period and of the one before. ``often_scored`` and
+    ``often_replying`` are the ``hot_keys`` of the two sides; a customer in both is split on both.
     """
-    only_replying = [customer for customer in often_replying if customer not in often_scored]
     entries, replies = salt(entries, replies, "id", often_scored, "_entry_lane")
-    replies, entries = salt(replies, entries, "id", only_replying, "_reply_lane")
-    lanes = ("_entry_lane", "_reply_lane")
+    replies, entries = salt(replies, entries, "id", often_replying, "_reply_lane")
+    period, keys = period_number("replied_at", wait), ["_period", "_entry_lane", "_reply_lane"]
+    entries = entries.withColumn("_period", period_number("scored_at", wait))
+    replies = replies.withColumn("_period", F.explode(F.array(period - 1, period)))
     delay = F.unix_micros("replied_at") - F.unix_micros("scored_at")
-    pairs = entries.join(replies, ["id", *lanes]).drop(*lanes)
+    pairs = entries.join(replies, ["id", *keys]).drop(*keys)
     return pairs.where(delay.between(0, microseconds(wait)))

@@ -1,41 +1,44 @@
-"""Salt the few keys that would overload a task of a join, and leave all others alone."""
+"""Salt the keys that would overload a task of a join, and leave all others alone."""
 
-from collections import Counter
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.execution import shuffle_partitions
-from uptake.functions.statistics import sketch_group
+from uptake.execution import MAX_BROADCAST_ROWS, shuffle_partitions, small_frame
 
-# No more keys than this are salted, so a key counts as hot from 0.2% of the rows at the earliest.
-MAX_HOT_KEYS = 500
+# Two lanes meet in one task, so this also bounds the pairs of a key that is hot on both sides.
+ROWS_PER_LANE = 500
+LANES_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that alone fill half a shuffle partition or more, from sketches of bounded size."""
-    most = min(MAX_HOT_KEYS, 2 * shuffle_partitions(rows.sparkSession))
-    sketch = F.expr(f"approx_top_k(`{key}`, {most}, {20 * most})")
-    groups = rows.where(F.isnotnull(key)).groupBy(sketch_group()).agg(F.count("*"), sketch)
-    n_rows, counts = 0, Counter()
-    for _, size, frequent in groups.collect():
-        n_rows += size
-        counts.update(dict(frequent))
-    return sorted(value for value, count in counts.most_common(most) if count * most >= n_rows)
+def hot_keys(rows: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE) -> dict[int, int]:
+    """The number of lanes for each integer key that has more rows than one lane takes.
+
+    No key gets more lanes than keep all tasks busy. The largest ``MAX_BROADCAST_ROWS`` keys are
+    fetched, so one that is left out holds under 0.001% of the rows.
+    """
+    sizes = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > rows_per_lane)
+    most = LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    largest = sizes.orderBy(F.desc("count")).limit(MAX_BROADCAST_ROWS).collect()
+    return {value: min(most, math.ceil(count / rows_per_lane)) for value, count in largest}
 
 
 def salt(
-    heavy: DataFrame, other: DataFrame, key: str, hot: Sequence, lane: str
+    heavy: DataFrame, other: DataFrame, key: str, hot: Mapping[int, int] | None, lane: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add the column ``lane`` to both sides, to be joined on together with ``key``.
 
-    The rows of a hot key in ``heavy`` are dealt out over many lanes, and its rows in ``other`` are
-    repeated in each. Every pair still meets exactly once.
+    The rows of one of the ``hot_keys`` of ``heavy`` are dealt out over its lanes, and its rows in
+    ``other`` are repeated in each. Every pair still meets exactly once.
     """
     if not hot:
         return heavy.withColumn(lane, F.lit(0)), other.withColumn(lane, F.lit(0))
-    lanes, is_hot = 4 * shuffle_partitions(heavy.sparkSession), F.col(key).isin(*hot)
-    dealt = F.when(is_hot, F.pmod(F.hash(*heavy.columns), F.lit(lanes))).otherwise(0)
-    repeated = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
-    return heavy.withColumn(lane, dealt), other.withColumn(lane, repeated)
+    widths = F.broadcast(small_frame(heavy.sparkSession, hot.items(), f"{key} long, {lane} int"))
+    n_lanes = F.coalesce(lane, F.lit(1))
+    dealt, repeated = F.pmod(F.hash(*heavy.columns), n_lanes), F.sequence(F.lit(0), n_lanes - 1)
+    return (
+        heavy.join(widths, key, "left").withColumn(lane, dealt),
+        other.join(widths, key, "left").withColumn(lane, F.explode(repeated)),
+    )

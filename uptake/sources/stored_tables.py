@@ -3,22 +3,35 @@
 A load becomes visible whole or not at all, and applying it a second time changes nothing.
 """
 
+import json
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from uptake.execution import small_frame
 from uptake.operators.grouping import latest_per_key
-from uptake.sources.storage import OwnFolders, exists, list_names, publishing, size_in_bytes
+from uptake.sources.storage import (
+    OwnFolders,
+    exists,
+    list_names,
+    publishing,
+    read_text,
+    size_in_bytes,
+    write_text,
+)
 
 # A keyed table rewrites this much stored data with any load, to stay in one piece.
 CHEAP_REWRITE_BYTES = 256 * 2**20
+_RANGES_FILE = "_ranges.json"
 
 
 class NumberedFolders:
@@ -52,10 +65,16 @@ class NumberedFolders:
 
 
 class AppendTable:
-    """A table with one subfolder ``batch=<number>`` per load, readable by any Parquet reader."""
+    """A table with one subfolder ``batch=<number>`` per load, readable by any Parquet reader.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
-        self._spark, self._schema = spark, StructType.fromDDL(schema)
+    Each load records its range of the integer columns in ``ranged``. A writer reads these records
+    once, and from then on opens only the loads that can hold what it looks for.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, ranged: Sequence[str] = ()
+    ) -> None:
+        self._spark, self._schema, self._ranged = spark, StructType.fromDDL(schema), ranged
         self._batches = NumberedFolders(spark, folder, "batch")
 
     def batches(self, before: float = math.inf) -> list[int]:
@@ -64,29 +83,75 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as load number ``batch``, unless that load is stored already."""
-        if not exists(self._spark, self._batches.path(batch)):
-            with self._batches.publishing(batch) as staging:
-                rows.to(self._schema).write.parquet(staging)
+        if exists(self._spark, self._batches.path(batch)):
+            return
+        with self._batches.publishing(batch) as staging:
+            rows.to(self._schema).write.parquet(staging)
+            if self._ranged:
+                ranges = self._measure(staging)
+                write_text(self._spark, f"{staging}/{_RANGES_FILE}", json.dumps(ranges))
+        if self._ranged:
+            self._ranges[batch] = ranges
 
     def new_in(self, rows: DataFrame, key: str, batch: int) -> DataFrame:
-        """One row for each ``key`` that no load before ``batch`` has. Equal keys mean copies.
+        """One row for each ranged ``key`` that no load before ``batch`` has. Equal keys are copies.
 
-        Only stored keys within the range of the new ones are read. Where keys rise as rows arrive,
-        Parquet's statistics thus skip all but the latest loads.
+        Where keys rise as rows arrive, only the loads that hold a repeat are opened.
         """
-        if not (earlier := self.batches(before=batch)):
+        if not (earlier := self.batches_near(rows, key, batch)):
             return rows.distinct()
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        stored = self.read(earlier).where(F.col(key).between(low, high))
         # Finding the repeats first lets a small load be broadcast, so that no history is shuffled.
-        repeats = stored.join(rows.select(key).distinct(), key, "semi")
+        repeats = self.read(earlier).join(rows.select(key).distinct(), key, "semi")
         return rows.distinct().join(repeats, key, "anti")
 
+    def batches_near(
+        self, rows: DataFrame, column: str, before: int, below: int = 0, above: int = 0
+    ) -> list[int]:
+        """The earlier loads whose range of ``column`` comes near a value of it in ``rows``.
+
+        Near means from ``below`` under that value to ``above`` over it.
+        """
+        reaches = {
+            number: (ranges[column][0] - above, ranges[column][1] + below)
+            for number, ranges in self._ranges.items()
+            if number < before and ranges[column][0] is not None
+        }
+        if not reaches:
+            return []
+        # The values are summarised between the ends of the reaches, in at most two rows per load.
+        ends = {e for low, high in reaches.values() for e in (low, math.nextafter(high, math.inf))}
+        splits = sorted({-math.inf, *map(float, ends), math.inf})
+        placed = Bucketizer(splits=splits, inputCol=column, outputCol="_stretch").transform(rows)
+        stretches = placed.dropna(subset=column).groupBy("_stretch")
+        found = sorted(row[1:] for row in stretches.agg(F.min(column), F.max(column)).collect())
+
+        def is_met(low: int, high: int) -> bool:
+            place = bisect_left(found, low, key=lambda stretch: stretch[1])
+            return place < len(found) and found[place][0] <= high
+
+        return sorted(number for number, reach in reaches.items() if is_met(*reach))
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all."""
         numbers = self.batches() if batches is None else batches
         return _scan(self._spark, [self._batches.path(number) for number in numbers], self._schema)
 
+    @cached_property
+    def _ranges(self) -> dict[int, dict[str, list]]:
+        """The ranges of each stored load. A load that lacks its record is measured."""
+        ranges = {}
+        for number in self.batches():
+            path = self._batches.path(number)
+            if exists(self._spark, record := f"{path}/{_RANGES_FILE}"):
+                ranges[number] = json.loads(read_text(self._spark, record))
+            else:
+                ranges[number] = self._measure(path)
+        return ranges
+
+    def _measure(self, path: str) -> dict[str, list]:
+        ends = [F.array(F.min(name), F.max(name)).alias(name) for name in self._ranged]
+        return _scan(self._spark, [path], self._schema).agg(*ends).first().asDict()
+
 
 class _Piece(NamedTuple):
     """The merged result of the loads ``first`` to ``last``."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from uptake.execution import run_together
+from uptake.execution import broadcast_if_small, cached, run_together
 from uptake.functions.timestamps import microseconds
 from uptake.insurance import REPLY_WAIT
 from uptake.operators.encoding import CLASSES
@@ -16,9 +16,9 @@ from uptake.operators.skew import hot_keys
 from uptake.sources.stored_tables import AppendTable
 from uptake.streaming.runner import append_together, start_stream
 
-# Times are kept as microseconds, for which Parquet files carry statistics that prune reads.
-_ENTRY_SCHEMA = "entry_id long, id long, micros long, model_name string, prediction double"
-_REPLY_SCHEMA = "reply_id long, id long, micros long, response long"
+# Times are kept as microseconds, so that each load can record their range.
+_ENTRIES = "entry_id long, id long, micros long, model_name string, prediction double"
+_REPLIES = "reply_id long, id long, micros long, response long"
 _MATCH_SCHEMA = """
     entry_id long, reply_id long, model_name string, id long,
     prediction double, response long, is_right boolean
@@ -30,14 +30,14 @@ class ReplyMatching:
 
     Either side may come first by any margin, so no row can ever be forgotten. A stream-stream
     join would hold all of them in state and tie each customer to one task. Here they are appended
-    to Parquet histories instead, and each batch joins its new rows with the stretch of history
-    that lies within reach. That is a batch join, in which hot customers can be salted.
+    to Parquet histories instead. Each batch reads once the loads that lie within reach of its new
+    rows, keeps the rows of its own customers, and joins them with hot customers salted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = REPLY_WAIT) -> None:
         self._spark, self._checkpoint, self._wait = spark, f"{folder}/checkpoint", wait
-        self._entries = AppendTable(spark, f"{folder}/entries", _ENTRY_SCHEMA)
-        self._replies = AppendTable(spark, f"{folder}/replies", _REPLY_SCHEMA)
+        self._entries = AppendTable(spark, f"{folder}/entries", _ENTRIES, ["entry_id", "micros"])
+        self._replies = AppendTable(spark, f"{folder}/replies", _REPLIES, ["reply_id", "micros"])
         self.matches = AppendTable(spark, f"{folder}/matches", _MATCH_SCHEMA)
 
     def start(self, log: DataFrame, replies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -60,24 +60,26 @@ class ReplyMatching:
         append_together(arrivals, batch)
 
         new_entries, new_replies = self._entries.read([batch]), self._replies.read([batch])
-        old_entries = self._within_reach(self._entries, batch, new_replies)
-        replies = self._within_reach(self._replies, batch, new_entries).union(new_replies)
-        sides = (old_entries.union(new_entries), replies)
-        hot = run_together(self._spark, [partial(hot_keys, side, "id") for side in sides])
+        wait = microseconds(self._wait)
+        old_entries = _within_reach(self._entries, batch, new_replies, below=wait)
+        old_replies = _within_reach(self._replies, batch, new_entries, above=wait)
+        with cached(old_entries), cached(old_replies):
+            # A pair is found in the batch that brings the later of its two rows.
+            pairs = self._match(new_entries, old_replies.union(new_replies))
+            pairs = pairs.union(self._match(old_entries, new_replies))
+            self.matches.append(pairs.selectExpr("*", "prediction = response AS is_right"), batch)
 
-        def match(entries: DataFrame, replies: DataFrame) -> DataFrame:
-            time = F.timestamp_micros("micros")
-            timed = entries.withColumn("scored_at", time), replies.withColumn("replied_at", time)
-            return match_replies(*timed, self._wait, *hot)
+    def _match(self, entries: DataFrame, replies: DataFrame) -> DataFrame:
+        hot = run_together(self._spark, [partial(hot_keys, s, "id") for s in (entries, replies)])
+        time = F.timestamp_micros("micros")
+        timed = entries.withColumn("scored_at", time), replies.withColumn("replied_at", time)
+        return match_replies(*(side.drop("micros") for side in timed), self._wait, *hot)
 
-        # A pair is found in the batch that brings the later of its two rows.
-        pairs = match(new_entries, replies).union(match(old_entries, new_replies))
-        self.matches.append(pairs.withColumn("is_right", F.expr("prediction = response")), batch)
 
-    def _within_reach(self, side: AppendTable, batch: int, others: DataFrame) -> DataFrame:
-        """The rows from before ``batch`` that lie close enough in time to match ``others``."""
-        if not (earlier := side.batches(before=batch)):
-            return side.read([])
-        reach = microseconds(self._wait)
-        first, last = others.agg(F.min("micros") - reach, F.max("micros") + reach).first()
-        return side.read(earlier).where(F.col("micros").between(first, last))
+def _within_reach(side: AppendTable, batch: int, others: DataFrame, **reach: int) -> DataFrame:
+    """The earlier rows of the customers in ``others``, from the loads close enough in time."""
+    rows = side.read(loads := side.batches_near(others, "micros", batch, **reach))
+    if not loads:
+        return rows
+    customers = broadcast_if_small(others.select("id").distinct())
+    return rows.join(customers, "id", "semi").select(*rows.columns)

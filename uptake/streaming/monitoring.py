@@ -29,7 +29,7 @@ class _Monitor(ABC):
         self, spark: SparkSession, folder: str, row_key: str, groups: Sequence[str], schema: str
     ) -> None:
         self._checkpoint, self._row_key, self._groups = f"{folder}/checkpoint", row_key, groups
-        self._counted = AppendTable(spark, f"{folder}/counted", f"{row_key} long")
+        self._counted = AppendTable(spark, f"{folder}/counted", f"{row_key} long", [row_key])
         self._figures = KeyedTable(
             spark, f"{folder}/figures", f"{schema}, batch long", groups, newest_by=["batch"]
         )

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,35 +40,48 @@ class _DeliveryJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, columns: str) -> None:
         self._spark, self._folder = spark, folder
-        self.results = AppendTable(
-            spark, f"{folder}/results", f"delivery_id long, id long, {columns}"
-        )
-        self.quarantine = AppendTable(
-            spark, f"{folder}/quarantine", f"{SCHEMAS['prospects']}, invalid_column string"
-        )
+        results = f"delivery_id long, id long, {columns}"
+        faults = f"{SCHEMAS['prospects']}, invalid_column string"
+        self.results = AppendTable(spark, f"{folder}/results", results, ["delivery_id"])
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", faults, ["delivery_id"])
 
     def start(self, prospects: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed. The two tables are the only state: they tell which rows are repeats."""
         return start_stream(prospects, f"{self._folder}/checkpoint", self._write, every)
 
     def _write(self, prospects: DataFrame, batch: int) -> None:
-        valid = self.results.new_in(UNLABELLED.valid_rows(prospects), "delivery_id", batch)
-        invalid = self.quarantine.new_in(UNLABELLED.invalid_rows(prospects), "delivery_id", batch)
+        fault = UNLABELLED.first_unusable(UNLABELLED.columns).alias("invalid_column")
+        coded = UNLABELLED.encode(prospects.select("*", fault, F.struct("*").alias("delivered")))
+        marked = coded.withColumn("invalid_column", F.coalesce("invalid_column", self._obstacle()))
+        usable = marked.where(F.isnull("invalid_column")).drop("delivered")
+        others = marked.where(F.isnotnull("invalid_column")).select("delivered.*", "invalid_column")
+        valid = self.results.new_in(usable, "delivery_id", batch)
+        invalid = self.quarantine.new_in(others, "delivery_id", batch)
         append_together({self.results: self._process(valid), self.quarantine: invalid}, batch)
 
+    def _obstacle(self) -> Column:
+        """The column that keeps a valid, coded delivery from being handled, or null."""
+        return F.lit(None)
+
     @abstractmethod
     def _process(self, valid: DataFrame) -> DataFrame:
         """The result rows for valid, coded deliveries."""
 
 
 class ProspectPreparation(_DeliveryJob):
-    """Derives features with the bounds of training, and flags premiums that lie beyond them."""
+    """Derives features with the bounds of training, and flags premiums that lie beyond them.
+
+    A delivery with a derived feature that does not fit a bigint is quarantined under its name.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, bounds: Mapping[str, Bounds]) -> None:
         features = ", ".join(f"{name} long" for name in RECIPE.outputs)
         super().__init__(spark, folder, f"{features}, out_of_range boolean")
         self._bounds = bounds
 
+    def _obstacle(self) -> Column:
+        return RECIPE.first_overflowing(self._bounds)
+
     def _process(self, valid: DataFrame) -> DataFrame:
         is_within = F.col("annual_premium").between(*self._bounds["annual_premium"])
         return RECIPE.derive(valid.withColumn("out_of_range", ~is_within), self._bounds)

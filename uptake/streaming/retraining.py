@@ -14,29 +14,32 @@ from uptake.sources.stored_tables import AppendTable
 from uptake.streaming.ingestion import LineIngestion
 
 _DECISION_SCHEMA = """
-    version long, n_lines long,
+    version long, n_lines long, n_lines_at_last_contest long,
     challenger_accuracy double, champion_accuracy double, is_promoted boolean
 """
+_NO_CONTEST = (None, None, False)
 _SCORE_SCHEMA = """
     line_no long, file_name string, model_version long, score double, prediction double
 """
 
 
 class Retraining(LineIngestion):
-    """Ingests labelled lines, and trains a challenger whenever they have grown by ``min_growth``.
+    """Ingests labelled lines, and trains a challenger after each batch that brings any.
 
-    Waiting for that share of new lines keeps the cost of all fits within a multiple of the last.
     The challenger and the current model are checked on the same rows. A line's side hangs on its
     number alone, so neither of them has trained on any of those. If the challenger has the higher
     balanced accuracy, it is saved in ``model_folder`` with the batch's number as its version.
-    ``decisions`` records every contest.
+
+    A ``min_growth`` above 0 puts a contest off until the lines have grown by that share, which
+    keeps the cost of all fits within a multiple of the last. ``decisions`` has a row for every
+    batch; one without a contest has no accuracies.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        min_growth: float = 0.1,
+        min_growth: float = 0.0,
         sampling: Sampling = Sampling(),
         settings: ForestSettings = ForestSettings(),
     ) -> None:
@@ -48,21 +51,20 @@ class Retraining(LineIngestion):
     def _write(self, lines: DataFrame, batch: int) -> None:
         super()._write(lines, batch)
         rows = self.accepted.read().withColumnRenamed(LABEL, "label")
-        n_lines = rows.count()
-        if n_lines <= (1 + self._min_growth) * self._lines_at_last_contest():
-            return
-        sets = prepare_training(rows, RECIPE, "line_no", "label", self._sampling)
-        if not sets.preparation.n_rows:
-            return
-        with sets.trainer(self._settings) as trainer:
-            challenger = trainer.baseline().model
-        check = rows.where(self._sampling.side("line_no") == CHECK)
-        decision = (batch, n_lines, *self._contest(challenger, check, batch))
+        n_lines, contested, outcome = rows.count(), self._lines_at_last_contest(), _NO_CONTEST
+        if n_lines > (1 + self._min_growth) * contested:
+            sets = prepare_training(rows, RECIPE, "line_no", "label", self._sampling)
+            if sets.preparation.n_rows:
+                with sets.trainer(self._settings) as trainer:
+                    challenger = trainer.baseline().model
+                check = rows.where(self._sampling.side("line_no") == CHECK)
+                contested, outcome = n_lines, self._contest(challenger, check, batch)
+        decision = (batch, n_lines, contested, *outcome)
         self.decisions.append(small_frame(self._spark, [decision], _DECISION_SCHEMA), batch)
 
     def _lines_at_last_contest(self) -> int:
-        last = self.decisions.batches()[-1:]
-        return self.decisions.read(last).first().n_lines if last else 0
+        last = self.decisions.read(self.decisions.batches()[-1:]).first()
+        return (last and last.n_lines_at_last_contest) or 0
 
     def _contest(self, challenger: ResponseModel, check: DataFrame, batch: int) -> tuple:
         """Save the challenger if it wins. Gives both accuracies and whether it did."""

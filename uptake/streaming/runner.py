@@ -2,32 +2,19 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from uptake.execution import is_local, run_together, settings, shuffle_partitions
+from uptake.execution import run_together
 from uptake.sources.stored_tables import AppendTable
 
-# State that is kept on the executors' disks cannot outgrow their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the keys for Spark's progress report would cost a lookup before each write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = Lock()
-
 
 def start_stream(
     stream: DataFrame,
     checkpoint: str,
     write_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``write_batch``, which must bear repeats of both.
 
@@ -35,23 +22,11 @@ def start_stream(
     what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write_batch)
-    # A query copies the session's settings as it starts.
-    with _STARTING, settings(stream.sparkSession, _state_settings(stream.sparkSession)):
-        return writer.start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.trigger(**trigger).foreachBatch(write_batch)
+    return writer.start(checkpointLocation=checkpoint)
 
 
 def append_together(outputs: Mapping[AppendTable, DataFrame], batch: int) -> None:
     """Append the outputs of one micro-batch to their tables, side by side."""
     spark = next(iter(outputs.values())).sparkSession
     run_together(spark, [partial(table.append, rows, batch) for table, rows in outputs.items()])
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Those of ``STATE_SETTINGS`` that the session leaves open, and a partition count."""
-    chosen = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-    if is_local(spark):
-        # Each state partition is saved with every batch, and one machine never gains cores.
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        chosen["spark.sql.shuffle.partitions"] = str(partitions)
-    return chosen

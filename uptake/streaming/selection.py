@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from uptake.execution import cached
+from uptake.execution import spread
 from uptake.functions.features import Bounds, minmax_scale
 from uptake.operators.chi_square import chi_square, mark_selected, value_counts
 from uptake.operators.columns import name_slots
 from uptake.operators.preparation import Recipe
 from uptake.sources.csv_lines import CsvLayout, parse_lines
-from uptake.sources.stored_tables import KeyedTable
+from uptake.sources.stored_tables import AppendTable, KeyedTable
 from uptake.streaming.runner import start_stream
 
+_COUNTS = "slot int, value long, n_rows long, positives long"
 _SCHEMA = """
     feature string, n_rows long, statistic double, dof long, p_value double, is_selected boolean
 """
@@ -21,33 +22,57 @@ _SCHEMA = """
 class RunningSelection:
     """Keeps the chi-square selection over all labelled lines so far, in ``table``.
 
-    Spark's state holds a count per feature and value. A new extreme changes the scaled value of
-    every earlier row, so scaled features are counted by their raw values, and each batch rescales
-    these counts instead of the lines.
+    Each batch adds its counts per feature and derived value to the stored ones. A new extreme
+    changes the scaled value of every earlier row, so the counts of raw values are kept as well.
+    They are read again only when a bound moves, and the lines never are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: CsvLayout, recipe: Recipe) -> None:
         self._checkpoint, self._layout, self._recipe = f"{folder}/checkpoint", layout, recipe
+        self._raw = AppendTable(spark, f"{folder}/raw_counts", _COUNTS)
+        # A cell knows the range of its raw values, and the last batch that it was part of.
+        cells = f"{_COUNTS}, low long, high long, batch long"
+        self._cells = KeyedTable(spark, f"{folder}/cells", cells, ["slot", "value"], ["batch"])
         self.table = KeyedTable(spark, f"{folder}/selection", _SCHEMA, ["feature"], ["n_rows"])
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of labelled lines."""
-        recipe = self._recipe
+        return start_stream(lines, self._checkpoint, self._write, every)
+
+    def _write(self, lines: DataFrame, batch: int) -> None:
+        recipe, rows = self._recipe, parse_lines(spread(lines), self._layout)
         values = [n if n in recipe.scaled else recipe.expression(n, {}) for n in recipe.outputs]
-        counts = value_counts(parse_lines(lines, self._layout), values, self._layout.encoding.label)
-        return start_stream(counts, self._checkpoint, self._write, every, "complete")
+        self._raw.append(value_counts(rows, values, self._layout.encoding.label), batch)
+        last = self._cells.read().agg(F.max("batch")).first()[0]
+        if last != batch:
+            self._cells.upsert(self._merged(self._cells_of(last), batch))
+        tests = mark_selected(chi_square(self._cells_of(batch)))
+        self.table.upsert(name_slots(tests, recipe.outputs))
 
-    def _write(self, counts: DataFrame, batch: int) -> None:
-        with cached(counts):
-            tests = mark_selected(chi_square(self._rescaled(counts)))
-            self.table.upsert(name_slots(tests, self._recipe.outputs))
+    def _cells_of(self, batch: int | None) -> DataFrame:
+        return self._cells.read().where(F.col("batch") == F.lit(batch)).drop("batch")
 
-    def _rescaled(self, counts: DataFrame) -> DataFrame:
+    def _merged(self, stored: DataFrame, batch: int) -> DataFrame:
+        """The cells after ``batch``, from those before it."""
         raw = value = F.col("value")
-        for name, top in self._recipe.scaled.items():
-            is_feature = F.col("slot") == self._recipe.outputs.index(name)
-            bounds = Bounds(*counts.where(is_feature).agg(F.min(raw), F.max(raw)).first())
-            value = F.when(is_feature, minmax_scale(raw, bounds, top)).otherwise(value)
-        return counts.groupBy("slot", value.alias("value")).agg(
-            F.sum("n_rows").alias("n_rows"), F.sum("positives").alias("positives")
-        )
+        ends = {"low": raw, "high": raw}
+        added = self._raw.read([batch]).withColumns(ends)
+        bounds = self._bounds(stored.union(added))
+        if bounds != self._bounds(stored):
+            stored, added = stored.limit(0), self._raw.read().withColumns(ends)
+        for slot, (name, span) in bounds.items():
+            scaled = minmax_scale(raw, span, self._recipe.scaled[name])
+            value = F.when(F.col("slot") == slot, scaled).otherwise(value)
+        cells = stored.union(added.withColumn("value", value)).groupBy("slot", "value")
+        totals = {"n_rows": F.sum, "positives": F.sum, "low": F.min, "high": F.max}
+        merged = cells.agg(*(total(name).alias(name) for name, total in totals.items()))
+        return merged.withColumn("batch", F.lit(batch))
+
+    def _bounds(self, cells: DataFrame) -> dict[int, tuple[str, Bounds]]:
+        """The name and the range of raw values of each scaled feature, by slot."""
+        names, spans = self._recipe.outputs, cells.groupBy("slot").agg(F.min("low"), F.max("high"))
+        return {
+            slot: (names[slot], Bounds(low, high))
+            for slot, low, high in spans.collect()
+            if names[slot] in self._recipe.scaled
+        }
