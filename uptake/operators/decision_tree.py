@@ -7,7 +7,6 @@ and ties are broken by rule. Each level costs one pass that counts rows per node
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +17,6 @@ from uptake.operators.sampling import prevalence_aggregates
 
 # Gains that differ by no more than this tie, and a split must gain more than this.
 GAIN_TOLERANCE = 1e-12
-# Up to this many counts of a level are fetched and searched in memory; beyond, Spark searches.
-MAX_FETCHED_COUNTS = 200_000
 _SPLIT_COLUMNS = ["node", "slot", "value", "left_rows", "left_positives"]
 
 
@@ -30,13 +27,7 @@ class _Split(NamedTuple):
     left_positives: int
 
 
-def grow_tree(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    depth: int = 5,
-    max_fetched_counts: int = MAX_FETCHED_COUNTS,
-) -> DataFrame:
+def grow_tree(rows: DataFrame, features: Sequence[str], label: str, depth: int = 5) -> DataFrame:
     """One row per node, with its unweighted size and, unless it is a leaf, its split.
 
     Node 1 is the root. Node k sends rows with ``split_feature <= threshold`` to node 2k and the
@@ -44,7 +35,7 @@ def grow_tree(
     gain wins; ties go to the earlier feature, then to the lower threshold.
     """
     with cached(rows.select(*features, label)) as held:
-        sizes, splits = _grow(held, features, label, depth, max_fetched_counts)
+        sizes, splits = _grow(held, features, label, depth)
     rules = {node: (features[split.slot], split.threshold) for node, split in splits.items()}
     return small_frame(
         rows.sparkSession,
@@ -54,7 +45,7 @@ def grow_tree(
 
 
 def _grow(
-    rows: DataFrame, features: Sequence[str], label: str, depth: int, max_fetched: int
+    rows: DataFrame, features: Sequence[str], label: str, depth: int
 ) -> tuple[dict[int, tuple[int, int]], dict[int, _Split]]:
     """The rows and positives of every node, and the split of every inner node."""
     n_rows, positives, share = rows.agg(*prevalence_aggregates(label)).first()
@@ -65,7 +56,9 @@ def _grow(
             break
         placed = rows.withColumn("node", _route(1, splits, features))
         counts = value_counts(placed.where(F.col("node").isin(mixed)), features, label, ["node"])
-        for node, *choice in _best_splits(counts, share, max_fetched):
+        with cached(counts):
+            best = _best_splits(counts, share)
+        for node, *choice in best:
             split = splits[node] = _Split(*choice)
             n_rows, positives = sizes[node]
             sizes[2 * node] = (split.left_rows, split.left_positives)
@@ -82,7 +75,7 @@ def _route(node: int, splits: Mapping[int, _Split], features: Sequence[str]) ->
     return F.when(goes_left, left).otherwise(right)
 
 
-def _gain(candidates: DataFrame | pd.DataFrame, share: float) -> Column | pd.Series:
+def _gain(candidates: DataFrame, share: float) -> Column:
     """The node's weighted Gini impurity minus that of its two children."""
 
     def weigh(n_rows, positives):
@@ -98,27 +91,7 @@ def _gain(candidates: DataFrame | pd.DataFrame, share: float) -> Column | pd.Ser
     return (impurity - left - right) / weight
 
 
-def _best_splits(counts: DataFrame, share: float, max_fetched: int) -> list[Sequence[int]]:
-    fetched = counts.limit(max_fetched + 1).toArrow()
-    if fetched.num_rows <= max_fetched:
-        return _search_in_memory(fetched.to_pandas(), share)
-    with cached(counts):
-        return _search_with_spark(counts, share)
-
-
-def _search_in_memory(counts: pd.DataFrame, share: float) -> list[Sequence[int]]:
-    counts = counts.sort_values(["node", "slot", "value"])
-    for name, column in (("left_rows", "n_rows"), ("left_positives", "positives")):
-        per_feature = counts.groupby(["node", "slot"])[column]
-        counts[name], counts[f"{name}_total"] = per_feature.cumsum(), per_feature.transform("sum")
-    candidates = counts[counts["left_rows"] < counts["left_rows_total"]]
-    gain = _gain(candidates, share)
-    highest = gain.groupby(candidates["node"]).transform("max")
-    tied = candidates[(highest > GAIN_TOLERANCE) & (gain >= highest - GAIN_TOLERANCE)]
-    return tied.drop_duplicates("node")[_SPLIT_COLUMNS].to_numpy().tolist()
-
-
-def _search_with_spark(counts: DataFrame, share: float) -> list[Sequence[int]]:
+def _best_splits(counts: DataFrame, share: float) -> list[Sequence[int]]:
     candidates = running_totals(
         counts,
         Order.of(counts, "value"),
