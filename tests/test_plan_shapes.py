@@ -1,20 +1,27 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+import time
+from threading import Lock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, executed_plan
-from uptake.execution import settings
+from tests.helpers import assert_same_rows, executed_plan, rows_of
+from uptake.execution import run_together, settings
 from uptake.insurance import REPLY_WAIT
-from uptake.operators.forest import held_for_fitting
+from uptake.operators.forest import ForestSettings, fit_forest, held_for_fitting, tune_bins
+from uptake.operators.ordering import Order, number_rows
+from uptake.operators.preparation import Recipe
 from uptake.operators.replies import label_from_replies, match_replies
 from uptake.operators.skew import hot_keys
+from uptake.operators.vectors import model_vector
+from uptake.plans import training
 from uptake.queries import (
     balance,
     exports,
     features,
+    inputs,
     models,
     predictions,
     profiles,
@@ -22,6 +29,7 @@ from uptake.queries import (
     wide,
 )
 from uptake.sources.storage import list_names
+from uptake.sources.tables import read_table
 
 PLAIN_SHUFFLE_JOINS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -29,6 +37,18 @@ PLAIN_SHUFFLE_JOINS = {
 }
 
 
+def counting_reads(rows):
+    """The same rows, and a count of those that any job reads from then on."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def shuffles(plan):
     return len(re.findall(r"\bExchange (?:hash|range|Single|RoundRobin)", plan))
 
@@ -54,12 +74,66 @@ def shuffles(plan):
         (selection.chi_square_by_region, 2),
     ],
 )
-def test_results_take_one_scan_few_shuffles_and_no_python(spark, small_dir, query, most_shuffles):
+def test_final_plans_take_one_scan_few_shuffles_and_no_python(spark, small_dir, query, most_shuffles):
     plan = executed_plan(query(spark, small_dir))
     assert plan.count("FileScan") == 1 and shuffles(plan) <= most_shuffles
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "passes"),
+    [
+        (profiles.describe_columns, 1),
+        (profiles.pearson_matrix, 2),
+        (profiles.pca_project, 4),
+        (features.prepare_training_split_first, 3),
+        (models.forest_cross_validation, 2),
+    ],
+)
+def test_passes_over_the_table_including_eager_ones(spark, small_dir, monkeypatch, query, passes):
+    table = read_table(spark, small_dir, "policyholders")
+    watched, n_read = counting_reads(table)
+    for module in (inputs, profiles):
+        monkeypatch.setattr(module, "read_table", lambda *_: watched)
+    query(spark, small_dir).collect()
+    assert n_read.value == passes * table.count()
+
+
+def test_all_candidates_are_validated_in_one_pass(spark):
+    rows = spark.range(200).selectExpr("id", "id % 2 AS label", "1D AS weight")
+    forest = fit_forest(rows.select("*", model_vector(["id"])), ForestSettings(trees=2))
+    watched, n_read = counting_reads(rows)
+    tuning = tune_bins(lambda _: forest, watched.select("*", model_vector(["id"])), range(20, 30))
+    assert (tuning.candidates.count(), tuning.best.bins, n_read.value) == (10, 20, 200)
+
+
+def test_the_baseline_waits_for_its_turn_among_the_candidates(spark, monkeypatch):
+    rows, busy = spark.range(300).selectExpr("id", "id % 9 AS x", "id % 2 AS y"), Lock()
+    sets = training.prepare_training(rows, Recipe(("x",)), "id", "y")
+    forest = fit_forest(sets.training, ForestSettings(trees=2))
+
+    def fit_alone(*_):
+        assert busy.acquire(blocking=False)
+        time.sleep(0.05)
+        busy.release()
+        return forest
+
+    monkeypatch.setattr(training, "fit_forest", fit_alone)
+    monkeypatch.setattr("uptake.operators.forest.MAX_ROWS_PER_CORE", 1)
+    with sets.trainer() as trainer:
+        run_together(spark, [trainer.baseline, trainer.tuned])
+
+
+def test_numbered_rows_can_be_written_without_another_shuffle(spark):
+    rows = spark.range(4_000, numPartitions=3).selectExpr("hash(id) AS key", "id % 2 AS g")
+    numbered = number_rows(rows, Order.of(rows, "key"), partition_in_order=True, n=["g"])
+    places = rows_of(numbered.where("g = 1").select("n", "key", F.spark_partition_id()))
+    assert all(list(column) == sorted(column) for column in zip(*places))
+    assert len({place[2] for place in places}) > 4
+    plain = number_rows(rows, Order.of(rows, "key"), n=["g"])
+    assert executed_plan(numbered).count("Exchange") == executed_plan(plain).count("Exchange")
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = executed_plan(predictions.evaluate_predictions(spark, small_dir))
     assert "ReadSchema: struct<model_name:string,prediction:double,label:bigint>" in plan
@@ -91,7 +165,7 @@ def test_hot_customers_are_spread_over_tasks_with_the_same_result(spark, relate)
     entries = rows.selectExpr("IF(id % 3 = 0, 29999, id) AS id", "time AS scored_at")
     replies = rows.selectExpr("IF(id % 3 = 0, 1, id) AS id", "time AS replied_at")
     hot = [hot_keys(entries, "id"), hot_keys(replies, "id")]
-    assert hot == [[29_999], [1]]
+    assert hot == [{29_999: 21}, {1: 21}]
     with settings(spark, PLAIN_SHUFFLE_JOINS):
         salted = relate(entries, replies, REPLY_WAIT, *hot[: 2 if relate is match_replies else 1])
         sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
@@ -99,6 +173,22 @@ def test_hot_customers_are_spread_over_tasks_with_the_same_result(spark, relate)
     assert_same_rows(salted, relate(entries, replies, REPLY_WAIT))
 
 
+def test_a_customer_is_hot_by_rows_and_not_by_share(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert hot_keys(spark.range(300), "id") == {}
+
+
+def test_a_customer_who_is_hot_on_both_sides_is_split_on_both(spark):
+    rows = spark.range(200).selectExpr("7L AS id", "timestamp_seconds(id) AS time")
+    entries, replies = rows.toDF("id", "scored_at"), rows.toDF("id", "replied_at")
+    with settings(spark, PLAIN_SHUFFLE_JOINS | {"spark.sql.shuffle.partitions": "64"}):
+        hot = hot_keys(rows, "id", rows_per_lane=50)
+        pairs = match_replies(entries, replies, REPLY_WAIT, hot, hot)
+        table = pairs.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(table) == len(table.drop_duplicates(["scored_at", "replied_at"])) == 200 * 201 // 2
+    assert (table.groupby("task")[["scored_at", "replied_at"]].nunique().max() < 150).all()
+
+
 def test_training_leaves_no_cache_or_checkpoint_behind(spark, small_dir):
     for query in (models.forest_fit, models.grow_decision_tree):
         assert query(spark, small_dir).count()

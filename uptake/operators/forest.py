@@ -3,6 +3,7 @@
 Training rows have the columns ``label``, ``features`` and ``weight``.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
@@ -15,31 +16,40 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.execution import run_together, shuffle_partitions, small_frame
+from uptake.execution import run_together, small_frame
 from uptake.functions.metrics import balanced_accuracy, confusion_aggregates
 from uptake.functions.randomness import DEFAULT_SEED
-from uptake.operators.evaluation import confusion_counts
 from uptake.operators.vectors import VECTOR
 from uptake.sources.storage import checkpointed
 
 Forest = RandomForestClassificationModel
 
-# Tasks as small as the first size pay off while cores are idle; after that, the second is better.
-SMALL_TASK_ROWS, LARGE_TASK_ROWS = 20_000, 1_000_000
+# A table of one full task's rows is cut into this many extra tasks.
+EXTRA_TASKS = 14
 # At most this many fits run side by side, on at most this many rows per core together.
-MAX_FITS_AT_ONCE, MAX_ROWS_PER_CORE = 5, 1_000_000
+MAX_FITS_AT_ONCE, MAX_ROWS_PER_CORE = 6, 1_000_000
 # Declaring both classes saves MLlib a pass, and keeps class 1 in models that never saw it.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest. Splits minimise Gini impurity."""
+    """The shape of a forest, whose splits minimise Gini impurity.
+
+    MLlib draws its samples task by task, so ``task_rows``, the most rows in a task, is as much a
+    part of a forest's identity as ``seed``. Nothing about the cluster or the session is.
+    """
 
     trees: int = 20
     depth: int = 5
     bins: int = 25
     seed: int = DEFAULT_SEED
+    task_rows: int = 1_000_000
+
+    def n_tasks(self, n_rows: int) -> int:
+        """Tasks grow smoothly toward ``task_rows``, so that a small table still gets several."""
+        full_tasks = n_rows / self.task_rows
+        return math.ceil(full_tasks + EXTRA_TASKS * math.sqrt(full_tasks))
 
 
 class Tuning(NamedTuple):
@@ -49,7 +59,9 @@ class Tuning(NamedTuple):
     best: ForestSettings
 
 
-def held_for_fitting(rows: DataFrame, key: str, n_rows: int) -> AbstractContextManager[DataFrame]:
+def held_for_fitting(
+    rows: DataFrame, key: str, n_rows: int, settings: ForestSettings = ForestSettings()
+) -> AbstractContextManager[DataFrame]:
     """Spread about ``n_rows`` rows evenly in key order, and checkpoint them for a ``with`` block.
 
     A fit passes over its rows once per tree level, so even tasks repay the shuffle. MLlib samples
@@ -58,21 +70,22 @@ def held_for_fitting(rows: DataFrame, key: str, n_rows: int) -> AbstractContextM
     """
     if not n_rows:
         raise ValueError("there are no usable labelled rows to train on")
-    spark = rows.sparkSession
-    for_cores = min(n_rows // SMALL_TASK_ROWS, spark.sparkContext.defaultParallelism)
-    for_size = min(n_rows // LARGE_TASK_ROWS, shuffle_partitions(spark))
-    dealt = rows.repartition(max(2, for_cores, for_size), key)
-    return checkpointed(dealt.sortWithinPartitions(key))
+    return checkpointed(rows.repartition(settings.n_tasks(n_rows), key).sortWithinPartitions(key))
 
 
-def run_fits(spark: SparkSession, fits: Sequence[Callable], n_rows: int) -> list:
-    """Run fits on about ``n_rows`` rows each, and return their results in order.
+def fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """How many fits on about ``n_rows`` rows each may run side by side.
 
-    Small fits leave cores idle between their stages, so they run side by side. Large ones take
-    turns, as each keeps its own binned copy of the rows in the executors' memory.
+    Small fits leave cores idle between their stages. Large ones take turns, as each keeps its own
+    binned copy of the rows in the executors' memory.
     """
     room = MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(1, n_rows)
-    return run_together(spark, fits, at_once=max(1, min(MAX_FITS_AT_ONCE, room)))
+    return max(1, min(MAX_FITS_AT_ONCE, room))
+
+
+def run_fits(spark: SparkSession, fits: Sequence[Callable], n_rows: int) -> list:
+    """Run fits on about ``n_rows`` rows each, and return their results in order."""
+    return run_together(spark, fits, fits_at_once(spark, n_rows))
 
 
 def fit_forest(
@@ -102,7 +115,7 @@ def predict(forest: Forest, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
 
 
-def compare_forests(forests: Mapping[str, Forest], rows: DataFrame, into: str) -> DataFrame:
+def compare_forests(forests: Mapping[str | int, Forest], rows: DataFrame, into: str) -> DataFrame:
     """The confusion counts of several forests on the same labelled rows, from one pass."""
     boards = []
     for place, (name, forest) in enumerate(forests.items()):
@@ -118,30 +131,22 @@ def bin_candidates(centre: int) -> list[int]:
 
 
 def tune_bins(
-    fitting: DataFrame,
+    fit: Callable[[ForestSettings], Forest],
     validation: DataFrame,
     candidates: Sequence[int],
-    n_rows: int,
     settings: ForestSettings = ForestSettings(),
 ) -> Tuning:
     """Fit a forest per bin count and pick the best by balanced accuracy; ties go to fewer bins.
 
-    ``n_rows`` is about the number of rows in ``fitting``.
+    ``fit`` is called for all candidates at once, and may make them wait for their turn. They are
+    then validated in a single pass.
     """
-
-    def validate(bins: int) -> Row:
-        forest = fit_forest(fitting, replace(settings, bins=bins))
-        return confusion_counts(predict(forest, validation)).first()
-
-    spark = fitting.sparkSession
-    steps = [partial(validate, bins) for bins in candidates]
-    counts = dict(zip(candidates, run_fits(spark, steps, n_rows)))
+    spark = validation.sparkSession
+    forests = run_together(spark, [partial(fit, replace(settings, bins=n)) for n in candidates])
+    boards = compare_forests(dict(zip(candidates, forests)), validation, "max_bins").collect()
+    counts = {board.max_bins: board for board in boards}
     best = max(candidates, key=lambda bins: (merit(counts[bins]), -bins))
-    table = small_frame(
-        spark,
-        [(bins, *cells) for bins, cells in counts.items()],
-        "max_bins int, tp long, fp long, fn long, tn long",
-    )
+    table = small_frame(spark, boards, "max_bins int, tp long, fp long, fn long, tn long")
     verdicts = {"balanced_accuracy": balanced_accuracy(), "is_best": F.col("max_bins") == best}
     return Tuning(table.withColumns(verdicts), replace(settings, bins=best))
 

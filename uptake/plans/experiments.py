@@ -1,10 +1,9 @@
 """Measure what the training choices are worth. All take coded, labelled rows with a unique key."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from uptake.execution import run_together
@@ -31,6 +30,7 @@ from uptake.operators.sampling import (
     prevalence_aggregates,
 )
 from uptake.operators.vectors import model_vector
+from uptake.sources.storage import materialize
 
 
 def compare_imbalance_handling(
@@ -53,7 +53,7 @@ def compare_imbalance_handling(
     weight = class_weight("label", totals.share or 0.0).alias("weight")
     derived = recipe.derive(labelled, bounds)
     vectors = derived.select(key, "label", weight, model_vector(recipe.outputs))
-    with held_for_fitting(vectors.where(is_training), key, totals.n_rows) as weighted:
+    with held_for_fitting(vectors.where(is_training), key, totals.n_rows, settings) as weighted:
         plain = weighted.withColumn("weight", F.lit(1.0))
         variants = {
             "plain": plain,
@@ -81,7 +81,10 @@ def compare_feature_sets(
     """
     spark = rows.sparkSession
     labelled, is_training = rows.withColumnRenamed(label, "label"), sampling.side(key) == TRAINING
-    bounds, weight, n_training = _learn_basics(labelled.where(is_training), recipe)
+    sizes = prevalence_aggregates("label")
+    bounds, totals = recipe.fit_bounds_with(labelled.where(is_training), *sizes)
+    weight = class_weight("label", totals.prevalence or 0.0).alias("weight")
+    n_training = totals.n_rows
     derivations = {f"derived_{name}": recipe.expression(name, bounds) for name in recipe.outputs}
     extended, derived = labelled.withColumns(derivations), list(derivations)
     slots, principal = run_together(
@@ -99,7 +102,7 @@ def compare_feature_sets(
     }
     packed = [model_vector(columns, into=name) for name, columns in feature_sets.items()]
     vectors = principal.project(extended, derived).select(key, "label", weight, *packed)
-    with held_for_fitting(vectors.where(is_training), key, n_training) as training:
+    with held_for_fitting(vectors.where(is_training), key, n_training, settings) as training:
         fits = [partial(fit_forest, training, settings, name) for name in feature_sets]
         forests = dict(zip(feature_sets, run_fits(spark, fits, n_training)))
 
@@ -118,36 +121,42 @@ def cross_validate(
     sampling: Sampling = Sampling(),
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Score each row with bounds, weights and a forest that were fitted on the other folds."""
+    """Score each row with bounds, weights and a forest that were fitted on the other folds.
+
+    The rows are read twice: for the totals of each fold, and to lay them out for all the fits.
+    """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")
-    folded = rows.withColumnRenamed(label, "label").withColumn("fold_no", sampling.fold(key, folds))
-    spark, memberships = rows.sparkSession, [F.col("fold_no") == fold for fold in range(folds)]
-    lessons = [partial(_learn_basics, folded.where(~is_in), recipe) for is_in in memberships]
-    learned = run_together(spark, lessons)
-
-    def score_fold(is_held_out: Column, basics: _Basics) -> DataFrame:
-        columns = (key, "label", "fold_no", basics.weight, model_vector(recipe.outputs))
-        vectors = recipe.derive(folded, basics.bounds).select(*columns)
-        with held_for_fitting(vectors.where(~is_held_out), key, basics.n_rows) as training:
-            forest = fit_forest(training, settings)
-        scored = predict(forest, vectors.where(is_held_out))
+    fold_no = sampling.fold(key, folds).alias("fold_no")
+    folded = rows.select(key, F.col(label).alias("label"), fold_no, *recipe.inputs)
+    ranges = [F.struct(F.min(name), F.max(name)).alias(name) for name in recipe.scaled]
+    totals = folded.groupBy("fold_no").agg(*prevalence_aggregates("label"), *ranges).collect()
+    n_rows = sum(total.n_rows for total in totals)
+
+    def score_fold(held: DataFrame, fold: int) -> DataFrame:
+        bounds, weight = _pooled([total for total in totals if total.fold_no != fold], recipe)
+        columns = (key, "label", "fold_no", weight, model_vector(recipe.outputs))
+        vectors = recipe.derive(held, bounds).select(*columns)
+        forest = fit_forest(vectors.where(F.col("fold_no") != fold), settings)
+        scored = predict(forest, vectors.where(F.col("fold_no") == fold))
         return scored.select(key, "label", "fold_no", "score", "prediction")
 
-    fits = [partial(score_fold, *fold) for fold in zip(memberships, learned)]
-    return reduce(DataFrame.union, run_fits(spark, fits, learned[0].n_rows))
-
+    with held_for_fitting(folded, key, n_rows, settings) as held:
+        fits = [partial(score_fold, held, fold) for fold in range(folds)]
+        scores = reduce(DataFrame.union, run_fits(rows.sparkSession, fits, n_rows))
+        return materialize(scores, "folds")
 
-class _Basics(NamedTuple):
-    bounds: Mapping[str, Bounds]
-    weight: Column
-    n_rows: int
 
-
-def _learn_basics(training: DataFrame, recipe: Recipe) -> _Basics:
-    bounds, totals = recipe.fit_bounds_with(training, *prevalence_aggregates("label"))
-    weight = class_weight("label", totals.prevalence or 0.0).alias("weight")
-    return _Basics(bounds, weight, totals.n_rows)
+def _pooled(totals: Sequence[Row], recipe: Recipe) -> tuple[dict[str, Bounds], Column]:
+    """The bounds and the class weight of several folds together."""
+    if not totals:
+        raise ValueError("there are too few rows to fill two folds")
+    bounds = {
+        name: Bounds(min(fold[name][0] for fold in totals), max(fold[name][1] for fold in totals))
+        for name in recipe.scaled
+    }
+    share = sum(fold.positives for fold in totals) / sum(fold.n_rows for fold in totals)
+    return bounds, class_weight("label", share).alias("weight")
 
 
 def _scoreboard(

@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from threading import Semaphore
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,9 +13,11 @@ from pyspark.sql import functions as F
 from uptake.operators.chi_square import MAX_P_VALUE
 from uptake.operators.evaluation import evaluate
 from uptake.operators.forest import (
+    Forest,
     ForestSettings,
     bin_candidates,
     fit_forest,
+    fits_at_once,
     held_for_fitting,
     predict,
     tune_bins,
@@ -58,8 +62,10 @@ class TrainingSets:
     @contextmanager
     def trainer(self, settings: ForestSettings = ForestSettings()) -> Iterator["Trainer"]:
         """Checkpoint the training side for the fits that are made within a ``with`` block."""
-        with held_for_fitting(self.training, self.key, self.preparation.n_rows) as training:
-            yield Trainer(self, training, settings)
+        n_rows = self.preparation.n_rows
+        with held_for_fitting(self.training, self.key, n_rows, settings) as training:
+            turns = Semaphore(fits_at_once(training.sparkSession, n_rows))
+            yield Trainer(self, training, settings, turns)
 
     def _side(self, side: str) -> DataFrame:
         columns = (self.key, "label", VECTOR, "weight", "copies")
@@ -101,11 +107,15 @@ class Trained(NamedTuple):
 
 @dataclass(frozen=True)
 class Trainer:
-    """Fits forests on a checkpointed training side. Get one from ``TrainingSets.trainer``."""
+    """Fits forests on a checkpointed training side. Get one from ``TrainingSets.trainer``.
+
+    Its methods may be called side by side: all their fits share the ``turns`` that memory allows.
+    """
 
     sets: TrainingSets
     training: DataFrame
     settings: ForestSettings
+    turns: Semaphore
 
     def baseline(self) -> Trained:
         """One forest with the given settings, whose bin count is also the centre for tuning."""
@@ -116,12 +126,15 @@ class Trainer:
         is_fit = self.sets.sampling.tuning_side(self.sets.key) == FIT
         fitting, validation = self.training.where(is_fit), self.training.where(~is_fit)
         candidates = bin_candidates(centre or self.settings.bins)
-        n_rows = self.sets.preparation.n_rows
-        tuning = tune_bins(fitting, validation, candidates, n_rows, self.settings)
+        tuning = tune_bins(partial(self._in_turn, fitting), validation, candidates, self.settings)
         return self._fit(tuning.best)._replace(candidates=tuning.candidates)
 
+    def _in_turn(self, rows: DataFrame, settings: ForestSettings) -> Forest:
+        with self.turns:
+            return fit_forest(rows, settings)
+
     def _fit(self, settings: ForestSettings) -> Trained:
-        forest = fit_forest(self.training, settings)
+        forest = self._in_turn(self.training, settings)
         metrics = evaluate(predict(forest, self.sets.check))
         described = metrics.select(F.lit(settings.bins).alias("max_bins"), "*")
         return Trained(ResponseModel(self.sets.preparation, forest), settings, described)
