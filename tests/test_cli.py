@@ -54,11 +54,12 @@ def test_a_strict_job_fails_before_it_writes(run, exports, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
-def test_validation_sets_the_exit_status(run, exports, tmp_path):
+def test_validation_sets_the_exit_status(run, exports, tmp_path, capsys):
     clean = tmp_path / "clean.csv"
     clean.write_text("1,Male,44,1,28,0,1-2 Year,Yes,100,26,217\n")
     assert run("validate", clean, "--unlabelled") == 0
-    assert run("validate", exports[0]) == 1
+    assert run("validate", exports[1]) == 1
+    assert "rows in all. Use --output" in capsys.readouterr().out
 
 
 def test_tables_are_shown_or_written(spark, run, exports, small_dir, tmp_path, capsys):
@@ -80,3 +81,22 @@ def test_a_saved_model_serves_the_other_commands(spark, run, small_dir, tmp_path
     stream = spark.read.parquet(f"{tmp_path}/stream/results")
     assert not batch.isEmpty() and batch.subtract(stream.select(*batch.columns)).isEmpty()
     assert spark.read.parquet(str(tmp_path / "nodes")).where("node_no = 0").count() == 3
+
+
+def test_the_steps_run_one_by_one_from_stored_results(spark, run, exports, tmp_path):
+    prepared, model, turned = tmp_path / "prepared", tmp_path / "model", tmp_path / "turned.csv"
+    lines = exports[0].read_text("utf-8").split("\n")
+    turned.write_text("\n".join(",".join(line.split(",")[::-1]) for line in lines), "utf-8")
+    run("prepare", exports[0], prepared)
+    run("fit", prepared, model, *SMALL_FOREST)
+    run("evaluate", turned, model, tmp_path / "checked", "--by-header")
+    run("predict", exports[1], model, tmp_path / "scored")
+    run("ingest", turned, tmp_path / "ingested")
+
+    [metrics] = json.loads((tmp_path / "checked/reports/metrics.json").read_text())
+    n_rows = spark.read.parquet(f"{tmp_path}/ingested/rows").count()
+    assert metrics["roc_auc"] > 0.6 and sum(metrics[n] for n in ("tp", "fp", "fn", "tn")) == n_rows
+    [result_file] = tmp_path.glob("scored/predictions/*.csv")
+    assert result_file.read_bytes().startswith(b"id,Response\r1,")
+    quarantines = [f"{tmp_path}/{name}/quarantine" for name in ("prepared", "checked", "ingested")]
+    assert len({spark.read.parquet(path).count() for path in quarantines}) == 1

@@ -6,16 +6,23 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of
-from uptake.insurance import LABEL, RECIPE
+from uptake.execution import settings
+from uptake.functions.features import Bounds
+from uptake.insurance import CATEGORY_WORDS, FEATURES, LABEL, RECIPE
 from uptake.operators.decision_tree import grow_tree
-from uptake.operators.forest import ForestSettings
+from uptake.operators.forest import ForestSettings, predict
 from uptake.operators.preparation import Recipe
 from uptake.plans import experiments, prospect_scoring
+from uptake.plans.model import ResponseModel
 from uptake.plans.training import fit_model
-from uptake.queries import features_sql, feeds, inputs, models, selection_sql
+from uptake.queries import exports_sql, features_sql, feeds, inputs, models, selection_sql
 from uptake.queries.inputs_sql import DELIVERIES, ELEMENTS, HOLDERS, SCORING, TEN, TRAINING
-from uptake.sources.tables import read_table
+from uptake.sources.prediction_files import read_predictions
+from uptake.sources.reports import read_report
+from uptake.sources.tables import read_table, stream_table
+from uptake.streaming.prospects import ProspectPreparation
 
 FLOOR = 0.70
 
@@ -39,6 +46,11 @@ def assert_consistent_scores(table):
     assert (table.prediction == (table.score > 0.5)).all()
 
 
+def assert_reported(spark, output, name, tables):
+    reported = [row["roc_auc"] for row in read_report(spark, str(output), name)]
+    assert sorted(reported) == pytest.approx(sorted(map(balanced_accuracy, tables)))
+
+
 def assert_follows_response_rates(data_dir, labelled, unlabelled, key, predicted):
     """Groups that respond often are picked, those that hardly do are not, and equal rows agree."""
     sources, known = f"{labelled}, {unlabelled}", labelled.split()[0]
@@ -65,21 +77,29 @@ def test_the_whole_job_predicts_every_scoring_line(spark, sample_dir):
     assert_follows_response_rates(sample_dir, TRAINING, SCORING, "line_no", predicted)
 
 
-def test_the_baseline_forest_checks_well(spark, sample_dir):
-    table = frame(models.forest_fit(spark, sample_dir))
+def test_the_baseline_forest_checks_well(spark, sample_dir, tmp_path):
+    table = frame(models.forest_fit(spark, sample_dir, str(tmp_path)))
     assert sorted(table.line_no) == keys_of(sample_dir, TRAINING, "line_no")
     assert_consistent_scores(table)
     assert balanced_accuracy(table[table.side == "check"]) >= FLOOR
+    assert_reported(spark, tmp_path, "baseline_metrics", [table[table.side == "check"]])
+    malformed = duckdb_rows(sample_dir, exports_sql.MALFORMED_LINES)["input_name"].to_pylist()
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/training")
+    assert quarantine.count() == malformed.count("training")
 
 
-def test_tuning_validates_ten_candidates_on_the_same_rows(spark, sample_dir):
-    table = frame(models.forest_tune(spark, sample_dir)).sort_values("max_bins")
+def test_tuning_validates_ten_candidates_on_the_same_rows(spark, sample_dir, tmp_path):
+    table = frame(models.forest_tune(spark, sample_dir, str(tmp_path))).sort_values("max_bins")
     n_lines = len(keys_of(sample_dir, TRAINING, "line_no"))
     assert list(table.max_bins) == list(range(20, 30))
     assert (table.tp + table.fn).nunique() == (table.fp + table.tn).nunique() == 1
     assert (table[["tp", "fp", "fn", "tn"]].sum(axis=1) / n_lines).between(0.12, 0.17).all()
     assert list(table.index[table.is_best]) == [table.balanced_accuracy.idxmax()]
     assert table.balanced_accuracy.min() >= FLOOR
+    forest = ResponseModel.load(spark, f"{tmp_path}/model").forest
+    assert [forest.getMaxBins()] == list(table.max_bins[table.is_best])
+    checked = predict(forest, inputs.export_training_sets(spark, sample_dir).check).drop("features")
+    assert_reported(spark, tmp_path, "tuned_metrics", [frame(checked)])
 
 
 @pytest.mark.parametrize(
@@ -119,13 +139,68 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark, odd_dir):
     assert rows_of(first.score(rows)) == rows_of(second.score(rows))
 
 
+def test_a_forest_does_not_depend_on_cores_or_shuffle_partitions(spark, monkeypatch):
+    rows = spark.range(120_000).selectExpr("id", "id % 97 AS x", "int(hash(id) % 200 > x) AS y")
+    scores = []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            model = fit_model(rows, Recipe(("x",)), "id", "y", ForestSettings(trees=3))
+        scores.append([score for _, score, _ in rows_of(model.score(rows.limit(97)).drop("y"))])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
+def test_no_extreme_prospect_stops_a_job(spark, tmp_path):
+    numeric = [name for name in FEATURES if name not in CATEGORY_WORDS]
+    changes = [{name: value} for name in numeric for value in (-(2**63), 2**63 - 1)]
+    prospects = [{"delivery_id": n, "id": n, **made_up.customer(**c)} for n, c in enumerate(changes)]
+    holders = made_up.odd_tables()["policyholders"]
+    holders = [holder | {"annual_premium": holder["id"] % 50} for holder in holders]
+    data_dir = made_up.write_tables(tmp_path, {"prospects": prospects, "policyholders": holders})
+    for query in (models.forest_predict, feeds.stream_score_prospects):
+        assert query(spark, data_dir).where("score BETWEEN 0 AND 1").count() == len(prospects)
+
+    job = ProspectPreparation(spark, f"{tmp_path}/job", {"annual_premium": Bounds(0, 49)})
+    job.start(stream_table(spark, data_dir, "prospects")).awaitTermination()
+    faults = [row.invalid_column for row in job.quarantine.read().collect()]
+    assert sorted(faults) == ["annual_premium"] * 2 + ["previously_insured"] * 2
+    assert job.results.read().count() == len(prospects) - 4
+
+
+def test_effects_add_up_to_the_score_and_favour_the_strongest_feature(spark, sample_dir):
+    table = frame(models.explain_predictions(spark, sample_dir))
+    effects = table.filter(like="_effect")
+    assert table.id.is_unique and len(effects.columns) == 9
+    np.testing.assert_allclose(table.base_score + effects.sum(axis=1), table.score, atol=1e-9)
+    assert table.base_score.unique() == pytest.approx([0.5], abs=0.05)
+    assert effects.abs().mean().idxmax() == "previously_insured_effect"
+
+
+def test_a_saved_model_scores_later_files_without_seeing_them(spark, sample_dir, tmp_path):
+    table = frame(models.apply_saved_model(spark, sample_dir, str(tmp_path))).sort_values("line_no")
+    is_late = """file_name IN (
+        SELECT file_name FROM training_lines GROUP BY 1
+        QUALIFY row_number() OVER (ORDER BY min(line_no) DESC) <= 3 * count(*) OVER () // 10)"""
+    held_back, scoring = (table[table.input_name == name] for name in ("held_back", "scoring"))
+    assert list(held_back.line_no) == keys_of(sample_dir, TRAINING, "line_no", is_late)
+    assert list(scoring.line_no) == keys_of(sample_dir, SCORING, "line_no")
+    assert all(list(part.id) == list(range(1, len(part) + 1)) for part in (held_back, scoring))
+    assert_consistent_scores(table)
+    assert balanced_accuracy(held_back) >= FLOOR and scoring.label.isna().all()
+    assert_reported(spark, tmp_path / "held_back", "metrics", [held_back])
+    written = read_predictions(spark, f"{tmp_path}/scoring")
+    assert rows_of(written) == list(zip(scoring.id, scoring.prediction))
+    n_fitted = ResponseModel.load(spark, f"{tmp_path}/model").preparation.n_rows
+    assert n_fitted + len(held_back) == len(keys_of(sample_dir, TRAINING, "line_no"))
+
+
 def test_the_exported_forest_scores_as_the_model_does(spark, odd_dir, small_dir):
     model = fit_model(inputs.valid_policyholders(spark, small_dir), RECIPE, "id", LABEL)
     nodes = {(node.tree_no, node.node_no): node for node in model.export(spark).collect()}
     deliveries = inputs.valid_deliveries(spark, odd_dir)
-    scores = dict(model.score(deliveries).select("delivery_id", "score").collect())
+    explained = {row.delivery_id: row for row in model.explain(deliveries).collect()}
 
-    def leaf_score(tree, row):
+    def leaf_score(tree, row, effects):
         node = nodes[tree, 0]
         while node.split_feature:
             value = row[node.split_feature]
@@ -135,12 +210,16 @@ def test_the_exported_forest_scores_as_the_model_does(spark, odd_dir, small_dir)
                 goes_left = value in node.left_values
             else:
                 goes_left = node.unseen_go_left
-            node = nodes[tree, node.left_node if goes_left else node.right_node]
+            child = nodes[tree, node.left_node if goes_left else node.right_node]
+            effects[node.split_feature] += (child.score - node.score) / 20
+            node = child
         return node.score
 
     for row in RECIPE.derive(deliveries, model.preparation.bounds).collect():
-        walked = np.mean([leaf_score(tree, row) for tree in range(20)])
-        assert walked == pytest.approx(scores[row.delivery_id])
+        effects, actual = dict.fromkeys(RECIPE.outputs, 0.0), explained[row.delivery_id]
+        walked = np.mean([leaf_score(tree, row, effects) for tree in range(20)])
+        assert walked == pytest.approx(actual.score)
+        assert effects == pytest.approx({name: actual[f"{name}_effect"] for name in effects})
 
 
 def test_the_tuned_forest_exports_as_twenty_full_binary_trees(spark, odd_dir):
@@ -173,8 +252,9 @@ def test_importances_rank_the_strongest_feature_first(spark, sample_dir):
     assert table.feature.iloc[0] == max(statistics, key=statistics.get)
 
 
-def test_every_fold_checks_well(spark, sample_dir):
-    table = frame(models.forest_cross_validation(spark, sample_dir))
+def test_every_fold_checks_well(spark, sample_dir, tmp_path):
+    table = frame(models.forest_cross_validation(spark, sample_dir, str(tmp_path)))
+    assert_reported(spark, tmp_path, "fold_metrics", [fold for _, fold in table.groupby("fold_no")])
     assert sorted(table.id) == keys_of(sample_dir, HOLDERS, "id")
     assert_consistent_scores(table)
     for fold in range(5):
@@ -194,8 +274,9 @@ def test_no_label_reaches_the_scores_of_its_own_fold(spark, odd_dir):
     assert first_fold(rows.withColumn(LABEL, F.abs(F.col(LABEL) - is_flipped))) == before
 
 
-def test_wide_vectors_are_all_scored(spark, sample_dir):
-    table = frame(models.forest_wide_vectors(spark, sample_dir))
+def test_wide_vectors_are_all_scored(spark, sample_dir, tmp_path):
+    table = frame(models.forest_wide_vectors(spark, sample_dir, str(tmp_path)))
+    assert_reported(spark, tmp_path, "wide_metrics", [table[table.side == "check"]])
     assert sorted(table.id) == keys_of(sample_dir, ELEMENTS, "id")
     assert ((table.side == "unlabelled") == ~table.label.isin([0, 1])).all()
     assert_consistent_scores(table)
@@ -252,16 +333,8 @@ def test_the_tree_equals_a_brute_force_search(spark, request, tables):
     assert rows_of(models.grow_decision_tree(spark, data_dir)) == brute_force_tree(table)
 
 
-def test_the_distributed_split_search_grows_the_same_tree(spark, odd_dir):
-    rows = inputs.derived_policyholders(spark, odd_dir)
-    distributed = grow_tree(rows, RECIPE.outputs, LABEL, max_fetched_counts=0)
-    assert_same_rows(distributed, grow_tree(rows, RECIPE.outputs, LABEL))
-
-
-@pytest.mark.parametrize("max_fetched_counts", [0, 100])
-def test_tree_ties_go_to_the_earlier_feature_and_lower_threshold(spark, max_fetched_counts):
+def test_tree_ties_go_to_the_earlier_feature_and_lower_threshold(spark):
     rows = spark.range(3).selectExpr("5L AS constant", "id AS a", "id AS b", "id % 2 AS y")
-    tree = grow_tree(rows, ["constant", "a", "b"], "y", 1, max_fetched_counts)
+    tree = grow_tree(rows, ["constant", "a", "b"], "y", 1)
     assert rows_of(tree) == [(1, 3, 1, "a", 0), (2, 1, 0, None, None), (3, 2, 1, None, None)]
-    stump = grow_tree(rows, ["constant"], "y", 1, max_fetched_counts)
-    assert rows_of(stump) == [(1, 3, 1, None, None)]
+    assert rows_of(grow_tree(rows, ["constant"], "y", 1)) == [(1, 3, 1, None, None)]

@@ -4,16 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from uptake.execution import cached
 from uptake.insurance import RECIPE, SCORING_CSV, TRAINING_CSV
 from uptake.operators.forest import ForestSettings
 from uptake.operators.sampling import Sampling
-from uptake.plans import prospect_scoring
+from uptake.plans import prospect_scoring, steps
 from uptake.plans.model import ResponseModel, load_preparation
 from uptake.plans.profile import StoredProfile
-from uptake.plans.train_and_score import JobOptions, train_and_score
+from uptake.plans.train_and_score import train_and_score
 from uptake.queries import (
     balance,
     exports,
@@ -26,7 +28,8 @@ from uptake.queries import (
     wide,
 )
 from uptake.session import build_session
-from uptake.sources.csv_lines import malformed_lines, read_lines
+from uptake.sources.csv_headers import land_by_header
+from uptake.sources.storage import publish_table, scratch_space
 from uptake.sources.tables import read_table, stream_table
 from uptake.streaming.feedback import ReplyMatching
 from uptake.streaming.ingestion import LineIngestion
@@ -57,6 +60,8 @@ FEEDS = {
     "match-replies": ["prediction_log", "offer_replies"],
 }
 _JOBS_WITH_MODEL = ("score-lines", "prepare-prospects", "score-prospects")
+_ENDINGS = {"cr": "\r", "lf": "\n"}
+_SHOWN_ROWS = 20
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -65,6 +70,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = parser.parse_args(arguments)
     if getattr(args, "job", None) in _JOBS_WITH_MODEL and not args.model:
         parser.error(f"{args.job} needs --model")
+    if getattr(args, "keep", None):
+        if "output" not in inspect.signature(QUERIES[args.name]).parameters:
+            parser.error(f"{args.name} has no reports or models to keep")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("uptake").setLevel(logging.INFO)
     return args.run(spark or build_session(), args) or 0
@@ -72,23 +80,45 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _train_and_score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on a labelled CSV export and write a prediction for each record of another."""
-    options = JobOptions(
-        sampling=Sampling(oversampling=args.oversampling, seed=args.seed),
-        forest=_forest_settings(args),
-        fit_on=args.fit_on,
-        refit_on_scoring=args.refit_on_scoring,
-        strict=args.strict,
-        record_ending={"cr": "\r", "lf": "\n"}[args.record_ending],
-    )
-    train_and_score(spark, args.training, args.scoring, args.output, options)
+    train_and_score(spark, args.training, args.scoring, args.output, _options(args))
+
+
+def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the training and check sets of a labelled CSV export."""
+    steps.prepare(spark, args.export, args.prepared, _options(args))
+
+
+def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on prepared sets and save the model."""
+    steps.train(spark, args.prepared, args.model, _options(args))
+
+
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report how well a saved model predicts a labelled CSV export."""
+    steps.evaluate(spark, args.export, args.model, args.output, _options(args))
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a saved model's prediction for each record of a CSV export."""
+    steps.score(spark, args.export, args.model, args.output, _options(args))
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store CSV files with columns in any order as one table, beside bad lines and bad files."""
+    layout = SCORING_CSV if args.unlabelled else TRAINING_CSV
+    with scratch_space(spark, "landing") as folder:
+        landed, refused = land_by_header(spark, args.export, layout, f"{folder}/lines")
+        for name, rows in (landed._asdict() | {"refused": refused}).items():
+            publish_table(rows, args.output, name)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the malformed lines of a CSV export; the exit status is 1 if there are any."""
     layout = SCORING_CSV if args.unlabelled else TRAINING_CSV
-    faults = malformed_lines(read_lines(spark, args.export), layout)
-    _deliver(faults, args.output)
-    return int(not faults.isEmpty())
+    with scratch_space(spark, "landing") as folder:
+        landed = steps.land_export(spark, args.export, layout, f"{folder}/lines", _options(args))
+        _deliver(landed.quarantine, args.output)
+        return int(not landed.quarantine.isEmpty())
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,7 +131,7 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on the policyholders table and save the model."""
     policyholders = read_table(spark, args.data_dir, "policyholders")
-    prospect_scoring.train(policyholders, args.model, _forest_settings(args))
+    prospect_scoring.train(policyholders, args.model, _options(args).forest)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,7 +146,8 @@ def _export_forest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    _deliver(QUERIES[args.name](spark, args.data_dir), args.output)
+    keeping = {"output": args.keep} if args.keep else {}
+    _deliver(QUERIES[args.name](spark, args.data_dir, **keeping), args.output)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,7 +157,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
         "ingest-lines": lambda: LineIngestion(spark, folder, SCORING_CSV),
         "score-lines": lambda: LineScoring(spark, folder, model),
         "selection": lambda: RunningSelection(spark, folder, TRAINING_CSV, RECIPE),
-        "retrain": lambda: Retraining(spark, folder),
+        "retrain": lambda: Retraining(spark, folder, args.min_growth),
         "current-prospects": lambda: CurrentProspects(spark, folder),
         "prepare-prospects": lambda: ProspectPreparation(
             spark, folder, load_preparation(spark, model).bounds
@@ -140,15 +171,25 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs[args.job]().start(*streams, every=args.every).awaitTermination()
 
 
-def _forest_settings(args: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(trees=args.trees, depth=args.depth, bins=args.bins, seed=args.seed)
+def _options(args: argparse.Namespace) -> steps.JobOptions:
+    """The options that a command has, and the defaults of the others."""
+
+    def chosen(kind: type) -> dict:
+        return {f.name: getattr(args, f.name) for f in fields(kind) if hasattr(args, f.name)}
+
+    sampling, forest = Sampling(**chosen(Sampling)), ForestSettings(**chosen(ForestSettings))
+    ending = _ENDINGS[getattr(args, "ending", "cr")]
+    return steps.JobOptions(sampling, forest, record_ending=ending, **chosen(steps.JobOptions))
 
 
 def _deliver(table: DataFrame, output: str | None) -> None:
     if output:
         table.write.parquet(output)
-    else:
-        table.show(truncate=60)
+        return
+    with cached(table):
+        table.show(_SHOWN_ROWS, truncate=60)
+        if (n_rows := table.count()) > _SHOWN_ROWS:
+            print(f"{n_rows} rows in all. Use --output to get every one of them in full.")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -164,27 +205,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     whole_job = command(_train_and_score, "training", "scoring", "output")
-    whole_job.add_argument(
-        "--fit-on",
-        choices=("training", "all"),
-        default="training",
-        help="the rows that bounds, selection, codes and weights are learned from",
-    )
     whole_job.add_argument(
         "--refit-on-scoring",
         action="store_true",
         help="learn bounds and codes anew from the scoring export",
     )
-    whole_job.add_argument(
-        "--oversampling",
-        type=float,
-        default=Sampling.oversampling,
-        help="the mean number of extra copies of each positive",
-    )
-    whole_job.add_argument("--strict", action="store_true", help="fail on any malformed line")
-    whole_job.add_argument("--record-ending", choices=("cr", "lf"), default="cr")
+    prepare = command(_prepare, "export", "prepared")
+    prepare.add_argument("--seed", type=int, default=Sampling.seed)
+    fit = command(_fit, "prepared", "model")
+    evaluate = command(_evaluate, "export", "model", "output")
+    predict = command(_predict, "export", "model", "output")
+    ingest = command(_ingest, "export", "output")
     validate = command(_validate, "export")
-    validate.add_argument("--unlabelled", action="store_true", help="the export has no Response")
     profile = command(_profile, "export", "store")
     train = command(_train, "data_dir", "model")
     command(_score, "data_dir", "model", "output")
@@ -192,16 +224,47 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("data_dir")
+    query.add_argument("--keep", help="a folder for the query's reports, models and quarantine")
     follow = command(_follow)
     follow.add_argument("job", choices=FEEDS, metavar="job", help="one of %(choices)s")
     follow.add_argument("data_dir")
     follow.add_argument("folder")
     follow.add_argument("--model", help="the folder of a saved model")
     follow.add_argument("--every", help="keep running, with a batch every '1 minute', for example")
+    follow.add_argument(
+        "--min-growth",
+        type=float,
+        default=0.0,
+        help="retrain only when the lines have grown by this share",
+    )
 
-    for fitting in (whole_job, train):
-        for setting in ("trees", "depth", "bins", "seed"):
-            fitting.add_argument(f"--{setting}", type=int, default=getattr(ForestSettings, setting))
+    for preparing in (whole_job, prepare):
+        preparing.add_argument(
+            "--fit-on",
+            choices=("training", "all"),
+            default="training",
+            help="the rows that bounds, selection, codes and weights are learned from",
+        )
+        preparing.add_argument(
+            "--oversampling",
+            type=float,
+            default=Sampling.oversampling,
+            help="the mean number of extra copies of each positive",
+        )
+    for reading in (whole_job, prepare, evaluate, predict):
+        reading.add_argument("--strict", action="store_true", help="fail on any malformed line")
+    for reading in (whole_job, prepare, evaluate, predict, validate):
+        reading.add_argument(
+            "--by-header", action="store_true", help="find the columns by each file's first line"
+        )
+    for reading in (ingest, validate):
+        reading.add_argument("--unlabelled", action="store_true", help="the export has no Response")
+    for writing in (whole_job, predict):
+        writing.add_argument("--record-ending", choices=_ENDINGS, default="cr", dest="ending")
+    for fitting in (whole_job, fit, train):
+        for setting in fields(ForestSettings):
+            option = f"--{setting.name.replace('_', '-')}"
+            fitting.add_argument(option, type=int, default=setting.default)
     for listing in (validate, profile, export, query):
         listing.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.execution import small_frame
+from uptake.operators.attribution import credit_of, path_credits
 from uptake.operators.forest import Forest, predict
 from uptake.operators.preparation import Preparation
 from uptake.operators.vectors import VECTOR
@@ -20,11 +22,16 @@ def saved_versions(spark: SparkSession, folder: str) -> NumberedFolders:
     return NumberedFolders(spark, folder, "version")
 
 
+def write_preparation(spark: SparkSession, preparation: Preparation, version_folder: str) -> None:
+    """Add a preparation to a version that is being published."""
+    write_text(spark, f"{version_folder}/{_PREPARATION_FILE}", preparation.to_json())
+
+
 def save_preparation(spark: SparkSession, preparation: Preparation, folder: str) -> None:
     """Save a preparation on its own, as the next version in ``folder``."""
     versions = saved_versions(spark, folder)
     with versions.publishing(versions.next_number()) as staging:
-        write_text(spark, f"{staging}/{_PREPARATION_FILE}", preparation.to_json())
+        write_preparation(spark, preparation, staging)
 
 
 def load_preparation(spark: SparkSession, folder: str, version: int | None = None) -> Preparation:
@@ -59,12 +66,27 @@ class ResponseModel:
         scored = predict(self.forest, self.preparation.transform(rows))
         return scored.drop(VECTOR, *self.preparation.selected)
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """As ``score``, with ``base_score`` and one ``<feature>_effect`` per derived feature.
+
+        Along a row's path through a tree, each split credits its feature with the change in the
+        node's score. The base and the credits, averaged over the trees, add up to the score.
+        """
+        features, forest = self.preparation.recipe.outputs, self.forest
+        # The number of nodes is set by the forest's shape, whatever it was trained on.
+        base, credits = path_credits(self.export(rows.sparkSession).collect(), features)
+        scored = predict(forest.copy({forest.leafCol: "_leaves"}), self.preparation.transform(rows))
+        leaves = vector_to_array("_leaves").cast("array<int>")
+        effects = {f"{name}_effect": credit_of("_leaves", credits[name]) for name in features}
+        explained = scored.withColumn("_leaves", leaves).withColumn("base_score", F.lit(base))
+        return explained.withColumns(effects).drop(VECTOR, "_leaves", *self.preparation.selected)
+
     def save(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         """Save both parts as one version in ``folder``, by default the next."""
         versions = saved_versions(spark, folder)
         with versions.publishing(versions.next_number() if version is None else version) as staging:
             self.forest.save(f"{staging}/forest")
-            write_text(spark, f"{staging}/{_PREPARATION_FILE}", self.preparation.to_json())
+            write_preparation(spark, self.preparation, staging)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "ResponseModel":

@@ -1,5 +1,7 @@
 """Train on policyholders in one job, and score prospects with the saved model in another."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from uptake.operators.forest import ForestSettings
 from uptake.operators.grouping import latest_per_key
 from uptake.plans.model import ResponseModel
 from uptake.plans.training import fit_model
-from uptake.sources.storage import publishing
+from uptake.sources.storage import publish_table
 from uptake.sources.stored_tables import KeyedTable
 
 
@@ -29,18 +31,17 @@ def score(prospects: DataFrame, model_folder: str, output: str) -> DataFrame:
     Replaces ``<output>/scores``, which is returned, and ``<output>/quarantine``.
     """
     spark = prospects.sparkSession
-    valid = UNLABELLED.valid_rows(prospects).where(F.isnotnull("id"))
-    current = latest_per_key(valid, ["id"], ["updated_at", "delivery_id"])
-    scored = ResponseModel.load(spark, model_folder).score(current)
+    scored = ResponseModel.load(spark, model_folder).score(current_records(prospects))
     scores = scored.select("id", "delivery_id", "score", "prediction")
+    tables = {"scores": scores, "quarantine": UNLABELLED.invalid_rows(prospects)}
+    run_together(spark, [partial(publish_table, tables[name], output, name) for name in tables])
+    return spark.read.schema(scores.schema).parquet(f"{output}/scores")
 
-    def publish(name: str, rows: DataFrame) -> None:
-        with publishing(spark, output, name) as staging:
-            rows.write.parquet(staging)
 
-    invalid = UNLABELLED.invalid_rows(prospects)
-    run_together(spark, [lambda: publish("scores", scores), lambda: publish("quarantine", invalid)])
-    return spark.read.schema(scores.schema).parquet(f"{output}/scores")
+def current_records(prospects: DataFrame) -> DataFrame:
+    """Each known customer's latest valid record, coded."""
+    valid = UNLABELLED.valid_rows(prospects).where(F.isnotnull("id"))
+    return latest_per_key(valid, ["id"], ["updated_at", "delivery_id"])
 
 
 class CurrentPredictions:

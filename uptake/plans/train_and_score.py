@@ -1,41 +1,22 @@
 """The whole job: from a labelled and an unlabelled export to a prediction for each record."""
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.execution import run_together
 from uptake.insurance import LABEL, LABELLED, RECIPE, SCORING_CSV, TRAINING_CSV
-from uptake.operators.forest import ForestSettings
 from uptake.operators.ordering import Order, number_rows
 from uptake.operators.preparation import Preparation
-from uptake.operators.sampling import Sampling
 from uptake.plans.profile import profile
+from uptake.plans.steps import JobOptions, land_export
 from uptake.plans.training import TrainingSets, prepare_training
-from uptake.sources.csv_lines import CsvLayout, Landed, land, read_lines
-from uptake.sources.prediction_files import RECORD_ENDING, write_predictions
+from uptake.sources.csv_lines import Landed
+from uptake.sources.prediction_files import write_predictions
 from uptake.sources.reports import write_report
-from uptake.sources.storage import materialize, publishing
-
-
-@dataclass(frozen=True)
-class JobOptions:
-    """The choices of a run.
-
-    ``fit_on`` is passed to ``prepare_training``. With ``refit_on_scoring``, bounds and category
-    codes are learned anew from the unlabelled input instead of being taken over from training.
-    With ``strict``, a malformed line fails the job instead of being quarantined.
-    """
-
-    sampling: Sampling = Sampling()
-    forest: ForestSettings = ForestSettings()
-    fit_on: Literal["training", "all"] = "training"
-    refit_on_scoring: bool = False
-    strict: bool = False
-    record_ending: str = RECORD_ENDING
+from uptake.sources.storage import materialize, publish_table, scratch_space
 
 
 def train_and_score(
@@ -45,7 +26,7 @@ def train_and_score(
     output: str,
     options: JobOptions = JobOptions(),
 ) -> DataFrame:
-    """Profile, prepare, fit, tune, evaluate and score. Both inputs are read by ``read_lines``.
+    """Profile, prepare, fit, tune, evaluate and score. Each input is scanned once.
 
     Returns ``line_no``, ``id`` and ``response`` for each well-formed scoring line, where ``id`` is
     the line's position among those. A run replaces these parts of ``output``:
@@ -55,9 +36,18 @@ def train_and_score(
     - ``reports``: the training profile, the tuning candidates and the check-side metrics.
     - ``model``: gains the tuned model as its newest version.
     """
-    inputs = [(training_path, TRAINING_CSV), (scoring_path, SCORING_CSV)]
-    landings = [partial(_land, spark, path, layout, options.strict) for path, layout in inputs]
-    training, scoring = run_together(spark, landings)
+    inputs = {"training": (training_path, TRAINING_CSV), "scoring": (scoring_path, SCORING_CSV)}
+    with scratch_space(spark, "landing") as folder:
+        landings = [
+            partial(land_export, spark, path, layout, f"{folder}/{name}", options)
+            for name, (path, layout) in inputs.items()
+        ]
+        return _run(spark, *run_together(spark, landings), output, options)
+
+
+def _run(
+    spark: SparkSession, training: Landed, scoring: Landed, output: str, options: JobOptions
+) -> DataFrame:
     sets, order, *_ = run_together(
         spark,
         [
@@ -90,10 +80,6 @@ def train_and_score(
     return results
 
 
-def _land(spark: SparkSession, path: str, layout: CsvLayout, strict: bool) -> Landed:
-    return land(read_lines(spark, path), layout, strict=strict)
-
-
 def _prepare(rows: DataFrame, options: JobOptions) -> TrainingSets:
     return prepare_training(rows, RECIPE, "line_no", LABEL, options.sampling, options.fit_on)
 
@@ -108,5 +94,4 @@ def _deliver(scored: DataFrame, order: Order, output: str, record_ending: str) -
 def _write_quarantine(output: str, training: Landed, scoring: Landed) -> None:
     first = training.quarantine.withColumn("input_name", F.lit("training"))
     second = scoring.quarantine.withColumn("input_name", F.lit("scoring"))
-    with publishing(first.sparkSession, output, "quarantine") as staging:
-        first.unionByName(second, allowMissingColumns=True).write.parquet(staging)
+    publish_table(first.unionByName(second, allowMissingColumns=True), output, "quarantine")

@@ -14,9 +14,10 @@ from uptake.sources import csv_lines
 from uptake.sources.storage import materialize
 
 
-def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The well-formed lines of both exports as integers; scoring lines have no response."""
-    tables = run_together(spark, [partial(export_rows, spark, data_dir, name) for name in LAYOUTS])
+    landings = [partial(export_rows, spark, data_dir, name, output) for name in LAYOUTS]
+    tables = run_together(spark, landings)
     return _stack(dict(zip(LAYOUTS, tables))).select("input_name", "line_no", *LABELLED.columns)
 
 

@@ -16,6 +16,7 @@ from uptake.operators.encoding import CLASSES
 from uptake.operators.vectors import complete_vectors
 from uptake.plans.training import TrainingSets, prepare_training
 from uptake.sources.csv_lines import land, read_lines
+from uptake.sources.storage import publish_table
 from uptake.sources.tables import read_table, table_path
 
 LAYOUTS = {"training": TRAINING_CSV, "scoring": SCORING_CSV}
@@ -26,14 +27,24 @@ def export_lines(spark: SparkSession, data_dir: str, input_name: str) -> DataFra
     return read_lines(spark, table_path(data_dir, f"{input_name}_lines"))
 
 
-def export_rows(spark: SparkSession, data_dir: str, input_name: str) -> DataFrame:
-    """An export's well-formed lines as integers. The others are quarantined in scratch space."""
-    return land(export_lines(spark, data_dir, input_name), LAYOUTS[input_name]).rows
+def export_rows(
+    spark: SparkSession, data_dir: str, input_name: str, output: str | None = None
+) -> DataFrame:
+    """An export's well-formed lines as integers.
 
+    The others are quarantined in scratch space, and as ``<output>/quarantine/<input_name>``.
+    """
+    landed = land(export_lines(spark, data_dir, input_name), LAYOUTS[input_name])
+    if output:
+        publish_table(landed.quarantine, f"{output}/quarantine", input_name)
+    return landed.rows
 
-def export_training_sets(spark: SparkSession, data_dir: str) -> TrainingSets:
+
+def export_training_sets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> TrainingSets:
     """The labelled export, prepared with everything learned before the split."""
-    rows = export_rows(spark, data_dir, "training")
+    rows = export_rows(spark, data_dir, "training", output)
     return prepare_training(rows, RECIPE, "line_no", LABEL, fit_on="all")
 
 

@@ -1,31 +1,38 @@
-"""Train, tune, compare and apply the response models."""
+"""Train, tune, compare and apply the response models.
+
+Reports, models and quarantined rows go to the folder ``output``, by default in scratch space.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.execution import run_together
+from uptake.execution import broadcast_if_small, run_together
 from uptake.insurance import LABEL, RECIPE, VECTOR_WIDTH
 from uptake.operators.decision_tree import grow_tree
 from uptake.operators.encoding import CLASSES
 from uptake.operators.evaluation import evaluate
 from uptake.operators.forest import predict
+from uptake.operators.ordering import Order, Running, running_totals
 from uptake.operators.preparation import Recipe
 from uptake.operators.vectors import slot_names, unpack
-from uptake.plans import experiments, prospect_scoring
+from uptake.plans import experiments, prospect_scoring, steps
 from uptake.plans import train_and_score as whole_job
 from uptake.plans.training import Trained, fit_model, prepare_training
 from uptake.queries.inputs import (
     derived_policyholders,
+    export_lines,
     export_training_sets,
     valid_policyholders,
     wide_vectors,
 )
 from uptake.sources.reports import write_report
-from uptake.sources.storage import materialize, scratch_folder
+from uptake.sources.storage import scratch_folder
 from uptake.sources.tables import read_table, table_path
 
 
-def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job: a tuned forest's prediction for every well-formed scoring line.
 
     The exports are prepared as in the queries ``prepare_training`` and ``prepare_scoring``.
@@ -34,24 +41,24 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         table_path(data_dir, "training_lines"),
         table_path(data_dir, "scoring_lines"),
-        scratch_folder(spark, "job"),
-        whole_job.JobOptions(fit_on="all", refit_on_scoring=True),
+        output or scratch_folder(spark, "job"),
+        steps.JobOptions(fit_on="all", refit_on_scoring=True),
     )
 
 
-def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the baseline forest, report its check-side quality, and score every labelled line."""
-    sets = export_training_sets(spark, data_dir)
+    sets = export_training_sets(spark, data_dir, output)
     with sets.trainer() as trainer:
         baseline = trainer.baseline()
-    write_report(baseline.check_metrics, scratch_folder(spark, "baseline"), "baseline_metrics")
+    write_report(baseline.check_metrics, output or scratch_folder(spark, "fit"), "baseline_metrics")
     scored = predict(baseline.model.forest, sets.rows)
     return scored.select("line_no", "label", "side", "score", "prediction")
 
 
-def forest_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_tune(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How each bin count validates. The best is refitted, saved and reported on the check side."""
-    tuned, output = _tuned(spark, data_dir), scratch_folder(spark, "tuning")
+    tuned, output = _tuned(spark, data_dir, output), output or scratch_folder(spark, "tuning")
     deliveries = [
         lambda: tuned.model.save(spark, f"{output}/model"),
         lambda: write_report(tuned.check_metrics, output, "tuned_metrics"),
@@ -65,36 +72,75 @@ def export_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned(spark, data_dir).model.export(spark)
 
 
-def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a model, then load it to score each prospect's current record."""
-    output = scratch_folder(spark, "scoring")
+    output = output or scratch_folder(spark, "scoring")
     prospect_scoring.train(read_table(spark, data_dir, "policyholders"), f"{output}/model")
     prospects = read_table(spark, data_dir, "prospects")
     return prospect_scoring.score(prospects, f"{output}/model", output)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered each prospect's score, as reasons to show staff."""
+    model = fit_model(valid_policyholders(spark, data_dir), RECIPE, "id", LABEL)
+    prospects = prospect_scoring.current_records(read_table(spark, data_dir, "prospects"))
+    effects = [f"{name}_effect" for name in RECIPE.outputs]
+    return model.explain(prospects).select("id", "delivery_id", "score", "base_score", *effects)
+
+
+def apply_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train on the earlier labelled files, then score the latest 30% and the unlabelled export.
+
+    Each step is a run of its own, which knows the others only by what they have stored.
+    """
+    lines, parts = export_lines(spark, data_dir, "training"), scratch_folder(spark, "exports")
+    files = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    ranked = running_totals(files, Order.of(lines, "line_no"), place=Running(F.lit(1)))
+    latest = ranked.where("place_total - place < 3 * place_total div 10").select("file_name")
+    held_back = broadcast_if_small(latest)
+    for name, how in (("earlier", "anti"), ("held_back", "semi")):
+        lines.join(held_back, "file_name", how).write.parquet(table_path(parts, name))
+
+    output, options = output or scratch_folder(spark, "steps"), steps.JobOptions(fit_on="all")
+    steps.prepare(spark, table_path(parts, "earlier"), f"{output}/prepared", options)
+    steps.train(spark, f"{output}/prepared", f"{output}/model", options)
+
+    def apply(step: Callable, path: str, name: str) -> DataFrame:
+        scores = step(spark, path, f"{output}/model", f"{output}/{name}")
+        return scores.withColumn("input_name", F.lit(name))
+
+    runs = [
+        lambda: apply(steps.evaluate, table_path(parts, "held_back"), "held_back"),
+        lambda: apply(steps.score, table_path(data_dir, "scoring_lines"), "scoring"),
+    ]
+    both = DataFrame.unionByName(*run_together(spark, runs), allowMissingColumns=True)
+    return both.select("input_name", "line_no", "file_name", "id", "label", "score", "prediction")
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a forest on all derived features relies on each, beside its chi-square statistic."""
     rows = valid_policyholders(spark, data_dir)
     return fit_model(rows, RECIPE, "id", LABEL, max_p_value=None).feature_importances(spark)
 
 
-def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_cross_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A held-out score for every valid policyholder, from five folds whose quality is reported."""
-    held_out = experiments.cross_validate(valid_policyholders(spark, data_dir), RECIPE, "id", LABEL)
-    scores = materialize(held_out, "folds")
-    write_report(evaluate(scores, ["fold_no"]), scratch_folder(spark, "folds"), "fold_metrics")
+    scores = experiments.cross_validate(valid_policyholders(spark, data_dir), RECIPE, "id", LABEL)
+    metrics = evaluate(scores, ["fold_no"])
+    write_report(metrics, output or scratch_folder(spark, "folds"), "fold_metrics")
     return scores
 
 
-def forest_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_wide_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the labelled wide vectors, report the check-side quality, and score all vectors."""
     rows = unpack(wide_vectors(spark, data_dir), VECTOR_WIDTH)
     is_labelled, unchanged = F.col("label").isin(*CLASSES), Recipe(slot_names(VECTOR_WIDTH))
     sets = prepare_training(rows.where(is_labelled), unchanged, "id", "label")
     with sets.trainer() as trainer:
         trained = trainer.baseline()
-    write_report(trained.check_metrics, scratch_folder(spark, "wide"), "wide_metrics")
+    write_report(trained.check_metrics, output or scratch_folder(spark, "wide"), "wide_metrics")
     side = F.when(is_labelled, sets.sampling.side("id")).otherwise("unlabelled").alias("side")
     return trained.model.score(rows).select("id", "label", side, "score", "prediction")
 
@@ -116,6 +162,6 @@ def grow_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return grow_tree(derived_policyholders(spark, data_dir), RECIPE.outputs, LABEL)
 
 
-def _tuned(spark: SparkSession, data_dir: str) -> Trained:
-    with export_training_sets(spark, data_dir).trainer() as trainer:
+def _tuned(spark: SparkSession, data_dir: str, output: str | None = None) -> Trained:
+    with export_training_sets(spark, data_dir, output).trainer() as trainer:
         return trainer.tuned()
