@@ -1,10 +1,10 @@
 """Identify languages by unigram models over one fixed vocabulary, summed over segmentations.
 
 Each language has a probability for every piece of a public SentencePiece vocabulary. The likelihood
-of a text is the sum over all ways to cut it into pieces, which the forward algorithm gives. No
-piece reaches across words, so it is the product over the words, and a word that recurs is scored
-once. The probabilities are fitted by expectation maximisation on the word counts of all labelled
-texts; the vocabulary itself is never changed.
+of a text is the sum over all ways to cut it into pieces, which the forward algorithm gives. Where no
+piece can reach across, as between words, that sum falls apart into a product. Texts are cut into
+such *stretches*, and one that recurs is scored once. The probabilities are fitted by expectation
+maximisation on the stretches of all labelled texts; the vocabulary itself is never changed.
 """
 
 import io
@@ -69,12 +69,12 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log probability of each text (row) in each language (column)."""
-        words, distinct, codes = _distinct_words(texts)
+        distinct, codes, per_text = _stretches(texts, _trie(self.vocabulary))
         scores = np.empty((len(self.languages), len(distinct)))
         for part in slices(byte_view(distinct)[1], LATTICE_BYTES):
             lattice = Lattice(distinct[part], _trie(self.vocabulary))
             scores[:, part] = lattice.log_likelihoods(self.log_probs).T
-        rows = np.repeat(np.arange(len(texts)), words.counts)
+        rows = np.repeat(np.arange(len(texts)), per_text)
         return np.column_stack([np.bincount(rows, of[codes], len(texts)) for of in scores])
 
     def identify(self, texts: pa.Array) -> pa.Array:
@@ -107,8 +107,9 @@ def fit_languages(
     vocabulary = read_vocabulary(vocabulary_path)
     lang = F.col(lang_col).cast("string")
     labelled = docs.where(lang != UNDETERMINED).select(lang.alias("lang"), plain_text(text_col))
-    counted = spread(labelled).mapInArrow(_count_words, "lang string, word binary, n long")
-    counts = materialize(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
+    schema = "lang string, stretch binary, n long"
+    counted = spread(labelled).mapInArrow(partial(_count, vocabulary), schema)
+    counts = materialize(counted.groupBy("lang", "stretch").agg(F.sum("n").alias("n")), "counts")
     totals = dict(sorted(counts.groupBy("lang").sum("n").take(MAX_LANGUAGES + 1)))
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} languages")
@@ -142,33 +143,40 @@ def _trie(vocabulary: bytes) -> PieceTrie:
     return PieceTrie(vocabulary_pieces(vocabulary))
 
 
-def _distinct_words(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
-    """The lower-cased words, the distinct ones with the space that opens a word, and their codes."""
+def _stretches(texts: pa.Array, trie: PieceTrie) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct stretches, the code of each occurrence, and their number in each text.
+
+    Texts are lower-cased first, and every word gets the one space that opens it in the vocabulary.
+    """
     words = Words.of(pc.utf8_lower(texts))
-    coded = words.values.dictionary_encode()
-    data, bounds = byte_view(coded.dictionary)
-    opened = cut_bytes(np.insert(data, bounds[:-1], 0x20), bounds + np.arange(len(bounds)))
-    return words, opened, coded.indices.to_numpy()
+    letters, bounds = byte_view(words.values)
+    data, text_bounds = np.insert(letters, bounds[:-1], 0x20), bounds[words.bounds] + words.bounds
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = trie.may_cut(data)
+    is_cut[text_bounds] = True
+    coded = cut_bytes(data, cuts := np.flatnonzero(is_cut)).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), np.diff(cuts.searchsorted(text_bounds))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each stretch stands in a slice of one language's texts."""
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             for texts in text_slices(batch[1].filter(pc.equal(batch["lang"], lang))):
-                _, distinct, codes = _distinct_words(texts)
-                columns = [pa.repeat(lang, len(distinct)), distinct.cast("binary"), np.bincount(codes)]
-                yield pa.record_batch(columns, ["lang", "word", "n"])
+                distinct, codes, _ = _stretches(texts, _trie(vocabulary))
+                keys = [pa.repeat(lang, len(distinct)), distinct.cast("binary")]
+                yield pa.record_batch([*keys, np.bincount(codes)], ["lang", "stretch", "n"])
 
 
 def _expect(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The expected piece counts of one task's words, each under the model of its own language."""
+    """The expected piece counts of one task's stretches, each under its own language's model."""
     expected = np.zeros_like(model.log_probs)
     for batch in batches:
         for lang in pc.unique(batch["lang"]).to_pylist():
             own, column = batch.filter(pc.equal(batch["lang"], lang)), model.languages.index(lang)
             log_probs = model.log_probs[:, column].copy()
-            for part in slices(byte_view(own["word"])[1], LATTICE_BYTES):
-                lattice = Lattice(own["word"][part], _trie(model.vocabulary))
+            for part in slices(byte_view(own["stretch"])[1], LATTICE_BYTES):
+                lattice = Lattice(own["stretch"][part], _trie(model.vocabulary))
                 expected[:, column] += lattice.expected_counts(log_probs, own["n"][part].to_numpy())
     pieces, columns = np.nonzero(expected)
     yield pa.record_batch([pieces, columns, expected[pieces, columns]], ["piece", "lang", "n"])

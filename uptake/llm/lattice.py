@@ -22,6 +22,12 @@ class PieceTrie:
         self._steps = pd.Index(steps, dtype=np.int64)
         self._piece_at = np.full(len(nodes), -1)
         self._piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
+        self._apart = np.ones(2**16, bool)
+        self._apart[[a << 8 | b for piece in pieces for a, b in zip(piece, piece[1:])]] = False
+
+    def may_cut(self, data: np.ndarray) -> np.ndarray:
+        """For each two neighbouring bytes, whether no piece can hold both."""
+        return self._apart[data[:-1].astype(np.uint16) << 8 | data[1:]]
 
     def matches(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, end and number of each piece in bytes among which 256 ends every word."""
@@ -81,5 +87,6 @@ class Lattice:
         for low, high in zip(node_bounds, node_bounds[1:]):
             edges = slice(edge_bounds[low], edge_bounds[high])
             paths = totals.take(sources[edges], axis=0) + log_probs.take(pieces[edges], axis=0)
-            totals[nodes[low:high]] = np.logaddexp.reduceat(paths, edge_bounds[low:high] - edges.start)
+            firsts = edge_bounds[low:high] - edges.start
+            totals[nodes[low:high]] = np.logaddexp.reduceat(paths, firsts)
         return totals
