@@ -69,6 +69,7 @@ def test_layers_shrink_and_link_only_their_own_nodes():
 def test_odd_vectors_ties_and_repeats(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     values = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0])]
+    values += [(2, [5.0, 0.0]), (2, [6.0, 0.0]), (3, [1.0, 1.0])]
     values += [(4, [0.0, 1.0]), (4, [-1.0, 0.0]), (5, [1.0]), (None, [1.0, 0.0])]
     rows = with_clashing_columns(small_frame(spark, values + list(enumerate(unusable, 10)), SCHEMA))
     found = search(build_index(rows), rows.where("vec_id = 1 OR vec_id >= 5"), 5)

@@ -61,7 +61,7 @@ def search(
     *,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    beam: int = 128,
+    beam: int = 256,
     skip_own_id: bool = True,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
@@ -74,7 +74,8 @@ def search(
     if k < 1:
         raise ValueError("k must be positive")
     dealt = _dealt(queries, id_col, vector_col, "block", block_queries)
-    blocks = dealt.groupBy("dims", "block").agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
+    asked = F.collect_list(F.struct("id", "vector")).alias("asked")
+    blocks = dealt.groupBy("dims", "block").agg(asked)
     last_shard = index.agg(F.max("shard")).first()[0] or 0
     visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
     found = visits.join(index.hint("merge"), ["dims", "shard"]).mapInArrow(
@@ -131,8 +132,9 @@ def _search_shards(
             vectors, block = flat.reshape(sizes[0], -1), batch["asked"][row].values
             graph = Graph(_unit(vectors), sizes, neighbours, batch["degree"][row].as_py())
             for start in range(0, len(block), SEARCHES_AT_ONCE):
-                asked, queries = block[start : start + SEARCHES_AT_ONCE].flatten()
-                asked, queries = asked.to_numpy(), queries.flatten().to_numpy().reshape(len(asked), -1)
+                some = block[start : start + SEARCHES_AT_ONCE]
+                asked = some.field("id").to_numpy()
+                queries = some.field("vector").flatten().to_numpy().reshape(len(some), -1)
                 nodes = graph.search(_unit(queries), beam)
                 scores = np.array([_cosines(vectors[n], query) for n, query in zip(nodes, queries)])
 
@@ -146,9 +148,13 @@ def _search_shards(
 
 
 def _best(asked: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
+    """The ``k`` best different ids of each query. A score of minus infinity marks padding."""
     ids, scores = ids.reshape(len(asked), -1), scores.reshape(len(asked), -1)
-    order = np.lexsort((ids, -scores), axis=1)[:, :k]
-    ids, scores = np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
+    rows, by_id = np.arange(len(asked))[:, None], np.lexsort((-scores, ids), axis=1)
+    ids, scores = ids[rows, by_id], scores[rows, by_id]
+    scores[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    ids, scores = ids[rows, best], scores[rows, best]
     real = scores > -np.inf
     columns = [np.repeat(asked, real.sum(axis=1)), ids[real], scores[real]]
     return pa.record_batch(columns, ["query_id", "id", "score"])
