@@ -8,21 +8,26 @@ from uptake.llm.texts import ranges
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers, one to one."""
+    result = values * _MIXERS[0]
+    result ^= result >> 29
+    result *= _MIXERS[1]
+    result ^= result >> 32
+    return result
+
+
 def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive codes, built by doubling the covered width."""
     hashes, covered = codes, 1
     while covered < width:
         step = min(covered, width - covered)
-        left = hashes[:-step] * _MIXERS[0]
-        left ^= left >> 29
-        left *= _MIXERS[1]
-        left ^= left >> 32
-        hashes, covered = left + hashes[step:], covered + step
+        hashes, covered = mixed(hashes[:-step]) + hashes[step:], covered + step
     return hashes
 
 
 class Reference:
-    """Blocks of words, indexed by the hash of each window that lies within one block.
+    """Blocks of words, whose suffixes are indexed by the hash of their first window.
 
     Documents and blocks are ranges of the same array of word ``codes``, whose window hashes are
     ``hashes``. Block ``i`` reaches from ``blocks[i]`` to ``blocks[i + 1]``.
@@ -34,8 +39,9 @@ class Reference:
         order = np.argsort(hashes[positions])
         self._codes, self._hashes, self._window = codes, hashes, window
         self._positions = positions[order]
-        self._room = np.repeat(blocks[1:], per_block)[order] - self._positions
-        self._index = hashes[self._positions]
+        self._ends = np.repeat(blocks[1:], per_block)[order]
+        self._index, self._suffixes = hashes[self._positions], {}
+        self._longest_block = int(per_block.max()) + window - 1
 
     def duplicate_spans(self, first: int, stop: int) -> list[tuple[int, int]]:
         """The maximal spans of the words ``first`` up to ``stop`` that long factors cover."""
@@ -45,7 +51,7 @@ class Reference:
         starts = np.flatnonzero(high > low) + first
 
         def factor_at(start: int) -> int:
-            return self._longest_match(start, stop, slice(low[start - first], high[start - first]))
+            return self._longest_match(start, stop, low[start - first], high[start - first])
 
         spans, upcoming = [], 0
         while upcoming < len(starts):
@@ -64,10 +70,23 @@ class Reference:
             spans.append((start, end))
         return spans
 
-    def _longest_match(self, start: int, stop: int, candidates: slice) -> int:
-        """The most words from ``start`` on that stand at one of the indexed positions."""
-        positions, room = self._positions[candidates, None], self._room[candidates, None]
-        steps = np.arange(min(stop - start, room.max()))
-        theirs = self._codes.take(positions + steps, mode="clip")
-        same = (theirs == self._codes[start : start + len(steps)]) & (steps < room)
-        return int(np.logical_and.accumulate(same, axis=1).sum(axis=1).max())
+    def _longest_match(self, start: int, stop: int, low: int, high: int) -> int:
+        """The most words from ``start`` on that one of the indexed suffixes begins with.
+
+        In sorted order, that suffix is a neighbour of the words themselves.
+        """
+        own = self._codes[start : min(stop, start + self._longest_block)]
+        suffixes = self._sorted(low, high)
+        place, longest = bisect_left(suffixes, own.tobytes()), 0
+        for suffix in suffixes[max(place - 1, 0) : place + 1]:
+            theirs = np.frombuffer(suffix, own.dtype)[: len(own)]
+            differs = theirs != own[: len(theirs)]
+            longest = max(longest, int(differs.argmax()) if differs.any() else len(theirs))
+        return longest
+
+    def _sorted(self, low: int, high: int) -> list[bytes]:
+        """The suffixes of blocks that share a hash, sorted when a factor first asks for them."""
+        if low not in self._suffixes:
+            spans = zip(self._positions[low:high].tolist(), self._ends[low:high].tolist())
+            self._suffixes[low] = sorted(self._codes[at:end].tobytes() for at, end in spans)
+        return self._suffixes[low]
