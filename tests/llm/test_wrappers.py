@@ -89,6 +89,8 @@ def test_copies_and_near_copies_do_not_make_an_article_template():
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c --><p>x", "x"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("<article><ul><li>a<li><a href=x>b</a></ul><svg><text>c</svg>d</article>", "a b d"),
+        ("<header>Site</header><div><header><h1>a</h1></header><p>b</div>", "a b"),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\ufffd"),
         ("<![if x]><![odd[ y ]]><p>z", "z"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<h2>a</h2><p>b</p>" * 5_000, "a b " * 4_999 + "a b"),

@@ -73,8 +73,10 @@ class Node:
 def parse(html: str) -> Node:
     """The tree of any string. Missing and stray end tags are mended much as a browser would."""
     builder = _TreeBuilder()
-    # The standard parser raises an error on unknown marked sections, which HTML takes as comments.
-    builder.feed(html.replace("<![", "<! ["))
+    # The standard parser raises errors on unknown marked sections, which HTML takes as comments,
+    # and on character references of thousands of digits, which name no character anyway.
+    mended = re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<! ["))
+    builder.feed(mended)
     return builder.finish()
 
 
@@ -154,6 +156,9 @@ class _TreeBuilder(HTMLParser):
             node, self._in_link = self._open.pop(), False
             if node.is_furniture and _wraps_page(node):
                 node.is_furniture = False
+            # A header that opens the paragraphs of an inner block holds the article's headline.
+            if [child.tag for child in node.children[:2]] == ["header", "p"]:
+                node.children[0].is_furniture &= node.children[0].label != "header"
 
 
 def _wraps_page(node: Node) -> bool:
