@@ -129,7 +129,7 @@ class _MergeTrees:
         while level := level // 2:
             children = trees[:, 2 * level : 4 * level]
             trees[:, level : 2 * level] = np.minimum(children[:, ::2], children[:, 1::2])
-        self._nodes = trees.ravel()
+        self._nodes, self._heights = trees.ravel(), np.arange(self._width.bit_length())[:, None]
 
     def merge_all(self) -> np.ndarray:
         """Merge until no pair has a rank, and give the grid with each token at its first byte."""
@@ -144,21 +144,21 @@ class _MergeTrees:
             after = self._next[right]
             self._tokens[left], self._tokens[right] = roots // self._width, _NO_TOKEN
             self._next[left], self._previous[after] = after, left
-            self._update(np.concatenate([before, left, right]))
+            changed = np.stack([before, left, right])
+            for cells, pairs in zip(changed, self._pairs_at(changed.ravel()).reshape(3, -1)):
+                self._update(cells, pairs)
 
     def _pairs_at(self, cells: np.ndarray) -> np.ndarray:
         ranks = self._vocabulary.pair_ranks(self._tokens[cells], self._tokens[self._next[cells]])
         return np.where(ranks == _NO_TOKEN, _NO_PAIR, ranks * self._width + cells % self._width)
 
-    def _update(self, cells: np.ndarray) -> None:
-        """Set the leaves of ``cells`` anew, and the nodes on their paths to the root."""
+    def _update(self, cells: np.ndarray, pairs: np.ndarray) -> None:
+        """Set one leaf per tree. Each node above it is the least of it and the siblings passed."""
         positions = cells % self._width
-        tree, node, value = 2 * (cells - positions), positions + self._width, self._pairs_at(cells)
-        for _ in range(self._width.bit_length() - 1):
-            here = tree + node
-            self._nodes[here] = value
-            value, node = np.minimum(value, self._nodes[here ^ 1]), node >> 1
-        self._nodes[tree + 1] = value
+        paths = 2 * (cells - positions) + ((positions + self._width) >> self._heights)
+        values = self._nodes[paths ^ 1]
+        values[1:], values[0] = values[:-1], pairs
+        self._nodes[paths] = np.minimum.accumulate(values)
 
 
 @lru_cache(maxsize=1)
