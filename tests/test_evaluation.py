@@ -95,9 +95,9 @@ def test_chances_follow_the_max_min_formula_of_isotonic_regression(spark, reques
     for _, entries in duckdb_rows(data_dir, sql).to_pandas().groupby("model_name"):
         ties = entries[entries.label.isin([0, 1])].groupby("score").label.agg(["size", "sum"])
         n, p = (np.append(0, ties[name].cumsum()) for name in ties)
-        least_onward = [((p[at + 1 :] - p[at]) / (n[at + 1 :] - n[at])).min() for at in range(len(ties))]
-        fitted = np.maximum.accumulate(least_onward)
-        chances = np.interp(entries.score, ties.index, fitted) if len(ties) else [None] * len(entries)
+        onward = [(p[at + 1 :] - p[at]) / (n[at + 1 :] - n[at]) for at in range(len(ties))]
+        fitted = np.maximum.accumulate([shares.min() for shares in onward])
+        chances = np.interp(entries.score, ties.index, fitted) if onward else [None] * len(entries)
         expected |= dict(zip(entries.entry_id, chances))
     actual = rows_of(predictions.calibrate_scores(spark, data_dir))
     assert [row[0] for row in actual] == sorted(expected)

@@ -153,7 +153,7 @@ def test_a_forest_does_not_depend_on_cores_or_shuffle_partitions(spark, monkeypa
 def test_no_extreme_prospect_stops_a_job(spark, tmp_path):
     numeric = [name for name in FEATURES if name not in CATEGORY_WORDS]
     changes = [{name: value} for name in numeric for value in (-(2**63), 2**63 - 1)]
-    prospects = [{"delivery_id": n, "id": n, **made_up.customer(**c)} for n, c in enumerate(changes)]
+    prospects = [made_up.customer(delivery_id=n, id=n, **c) for n, c in enumerate(changes)]
     holders = made_up.odd_tables()["policyholders"]
     holders = [holder | {"annual_premium": holder["id"] % 50} for holder in holders]
     data_dir = made_up.write_tables(tmp_path, {"prospects": prospects, "policyholders": holders})

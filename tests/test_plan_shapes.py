@@ -74,7 +74,7 @@ def shuffles(plan):
         (selection.chi_square_by_region, 2),
     ],
 )
-def test_final_plans_take_one_scan_few_shuffles_and_no_python(spark, small_dir, query, most_shuffles):
+def test_plans_take_one_scan_few_shuffles_and_no_python(spark, small_dir, query, most_shuffles):
     plan = executed_plan(query(spark, small_dir))
     assert plan.count("FileScan") == 1 and shuffles(plan) <= most_shuffles
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)

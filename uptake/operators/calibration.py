@@ -49,7 +49,7 @@ def calibrate(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
 def isotonic_blocks(
     rows: DataFrame, by: Sequence[str] = (), ranges_per_merge: int = RANGES_PER_MERGE
 ) -> DataFrame:
-    """Per group, the stretches of scores from ``low`` to ``high`` that share a fitted ``chance``."""
+    """Per group, the stretches of scores from ``low`` to ``high`` that share a ``chance``."""
     labelled = scored(rows)
     ties = labelled.groupBy(*by, "score").agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("label") == 1).alias("positives")

@@ -41,7 +41,7 @@ def describe_slots(rows: DataFrame, column: str = VECTOR) -> DataFrame:
     elements = rows.select(F.posexplode(column).alias("slot", "value"))
     finite = elements.withColumn("value", F.when(is_finite(F.col("value")), F.col("value")))
     n_bad = F.count_if(F.isnull("value")).alias("n_bad")
-    # The squares of huge values overflow, so a slot that holds one is summarised at a smaller scale.
+    # The squares of huge values overflow, so a slot with one is summarised at a smaller scale.
     shrunk = F.struct(*summary_aggregates(F.col("value") / _SHRINKING)).alias("shrunk")
     summaries = finite.groupBy("slot").agg(n_bad, *summary_aggregates(F.col("value")), shrunk)
     is_huge = F.greatest(-F.col("min_value"), "max_value") > _HUGE
