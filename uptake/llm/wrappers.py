@@ -1,10 +1,10 @@
 """The main text of web pages, by wrapper induction.
 
 The pages of a host are dealt into cohorts of bounded size, and the trees of each cohort are aligned
-into one wrapper (see ``tree_matching``). Text that stays constant in its slot is template. The slots
-whose text varies hold content, and the part of the page where most of that text stands is the
-article. Adverts and reader comments vary too, so blocks that a page marks as such are left out
-first. Every page is aligned, and a host of any size only makes more cohorts.
+into one wrapper (see ``tree_matching``). Text that stays constant in its slot is template. The
+slots whose text varies hold content, and the part of the page where most of that text stands is the
+article, unless the page marks one. Adverts and reader comments vary too, so blocks that are marked
+as such are left out first. Every page is aligned, and a host of any size only makes more cohorts.
 """
 
 from collections import Counter
@@ -22,6 +22,8 @@ from uptake.llm.tree_matching import Slot
 
 COHORT_PAGES = 64
 COHORT_BYTES = 8 * 2**20
+# The cohort counts of this many large hosts take 32 MB.
+MAX_BROADCAST_HOSTS = 2_000_000
 # A text is constant if this share of the different pages, and this many of them, show it in a slot.
 # Articles may share a line by chance, so it takes more among the paragraphs of an article.
 CONSTANT = (0.6, 2)
@@ -57,11 +59,11 @@ def extract_main_text(
         F.struct(pages.drop(html_col, output_col)["*"]).alias("row"),
     )
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / COHORT_BYTES)
-    large = hosted.groupBy("host").agg(F.ceil(needed).alias("n")).where(F.col("n") > 1)
+    # Hosts are counted by their hash, as a broadcast row has to be of bounded size.
+    sizes = hosted.groupBy(F.xxhash64("host").alias("key")).agg(F.ceil(needed).alias("n"))
+    large = broadcast_if_small(sizes.where(F.col("n") > 1), MAX_BROADCAST_HOSTS)
     cohort = F.when(F.col("host") == "", F.col("draw")).otherwise(F.pmod("draw", "n"))
-    # A broadcast row has to be of bounded size, and a host name need not be.
-    sizes = broadcast_if_small(large.groupBy(F.xxhash64("host").alias("key")).agg(F.max("n").alias("n")))
-    dealt = hosted.join(sizes, F.xxhash64("host") == F.col("key"), "left").select(
+    dealt = hosted.join(large, F.xxhash64("host") == F.col("key"), "left").select(
         "host", cohort.alias("cohort"), "draw", "html", "row"
     )
 
@@ -176,7 +178,8 @@ def _marked_articles(tree: Node) -> list[Node]:
         return []
     largest = max(size for size, _, _ in sized)
     # An article is preferred to the main part around it, unless it is a small teaser within it.
-    _, chosen, parent = max(sized, key=lambda s: (s[1].tag == "article" and 2 * s[0] >= largest, s[0]))
+    articles = [entry for entry in sized if entry[1].tag == "article" and 2 * entry[0] >= largest]
+    _, chosen, parent = max(articles or sized, key=lambda entry: entry[0])
     if any(node.tag == "h1" for node in chosen.walk()):
         return [chosen]
     return [n for n in parent.children if n.label == chosen.label and not n.is_furniture]
