@@ -11,10 +11,10 @@ import pytest
 
 from tests.helpers import rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from uptake.llm.language_id import LanguageModel, fit_languages
+from uptake.llm.language_id import LanguageModel, fit_languages, vocabulary_pieces
 from uptake.llm.lattice import Lattice, PieceTrie
 from uptake.llm.queries import LANGUAGE_PIECES, document_languages
-from uptake.llm.vocabularies import vocabulary_path
+from uptake.llm.vocabularies import read_vocabulary, vocabulary_path
 
 PIECES = [*(bytes([byte]) for byte in range(256)), b"ab", b"ba", b"aba", b"bbbb", "é".encode()]
 
@@ -41,14 +41,24 @@ def test_the_lattice_sums_over_all_segmentations():
     assert lattice.expected_counts(np.log(probs[:, 0]), weights) == pytest.approx(expected)
 
 
+def test_cutting_a_text_into_stretches_loses_no_segmentation():
+    vocabulary = read_vocabulary(vocabulary_path(LANGUAGE_PIECES))
+    pieces = vocabulary_pieces(vocabulary)
+    log_probs = np.log(np.random.default_rng(2).dirichlet(np.ones(len(pieces)), 2).T)
+    texts = ["the end.", "où étiez-vous? (ici)", "模型模型 x1y2 ...", "a"]
+    whole = Lattice(pa.array([f" {text}" for text in texts]), PieceTrie(pieces))
+    model = LanguageModel(vocabulary, ("a", "b"), np.zeros(2), log_probs)
+    assert model.log_likelihoods(pa.array(texts)) == pytest.approx(whole.log_likelihoods(log_probs))
+
+
 def test_a_very_long_word_does_not_underflow():
     lattice = Lattice(pa.array([b"x" * 20_000]), PieceTrie(PIECES))
     assert lattice.log_likelihoods(np.full((len(PIECES), 1), -5.0)).tolist() == [[-100_000.0]]
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
-    truth = dict(rows_of(pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "lang"])))
-    rows = rows_of(document_languages(spark, sample_dir))
+    labels = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "lang"])
+    truth, rows = dict(rows_of(labels)), rows_of(document_languages(spark, sample_dir))
     assert [row[:2] for row in rows] == [(k, zlib.crc32(b"%d" % k) % 3 == 1) for k in truth]
     assert all(0 <= row[3] <= 1 for row in rows)
     assert np.mean([lang == truth[key] for key, held_out, lang, _ in rows if held_out]) >= 0.97
@@ -57,8 +67,8 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 def test_odd_rows_ties_and_a_saved_model(spark, tmp_path):
     dice = random.Random(1)
     soft, hard = prose(dice, 200), prose(dice, 200, "krz pst grm strk")
-    labelled = [(1, soft, "b"), (1, soft, "a"), (None, hard, "c"), (2, hard, None), (3, hard, "und")]
-    labelled += [(4, None, "d"), (5, " ", "e")]
+    labelled = [(1, soft, "b"), (1, soft, "a"), (None, hard, "c"), (2, hard, None)]
+    labelled += [(3, hard, "und"), (4, None, "d"), (5, " ", "e")]
     docs = with_clashing_columns(documents(spark, labelled * 2))
     fit_languages(docs, vocabulary_path(LANGUAGE_PIECES)).save(spark, str(tmp_path / "model"))
     model = LanguageModel.load(spark, str(tmp_path / "model"))
@@ -72,7 +82,7 @@ def test_odd_rows_ties_and_a_saved_model(spark, tmp_path):
 
 
 def test_a_tie_goes_to_the_first_language():
-    vocabulary = open(vocabulary_path(LANGUAGE_PIECES), "rb").read()
+    vocabulary = read_vocabulary(vocabulary_path(LANGUAGE_PIECES))
     model = LanguageModel(vocabulary, ("a", "b"), np.zeros(2), np.full((33_000, 2), -math.log(9)))
     assert model.identify(pa.array(["word"])).to_pylist() == [{"lang": "a", "score": 0.5}]
 

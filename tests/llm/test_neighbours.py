@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
@@ -29,7 +28,7 @@ def recall(rows, ids, vectors, queries):
         scores = (vectors * vectors[place[query]]).sum(axis=1)
         found = [(-score, key) for asked, _, key, score in rows if asked == query]
         assert found == sorted(found)
-        assert [-s for s, _ in found] == pytest.approx([scores[place[k]] for _, k in found], abs=1e-12)
+        assert all(abs(negated + scores[place[key]]) < 1e-12 for negated, key in found)
         exact = sorted((-score, key) for score, key in zip(scores, ids) if key != query)[:5]
         hits += len({key for _, key in exact} & {key for _, key in found})
     return hits / (5 * len(queries))

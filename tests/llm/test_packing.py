@@ -61,7 +61,8 @@ def test_chunks_give_the_ids_of_the_whole_text(ids_of, texts):
 @given(st.lists(st.integers(1, 30), max_size=60))
 def test_exchanges_overfill_no_bin_and_lose_no_squared_fill(sizes):
     sizes = np.array(sizes, np.int64)
-    before, after = (np.bincount(pack(sizes, 30), sizes) for pack in (best_fit_decreasing, pack_bins))
+    before = np.bincount(best_fit_decreasing(sizes, 30), sizes)
+    after = np.bincount(pack_bins(sizes, 30), sizes)
     assert all(0 < fill <= 30 for fill in after) and len(after) <= len(before)
     assert (after**2).sum() >= (before**2).sum()
 

@@ -14,7 +14,7 @@ from uptake.llm.vocabularies import vocabulary_path
 
 STAGES = dict(corpus_pipeline.STAGES)
 LONG = prose(random.Random(9), 20_000)
-ODD_ROWS = [(None, "one two", "xx"), (1, None), (2, ""), (3, LONG, "xx"), (3, LONG, "xx"), (4, LONG)]
+ODD_ROWS = [(None, "one two", "xx"), (1, None), (2, ""), *[(3, LONG, "xx")] * 2, (4, LONG)]
 
 
 def test_every_decision_reaches_the_packed_tokens(spark, tmp_path):
@@ -58,7 +58,8 @@ def test_stages_take_odd_rows_and_keep_their_columns(spark, stage, kept):
 
 
 def test_packing_takes_odd_rows(spark):
-    pieces = STAGES["best_fit_packing"](spark, with_clashing_columns(documents(spark, ODD_ROWS)), "")
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    pieces = STAGES["best_fit_packing"](spark, docs, "")
     firsts = pieces.where("piece = 0 AND sequence_id IS NOT NULL").select("doc_id")
     assert rows_of(firsts) == [row[:1] for row in ODD_ROWS]
 

@@ -31,7 +31,9 @@ def test_shards_are_even_and_few_slots_move_when_one_goes():
     assert sum(old not in (new, 17) for old, new in zip(before, after)) < 0.01 * TABLE_SIZE
 
 
-@pytest.mark.parametrize(("shards", "size"), [(0, 101), (102, 101), (3, 100), (1, 1), (3, 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("shards", "size"), [(0, 101), (102, 101), (3, 100), (1, 1), (3, 2**31 - 1)]
+)
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         fill_table(shards, size)
@@ -50,7 +52,8 @@ def test_the_query_looks_rows_up_without_a_shuffle_or_python(spark, corpus_dir):
 
 
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
-    docs = with_clashing_columns(documents(spark, [(None, None), (None, ""), *[(1, "a" * 10**6)] * 2]))
+    rows = [(None, None), (None, ""), *[(1, "a" * 10**6)] * 2]
+    docs = with_clashing_columns(documents(spark, rows))
     placed = assign_shards(docs, 4, table_size=101)
     assert_same_rows(placed.drop("shard"), docs.drop("shard"))
     assert placed.select("doc_id", "shard").distinct().count() == 2

@@ -21,7 +21,7 @@ PAGES = "page_id long, url string, html string"
 # No tag, class or id tells the parts of these layouts apart. Only comparing pages does.
 BARE_LAYOUTS = [
     "<div>Daily Tales</div><div><h1>{title}</h1>{body}<p>Tell your friends.</p></div><p>Since 1999",
-    "<table><tr><td class=a>{rotating}<td class=b><h2>{title}</h2>{body}<td class=c>Weather</table>",
+    "<table><tr><td class=a>{rotating}<td class=b><h2>{title}</h2>{body}<td class=c>Rain</table>",
     "<div id=x><div class=k1><a href=/1>{link}</a> <a href=/2>Home</a></div>"
     "<div class=m><div class=t><h1>{title}</h1></div><div class=u>{body}</div>"
     "<div class=v>We store crumbs on your device.</div></div><div class=z>{rotating}</div></div>",
@@ -30,10 +30,17 @@ MARKED_LAYOUTS = [
     "<header><h1>Site</h1></header><nav>{link}</nav><main class='has-sidebar'><article>"
     "<header><h1>{title}</h1></header><div class='ad-slot'>{link}</div>{body}"
     "<form><label>Mail</label><input></form><footer>{link}</footer></article>"
-    "<section id=comments><article><p>{comment}</p></article></section></main><aside>{link}</aside>",
+    "<section id=comments><article><p>{comment}</p></article></section></main>"
+    "<aside>{link}</aside>",
     "<form><div class=topMenu>{link}</div><div class=post><h1>{title}</h1>{body}</div>"
     "<ol class=comment-list><li>{comment}</ol><p hidden>{link}</p></form>",
 ]
+FRAGMENTS = [*'<>/&![x "', *re.findall("<[^>]*>", MARKED_LAYOUTS[0])]
+TREES = st.recursive(
+    st.just(()),
+    lambda trees: st.lists(st.tuples(st.sampled_from("ab"), trees)).map(tuple),
+    max_leaves=12,
+)
 
 
 def site(layout, n_pages, dice):
@@ -102,16 +109,13 @@ def test_broken_deep_and_long_pages(page, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([*"<>/&![x \"", *re.findall("<[^>]*>", MARKED_LAYOUTS[0])]))))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS))))
 def test_any_markup_gives_a_text(pages):
     texts = main_texts(["".join(page) for page in pages])
     assert [" ".join(text.split()) for text in texts] == texts
 
 
-_TREES = st.recursive(st.just(()), lambda t: st.lists(st.tuples(st.sampled_from("ab"), t)).map(tuple), max_leaves=12)
-
-
-@given(_TREES, _TREES)
+@given(TREES, TREES)
 def test_matchings_are_as_large_as_the_recursive_definition_says(left, right):
     @cache
     def largest(a, b):

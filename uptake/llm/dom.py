@@ -37,7 +37,8 @@ _IMPLIED_ENDS = {
 # Tags, ARIA roles and words in a class or id by which a page marks what surrounds its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "

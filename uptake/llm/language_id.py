@@ -1,8 +1,8 @@
 """Identify languages by unigram models over one fixed vocabulary, summed over segmentations.
 
 Each language has a probability for every piece of a public SentencePiece vocabulary. The likelihood
-of a text is the sum over all ways to cut it into pieces, which the forward algorithm gives. Where no
-piece can reach across, as between words, that sum falls apart into a product. Texts are cut into
+of a text is the sum over all ways to cut it into pieces, which the forward algorithm gives. Where
+no piece can reach across, as between words, that sum falls apart into a product. Texts are cut into
 such *stretches*, and one that recurs is scored once. The probabilities are fitted by expectation
 maximisation on the stretches of all labelled texts; the vocabulary itself is never changed.
 """

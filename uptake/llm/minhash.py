@@ -76,7 +76,7 @@ class MinHasher:
         return F.filter(hashes, lambda hashed, at: self._bin(hashed) > self._bin_before(hashes, at))
 
     def _densified(self, minima: Column) -> Column:
-        """One hash for each bin. The order in which a bin tries others is the same for all texts."""
+        """One hash for each bin. A bin tries the others in the same order for all texts."""
 
         def with_gap(hashed: Column, at: Column) -> Column:
             n_empty = self._bin(hashed) - self._bin_before(minima, at) - 1
@@ -103,9 +103,9 @@ class MinHasher:
             low_bits = F.xxhash64(F.get(values, own), own).bitwiseAND(2**self.bits - 1)
             return F.shiftleft(packed, self.bits).bitwiseOR(low_bits)
 
+        firsts, nothing = F.lit(list(range(0, self.bins, per_long))), F.lit(0).cast("long")
         return F.transform(
-            F.sequence(F.lit(0), F.lit(self.bins - 1), F.lit(per_long)),
-            lambda at: F.aggregate(F.sequence(at, at + per_long - 1), F.lit(0).cast("long"), append),
+            firsts, lambda at: F.aggregate(F.sequence(at, at + per_long - 1), nothing, append)
         )
 
 

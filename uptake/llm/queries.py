@@ -40,8 +40,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     model = fit_languages(docs.where(~F.col("held_out")), vocabulary_path(LANGUAGE_PIECES))
-    found = spread(docs.select("doc_id", "held_out", "text")).withColumn("of", model.predict("text"))
-    return found.select("doc_id", "held_out", F.col("of.lang").alias("lang_pred"), "of.score")
+    texts = spread(docs.select("doc_id", "held_out", "text"))
+    found = texts.withColumn("best", model.predict("text"))
+    return found.select("doc_id", "held_out", F.col("best.lang").alias("lang_pred"), "best.score")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: str | Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     return docs.select("doc_id", scanner.spans("text").alias("found")).select(
         "doc_id",

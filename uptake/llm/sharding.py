@@ -22,7 +22,7 @@ MAX_TABLE_SIZE = 2_000_003
 def fill_table(shards: int | Sequence[int], size: int = TABLE_SIZE) -> list[int]:
     """The shard of each slot. ``shards`` is their count, or their numbers in any order."""
     numbers = sorted(set(range(shards) if isinstance(shards, int) else shards))
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % n == 0 for n in range(2, math.isqrt(size) + 1)):
+    if not 2 <= size <= MAX_TABLE_SIZE or not all(size % n for n in range(2, math.isqrt(size) + 1)):
         raise ValueError(f"the table size must be a prime of at most {MAX_TABLE_SIZE}")
     if not 1 <= len(numbers) <= size:
         raise ValueError(f"a table of {size} slots takes from 1 to {size} shards")
@@ -58,7 +58,8 @@ def assign_shards(
     )
     slot = F.pmod(F.xxhash64(*keys), F.lit(table_size)).cast("int")
     slotted = rows.select(slot.alias("slot"), F.struct(rows.drop(output_col)["*"]).alias("row"))
-    return slotted.join(F.broadcast(table), "slot").select("row.*", F.col("shard").alias(output_col))
+    placed = slotted.join(F.broadcast(table), "slot")
+    return placed.select("row.*", F.col("shard").alias(output_col))
 
 
 def write_shards(assigned: DataFrame, folder: str, shard_col: str = "shard") -> None:

@@ -5,9 +5,9 @@ segment differs in at most one bit. Each segment value is indexed under its vari
 replaced by a wildcard, and an equality join on the variants finds the values that are one bit
 apart. The fingerprints behind equal and neighbouring values are then verified bit by bit.
 
-Nothing grows with the square of a group of copies. Equal fingerprints are one node, a variant
-belongs to at most two distinct values, a crowded value is cut into cells of bounded size, and the
-verification passes on a spanning forest of its links instead of all pairs.
+No group overloads a task. Equal fingerprints are one node, and a variant belongs to at most two
+distinct values. The fingerprints of a crowded value are cut into cells of bounded size, which are
+compared two at a time. Verification passes on a spanning forest of its links instead of all pairs.
 """
 
 from collections.abc import Iterator
@@ -198,4 +198,5 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             nodes = np.repeat(left[part], n_partners[part])
             others = right[ranges(firsts[part], n_partners[part])]
             near = np.bitwise_count((nodes ^ others).view(np.uint64)) <= max_distance
-            yield pa.record_batch(list(spanning_stars(nodes[near], others[near])), ["node", "other"])
+            links = spanning_stars(nodes[near], others[near])
+            yield pa.record_batch(list(links), ["node", "other"])

@@ -59,7 +59,8 @@ class Graph:
         found = np.zeros((len(nodes), 1), np.int32)
         for level in reversed(range(len(self.sizes))):
             joining = nodes[nodes < self.sizes[level]]
-            found = self._search_layer(self.vectors[nodes], found, level, beam if len(joining) else 1)
+            width = beam if len(joining) else 1
+            found = self._search_layer(self.vectors[nodes], found, level, width)
             if len(joining):
                 # Nodes of one batch cannot find each other in the graph yet.
                 closeness = self.vectors[joining] @ self.vectors[joining].T
@@ -121,7 +122,7 @@ class Graph:
             layer[owners] = merged[:, :width]
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Prefer candidates nearer to the node than to any preferred so far; fill up by nearness."""
+        """Prefer candidates nearer to the node than to any preferred yet; fill up by nearness."""
         to_node = self._similarities(self.vectors[nodes], candidates)
         order = np.argsort(-to_node, axis=1, kind="stable")
         candidates, to_node = (np.take_along_axis(a, order, 1) for a in (candidates, to_node))

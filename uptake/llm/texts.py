@@ -101,7 +101,7 @@ class Words:
         return np.diff(self.bounds)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of every run of ``width`` words within a text, and their number by text."""
+        """The first word of every run of ``width`` words in a text, and their number by text."""
         per_text = np.maximum(self.counts - width + 1, 0)
         return ranges(self.bounds[:-1], per_text), per_text
 

@@ -22,6 +22,6 @@ def read_vocabulary(path: str) -> bytes:
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
-    """The rank of each token in a tiktoken file, whose lines are a token in base 64 and its rank."""
+    """The rank of each token in a tiktoken file, whose lines are a base-64 token and its rank."""
     fields = content.split()
     return {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}
