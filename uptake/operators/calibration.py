@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from uptake.operators.curves import has_probability, scored
 from uptake.operators.ordering import RANGE, Order, Running, running_totals
+from uptake.session import ship_library
 
 RANGES_PER_MERGE = 256
 
@@ -50,6 +51,7 @@ def isotonic_blocks(
     rows: DataFrame, by: Sequence[str] = (), ranges_per_merge: int = RANGES_PER_MERGE
 ) -> DataFrame:
     """Per group, the stretches of scores from ``low`` to ``high`` that share a ``chance``."""
+    ship_library(rows.sparkSession)
     labelled = scored(rows)
     ties = labelled.groupBy(*by, "score").agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("label") == 1).alias("positives")

@@ -1,18 +1,40 @@
 """A Spark session for the command line and for tests. The library works with any session."""
 
+import io
 from collections.abc import Mapping
+from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
 from pyspark.sql import SparkSession
 
+from uptake.sources.storage import scratch_folder, write_bytes
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of each column doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ARCHIVE = "uptake.zip"
+_SHIPPING = Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
     options = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("uptake").config(map=options).getOrCreate()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package where it is not installed. Repeated calls do nothing."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING:
+        if not package.is_dir() or any(f.endswith(f"/{_ARCHIVE}") for f in context.listFiles):
+            return
+        with ZipFile(content := io.BytesIO(), "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+        write_bytes(spark, location, content.getvalue())
+        context.addPyFile(location)

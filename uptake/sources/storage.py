@@ -127,10 +127,15 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small UTF-8 file that must not exist yet."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
     files, path = _locate(spark, location)
     stream = files.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
