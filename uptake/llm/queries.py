@@ -15,6 +15,7 @@ from uptake.llm.substring_dedup import remove_repeated_passages
 from uptake.llm.texts import bounds_of, cut_bytes, plain_text
 from uptake.llm.vocabularies import vocabulary_path
 from uptake.llm.wrappers import extract_main_text
+from uptake.session import ship_library
 from uptake.sources.tables import table_path
 
 LANGUAGE_PIECES = "piece_bpe_32k.model"
@@ -24,21 +25,22 @@ SECRET_RANKS = "byte_bpe_50k.tiktoken"
 N_SHARDS = 256
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``: doc_id, text, lang, source and n_chars."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A whole table, in a session whose tasks can import the operators."""
+    ship_library(spark)
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and its length in code points."""
-    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the held-out third of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
+    docs = read_corpus(spark, data_dir).withColumn("held_out", held_out)
     model = fit_languages(docs.where(~F.col("held_out")), vocabulary_path(LANGUAGE_PIECES))
     texts = spread(docs.select("doc_id", "held_out", "text"))
     found = texts.withColumn("best", model.predict("text"))
@@ -47,31 +49,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of each document, with a checksum of its ids and its place in a sequence."""
-    pieces = cut_pieces(read_documents(spark, data_dir), vocabulary_path(PACKING_TOKENIZER))
+    pieces = cut_pieces(read_corpus(spark, data_dir), vocabulary_path(PACKING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its shard, one of 256."""
-    return assign_shards(read_documents(spark, data_dir), N_SHARDS)
+    return assign_shards(read_corpus(spark, data_dir), N_SHARDS)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest doc_id of its group of near duplicates."""
-    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    groups = near_duplicate_groups(read_corpus(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings, among all, of each whose vec_id is divisible by 50."""
-    rows = spark.read.parquet(table_path(data_dir, "embeddings"))
+    rows = read_corpus(spark, data_dir, "embeddings")
     return neighbours.search(neighbours.build_index(rows), rows.where(F.col("vec_id") % 50 == 0), 5)
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     ranks = vocabulary_path(MULTILINGUAL_RANKS)
-    docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
+    docs = spread(read_corpus(spark, data_dir).select("doc_id", "text"))
     return docs.select("doc_id", byte_bpe.encode("text", ranks).alias("ids")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -83,7 +85,7 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those that patterns found."""
     scanner = SecretScanner.from_file(vocabulary_path(SECRET_RANKS))
-    docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
+    docs = spread(read_corpus(spark, data_dir).select("doc_id", "text"))
     by_pattern = ("assign", "access", "hex")
 
     def of_kind(*kinds: str) -> Column:
@@ -103,7 +105,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
     parsed = remove_repeated_passages(docs).select("doc_id", "deduplicated.*")
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     kept = F.trim(F.regexp_replace(plain_text("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
