@@ -2,7 +2,8 @@
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 
-Each stage takes what the one before it kept. All but the last return the columns they were given.
+Each stage takes what the one before it kept. All but the last return the columns they were given,
+whatever their names. Texts count whole, however long, and an empty table gives an empty table.
 """
 
 import argparse
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from uptake.execution import spread
 from uptake.llm.language_id import fit_languages
 from uptake.llm.packing import cut_pieces, pack_pieces
-from uptake.llm.queries import LANGUAGE_PIECES, PACKING_TOKENIZER, SECRET_RANKS, read_documents
+from uptake.llm.queries import LANGUAGE_PIECES, PACKING_TOKENIZER, SECRET_RANKS, read_corpus
 from uptake.llm.secret_scan import SecretScanner
 from uptake.llm.simhash import drop_near_duplicates
 from uptake.llm.substring_dedup import remove_repeated_passages
 from uptake.llm.vocabularies import vocabulary_path
-from uptake.session import build_session
+from uptake.session import build_session, ship_library
 from uptake.sources.storage import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -28,8 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop those that fit none clearly.
 
     Null texts and texts without a letter go. A missing label does not count against a document.
-    If no document has a label, there is nothing to judge by and all with a letter stay.
+    If no document has a label, there is nothing to judge by and all with a letter stay. Repeated
+    rows share their fate, and a text that ties between two languages alone stays.
     """
+    ship_library(spark)
     model = fit_languages(docs, vocabulary_path(LANGUAGE_PIECES))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -37,15 +40,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, repeated rows included, keep the smallest doc_id."""
+    """Of each group of near duplicates, repeated rows included, keep one with the smallest doc_id.
+
+    Null ids come last. Null and empty texts are one group.
+    """
+    ship_library(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 13 words or more that a document with a smaller doc_id holds.
 
-    A document that loses all its words goes. Null and empty texts stay as they are.
+    A document that loses all its words goes. Null and empty texts stay as they are, and so do rows
+    without an id. Rows that share an id take nothing from each other.
     """
+    ship_library(spark)
     parsed = remove_repeated_passages(docs, output_col="text", window=13)
     emptied = (F.size("text.spans") > 0) & (F.col("text.text") == "")
     # Unlike a filter, a generator is not pushed below the parse, which would then run twice.
@@ -54,13 +63,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by ``[SECRET]``. Every row stays, and null texts stay null."""
+    """Replace each secret by ``[SECRET]``. Every row stays, even a repeat. Null stays null."""
+    ship_library(spark)
     scanner = SecretScanner.from_file(vocabulary_path(SECRET_RANKS))
     return _with_text(docs, scanner.redact("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its token ids and its place in a sequence of 2,048."""
+    """Each piece of each document, with its token ids and its place in a sequence of 2,048.
+
+    A null or empty text is the end token alone. Rows with null or repeated ids are all packed.
+    """
+    ship_library(spark)
     return pack_pieces(cut_pieces(docs, vocabulary_path(PACKING_TOKENIZER)))
 
 
@@ -75,7 +89,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is stored as Parquet in the checkpoint folder."""
-    docs = read_documents(spark, sf_dir)
+    docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
