@@ -2,14 +2,16 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.helpers import rows_of
+from tests.helpers import executed_plan, rows_of
 from tests.llm.corpus import documents, read_texts, with_clashing_columns, words_of
+from uptake.execution import settings
 from uptake.llm.factoring import Reference, window_hashes
 from uptake.llm.queries import repeated_passages
 from uptake.llm.substring_dedup import remove_repeated_passages
@@ -54,7 +56,8 @@ def test_factors_cover_exactly_the_shared_windows(doc, blocks, width, hashes_col
     bounds = np.cumsum([len(doc), *map(len, blocks)])
     spans = Reference(codes, hashes, bounds, width).duplicate_spans(0, len(doc))
     known = {window for block in blocks for window in windows_of(block, width)}
-    assert [at for span in spans for at in range(*span)] == sorted(covered(doc, width, known.__contains__))
+    expected = sorted(covered(doc, width, known.__contains__))
+    assert [at for span in spans for at in range(*span)] == expected
     assert all(left[1] < right[0] for left, right in zip(spans, spans[1:]))
 
 
@@ -94,3 +97,9 @@ def test_odd_rows_keep_their_columns_and_their_white_space(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_the_texts_are_shuffled_once(spark, odd_corpus_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(repeated_passages(spark, odd_corpus_dir))
+    assert len(re.findall(r"FileScan parquet \[doc_id", plan)) == 1

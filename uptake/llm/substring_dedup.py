@@ -5,43 +5,32 @@ blocks of earlier documents: each factor is the longest stretch of words, from w
 ended, that a block holds. Factors of ``window`` words or more are duplicate spans. A greedy cut can
 fall inside a further repeat, so the windows across each factor boundary are looked up as well.
 
-A block that shares no window with a document cannot give it a long factor. A *directory* of window
-signatures therefore names the blocks that each document is sent: the earliest for each of its
-windows. That gives the same spans as factoring against every block. The directory only routes;
-what is removed is decided by the factors, on the words themselves.
-
-Each slice of the input files a signature once, however many of its documents hold it, and blocks
-travel to the documents rather than the reverse. A passage in a third of the corpus overloads no
-task.
+A block that shares no window with a document cannot give it a long factor. A directory of window
+signatures (see ``window_directory``) therefore names the blocks that each document is sent. That
+gives the same spans as factoring against every block. The directory only routes; what is removed is
+decided by the factors, on the words themselves. Blocks travel to the documents rather than the
+reverse, so a passage in a third of the corpus overloads no task.
 """
 
-import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.execution import spread
 from uptake.llm.factoring import Reference, window_hashes
 from uptake.llm.joins import lane_of
-from uptake.llm.texts import Words, bounds_of, byte_view, plain_text, run_starts, slices
+from uptake.llm.texts import Words, bounds_of, byte_view, plain_text, slices
+from uptake.llm.window_directory import find_routes
 from uptake.sources.storage import materialize
 
 BLOCK_WINDOWS = 96
 BUCKET_TEXT_BYTES = 8 * 2**20
-# The directory keeps the top bits of a window's hash as its bucket and these many low bytes.
-SIGNATURE_BYTES = 7
 
-_ENTRY = np.dtype([("doc", "<i8"), ("block", "<i4")])
-_ROUTES = pa.schema([("doc", pa.int64()), ("source", pa.int64()), ("block", pa.int32())])
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _PARSED = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("spans", pa.list_(_SPAN))])
-_BLOCKS = pa.list_(pa.struct([("block", pa.int32()), ("passage", pa.binary())]))
+_BLOCKS = pa.list_(pa.struct({"block": pa.int64(), "lane": pa.int32(), "passage": pa.binary()}))
 
 
 def remove_repeated_passages(
@@ -73,8 +62,11 @@ def remove_repeated_passages(
         raise ValueError("window and block_windows must be positive")
     doc = F.col(id_col).cast("long")
     texts = docs.where(doc.isNotNull()).select(doc.alias("doc"), plain_text(text_col).alias("text"))
-    routes = materialize(_routes(texts, window, block_windows, bucket_text_bytes), "routes")
-    references = _references(texts, routes, window, block_windows)
+    routes = materialize(find_routes(texts, window, block_windows, bucket_text_bytes), "routes")
+    # Rows without an id join under a stand-in, so that they do not all meet in one task.
+    key = F.coalesce(doc, F.xxhash64(text_col))
+    rows = docs.select(key.alias("doc"), doc.isNull().alias("unnamed"), F.struct("*").alias("row"))
+    references = _references(rows, routes, text_col, window, block_windows)
 
     @F.arrow_udf("text string, n_words long, spans array<struct<start long, end long>>")
     def parse(texts: pa.Array, passages: pa.Array) -> pa.Array:
@@ -82,9 +74,6 @@ def remove_repeated_passages(
         parts = slices(byte_view(texts)[1] + passage_bounds)
         return pa.concat_arrays([_parse(texts[part], passages[part], window) for part in parts])
 
-    # Rows without an id join under a stand-in, so that they do not all meet in one task.
-    key = F.coalesce(doc, F.xxhash64(text_col))
-    rows = docs.select(key.alias("doc"), doc.isNull().alias("unnamed"), F.struct("*").alias("row"))
     own = F.when(~F.col("unnamed"), F.col("passages"))
     text = F.col("row")[text_col]
     parsed = rows.join(references, "doc", "left").select(
@@ -94,134 +83,38 @@ def remove_repeated_passages(
     return parsed.select(F.col("row").withField(output_col, result).alias("row")).select("row.*")
 
 
-def _routes(texts: DataFrame, window: int, block_windows: int, bucket_bytes: int) -> DataFrame:
-    """``(doc, source, block)``: the blocks that each document has to be factored against."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    file_windows = partial(_file_windows, window, block_windows, math.ceil(n_bytes / bucket_bytes))
-    pages = spread(texts).mapInArrow(
-        file_windows, "bucket long, signatures binary, entries binary, routes binary"
-    )
-    schema = "doc long, source long, block int"
-    return pages.groupBy("bucket").applyInArrow(_read_bucket, schema).distinct()
-
-
-def _file_windows(
-    window: int, block_windows: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Write one page of the directory per slice of texts and bucket.
-
-    Repeats within the slice are settled at once. Their routes ride along, on any page.
-    """
-    for batch in batches:
-        for part in slices(byte_view(batch["text"])[1]):
-            hashes, entries = _windows(batch[part], window, block_windows)
-            earliest, routes = _settle(hashes, entries)
-            hashes, entries = hashes[earliest], entries[earliest]
-            buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            starts = run_starts(buckets[order])
-            if not len(starts):
-                continue
-            pages = np.split(order, starts[1:])
-            low_bytes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SIGNATURE_BYTES]
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[order[starts]].astype(np.int64),
-                    "signatures": [low_bytes[page].tobytes() for page in pages],
-                    "entries": [_pack_entries(entries[page]) for page in pages],
-                    "routes": [some.tobytes() for some in np.array_split(routes, len(pages))],
-                }
-            )
-
-
-def _windows(docs: pa.RecordBatch, window: int, block_windows: int) -> tuple[np.ndarray, ...]:
-    """The hash of each window, and the document and block in which it starts."""
-    words = Words.of(docs["text"])
-    coded = words.values.dictionary_encode()
-    digests = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False))
-    word_hashes = np.fromiter(digests, np.uint64)[coded.indices.to_numpy()]
-    first_words, per_doc = words.windows(window)
-    entries = np.empty(len(first_words), _ENTRY)
-    entries["doc"] = np.repeat(docs["doc"].to_numpy(), per_doc)
-    entries["block"] = (first_words - np.repeat(words.bounds[:-1], per_doc)) // block_windows
-    return window_hashes(word_hashes, window)[first_words], entries
-
-
-def _settle(signatures: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mark the earliest entry of each signature, and route the later documents to its block."""
-    order = np.argsort(signatures)
-    sizes = np.diff(run_starts(signatures[order]), append=len(order))
-    shared, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-    doc, block = entries["doc"], entries["block"]
-    shared = shared[np.lexsort((block[shared], doc[shared], signatures[shared]))]
-    source = np.repeat(shared[bounds_of(sizes)[:-1]], sizes)
-    earliest = np.ones(len(signatures), bool)
-    earliest[shared[shared != source]] = False
-
-    later = doc[shared] != doc[source]
-    routes = pa.table([doc[shared[later]], doc[source[later]], block[source[later]]], _ROUTES.names)
-    distinct = routes.group_by(_ROUTES.names, use_threads=False).aggregate([])
-    return earliest, np.column_stack([column.to_numpy() for column in distinct]).astype("<i8")
-
-
-def _pack_entries(entries: np.ndarray) -> bytes:
-    """Entries follow the input, so the steps between their ids are small and compress well."""
-    steps = entries.copy()
-    steps["doc"] = np.diff(entries["doc"], prepend=0)
-    return zstandard.compress(steps.view(np.uint8).reshape(len(steps), -1).T.tobytes(), 1)
-
-
-def _unpack_entries(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_ENTRY.itemsize, -1)
-    entries = planes.T.copy().view(_ENTRY).ravel()
-    entries["doc"] = np.cumsum(entries["doc"])
-    return entries
-
-
-def _read_bucket(pages: pa.Table) -> pa.Table:
-    """The routes of one bucket: those between slices, and those that its pages brought along."""
-    entries = np.concatenate([_unpack_entries(page) for page in pages["entries"].to_pylist()])
-    low_bytes, riding = (byte_view(pages[n].combine_chunks())[0] for n in ("signatures", "routes"))
-    signatures = np.zeros((len(entries), 8), np.uint8)
-    signatures[:, :SIGNATURE_BYTES] = low_bytes.reshape(-1, SIGNATURE_BYTES)
-    _, routes = _settle(signatures.view("<u8").ravel(), entries)
-    routes = np.concatenate([routes, riding.view("<i8").reshape(-1, len(_ROUTES))])
-    return pa.table(list(routes.T), _ROUTES.names).cast(_ROUTES)
-
-
-def _references(texts: DataFrame, routes: DataFrame, window: int, block_windows: int) -> DataFrame:
+def _references(
+    rows: DataFrame, routes: DataFrame, text_col: str, window: int, block_windows: int
+) -> DataFrame:
     """``(doc, passages)``: the text of its blocks, of which it has at most one per window."""
 
-    @F.arrow_udf("array<struct<block int, passage binary>>")
-    def cut_blocks(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        blocks = []
+    def answer(words: Words, row: int, requests: list[dict]) -> Iterator[dict]:
+        first, stop = words.bounds[row : row + 2]
+        for request in requests:
+            if (start := first + request["block"] * block_windows) < stop:
+                end = min(start + block_windows + window - 1, stop)
+                yield request | {"passage": words.passage(start, end)}
+
+    @F.arrow_udf("array<struct<block long, lane int, passage binary>>")
+    def cut_blocks(sources: pa.Array, wanted: pa.Array) -> pa.Array:
+        texts, blocks = sources.field(text_col), []
         for part in slices(byte_view(texts)[1]):
-            words = Words.of(texts[part])
-            for first, stop, numbers in zip(words.bounds, words.bounds[1:], wanted[part].tolist()):
-                starts = ((number, first + number * block_windows) for number in numbers)
-                blocks.append(
-                    [
-                        (number, words.passage(start, min(start + block_windows + window - 1, stop)))
-                        for number, start in starts
-                        if start < stop
-                    ]
-                )
+            words, asked = Words.of(texts[part]), enumerate(wanted[part].tolist())
+            blocks += [list(answer(words, row, requests or [])) for row, requests in asked]
         return pa.array(blocks, _BLOCKS)
 
-    wanted = routes.groupBy("source").agg(F.collect_set("block").alias("blocks"))
-    passages = (
-        texts.withColumnRenamed("doc", "source")
-        .join(wanted, "source")
-        .select("source", F.inline(cut_blocks("text", "blocks")))
-    )
     dealt = routes.withColumn("lane", lane_of(routes, "doc"))
-    readers = dealt.groupBy("source", "block", "lane").agg(F.collect_list("doc").alias("docs"))
-    return (
-        readers.join(passages, ["source", "block"])
-        .select(F.explode("docs").alias("doc"), "passage")
-        .groupBy("doc")
-        .agg(F.collect_list("passage").alias("passages"))
+    wanted = dealt.groupBy(F.col("source").alias("doc")).agg(
+        F.collect_set(F.struct("block", "lane")).alias("requests")
+    )
+    # Asking for whole rows lets this join share its shuffle of the texts with the final one.
+    source = F.col("row").withField(text_col, plain_text(F.col("row")[text_col]))
+    sent = rows.join(wanted, "doc").select(
+        F.col("doc").alias("source"),
+        F.inline(cut_blocks(source, F.when(~F.col("unnamed"), F.col("requests")))),
     )
+    delivered = dealt.join(sent, ["source", "block", "lane"])
+    return delivered.groupBy("doc").agg(F.collect_list("passage").alias("passages"))
 
 
 def _parse(texts: pa.Array, passages: pa.Array, window: int) -> pa.Array:
