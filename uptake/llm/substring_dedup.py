@@ -20,17 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.llm.factoring import Reference, window_hashes
-from uptake.llm.joins import lane_of
 from uptake.llm.texts import Words, bounds_of, byte_view, plain_text, slices
 from uptake.llm.window_directory import find_routes
 from uptake.sources.storage import materialize
 
 BLOCK_WINDOWS = 96
 BUCKET_TEXT_BYTES = 8 * 2**20
+# A block has about one reader per slice of the input at most. They share this many copies of it.
+LANES = 256
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _PARSED = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("spans", pa.list_(_SPAN))])
-_BLOCKS = pa.list_(pa.struct({"block": pa.int64(), "lane": pa.int32(), "passage": pa.binary()}))
+_BLOCK = pa.struct({"block": pa.int64(), "lanes": pa.list_(pa.int32()), "passage": pa.binary()})
 
 
 def remove_repeated_passages(
@@ -95,24 +96,26 @@ def _references(
                 end = min(start + block_windows + window - 1, stop)
                 yield request | {"passage": words.passage(start, end)}
 
-    @F.arrow_udf("array<struct<block long, lane int, passage binary>>")
+    @F.arrow_udf("array<struct<block long, lanes array<int>, passage binary>>")
     def cut_blocks(sources: pa.Array, wanted: pa.Array) -> pa.Array:
         texts, blocks = sources.field(text_col), []
         for part in slices(byte_view(texts)[1]):
             words, asked = Words.of(texts[part]), enumerate(wanted[part].tolist())
             blocks += [list(answer(words, row, requests or [])) for row, requests in asked]
-        return pa.array(blocks, _BLOCKS)
+        return pa.array(blocks, pa.list_(_BLOCK))
 
-    dealt = routes.withColumn("lane", lane_of(routes, "doc"))
-    wanted = dealt.groupBy(F.col("source").alias("doc")).agg(
-        F.collect_set(F.struct("block", "lane")).alias("requests")
+    dealt = routes.withColumn("lane", F.pmod(F.hash("doc"), F.lit(LANES)))
+    readers = dealt.groupBy("source", "block").agg(F.collect_set("lane").alias("lanes"))
+    wanted = readers.groupBy(F.col("source").alias("doc")).agg(
+        F.collect_list(F.struct("block", "lanes")).alias("requests")
     )
     # Asking for whole rows lets this join share its shuffle of the texts with the final one.
     source = F.col("row").withField(text_col, plain_text(F.col("row")[text_col]))
-    sent = rows.join(wanted, "doc").select(
+    blocks = rows.join(wanted, "doc").select(
         F.col("doc").alias("source"),
         F.inline(cut_blocks(source, F.when(~F.col("unnamed"), F.col("requests")))),
     )
+    sent = blocks.select("source", "block", "passage", F.explode("lanes").alias("lane"))
     delivered = dealt.join(sent, ["source", "block", "lane"])
     return delivered.groupBy("doc").agg(F.collect_list("passage").alias("passages"))
 
