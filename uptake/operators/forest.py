@@ -119,7 +119,8 @@ def compare_forests(forests: Mapping[str | int, Forest], rows: DataFrame, into:
     """The confusion counts of several forests on the same labelled rows, from one pass."""
     boards = []
     for place, (name, forest) in enumerate(forests.items()):
-        rows = predict(forest, rows).withColumnRenamed("prediction", f"_prediction_{place}")
+        unwanted = {forest.rawPredictionCol: "", forest.probabilityCol: ""}
+        rows = forest.transform(rows, {forest.predictionCol: f"_prediction_{place}", **unwanted})
         counts = confusion_aggregates("label", f"_prediction_{place}")
         boards.append(F.struct(F.lit(name).alias(into), *counts))
     return rows.agg(F.array(*boards).alias("_boards")).select(F.inline("_boards"))
