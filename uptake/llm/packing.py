@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -94,11 +93,13 @@ def pack_pieces(
         (F.col("group") + n_groups * F.coalesce(lane, F.lit(0))).alias("group"),
         "draw",
         "length",
-        "row",
+        "serial",
     )
-    schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    placed = dealt.groupBy("group").applyInArrow(lambda group: _place(group, capacity), schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    # A group holds only lengths, so its size does not depend on what else the rows carry.
+    places = dealt.groupBy("group").applyInArrow(
+        lambda group: _place(group, capacity), "serial long, sequence_id long, offset long"
+    )
+    return stored.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -127,8 +128,8 @@ def _place(group: pa.Table, capacity: int) -> pa.Table:
     sequence_ids, offsets = np.zeros((2, len(lengths)), np.int64)
     sequence_ids[order] = group["group"][0].as_py() << 32 | bins
     offsets[order] = before - before[np.searchsorted(bins, bins)]
-    columns = [group["row"], pa.array(sequence_ids, mask=unfit), pa.array(offsets, mask=unfit)]
-    return pa.table(columns, ["row", "sequence_id", "offset"])
+    columns = [group["serial"], pa.array(sequence_ids, mask=unfit), pa.array(offsets, mask=unfit)]
+    return pa.table(columns, ["serial", "sequence_id", "offset"])
 
 
 def _cut(ids: pa.Array, capacity: int, end_id: int) -> pa.Array:
