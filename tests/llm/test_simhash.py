@@ -1,14 +1,15 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 import xxhash
 
-from tests.helpers import rows_of
+from tests.helpers import executed_plan, rows_of
 from tests.llm.corpus import documents, prose, read_texts, with_clashing_columns, words_of
-from uptake.execution import small_frame
+from uptake.execution import settings, small_frame
 from uptake.llm.components import connected_components
 from uptake.llm.queries import near_duplicates
 from uptake.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
@@ -66,7 +67,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(None, first), (7, first), (3, first.upper()), (3, first.upper()), (3, second)]
     rows += [(None, third), (None, third), (9, None), (8, " ")]
     docs = with_clashing_columns(documents(spark, rows))
-    kept = drop_near_duplicates(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        shuffles = re.findall(r"Exchange hashpartitioning\(key#\d+, \d", executed_plan(kept))
+    assert len(shuffles) == 2, "one shuffle for the leaders and one for the rows"
     assert kept.columns == docs.columns
     expected = [(None, third), (3, first.upper()), (3, second), (8, " ")]
     assert rows_of(kept.select("doc_id", "text", "key")) == [(*row, "key") for row in expected]

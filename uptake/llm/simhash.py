@@ -84,9 +84,11 @@ def drop_near_duplicates(
     It is the row with the smallest id. Null ids come last, and a hash of the text breaks ties.
     """
     keyed = _with_group_leaders(docs, id_col, text_col, shingle_words, max_distance)
-    leaders = keyed.where(F.col("key") == F.col("leader")).select("key").distinct()
-    rows = docs.select(_row_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
-    return leaders.join(rows.dropDuplicates(["key"]), "key").select("row.*")
+    # On a key that is not a struct, dropping repeats and joining share one shuffle of the rows.
+    leaders = keyed.where(F.col("key") == F.col("leader")).select(F.to_json("key").alias("key"))
+    key = F.to_json(_row_key(id_col, text_col)).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    return leaders.distinct().join(rows, "key").select("row.*")
 
 
 def link_fingerprints(
