@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of each column doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, compiling a plan makes a remote call for each class name.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One training job generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _ARCHIVE = "uptake.zip"
 _SHIPPING = Lock()
