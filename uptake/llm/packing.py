@@ -118,7 +118,8 @@ def _place(group: pa.Table, capacity: int) -> pa.Table:
     """Pack one group. Its number is the upper half of its sequence ids."""
     lengths = group["length"].fill_null(0).to_numpy()
     unfit = (lengths < 1) | (lengths > capacity)
-    order = np.lexsort((group["draw"].to_numpy(), -lengths))
+    # The serial settles repeated rows, so a task that is run again gives each the same place.
+    order = np.lexsort((group["serial"].to_numpy(), group["draw"].to_numpy(), -lengths))
     order = order[~unfit[order]]
     bins = pack_bins(lengths[order], capacity)
     by_bin = np.argsort(bins, kind="stable")

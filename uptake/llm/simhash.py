@@ -103,12 +103,14 @@ def link_fingerprints(
     values = cells.groupBy("segment", "value").agg(F.sum(F.size("members")).alias("n"))
     equal = values.where(F.col("n") > 1).select("segment", "value", F.col("value").alias("near"))
     near_cells = cells.toDF("segment", "near", "near_cell", "near_members")
+    # The forest depends on the order of the pairs, and a task that is run again must repeat it.
     cell_pairs = (
         equal.unionByName(_one_bit_apart(values, limits))
         .join(cells, ["segment", "value"])
         .join(near_cells, ["segment", "near"])
         .where((F.col("value") != F.col("near")) | (F.col("cell") <= F.col("near_cell")))
         .repartition("value", "near", "cell", "near_cell")
+        .sortWithinPartitions("value", "near", "cell", "near_cell", "segment")
         .select("members", "near_members")
     )
     return cell_pairs.mapInArrow(partial(_verify, max_distance), "node long, other long")
