@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 
 from tests.helpers import executed_plan, rows_of
 from tests.llm.corpus import documents, read_texts, with_clashing_columns, words_of
-from uptake.execution import settings
+from uptake.execution import cached, settings
 from uptake.llm.factoring import Reference, window_hashes
 from uptake.llm.queries import repeated_passages
 from uptake.llm.substring_dedup import remove_repeated_passages
+from uptake.llm.window_directory import MAX_PAGES, plan_steps, window_pages
 
 
 def windows_of(words, width):
@@ -61,8 +62,10 @@ def test_factors_cover_exactly_the_shared_windows(doc, blocks, width, hashes_col
     assert all(left[1] < right[0] for left, right in zip(spans, spans[1:]))
 
 
-@pytest.mark.parametrize(("window", "block_windows"), [(5, 3), (1, 96)])
-def test_blocks_and_buckets_do_not_change_the_result(spark, window, block_windows):
+@pytest.mark.parametrize(
+    ("window", "block_windows", "max_pages"), [(5, 3, MAX_PAGES), (1, 96, MAX_PAGES), (5, 3, 3)]
+)
+def test_blocks_buckets_and_steps_do_not_change_the_result(spark, window, block_windows, max_pages):
     dice = random.Random(1)
     rows = [(key, " ".join(dice.choices("abcd", k=dice.randrange(40)))) for key in range(80)]
     parsed = remove_repeated_passages(
@@ -70,11 +73,27 @@ def test_blocks_and_buckets_do_not_change_the_result(spark, window, block_window
         window=window,
         block_windows=block_windows,
         bucket_text_bytes=200,
+        max_pages=max_pages,
     )
     texts = rows_of(parsed.select("doc_id", "deduplicated.text"))
     assert [words_of(text) for _, text in texts] == list(kept_words(rows, window))
 
 
+@pytest.mark.parametrize(
+    ("n_buckets", "expected"), [(1, (1, 1)), (4096, (4096, 1)), (4097, (65, 2)), (10**7, (3163, 2))]
+)
+def test_buckets_are_reached_in_the_fewest_steps(n_buckets, expected):
+    assert plan_steps(n_buckets, MAX_PAGES) == expected
+
+
+def test_a_task_writes_the_same_pages_in_whichever_order_its_rows_arrive(spark):
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(0, 9 * cores, 1, cores).selectExpr("id AS doc", "'a b ' || id % 2 AS text")
+    backward = texts.sortWithinPartitions(-texts.doc)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}), cached(backward):
+        assert rows_of(window_pages(backward, 2, 3, 5)) == rows_of(window_pages(texts, 2, 3, 5))
+
+
 def test_odd_rows_keep_their_columns_and_their_white_space(spark):
     cases = [
         (None, "x y z", "x y z"),

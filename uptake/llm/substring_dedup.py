@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from uptake.llm.factoring import Reference, window_hashes
 from uptake.llm.texts import Words, bounds_of, byte_view, plain_text, slices
-from uptake.llm.window_directory import find_routes
+from uptake.llm.window_directory import MAX_PAGES, find_routes
 from uptake.sources.storage import materialize
 
 BLOCK_WINDOWS = 96
@@ -43,13 +43,14 @@ def remove_repeated_passages(
     window: int = 13,
     block_windows: int = BLOCK_WINDOWS,
     bucket_text_bytes: int = BUCKET_TEXT_BYTES,
+    max_pages: int = MAX_PAGES,
 ) -> DataFrame:
     """Add ``output_col``, a struct of the remaining ``text``, ``n_words`` and removed ``spans``.
 
     A word is removed if it lies in ``window`` consecutive words that also stand, in the input, in
     a document with a smaller integer id. Words are split at ASCII white space and compared as they
     are. Spans are ``(start, end)`` in words of the input, end exclusive, and ``n_words`` counts the
-    input. What remains keeps its own white space. The last two parameters only size the work.
+    input. What remains keeps its own white space. The last three parameters only size the work.
 
     A null text stays null and has no words. Texts count whole, however long. Rows with the same
     id, repeated rows among them, take nothing from each other. A row without an id is left as it
@@ -63,7 +64,8 @@ def remove_repeated_passages(
         raise ValueError("window and block_windows must be positive")
     doc = F.col(id_col).cast("long")
     texts = docs.where(doc.isNotNull()).select(doc.alias("doc"), plain_text(text_col).alias("text"))
-    routes = materialize(find_routes(texts, window, block_windows, bucket_text_bytes), "routes")
+    found = find_routes(texts, window, block_windows, bucket_text_bytes, max_pages)
+    routes = materialize(found, "routes")
     # Rows without an id join under a stand-in, so that they do not all meet in one task.
     key = F.coalesce(doc, F.xxhash64(text_col))
     rows = docs.select(key.alias("doc"), doc.isNull().alias("unnamed"), F.struct("*").alias("row"))

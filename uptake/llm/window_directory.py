@@ -1,4 +1,4 @@
-"""For each document, the earliest reference block that holds each of its windows.
+"""For each repeated window of a document, a reference block of an earlier one that holds it.
 
 Block ``b`` of a document holds the windows from ``b * block_windows`` on. Window signatures are
 filed in buckets of bounded size, and a *route* leads from a document to the block of an earlier one
@@ -6,11 +6,14 @@ with the same signature. There is at most one route per window. Each slice of th
 signature once, however many of its documents hold it, so a frequent passage crowds no bucket.
 
 Signatures and routes are far smaller than a Spark row, so they are shuffled in packed *pages*.
+A slice dealt straight into millions of buckets would leave one window on a page. As in a radix
+sort, buckets are therefore reached in steps of at most ``MAX_PAGES`` ways: one step up to 32 GiB of
+text and two up to 128 TiB.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,68 +28,118 @@ from uptake.llm.texts import Words, bounds_of, byte_view, run_starts, slices
 
 # The top bits of a window's hash choose its bucket, and these many low bytes are its signature.
 SIGNATURE_BYTES = 7
+MAX_PAGES = 4096
+# Beyond this many buckets, a task takes several of them in turn.
+MAX_TASKS = 2**16
 
 # Entries and routes are matrices of integers, with one row for each of these fields.
 _ENTRY = ("doc", "block")
 _ROUTE = ("doc", "source", "block")
 
 
-def find_routes(texts: DataFrame, window: int, block_windows: int, bucket_bytes: int) -> DataFrame:
+def find_routes(
+    texts: DataFrame, window: int, block_windows: int, bucket_bytes: int, max_pages: int = MAX_PAGES
+) -> DataFrame:
     """The distinct ``(doc, source, block)`` for ``(doc, text)`` rows without nulls.
 
     A bucket gets the windows of about ``bucket_bytes`` of text.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_buckets = math.ceil(n_bytes / bucket_bytes)
-    window_pages = spread(texts).mapInArrow(
-        partial(_file_windows, window, block_windows, n_buckets),
-        "bucket int, signatures binary, entries binary, routes binary",
+    n_pages, n_steps = plan_steps(math.ceil(n_bytes / bucket_bytes), max_pages)
+    windows = _relayed(window_pages(texts, window, block_windows, n_pages), n_pages, n_steps)
+    buckets = windows.repartitionById(min(n_pages**n_steps, MAX_TASKS), "bucket").groupBy("bucket")
+    routes = buckets.applyInArrow(
+        lambda pages: _route_pages(_read_windows(pages)[2], n_pages), "bucket int, routes binary"
     )
-    buckets = window_pages.repartitionById(n_buckets, "bucket").groupBy("bucket")
-    route_pages = buckets.applyInArrow(
-        lambda pages: _match_windows(pages, n_buckets), "bucket long, routes binary"
+    by_document = _relayed(routes, n_pages, n_steps).groupBy("bucket")
+    return by_document.applyInArrow(_merge_routes, "doc long, source long, block long")
+
+
+def plan_steps(n_buckets: int, max_pages: int) -> tuple[int, int]:
+    """The pages per step, and the fewest steps, in which to reach ``n_buckets`` or a few more."""
+    if max_pages < 2:
+        raise ValueError("max_pages must be 2 or more")
+    n_steps = next(steps for steps in count(1) if max_pages**steps >= n_buckets)
+    return next(pages for pages in count(1) if pages**n_steps >= n_buckets), n_steps
+
+
+def window_pages(texts: DataFrame, window: int, block_windows: int, n_pages: int) -> DataFrame:
+    """Deal the windows of each slice of texts onto pages. Repeats within it are settled at once."""
+
+    def file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(byte_view(batch["text"])[1]):
+                hashes, entries = _windows(batch[part], window, block_windows)
+                earliest, routes = _settle(hashes, entries)
+                hashes, entries = hashes[earliest], entries[:, earliest]
+                if dealt := _by_bucket(hashes, n_pages):
+                    yield from _write_windows(dealt, hashes, entries, routes).to_batches()
+
+    # A task that is run again must cut the same slices, or routes could fall between its attempts.
+    in_order = spread(texts).sortWithinPartitions("doc", "text")
+    schema = "bucket int, signatures binary, entries binary, routes binary"
+    return in_order.mapInArrow(file_windows, schema)
+
+
+def _relayed(pages: DataFrame, n_pages: int, n_steps: int) -> DataFrame:
+    """Take pages through the steps after the first. Lanes cut a bucket that is still too large."""
+    for step in range(1, n_steps):
+        lane = F.pmod(F.xxhash64(*pages.columns), F.lit(n_pages ** (n_steps - step)))
+        lanes = pages.withColumn("lane", lane).groupBy("bucket", "lane")
+        pages = lanes.applyInArrow(_splitter(n_pages, step), pages.schema)
+    return pages
+
+
+def _splitter(n_pages: int, step: int) -> Callable[[pa.Table], pa.Table]:
+    """Merge pages of one bucket, of either kind, and deal them into ``n_pages`` smaller buckets."""
+
+    def split(pages: pa.Table) -> pa.Table:
+        if "signatures" in pages.column_names:
+            signatures, entries, routes = _read_windows(pages)
+            order = np.lexsort((signatures, *entries[::-1]))
+            signatures, entries = signatures[order], entries[:, order]
+            dealt = _by_bucket(mixed(mixed(signatures) + step), n_pages)
+            parts = _write_windows(dealt, signatures, entries, routes)
+        else:
+            parts = _route_pages(_distinct(_unpack(pages["routes"], len(_ROUTE))), n_pages, step)
+        first = pages["bucket"][0].as_py() * n_pages
+        return parts.set_column(0, "bucket", pa.array(first + parts["bucket"].to_numpy()))
+
+    return split
+
+
+def _write_windows(
+    dealt: dict[int, np.ndarray], hashes: np.ndarray, entries: np.ndarray, routes: np.ndarray
+) -> pa.Table:
+    """One page per bucket. The routes found so far ride along, on any page."""
+    low_bytes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SIGNATURE_BYTES]
+    return pa.table(
+        {
+            "bucket": pa.array(list(dealt), pa.int32()),
+            "signatures": [low_bytes[page].tobytes() for page in dealt.values()],
+            "entries": [_pack(entries[:, page]) for page in dealt.values()],
+            "routes": list(map(_pack, np.array_split(routes, len(dealt), axis=1))),
+        }
     )
-    return route_pages.groupBy("bucket").applyInArrow(
-        _merge_routes, "doc long, source long, block long"
-    )
-
 
-def _file_windows(
-    window: int, block_windows: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Write one page per slice of texts and bucket.
 
-    Repeats within the slice are settled at once. Their routes ride along, on any page.
-    """
-    for batch in batches:
-        for part in slices(byte_view(batch["text"])[1]):
-            hashes, entries = _windows(batch[part], window, block_windows)
-            earliest, routes = _settle(hashes, entries)
-            hashes, entries = hashes[earliest], entries[:, earliest]
-            if not (pages := _by_bucket(hashes, n_buckets)):
-                continue
-            low_bytes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SIGNATURE_BYTES]
-            yield pa.record_batch(
-                {
-                    "bucket": pa.array(list(pages), pa.int32()),
-                    "signatures": [low_bytes[page].tobytes() for page in pages.values()],
-                    "entries": [_pack(entries[:, page]) for page in pages.values()],
-                    "routes": list(map(_pack, np.array_split(routes, len(pages), axis=1))),
-                }
-            )
-
-
-def _match_windows(pages: pa.Table, n_buckets: int) -> pa.Table:
-    """Settle one bucket between slices, and deal all its routes out by their document."""
+def _read_windows(pages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Settle pages of one bucket: each signature, its earliest entry, and all routes."""
     entries = _unpack(pages["entries"], len(_ENTRY))
-    signatures = np.zeros((entries.shape[1], 8), np.uint8)
+    padded = np.zeros((entries.shape[1], 8), np.uint8)
     low_bytes = byte_view(pages["signatures"].combine_chunks())[0]
-    signatures[:, :SIGNATURE_BYTES] = low_bytes.reshape(-1, SIGNATURE_BYTES)
-    _, routes = _settle(signatures.view("<u8").ravel(), entries)
-    routes = _distinct(np.hstack([routes, _unpack(pages["routes"], len(_ROUTE))]))
-    dealt = _by_bucket(mixed(routes[0].astype(np.uint64)), n_buckets)
+    padded[:, :SIGNATURE_BYTES] = low_bytes.reshape(-1, SIGNATURE_BYTES)
+    signatures = padded.view("<u8").ravel()
+    earliest, found = _settle(signatures, entries)
+    routes = _distinct(np.hstack([found, _unpack(pages["routes"], len(_ROUTE))]))
+    return signatures[earliest], entries[:, earliest], routes
+
+
+def _route_pages(routes: np.ndarray, n_pages: int, step: int = 0) -> pa.Table:
+    """Deal routes out by their document."""
+    dealt = _by_bucket(mixed(mixed(routes[0].astype(np.uint64)) + step), n_pages)
     packed = pa.array([_pack(routes[:, page]) for page in dealt.values()], pa.binary())
-    return pa.table({"bucket": pa.array(list(dealt), pa.int64()), "routes": packed})
+    return pa.table({"bucket": pa.array(list(dealt), pa.int32()), "routes": packed})
 
 
 def _merge_routes(pages: pa.Table) -> pa.Table:
