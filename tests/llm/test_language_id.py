@@ -78,7 +78,7 @@ def test_odd_rows_ties_and_a_saved_model(spark, tmp_path):
     found = documents(spark, list(enumerate(texts))).select("doc_id", model.predict("text"))
     verdicts = [tuple(row[1]) for row in sorted(found.collect())]
     assert verdicts[:5] == [("und", 0.0)] * 3 + [("c", pytest.approx(1))] * 2
-    assert [score for _, score in verdicts[5:]] == pytest.approx([1 / 3, 1 / 2], abs=0.2)
+    assert [score for _, score in verdicts[5:]] == [0, pytest.approx(1 / 2, abs=0.2)]
 
 
 def test_a_tie_goes_to_the_first_language():

@@ -69,6 +69,13 @@ def test_without_labels_every_text_with_a_letter_stays(spark):
     assert rows_of(kept.select("doc_id")) == [(1,)]
 
 
+def test_an_unknown_script_is_rejected_even_if_one_language_prevails(spark):
+    dice = random.Random(2)
+    rows = [(1, prose(dice, 500), "xx"), (2, prose(dice, 20)), (3, "это совсем другой язык")]
+    kept = STAGES["language_id"](spark, documents(spark, rows), "")
+    assert rows_of(kept.select("doc_id")) == [(1,), (2,)]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     data_dir = write_table(tmp_path, "documents", documents(spark, []).toArrow())
     assert corpus_pipeline.run(spark, data_dir).collect() == []

@@ -44,7 +44,9 @@ class LanguageModel:
         """A struct of the likeliest ``lang`` of a whole text and its posterior ``score``.
 
         A null text, one without a letter, or any text if no language was learned, is ``und`` with
-        score 0. A tie goes to the language that sorts first. The result depends on the text alone.
+        score 0. A text that pieces drawn evenly at random explain better than any language does,
+        such as one in an unknown script, gets the likeliest language with score 0. A tie
+        goes to the language that sorts first. The result depends on the text alone.
         """
 
         @F.arrow_udf("lang string, score double")
@@ -69,11 +71,14 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log probability of each text (row) in each language (column)."""
+        return self._log_likelihoods(texts, self.log_probs)
+
+    def _log_likelihoods(self, texts: pa.Array, log_probs: np.ndarray) -> np.ndarray:
         distinct, codes, per_text = _stretches(texts, _trie(self.vocabulary))
-        scores = np.empty((len(self.languages), len(distinct)))
+        scores = np.empty((log_probs.shape[1], len(distinct)))
         for part in slices(byte_view(distinct)[1], LATTICE_BYTES):
             lattice = Lattice(distinct[part], _trie(self.vocabulary))
-            scores[:, part] = lattice.log_likelihoods(self.log_probs).T
+            scores[:, part] = lattice.log_likelihoods(log_probs).T
         rows = np.repeat(np.arange(len(texts)), per_text)
         return np.column_stack([np.bincount(rows, of[codes], len(texts)) for of in scores])
 
@@ -82,9 +87,13 @@ class LanguageModel:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(False)
         if self.languages and lettered.any():
-            joint = self.log_likelihoods(texts.filter(lettered)) + self.log_priors
+            n_pieces = len(self.log_probs)
+            rivals = np.column_stack([np.full(n_pieces, -np.log(n_pieces)), self.log_probs])
+            likelihoods = self._log_likelihoods(texts.filter(lettered), rivals)
+            joint, is_known = likelihoods[:, 1:] + self.log_priors, likelihoods.argmax(axis=1) > 0
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
             names[lettered] = np.array(self.languages, object)[joint.argmax(axis=1)]
-            scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            scores[lettered] = is_known / odds.sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
 
 
