@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, read_texts, with_clashing_columns
 from tests.llm.test_byte_bpe import TRICKY
 from uptake.execution import small_frame
 from uptake.llm.bin_search import best_fit_decreasing, pack_bins
-from uptake.llm.packing import assemble_sequences, cut_pieces, encoder, pack_pieces
+from uptake.llm.packing import _place, assemble_sequences, cut_pieces, encoder, pack_pieces
 from uptake.llm.queries import PACKING_TOKENIZER, packed_pieces
 from uptake.llm.vocabularies import read_vocabulary, vocabulary_path
 
@@ -84,6 +84,11 @@ def test_groups_do_not_depend_on_the_partitioning(spark):
     count_gapless_sequences([(*row[3:], row[2]) for row in first], 100)
 
 
+def test_repeated_rows_get_the_same_places_in_whichever_order_they_arrive():
+    group = pa.table({"group": [0] * 6, "draw": [7] * 6, "length": [4] * 6, "serial": range(6)})
+    assert rows_of(_place(group, 10)) == rows_of(_place(group[::-1], 10))
+
+
 def test_repeated_keys_are_spread_and_unfit_lengths_left_out(spark):
     rows = [(None, 0, 5)] * 500 + [(1, 0, None), (2, 0, 0), (3, 0, 11)]
     pieces = small_frame(spark, rows, PIECES).selectExpr("*", "1 AS group", "2 AS offset")

@@ -53,6 +53,11 @@ def test_no_link_is_lost_in_a_crowded_segment(spark, distance):
     assert least_reachable(signed, links) == least_reachable(signed, close)
 
 
+def test_cells_are_verified_in_an_order_that_a_retry_repeats(spark):
+    links = link_fingerprints(spark.range(9).toDF("fingerprint"))
+    assert re.search(r"Sort \[value#.*near#.*cell#.*near_cell#", executed_plan(links))
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     chain = random.Random(4).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (7, 7), (50, 50)]
