@@ -99,6 +99,14 @@ def test_passes_over_the_table_including_eager_ones(spark, small_dir, monkeypatc
     assert n_read.value == passes * table.count()
 
 
+def test_a_profile_reads_the_text_of_an_export_once(spark, small_dir, monkeypatch):
+    lines = inputs.export_lines(spark, small_dir, "training")
+    watched, n_read = counting_reads(lines)
+    monkeypatch.setattr(profiles, "export_lines", lambda *_: watched)
+    profiles.profile_training_file(spark, small_dir).collect()
+    assert n_read.value == lines.count()
+
+
 def test_all_candidates_are_validated_in_one_pass(spark):
     rows = spark.range(200).selectExpr("id", "id % 2 AS label", "1D AS weight")
     forest = fit_forest(rows.select("*", model_vector(["id"])), ForestSettings(trees=2))

@@ -20,7 +20,7 @@ from uptake.operators.summary import bin_boundaries, center, describe, quality_r
 from uptake.plans.profile import StoredProfile, profile
 from uptake.queries.inputs import derived_policyholders, export_lines, valid_policyholders
 from uptake.sources.csv_lines import parse_lines
-from uptake.sources.storage import scratch_folder
+from uptake.sources.storage import materialize, scratch_folder
 from uptake.sources.tables import read_table
 
 _WITHIN_REGION = tuple(name for name in FEATURES if name != "region_code")
@@ -41,7 +41,9 @@ def profile_by_region_and_class(spark: SparkSession, data_dir: str) -> DataFrame
 
 def profile_training_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary and correlation matrix of the labelled export, as reported before training."""
-    return profile(parse_lines(export_lines(spark, data_dir, "training"), TRAINING_CSV), LABELLED)
+    rows = parse_lines(export_lines(spark, data_dir, "training"), TRAINING_CSV)
+    # A profile takes two passes, so the integers are stored to parse the text only once.
+    return profile(materialize(rows.select(*LABELLED.columns), "parsed"), LABELLED)
 
 
 def incremental_profile(spark: SparkSession, data_dir: str) -> DataFrame:
