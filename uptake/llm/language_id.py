@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 # With 32,000 pieces, this bounds the model that is fetched and sent to the tasks at 64 MB.
 MAX_LANGUAGES = 250
 LATTICE_BYTES = 2**16
+# The odds against a text being in no learned language. A few rare words do not outweigh them.
+ODDS_AGAINST_UNKNOWN = 1_000
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,8 @@ class LanguageModel:
         """A struct of the likeliest ``lang`` of a whole text and its posterior ``score``.
 
         A null text, one without a letter, or any text if no language was learned, is ``und`` with
-        score 0. A text that pieces drawn evenly at random explain better than any language does,
-        such as one in an unknown script, gets the likeliest language with score 0. A tie
+        score 0. A text that pieces drawn evenly at random explain far better than any language
+        does, such as one in an unknown script, gets the likeliest language with score 0. A tie
         goes to the language that sorts first. The result depends on the text alone.
         """
 
@@ -90,7 +92,8 @@ class LanguageModel:
             n_pieces = len(self.log_probs)
             rivals = np.column_stack([np.full(n_pieces, -np.log(n_pieces)), self.log_probs])
             likelihoods = self._log_likelihoods(texts.filter(lettered), rivals)
-            joint, is_known = likelihoods[:, 1:] + self.log_priors, likelihoods.argmax(axis=1) > 0
+            chance, joint = likelihoods[:, 0], likelihoods[:, 1:] + self.log_priors
+            is_known = chance - likelihoods[:, 1:].max(axis=1) <= np.log(ODDS_AGAINST_UNKNOWN)
             odds = np.exp(joint - joint.max(axis=1, keepdims=True))
             names[lettered] = np.array(self.languages, object)[joint.argmax(axis=1)]
             scores[lettered] = is_known / odds.sum(axis=1)
