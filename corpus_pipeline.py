@@ -28,7 +28,7 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that fit none clearly.
 
-    Null texts, texts without a letter and those that no language explains better than chance go.
+    Null texts, texts without a letter and those in an unknown script go.
     A missing label does not count against a document. If no document has a label, there is nothing
     to judge by and all with a letter stay. Repeated rows share their fate, and a text that ties
     between two languages alone stays.
