@@ -12,7 +12,12 @@ from tests.llm.corpus import documents, prose, read_texts, with_clashing_columns
 from uptake.execution import settings, small_frame
 from uptake.llm.components import connected_components
 from uptake.llm.queries import near_duplicates
-from uptake.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from uptake.llm.simhash import (
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+    paired_cells,
+)
 
 
 def fingerprint(text):
@@ -53,6 +58,16 @@ def test_no_link_is_lost_in_a_crowded_segment(spark, distance):
     assert least_reachable(signed, links) == least_reachable(signed, close)
 
 
+def test_fingerprints_that_share_a_half_are_not_all_compared(spark):
+    n = 2**15
+    crowd = spark.range(n).selectExpr("shiftleft(xxhash64(id), 32) AS fingerprint")
+    cells = paired_cells(crowd, 3, cell_size=32)
+    work = cells.selectExpr("max(size(members))", "sum(size(members) * size(near_members))")
+    largest_cell, comparisons = work.first()
+    assert largest_cell < 64
+    assert comparisons < 0.2 * n * (n - 1) / 2
+
+
 def test_cells_are_verified_in_an_order_that_a_retry_repeats(spark):
     links = link_fingerprints(spark.range(9).toDF("fingerprint"))
     assert re.search(r"Sort \[value#.*near#.*cell#.*near_cell#", executed_plan(links))

@@ -6,8 +6,10 @@ replaced by a wildcard, and an equality join on the variants finds the values th
 apart. The fingerprints behind equal and neighbouring values are then verified bit by bit.
 
 No group overloads a task. Equal fingerprints are one node, and a variant belongs to at most two
-distinct values. The fingerprints of a crowded value are cut into cells of bounded size, which are
-compared two at a time. Verification passes on a spanning forest of its links instead of all pairs.
+distinct values. The fingerprints of a crowded value are cut into *cells* by parities of their other
+bits. Each bit counts toward one parity, so linked fingerprints lie in cells whose numbers differ in
+at most ``d`` bits, and only such cells are compared. Verification passes on a spanning forest of
+its links instead of all pairs.
 """
 
 from collections.abc import Iterator
@@ -95,25 +97,39 @@ def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = 3, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """``(node, other)`` links that connect all values of ``fingerprint`` within the distance."""
+    cell_pairs = paired_cells(fingerprints, max_distance, cell_size)
+    return cell_pairs.mapInArrow(partial(_verify, max_distance), "node long, other long")
+
+
+def paired_cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """``(members, near_members)``: the cells of distinct fingerprints that a link could join.
+
+    A segment value has ``2 ** width`` cells, which hold ``cell_size`` fingerprints or fewer on
+    average. Two neighbouring values are both cut to the greater of their widths.
+    """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
     n_segments = max_distance // 2 + 1
     limits = [BITS * segment // n_segments for segment in range(n_segments + 1)]
-    cells = materialize(_cells(fingerprints, limits, cell_size), "cells")
-    values = cells.groupBy("segment", "value").agg(F.sum(F.size("members")).alias("n"))
-    equal = values.where(F.col("n") > 1).select("segment", "value", F.col("value").alias("near"))
-    near_cells = cells.toDF("segment", "near", "near_cell", "near_members")
+    filed = _by_segment(fingerprints, limits)
+    width = F.greatest(F.ceil(F.log2(F.col("count") / cell_size)), F.lit(0)).cast("int")
+    values = filed.groupBy("segment", "value").count().withColumn("width", width)
+    equal = values.where(F.col("count") > 1).drop("count").withColumn("near", F.col("value"))
+    pairs = materialize(equal.unionByName(_one_bit_apart(values, limits)), "values")
+    cells = materialize(_cells(filed, pairs), "cells")
+    near_cells = cells.toDF("segment", "near", "width", "near_cell", "near_members")
+    spare_bits = max_distance - F.bit_count(F.col("value").bitwiseXOR(F.col("near")))
     # The forest depends on the order of the pairs, and a task that is run again must repeat it.
-    cell_pairs = (
-        equal.unionByName(_one_bit_apart(values, limits))
-        .join(cells, ["segment", "value"])
-        .join(near_cells, ["segment", "near"])
+    return (
+        pairs.withColumn("cell", F.explode(F.expr("sequence(0L, shiftleft(1L, width) - 1)")))
+        .join(cells, ["segment", "value", "width", "cell"])
+        .withColumn("near_cell", F.explode(_cells_within(spare_bits)))
         .where((F.col("value") != F.col("near")) | (F.col("cell") <= F.col("near_cell")))
+        .join(near_cells, ["segment", "near", "width", "near_cell"])
         .repartition("value", "near", "cell", "near_cell")
         .sortWithinPartitions("value", "near", "cell", "near_cell", "segment")
         .select("members", "near_members")
     )
-    return cell_pairs.mapInArrow(partial(_verify, max_distance), "node long, other long")
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -164,32 +180,60 @@ def _fingerprints(texts: pa.Array, width: int) -> np.ndarray:
     return result.view(np.int64)
 
 
-def _cells(fingerprints: DataFrame, limits: list[int], cell_size: int) -> DataFrame:
-    """``(segment, value, cell, members)``: distinct fingerprints by the bits of each segment."""
+def _by_segment(fingerprints: DataFrame, limits: list[int]) -> DataFrame:
+    """``(fingerprint, segment, value)``: distinct fingerprints with the bits of each segment."""
     masks = np.array([2**high - 2**low for low, high in zip(limits, limits[1:])], np.uint64)
     parts = [F.col("fingerprint").bitwiseAND(mask) for mask in masks.view(np.int64).tolist()]
     distinct = fingerprints.select("fingerprint").distinct()
-    filed = distinct.select("fingerprint", F.posexplode(F.array(*parts)).alias("segment", "value"))
-    crowded = filed.groupBy("segment", "value").count().where(F.col("count") > cell_size)
-    n_cells = F.coalesce(F.ceil(F.col("count") / cell_size), F.lit(1))
-    return (
-        look_up(filed, crowded, ["segment", "value"], ["fingerprint"])
-        .groupBy("segment", "value", F.pmod(F.xxhash64("fingerprint"), n_cells).alias("cell"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    return distinct.select("fingerprint", F.posexplode(F.array(*parts)).alias("segment", "value"))
 
 
 def _one_bit_apart(values: DataFrame, limits: list[int]) -> DataFrame:
-    """``(segment, value, near)`` for the segment values that share a one-wildcard variant."""
+    """``(segment, value, near, width)`` for segment values that share a one-wildcard variant."""
     segment, edges = F.col("segment"), F.lit(limits)
     wildcards = F.explode(F.sequence(edges[segment], edges[segment + 1] - 1)).alias("wildcard")
-    variants = values.select("segment", "value", wildcards).withColumn(
+    variants = values.select("segment", "value", "width", wildcards).withColumn(
         "variant", F.expr("value & ~shiftleft(1L, wildcard)")
     )
     hides_zero = F.col("variant") == F.col("value")
-    ones = variants.where(~hides_zero).select("wildcard", "variant", F.col("value").alias("near"))
+    ones = variants.where(~hides_zero).select(
+        "wildcard", "variant", F.col("value").alias("near"), F.col("width").alias("near_width")
+    )
+    width = F.greatest("width", "near_width").alias("width")
     matches = variants.where(hides_zero).join(ones, ["wildcard", "variant"])
-    return matches.select("segment", "value", "near")
+    return matches.select("segment", "value", "near", width)
+
+
+def _cells(filed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(segment, value, width, cell, members)`` for each width at which a value is paired.
+
+    The number of a cell is the exclusive or of the bits outside the segment, ``width`` at a time.
+    """
+    sides = pairs.select("segment", "width", F.explode(F.array("value", "near")).alias("value"))
+    wanted = sides.groupBy("segment", "value").agg(F.collect_set("width").alias("widths"))
+    parities = F.expr(
+        "aggregate(sequence(0, 63, width), 0L, (bits, at) -> bits ^ ((fingerprint ^ value) >>> at))"
+        " & (shiftleft(1L, width) - 1)"
+    )
+    cell = F.when(F.col("width") > 0, parities).otherwise(0).alias("cell")
+    return (
+        look_up(filed, wanted, ["segment", "value"], ["fingerprint"])
+        .withColumn("width", F.explode("widths"))
+        .groupBy("segment", "value", "width", cell)
+        .agg(F.collect_list("fingerprint").alias("members"))
+    )
+
+
+def _cells_within(distance: Column) -> Column:
+    """The numbers of ``width`` bits that differ from ``cell`` in at most ``distance`` bits."""
+    flips = F.expr("transform(sequence(0, width - 1), bit -> shiftleft(1L, bit))")
+
+    def widen(reached: Column, _: Column) -> Column:
+        beside = F.transform(reached, lambda cell: F.transform(flips, lambda f: cell.bitwiseXOR(f)))
+        return F.array_union(reached, F.flatten(beside))
+
+    steps = F.array_repeat(F.lit(0), F.least(distance, F.col("width")))
+    return F.aggregate(steps, F.array("cell"), widen)
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
