@@ -37,7 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs, vocabulary_path(LANGUAGE_PIECES))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return spread(docs).where(model.predict("text")["score"] >= MIN_LANGUAGE_SCORE)
+    is_clear = model.predict("text")["score"] >= MIN_LANGUAGE_SCORE
+    return spread(docs).withColumn("text", _only_if(is_clear, "text"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +59,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ship_library(spark)
     parsed = remove_repeated_passages(docs, output_col="text", window=13)
     emptied = (F.size("text.spans") > 0) & (F.col("text.text") == "")
-    # Unlike a filter, a generator is not pushed below the parse, which would then run twice.
-    kept = F.explode(F.when(~emptied, F.array("text.text")))
-    return _with_text(parsed, kept)
+    return _with_text(parsed, _only_if(~emptied, "text.text"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -96,6 +95,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _only_if(condition: Column, column: str) -> Column:
+    """The column, in those rows alone that meet the condition.
+
+    Unlike a filter, a generator is not pushed down the plan, where a costly condition would run
+    twice or before the rows are spread.
+    """
+    return F.explode(F.when(condition, F.array(column)))
+
+
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the text, and keep its length up to date."""
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))

@@ -7,9 +7,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.helpers import rows_of
+from tests.helpers import executed_plan, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns, write_table
-from uptake.llm.queries import PACKING_TOKENIZER
+from uptake.llm.queries import PACKING_TOKENIZER, read_corpus
 from uptake.llm.vocabularies import vocabulary_path
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -76,6 +76,11 @@ def test_an_unknown_script_is_rejected_even_if_one_language_prevails(spark):
     assert rows_of(kept.select("doc_id")) == [(1,), (2,)]
 
 
+def test_the_texts_of_one_file_are_scored_after_they_are_spread(spark, small_dir):
+    kept = STAGES["language_id"](spark, read_corpus(spark, small_dir), small_dir)
+    assert "ArrowEvalPython" in executed_plan(kept).partition("Exchange")[0]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     data_dir = write_table(tmp_path, "documents", documents(spark, []).toArrow())
     assert corpus_pipeline.run(spark, data_dir).collect() == []
