@@ -73,6 +73,15 @@ def test_constant_nodes_go_and_varying_slots_stay(layout, n_pages):
     assert main_texts(pages) == list(texts)
 
 
+@pytest.mark.parametrize("notice", ["<p>Tell your friends.</p>", "<div>We store crumbs.</div>"])
+def test_template_goes_from_a_full_cohort_whose_headings_have_their_own_ids(notice):
+    layout = BARE_LAYOUTS[0].replace("<p>Tell your friends.</p>", notice)
+    pages, texts = zip(*site(layout, 64, random.Random(5)))
+    slugs = ["-".join(text.split()[:5]) for text in texts]
+    pages = [page.replace("<h1>", f"<h1 id={slug}>") for page, slug in zip(pages, slugs)]
+    assert main_texts(pages) == list(texts)
+
+
 @pytest.mark.parametrize("layout", MARKED_LAYOUTS)
 def test_a_page_alone_is_read_by_its_markup(layout):
     [(page, text)] = site(layout, 1, random.Random(2))
@@ -133,6 +142,13 @@ def test_matchings_are_as_large_as_the_recursive_definition_says(left, right):
     assert match(as_slot("r", left), as_shape("r", right))[0] == 1 + largest(left, right)
 
 
+def test_siblings_are_paired_at_any_distance():
+    labels = [str(number) for number in range(300)]
+    slot = Slot("r", [Slot(label) for label in labels])
+    shape = Shape("r", [], [Shape(label, [], []) for label in labels[100:] + labels[:100]])
+    assert match(slot, shape) == (201, {place: (place + 100, {}) for place in range(200)})
+
+
 def test_hosts_cohorts_and_odd_rows(spark):
     dice = random.Random(4)
     cases = [

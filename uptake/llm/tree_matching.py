@@ -4,16 +4,19 @@ Simple tree matching (Yang, 1991) pairs the most nodes of two trees that it can
 their order or level. Each page is matched against the wrapper so far, and nodes without a partner
 are inserted, as in the partial tree alignment of Zhai and Liu (2005). Neighbouring siblings with
 one label, such as the paragraphs of an article, are a repetition and fill the same slot.
+
+The matching is exact. Pages of one structure take linear time; where two rows of siblings differ,
+the time grows with the product of their lengths.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from uptake.llm.dom import Node
+import numpy as np
 
-# Siblings are paired within this distance, so the time is linear in the length of a page.
-REACH = 24
+from uptake.llm.dom import Node
 
 
 @dataclass(slots=True, eq=False)
@@ -65,21 +68,119 @@ def match(slot: Slot, shape: Shape) -> tuple[int, dict]:
 
     It maps the place of a child of ``shape`` to that of its partner and the matching below them.
     """
-    # best[i, j] is the size for the first i slots and j shapes, with its pairs as a linked list.
-    best, nothing = {}, (0, None)
-    for i, ours in enumerate(slot.children[: len(shape.children) + REACH], 1):
-        for j in range(max(1, i - REACH), min(len(shape.children), i + REACH) + 1):
-            above, left = best.get((i - 1, j), nothing), best.get((i, j - 1), nothing)
-            choice = above if above[0] >= left[0] else left
-            if ours.label == shape.children[j - 1].label:
-                size, below = match(ours, shape.children[j - 1])
-                before, earlier = best.get((i - 1, j - 1), nothing)
-                if before + size > choice[0]:
-                    choice = (before + size, (j - 1, i - 1, below, earlier))
-            best[i, j] = choice
-    size, chain = next(reversed(best.values()), nothing)
-    pairs = {}
-    while chain:
-        place, at, below, chain = chain
-        pairs[place] = (at, below)
-    return size + 1, pairs
+    # A label that the other tree lacks, such as that of a heading with its own id, has no partner.
+    slots = _top_down(slot, {part.label for part in _top_down(shape)})
+    forms = _forms(slots + _top_down(shape, {part.label for part in slots}))
+    sizes = _Sizes(forms[slot], forms[shape])
+    paired = [(slot, shape, matching := {})]
+    for ours, theirs, pairs in paired:
+        ats = [at for at, child in enumerate(ours.children) if child in forms]
+        places = [place for place, child in enumerate(theirs.children) if child in forms]
+        for i, j in sizes.pairs(forms[ours].children, forms[theirs].children):
+            pairs[places[j]] = (ats[i], below := {})
+            paired.append((ours.children[ats[i]], theirs.children[places[j]], below))
+    return len(paired), matching
+
+
+@dataclass(slots=True, eq=False)
+class _Form:
+    """The structure of a subtree. Equal subtrees share one form, so they are compared only once."""
+
+    label: str
+    children: tuple["_Form", ...]
+    size: int
+
+
+_Row = tuple[_Form, ...]
+
+
+def _top_down(root: Slot | Shape, labels: set[str] | None = None) -> list[Slot | Shape]:
+    """The parts of a tree, parents first; with ``labels``, those reached through them alone."""
+    parts = [root]
+    for part in parts:
+        parts += [child for child in part.children if labels is None or child.label in labels]
+    return parts
+
+
+def _forms(parts: list[Slot | Shape]) -> dict[Slot | Shape, _Form]:
+    """The form of each part, without the children that are not listed after it."""
+    forms, distinct = {}, {}
+    for part in reversed(parts):
+        below = tuple([forms[child] for child in part.children if child in forms])
+        if (key := (part.label, below)) not in distinct:
+            distinct[key] = _Form(*key, 1 + sum([form.size for form in below]))
+        forms[part] = distinct[key]
+    return forms
+
+
+def _by_label(forms: Iterable[_Form]) -> dict[str, list[_Form]]:
+    groups = defaultdict(list)
+    for form in dict.fromkeys(forms):
+        groups[form.label].append(form)
+    return groups
+
+
+class _Sizes:
+    """The size of the largest matching of two forms, and of each pair below that it depends on."""
+
+    def __init__(self, ours: _Form, theirs: _Form) -> None:
+        self._known = {}
+        waiting = [(ours, theirs)]
+        while waiting:
+            if waiting[-1] in self._known:
+                waiting.pop()
+            else:
+                waiting += self._measure(*waiting[-1])
+
+    def pairs(self, ours: _Row, theirs: _Row) -> Iterator[tuple[int, int]]:
+        """The places that a largest matching pairs in two rows of siblings, early ones preferred.
+
+        The rows are halved as by Hirschberg (1975), so no table of all pairs of places is held.
+        """
+        waiting = [(0, len(ours), 0, len(theirs))]
+        while waiting:
+            i, i_end, j, j_end = waiting.pop()
+            while i < i_end and j < j_end and ours[i] is theirs[j]:
+                yield i, j
+                i, j = i + 1, j + 1
+            if i == i_end or j == j_end:
+                continue
+            half = (j + j_end + 1) // 2
+            front = self._by_prefix(ours[i:i_end], theirs[j:half])
+            if half < j_end:
+                total = front + self._by_prefix(ours[i:i_end][::-1], theirs[half:j_end][::-1])[::-1]
+                cut = i + int(np.where(total == total.max(), front, -1).argmax())
+                waiting += [(cut, i_end, half, j_end), (i, cut, j, half)]
+            elif front[-1]:
+                yield i + int(front.argmax()) - 1, j
+
+    def _measure(self, a: _Form, b: _Form) -> list[tuple[_Form, _Form]]:
+        """Record the size for two forms, or name the pairs that have to be measured first."""
+        # Equal siblings at the head of both rows can find no better partners than each other.
+        same, size = 0, 1
+        for ours, theirs in zip(a.children, b.children):
+            if ours is not theirs:
+                break
+            same, size = same + 1, size + ours.size
+        if (ours := a.children[same:]) and (theirs := b.children[same:]):
+            partners = _by_label(ours)
+            needed = ((partner, form) for form in set(theirs) for partner in partners[form.label])
+            if missing := [pair for pair in needed if pair not in self._known]:
+                return missing
+            size += int(self._by_prefix(ours, theirs)[-1])
+        self._known[a, b] = size
+        return []
+
+    def _by_prefix(self, ours: _Row, theirs: _Row) -> np.ndarray:
+        """The size of the largest matching of ``theirs`` with each prefix of ``ours``."""
+        numbers = {}
+        numbered = np.array([numbers.setdefault(form, len(numbers)) for form in ours])
+        partners, best = _by_label(numbers), np.zeros(len(ours) + 1, np.int64)
+        for form in theirs:
+            if form.label in partners:
+                gains = np.zeros(len(numbers), np.int64)
+                for partner in partners[form.label]:
+                    gains[numbers[partner]] = self._known[partner, form]
+                paired = best[:-1] + gains[numbered]
+                np.maximum.accumulate(np.maximum(best[1:], paired), out=best[1:])
+        return best
