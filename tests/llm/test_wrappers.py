@@ -82,6 +82,30 @@ def test_template_goes_from_a_full_cohort_whose_headings_have_their_own_ids(noti
     assert main_texts(pages) == list(texts)
 
 
+@pytest.mark.parametrize("n_pages", [4, 30])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        BARE_LAYOUTS[2].replace("h1", "h2"),
+        BARE_LAYOUTS[2].replace("<h1>{title}</h1>", "<div class=lead><p>{title}</p></div>"),
+        "<div class=lead><p>{title}</div><div class=m><div class=u>{body}</div>"
+        "<div class=z>{rotating}</div></div><div class=k><ul><li><a href=/1>{link}</a></ul></div>",
+    ],
+)
+def test_a_wrapped_lead_or_headline_stays_with_its_article(layout, n_pages):
+    pages, texts = zip(*site(layout, n_pages, random.Random(6)))
+    assert main_texts(pages) == list(texts)
+
+
+def test_wrapped_paragraphs_around_the_body_keep_their_order():
+    body = prose(random.Random(7), 200)
+    page = (
+        "<div class=s><h2>a</h2></div><div class=t>b</div><div class=m><div class=u><p>c</div>"
+        f"<div class=v><p>{body}</div><div class=w><p>d</div></div><div class=x><p>e</div>"
+    )
+    assert main_texts([page]) == [f"a b c {body} d e"]
+
+
 @pytest.mark.parametrize("layout", MARKED_LAYOUTS)
 def test_a_page_alone_is_read_by_its_markup(layout):
     [(page, text)] = site(layout, 1, random.Random(2))

@@ -2,13 +2,15 @@
 
 The pages of a host are dealt into cohorts of bounded size, and the trees of each cohort are aligned
 into one wrapper (see ``tree_matching``). Text that stays constant in its slot is template. The
-slots whose text varies hold content, and the part of the page where most of that text stands is the
-article, unless the page marks one. Adverts and reader comments vary too, so blocks that are marked
-as such are left out first. Every page is aligned, and a host of any size only makes more cohorts.
+slots whose text varies hold content. Unless the page marks its article, that is the part where most
+of this text stands, with the varying paragraphs and headings around it. Adverts and reader comments
+vary too, so blocks that are marked as such are left out first. Every page is aligned, and a host of
+any size only makes more cohorts.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -106,7 +108,7 @@ class _Wrapper:
     def read(self, tree: Node) -> str:
         """The main text of one of the trees."""
         marked = self._marked[tree]
-        regions = marked or [self._narrow(tree)]
+        regions = marked or self._narrow(tree)
         return " ".join(text for part in regions for text in self._content(part, bool(marked)))
 
     def _weigh(self, node: Node) -> int:
@@ -119,17 +121,46 @@ class _Wrapper:
         self._varying[slot] += total
         return total
 
-    def _narrow(self, node: Node) -> Node:
-        """Follow the varying text down, for as long as no varying prose is left behind."""
+    def _narrow(self, node: Node) -> list[Node]:
+        """The parts of an unmarked article, in page order.
+
+        The varying text is followed down. Siblings with varying prose at any depth are taken along,
+        and so is what stands between them and the dominant block.
+        """
+        before, after = [], []
+        while dominant := self._dominant_child(node):
+            siblings, at = node.children, node.children.index(dominant)
+            kept = [i for i, c in enumerate(siblings) if i == at or self._has_varying_prose(c)]
+            before.append(replace(node, children=siblings[kept[0] : at]))
+            after.append(replace(node, children=siblings[at + 1 : kept[-1] + 1]))
+            node = dominant
+        return [*before, node, *reversed(after)]
+
+    def _dominant_child(self, node: Node) -> Node | None:
+        """The child with most of the varying text, unless the node itself is the article."""
         varying = [c for c in node.children if not c.is_furniture and self._varying[self._slots[c]]]
         least = DOMINANT_SHARE * self._varying[self._slots[node]]
         dominant = [child for child in varying if self._varying[self._slots[child]] >= least]
         if len(dominant) != 1 or any(child.tag in _PROSE for child in varying):
-            return node
+            return None
         beside = (inner for child in varying if child is not dominant[0] for inner in child.walk())
         if any(inner.tag == "h1" and self._varying[self._slots[inner]] for inner in beside):
-            return node
-        return self._narrow(dominant[0])
+            return None
+        return dominant[0]
+
+    def _has_varying_prose(self, block: Node) -> bool:
+        """Whether a paragraph, heading or list in a block varies outside links and menus."""
+        waiting = [(block, False)]
+        while waiting:
+            node, in_prose = waiting.pop()
+            if in_prose and len(node.text) > node.link_chars:
+                slot = self._slots[node]
+                # Near copies do not vote, so a text that only they show has no count.
+                if self._varying[slot] or not slot.texts[node.text]:
+                    return True
+            elif not node.is_furniture and not _is_menu(node):
+                waiting += [(child, in_prose or node.tag in _PROSE) for child in node.children]
+        return False
 
     def _content(self, node: Node, marked: bool) -> Iterator[str]:
         """The texts below a node that are neither furniture, template nor an unmarked menu."""
