@@ -141,6 +141,21 @@ def test_broken_deep_and_long_pages(page, text):
     assert main_texts([page, f"{page} "]) == [text, text]
 
 
+@pytest.mark.parametrize("depth", [0, 100, 5_000])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{down}<nav>menu</nav><div>teaser</div><article><p>a</p><div class=ad>buy</div><p>b"
+        "</article><div class=comments>first</div><footer>end</footer>",
+        "<div class=comments>{down}first{up}second</div><p>a b",
+        "<article><p>a</p><div><span hidden><div>{bold}</div>unseen</span>b</div></article>",
+    ],
+)
+def test_marks_and_end_tags_count_at_any_depth(layout, depth):
+    page = layout.format(down="<div>" * depth, up="</div>" * depth, bold="<b>" * depth)
+    assert main_texts([page, f"<div>{page}"]) == ["a b", "a b"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS))))
 def test_any_markup_gives_a_text(pages):

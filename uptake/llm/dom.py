@@ -1,13 +1,12 @@
 """A web page as a tree of its blocks. Inline markup dissolves into the text of its block."""
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
 
-# Elements below this depth keep their text, but get no nodes of their own.
-MAX_DEPTH = 100
 TEXT = "#text"
 
 # HTML elements, by the way they are shown and closed.
@@ -59,7 +58,10 @@ class Node:
     """The tag with its first class or its id, without digits. Only equal labels are aligned."""
     children: list["Node"] = field(default_factory=list)
     text: str = ""
+    chars: int = 0
+    """The length of the text in and below this node, without the furniture below it."""
     link_chars: int = 0
+    """How much of that text stands in links."""
     is_article: bool = False
     is_furniture: bool = False
 
@@ -87,31 +89,37 @@ class _TreeBuilder(HTMLParser):
         self._open = [Node("html", "html")]
         self._parts, self._link_chars, self._in_link = [], 0, False
         self._skipped_tags = []
+        # These spare each tag a search through all that are open, however deep the page is.
+        self._depths, self._n_skipped, self._n_articles = defaultdict(list), Counter(), 0
+        self._page_wrappers = set()
 
     def finish(self) -> Node:
         self.close()
         self._close_from(1)
+        _add_up(self._open[0])
         return self._open[0]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self._skipped_tags:
-            self._skipped_tags += [] if tag in _VOID else [tag]
+            self._skip(tag)
         elif tag in _BLOCKS:
             self._start_block(tag, dict(attrs))
         elif tag in _VOID:
             self._parts += [" "] if tag in ("br", "hr") else []
         elif tag in _UNREAD or (tag not in ("html", "body") and _is_inline_furniture(dict(attrs))):
-            self._skipped_tags = [tag]
+            self._skip(tag)
         elif tag == "a":
             self._in_link = True
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self._skipped_tags[-MAX_DEPTH:] or self._skipped_tags[:1] == [tag]:
-            while self._skipped_tags.pop() != tag:
-                pass
+        if self._skipped_tags and self._n_skipped[tag]:
+            while (inner := self._skipped_tags.pop()) != tag:
+                self._n_skipped[inner] -= 1
+            self._n_skipped[tag] -= 1
         elif tag in _BLOCKS:
             if depth := self._depth_of({tag}, set()):
-                self._skipped_tags = []
+                self._skipped_tags.clear()
+                self._n_skipped.clear()
             self._close_from(depth or len(self._open))
         elif tag == "a":
             self._in_link = False
@@ -121,52 +129,70 @@ class _TreeBuilder(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
 
+    def _skip(self, tag: str) -> None:
+        if tag not in _VOID:
+            self._skipped_tags.append(tag)
+            self._n_skipped[tag] += 1
+
     def _start_block(self, tag: str, attrs: dict) -> None:
         implied = tag in _IMPLIED_ENDS and self._depth_of(*_IMPLIED_ENDS[tag])
         self._close_from(implied or len(self._open) - (self._open[-1].tag == "p"))
-        if len(self._open) < MAX_DEPTH:
-            label, named = _read_names(tag, attrs.get("class") or "", attrs.get("id") or "")
-            role = attrs.get("role")
-            node = Node(tag, label, is_article=tag in ("article", "main") or role == "main")
-            node.is_furniture = (
-                named
-                or tag in _FURNITURE_TAGS
-                or tag == "form"
-                or (tag == "header" and not any(outer.is_article for outer in self._open))
-                or role in _FURNITURE_ROLES
-                or _is_hidden(attrs)
-            )
-            self._open[-1].children.append(node)
-            self._open.append(node)
+        label, named = _read_names(tag, attrs.get("class") or "", attrs.get("id") or "")
+        role = attrs.get("role")
+        node = Node(tag, label, is_article=tag in ("article", "main") or role == "main")
+        node.is_furniture = (
+            named
+            or tag in _FURNITURE_TAGS
+            or tag == "form"
+            or (tag == "header" and not self._n_articles)
+            or role in _FURNITURE_ROLES
+            or _is_hidden(attrs)
+        )
+        self._depths[tag].append(len(self._open))
+        self._n_articles += node.is_article
+        self._open[-1].children.append(node)
+        self._open.append(node)
 
     def _depth_of(self, tags: set[str], barriers: set[str]) -> int:
         """The depth of the innermost open element among ``tags``; 0 if there is none in reach."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in barriers:
-                break
-        return 0
+        depth = max([0] + [depths[-1] for tag in tags | barriers if (depths := self._depths[tag])])
+        return depth if self._open[depth].tag in tags else 0
 
     def _close_from(self, depth: int) -> None:
         """End the current stretch of text, and the open elements from ``depth`` inward."""
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self._open[-1].children.append(Node(TEXT, TEXT, text=text, link_chars=self._link_chars))
+            stretch = Node(TEXT, TEXT, text=text, chars=len(text), link_chars=self._link_chars)
+            self._open[-1].children.append(stretch)
         self._parts, self._link_chars = [], 0
         while len(self._open) > depth:
             node, self._in_link = self._open.pop(), False
-            if node.is_furniture and _wraps_page(node):
+            self._depths[node.tag].pop()
+            self._n_articles -= node.is_article
+            if node.is_furniture and _wraps_page(node, self._page_wrappers):
                 node.is_furniture = False
+                self._page_wrappers.add(node)
             # A header that opens the paragraphs of an inner block holds the article's headline.
             if [child.tag for child in node.children[:2]] == ["header", "p"]:
                 node.children[0].is_furniture &= node.children[0].label != "header"
+            _add_up(node)
+
+
+def _add_up(node: Node) -> None:
+    for child in node.children:
+        if not child.is_furniture:
+            node.chars += child.chars
+            node.link_chars += child.link_chars
 
 
-def _wraps_page(node: Node) -> bool:
+def _wraps_page(node: Node, known_wrappers: set[Node]) -> bool:
     """Whether a form or a misleadingly named block holds the page's own article."""
     if node.tag in _FURNITURE_TAGS or node.tag == "header":
         return False
-    tags = [inner.tag for inner in node.walk()]
+    tags = []
+    for inner in node.walk():
+        if inner in known_wrappers:
+            return True
+        tags.append(inner.tag)
     return "main" in tags or ("h1" in tags and ("article" in tags or tags.count("p") > 1))
 
 

@@ -30,9 +30,13 @@ class Shape:
     @classmethod
     def of(cls, nodes: list[Node]) -> "Shape":
         """Fold the repetitions below sibling nodes of one label."""
-        below = [child for node in nodes if not node.is_furniture for child in node.children]
-        runs = groupby(below, key=lambda child: child.label)
-        return cls(nodes[0].label, nodes, [cls.of(list(run)) for _, run in runs])
+        shapes = [cls(nodes[0].label, nodes, [])]
+        for shape in shapes:
+            below = [c for node in shape.nodes if not node.is_furniture for c in node.children]
+            runs = groupby(below, key=lambda child: child.label)
+            shape.children = [cls(label, list(run), []) for label, run in runs]
+            shapes += shape.children
+        return shapes[0]
 
 
 @dataclass(slots=True, eq=False)
@@ -46,12 +50,15 @@ class Slot:
     def align(self, page: Node) -> dict[Node, "Slot"]:
         """Merge a page into the wrapper, and give the slot of each of its nodes."""
         slots, shape = {}, Shape.of([page])
-        self._merge(shape, match(self, shape)[1], slots)
+        placed = [(self, shape, match(self, shape)[1])]
+        for slot, shape, pairs in placed:
+            slots.update(dict.fromkeys(shape.nodes, slot))
+            placed += slot._merge(shape, pairs)
         return slots
 
-    def _merge(self, shape: Shape, pairs: dict, slots: dict[Node, "Slot"]) -> None:
-        slots.update(dict.fromkeys(shape.nodes, self))
-        merged, done = [], 0
+    def _merge(self, shape: Shape, pairs: dict) -> list[tuple["Slot", Shape, dict]]:
+        """Give each child of a shape its partner or a new slot, with the matching below them."""
+        placed, merged, done = [], [], 0
         for place, child in enumerate(shape.children):
             at, below = pairs.get(place, (None, {}))
             if at is None:
@@ -59,8 +66,9 @@ class Slot:
             else:
                 merged += self.children[done : at + 1]
                 done = at + 1
-            merged[-1]._merge(child, below, slots)
+            placed.append((merged[-1], child, below))
         self.children = merged + self.children[done:]
+        return placed
 
 
 def match(slot: Slot, shape: Shape) -> tuple[int, dict]:

@@ -111,15 +111,14 @@ class _Wrapper:
         regions = marked or self._narrow(tree)
         return " ".join(text for part in regions for text in self._content(part, bool(marked)))
 
-    def _weigh(self, node: Node) -> int:
+    def _weigh(self, tree: Node) -> None:
         """Add to each slot the characters, outside links, that no other page shows in it."""
-        if node.is_furniture:
-            return 0
-        slot = self._slots[node]
-        own = max(0, len(node.text) - node.link_chars) if slot.texts[node.text] == 1 else 0
-        total = own + sum(map(self._weigh, node.children))
-        self._varying[slot] += total
-        return total
+        totals = {}
+        for node in reversed(list(tree.walk())):
+            slot = self._slots[node]
+            own = max(0, node.chars - node.link_chars) if slot.texts.get(node.text) == 1 else 0
+            totals[node] = own + sum([totals[c] for c in node.children if not c.is_furniture])
+            self._varying[slot] += totals[node]
 
     def _narrow(self, node: Node) -> list[Node]:
         """The parts of an unmarked article, in page order.
@@ -164,12 +163,14 @@ class _Wrapper:
 
     def _content(self, node: Node, marked: bool) -> Iterator[str]:
         """The texts below a node that are neither furniture, template nor an unmarked menu."""
-        for child in node.children:
+        waiting = [(node, child) for child in reversed(node.children)]
+        while waiting:
+            parent, child = waiting.pop()
             if child.is_furniture or (not marked and _is_menu(child)):
                 continue
             if not child.text:
-                yield from self._content(child, marked)
-            elif not self._is_constant(child, marked and node.label in _PROSE):
+                waiting += [(child, inner) for inner in reversed(child.children)]
+            elif not self._is_constant(child, marked and parent.label in _PROSE):
                 yield child.text
 
     def _is_constant(self, node: Node, in_prose: bool) -> bool:
@@ -200,7 +201,7 @@ def _different_articles(marked: dict[Node, list[Node]]) -> list[Node]:
 def _marked_articles(tree: Node) -> list[Node]:
     """The largest block that the page calls its article or main part, and its siblings in kind."""
     sized = [
-        (sum(len(n.text) - n.link_chars for n in child.walk()), child, parent)
+        (child.chars - child.link_chars, child, parent)
         for parent in tree.walk()
         for child in parent.children
         if child.is_article and not child.is_furniture
@@ -219,5 +220,4 @@ def _marked_articles(tree: Node) -> list[Node]:
 def _is_menu(node: Node) -> bool:
     if node.tag in HEADINGS or node.tag in (TEXT, "p"):
         return False
-    inner = list(node.walk())
-    return sum(n.link_chars for n in inner) > MENU_LINK_SHARE * sum(len(n.text) for n in inner)
+    return node.link_chars > MENU_LINK_SHARE * node.chars
