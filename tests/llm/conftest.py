@@ -1,4 +1,4 @@
-"""The folders of documents that the tests of the corpus operators share."""
+"""The folders of documents, and a record of plans, that the tests of the corpus operators share."""
 
 import pytest
 
@@ -14,3 +14,17 @@ def odd_corpus_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "odd_corpus_dir"])
 def corpus_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of each table that is written during the test."""
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+
+    def write(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(write))
+    return plans

@@ -73,6 +73,12 @@ def test_cells_are_verified_in_an_order_that_a_retry_repeats(spark):
     assert re.search(r"Sort \[value#.*near#.*cell#.*near_cell#", executed_plan(links))
 
 
+def test_grouping_broadcasts_no_table(spark, odd_corpus_dir, written_plans):
+    last = executed_plan(near_duplicates(spark, odd_corpus_dir))
+    assert any("wildcard" in plan for plan in written_plans)
+    assert not any("BroadcastExchange" in plan for plan in [*written_plans, last])
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     chain = random.Random(4).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (7, 7), (50, 50)]

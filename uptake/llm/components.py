@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from uptake.llm.joins import lane_of
+from uptake.llm.joins import lane_of, merge_join
 from uptake.sources.storage import materialize
 
 
@@ -52,7 +52,7 @@ def _with_least(edges: DataFrame) -> DataFrame:
         F.min("other").alias("least"), F.collect_set("lane").alias("lanes")
     )
     answers = least.select("node", "least", F.explode("lanes").alias("lane"))
-    return dealt.join(answers, ["node", "lane"])
+    return merge_join(dealt, answers, ["node", "lane"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join for keys of which one may hold a large share of all rows."""
+"""Joins for tables that grow with the corpus, in which one key may hold many of the rows."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,17 @@ def lane_of(rows: DataFrame, *columns: str | Column) -> Column:
     return F.pmod(F.hash(*columns), F.lit(lanes))
 
 
+def merge_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by sorting both sides on the executors, so that neither is gathered in one place.
+
+    Spark judges a side by its compressed files and takes no account of exploded arrays. Left to
+    itself, it broadcasts tables that are many times as large as it expects.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -25,5 +36,5 @@ def look_up(
     to the lanes that ask for it, so rare keys cost no copies and no threshold has to be chosen.
     """
     dealt = rows.withColumn("lane", lane_of(rows, *spread_by))
-    answers = dealt.select(*keys, "lane").distinct().join(table, list(keys))
-    return dealt.join(answers, [*keys, "lane"], "left").drop("lane")
+    answers = merge_join(dealt.select(*keys, "lane").distinct(), table, keys)
+    return merge_join(dealt, answers, [*keys, "lane"], "left").drop("lane")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from uptake.execution import spread
 from uptake.llm.components import connected_components, spanning_stars
-from uptake.llm.joins import lane_of, look_up
+from uptake.llm.joins import lane_of, look_up, merge_join
 from uptake.llm.texts import Words, bounds_of, plain_text, ranges, slices, text_slices
 from uptake.sources.storage import materialize
 
@@ -119,13 +119,15 @@ def paired_cells(fingerprints: DataFrame, max_distance: int, cell_size: int) ->
     cells = materialize(_cells(filed, pairs), "cells")
     near_cells = cells.toDF("segment", "near", "width", "near_cell", "near_members")
     spare_bits = max_distance - F.bit_count(F.col("value").bitwiseXOR(F.col("near")))
-    # The forest depends on the order of the pairs, and a task that is run again must repeat it.
-    return (
-        pairs.withColumn("cell", F.explode(F.expr("sequence(0L, shiftleft(1L, width) - 1)")))
-        .join(cells, ["segment", "value", "width", "cell"])
+    numbered = pairs.withColumn("cell", F.explode(F.expr("sequence(0L, shiftleft(1L, width) - 1)")))
+    reaching = (
+        merge_join(numbered, cells, ["segment", "value", "width", "cell"])
         .withColumn("near_cell", F.explode(_cells_within(spare_bits)))
         .where((F.col("value") != F.col("near")) | (F.col("cell") <= F.col("near_cell")))
-        .join(near_cells, ["segment", "near", "width", "near_cell"])
+    )
+    # The forest depends on the order of the pairs, and a task that is run again must repeat it.
+    return (
+        merge_join(reaching, near_cells, ["segment", "near", "width", "near_cell"])
         .repartition("value", "near", "cell", "near_cell")
         .sortWithinPartitions("value", "near", "cell", "near_cell", "segment")
         .select("members", "near_members")
@@ -158,7 +160,7 @@ def _with_group_leaders(
         F.min("key").alias("leader"), F.collect_set("lane").alias("lanes")
     )
     answers = groups.select("root", "leader", F.explode("lanes").alias("lane"))
-    return rooted.join(answers, ["root", "lane"])
+    return merge_join(rooted, answers, ["root", "lane"])
 
 
 def _fingerprints(texts: pa.Array, width: int) -> np.ndarray:
@@ -200,7 +202,7 @@ def _one_bit_apart(values: DataFrame, limits: list[int]) -> DataFrame:
         "wildcard", "variant", F.col("value").alias("near"), F.col("width").alias("near_width")
     )
     width = F.greatest("width", "near_width").alias("width")
-    matches = variants.where(hides_zero).join(ones, ["wildcard", "variant"])
+    matches = merge_join(variants.where(hides_zero), ones, ["wildcard", "variant"])
     return matches.select("segment", "value", "near", width)
 
 
