@@ -64,6 +64,17 @@ def test_packing_takes_odd_rows(spark):
     assert rows_of(firsts) == [row[:1] for row in ODD_ROWS]
 
 
+@pytest.mark.parametrize("stage", ["simhash_near_dedup", "substring_dedup"])
+def test_removing_repeats_broadcasts_no_table(spark, written_plans, stage):
+    last = executed_plan(STAGES[stage](spark, documents(spark, ODD_ROWS), ""))
+    assert not any("BroadcastExchange" in plan for plan in [*written_plans, last])
+
+
+def test_pieces_meet_their_places_in_a_shuffle(spark):
+    pieces = STAGES["best_fit_packing"](spark, documents(spark, ODD_ROWS), "")
+    assert "SortMergeJoin [serial#" in executed_plan(pieces)
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark):
     kept = STAGES["language_id"](spark, documents(spark, [(1, "word"), (2, "12"), (3, None)]), "")
     assert rows_of(kept.select("doc_id")) == [(1,)]

@@ -19,6 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from uptake.execution import broadcast_if_small, spread
 from uptake.llm.bin_search import pack_bins
 from uptake.llm.chunks import ChunkEncoder
+from uptake.llm.joins import merge_join
 from uptake.llm.texts import bounds_of, byte_view, cut_bytes, plain_text, ranges, text_slices
 from uptake.llm.vocabularies import read_vocabulary
 from uptake.sources.storage import materialize
@@ -99,7 +100,7 @@ def pack_pieces(
     places = dealt.groupBy("group").applyInArrow(
         lambda group: _place(group, capacity), "serial long, sequence_id long, offset long"
     )
-    return stored.join(places, "serial").select("row.*", "sequence_id", "offset")
+    return merge_join(stored, places, ["serial"]).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def drop_near_duplicates(
     leaders = keyed.where(F.col("key") == F.col("leader")).select(F.to_json("key").alias("key"))
     key = F.to_json(_row_key(id_col, text_col)).alias("key")
     rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return leaders.distinct().join(rows, "key").select("row.*")
+    return merge_join(leaders.distinct(), rows, ["key"]).select("row.*")
 
 
 def link_fingerprints(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.llm.factoring import Reference, window_hashes
+from uptake.llm.joins import merge_join
 from uptake.llm.texts import Words, bounds_of, byte_view, plain_text, slices
 from uptake.llm.window_directory import MAX_PAGES, find_routes
 from uptake.sources.storage import materialize
@@ -79,7 +80,7 @@ def remove_repeated_passages(
 
     own = F.when(~F.col("unnamed"), F.col("passages"))
     text = F.col("row")[text_col]
-    parsed = rows.join(references, "doc", "left").select(
+    parsed = merge_join(rows, references, ["doc"], "left").select(
         "row", parse(plain_text(text), F.coalesce(own, F.array())).alias("parsed")
     )
     result = F.col("parsed").withField("text", F.when(text.isNotNull(), F.col("parsed.text")))
@@ -113,12 +114,12 @@ def _references(
     )
     # Asking for whole rows lets this join share its shuffle of the texts with the final one.
     source = F.col("row").withField(text_col, plain_text(F.col("row")[text_col]))
-    blocks = rows.join(wanted, "doc").select(
+    blocks = merge_join(rows, wanted, ["doc"]).select(
         F.col("doc").alias("source"),
         F.inline(cut_blocks(source, F.when(~F.col("unnamed"), F.col("requests")))),
     )
     sent = blocks.select("source", "block", "passage", F.explode("lanes").alias("lane"))
-    delivered = dealt.join(sent, ["source", "block", "lane"])
+    delivered = merge_join(dealt, sent, ["source", "block", "lane"])
     return delivered.groupBy("doc").agg(F.collect_list("passage").alias("passages"))
 
 
