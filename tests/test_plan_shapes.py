@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, executed_plan, rows_of
 from uptake.execution import run_together, settings
 from uptake.insurance import REPLY_WAIT
-from uptake.operators.forest import ForestSettings, fit_forest, held_for_fitting, tune_bins
+from uptake.operators.forest import ForestSettings, fit_forest, held_for_fitting, predict, tune_bins
 from uptake.operators.ordering import Order, number_rows
 from uptake.operators.preparation import Recipe
 from uptake.operators.replies import label_from_replies, match_replies
+from uptake.operators.sampling import Sampling, class_weight, positive_share
 from uptake.operators.skew import hot_keys
 from uptake.operators.vectors import model_vector
-from uptake.plans import training
+from uptake.plans import experiments, training
 from uptake.queries import (
     balance,
     exports,
@@ -107,6 +108,30 @@ def test_a_profile_reads_the_text_of_an_export_once(spark, small_dir, monkeypatc
     assert n_read.value == lines.count()
 
 
+def test_folds_read_finished_vectors_scaled_by_their_own_bounds(spark, monkeypatch):
+    x = "CASE id WHEN 0 THEN 5000 ELSE id % 97 END AS x"
+    rows = spark.range(900).selectExpr("id", x, "int(pmod(hash(id), 97) < x) AS label")
+    recipe, small, plans = Recipe(("x",), scaled={"x": 200}), ForestSettings(trees=2, depth=2), []
+
+    def watched_fit(vectors, *args):
+        plans.append(executed_plan(vectors))
+        return fit_forest(vectors, *args)
+
+    monkeypatch.setattr(experiments, "fit_forest", watched_fit)
+    scores = experiments.cross_validate(rows, recipe, "id", "label", folds=3, settings=small)
+    with held_for_fitting(rows, "id", 900, small) as held:
+        for fold in range(3):
+            is_own = Sampling().fold("id", 3) == fold
+            others = held.where(~is_own)
+            weight = class_weight("label", positive_share(others, "label")).alias("weight")
+            derived = recipe.derive(held, recipe.fit_bounds(others))
+            vectors = derived.select("*", weight, model_vector(["x"]))
+            scored = predict(fit_forest(vectors.where(~is_own), small), vectors.where(is_own))
+            actual = dict(rows_of(scores.where(F.col("fold_no") == fold).select("id", "score")))
+            assert actual == pytest.approx(dict(rows_of(scored.select("id", "score"))), abs=1e-9)
+    assert len(plans) == 3 and not any(re.search(r"UDF|array", plan) for plan in plans)
+
+
 def test_all_candidates_are_validated_in_one_pass(spark):
     rows = spark.range(200).selectExpr("id", "id % 2 AS label", "1D AS weight")
     forest = fit_forest(rows.select("*", model_vector(["id"])), ForestSettings(trees=2))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.execution import run_together, small_frame
@@ -59,18 +59,30 @@ class Tuning(NamedTuple):
     best: ForestSettings
 
 
+def require_rows(n_rows: int) -> None:
+    """Refuse to train on nothing."""
+    if not n_rows:
+        raise ValueError("there are no usable labelled rows to train on")
+
+
 def held_for_fitting(
-    rows: DataFrame, key: str, n_rows: int, settings: ForestSettings = ForestSettings()
+    rows: DataFrame,
+    key: str,
+    n_rows: int,
+    settings: ForestSettings = ForestSettings(),
+    columns: Sequence[str | Column] = ("*",),
 ) -> AbstractContextManager[DataFrame]:
     """Spread about ``n_rows`` rows evenly in key order, and checkpoint them for a ``with`` block.
 
     A fit passes over its rows once per tree level, so even tasks repay the shuffle. MLlib samples
     by row position, so a fixed order makes the forest repeatable. A cache would not do: Spark
     takes a sample of shuffled rows to be unrepeatable, and aborts the fit if an executor is lost.
+
+    ``columns`` are what is saved. They are computed last, so vectors among them are never shuffled.
     """
-    if not n_rows:
-        raise ValueError("there are no usable labelled rows to train on")
-    return checkpointed(rows.repartition(settings.n_tasks(n_rows), key).sortWithinPartitions(key))
+    require_rows(n_rows)
+    ordered = rows.repartition(settings.n_tasks(n_rows), key).sortWithinPartitions(key)
+    return checkpointed(ordered.select(*columns))
 
 
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:

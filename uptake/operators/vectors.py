@@ -36,12 +36,16 @@ def pack(columns: Sequence[str | Column]) -> Column:
 
 
 def model_vector(
-    columns: Sequence[str], category_counts: Mapping[str, int] | None = None, into: str = VECTOR
+    columns: Sequence[str],
+    category_counts: Mapping[str, int] | None = None,
+    into: str = VECTOR,
+    values: Sequence[Column] | None = None,
 ) -> Column:
     """A dense MLlib vector whose metadata names the slots and marks the categorical ones.
 
     Trees split a marked slot by sets of codes instead of by a threshold. MLlib refuses empty
     vectors, so without columns the vector holds one constant, on which nothing can be learned.
+    ``values``, if given, fill the slots in place of the columns that name them.
     """
     if not columns:
         return array_to_vector(F.array(F.lit(0.0))).alias(into)
@@ -53,4 +57,4 @@ def model_vector(
         else:
             attributes.setdefault("numeric", []).append({"idx": slot, "name": name})
     metadata = {"ml_attr": {"num_attrs": len(columns), "attrs": attributes}}
-    return array_to_vector(pack(columns)).alias(into, metadata=metadata)
+    return array_to_vector(pack(values or columns)).alias(into, metadata=metadata)

@@ -18,6 +18,7 @@ from uptake.operators.forest import (
     fit_forest,
     held_for_fitting,
     predict,
+    require_rows,
     run_fits,
 )
 from uptake.operators.pca import Components
@@ -124,6 +125,7 @@ def cross_validate(
     """Score each row with bounds, weights and a forest that were fitted on the other folds.
 
     The rows are read twice: for the totals of each fold, and to lay them out for all the fits.
+    Vectors are built once, in the second pass, and folds with equal bounds share theirs.
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")
@@ -132,16 +134,22 @@ def cross_validate(
     ranges = [F.struct(F.min(name), F.max(name)).alias(name) for name in recipe.scaled]
     totals = folded.groupBy("fold_no").agg(*prevalence_aggregates("label"), *ranges).collect()
     n_rows = sum(total.n_rows for total in totals)
+    require_rows(n_rows)
+    others = [[total for total in totals if total.fold_no != fold] for fold in range(folds)]
+    bounds, weights = zip(*(_pooled(pool, recipe) for pool in others))
+    names = [f"_features_{bounds.index(own)}" for own in bounds]
+    columns = [key, "label", "fold_no"]
+    for name, own in dict(zip(names, bounds)).items():
+        derived = [recipe.expression(feature, own) for feature in recipe.outputs]
+        columns.append(model_vector(recipe.outputs, into=name, values=derived))
 
     def score_fold(held: DataFrame, fold: int) -> DataFrame:
-        bounds, weight = _pooled([total for total in totals if total.fold_no != fold], recipe)
-        columns = (key, "label", "fold_no", weight, model_vector(recipe.outputs))
-        vectors = recipe.derive(held, bounds).select(*columns)
-        forest = fit_forest(vectors.where(F.col("fold_no") != fold), settings)
+        vectors = held.select(key, "label", "fold_no", weights[fold], names[fold])
+        forest = fit_forest(vectors.where(F.col("fold_no") != fold), settings, names[fold])
         scored = predict(forest, vectors.where(F.col("fold_no") == fold))
         return scored.select(key, "label", "fold_no", "score", "prediction")
 
-    with held_for_fitting(folded, key, n_rows, settings) as held:
+    with held_for_fitting(folded, key, n_rows, settings, columns) as held:
         fits = [partial(score_fold, held, fold) for fold in range(folds)]
         scores = reduce(DataFrame.union, run_fits(rows.sparkSession, fits, n_rows))
         return materialize(scores, "folds")
