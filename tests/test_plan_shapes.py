@@ -14,7 +14,7 @@ from uptake.operators.forest import ForestSettings, fit_forest, held_for_fitting
 from uptake.operators.ordering import Order, number_rows
 from uptake.operators.preparation import Recipe
 from uptake.operators.replies import label_from_replies, match_replies
-from uptake.operators.sampling import Sampling, class_weight, positive_share
+from uptake.operators.sampling import FIT, Sampling, class_weight, positive_share
 from uptake.operators.skew import hot_keys
 from uptake.operators.vectors import model_vector
 from uptake.plans import experiments, training
@@ -157,6 +157,28 @@ def test_the_baseline_waits_for_its_turn_among_the_candidates(spark, monkeypatch
         run_together(spark, [trainer.baseline, trainer.tuned])
 
 
+def test_candidates_share_one_local_copy_of_their_rows_in_the_same_order(spark, monkeypatch):
+    rows, seen = spark.range(12_000).selectExpr("id", "id AS x", "int(id > 9000) AS y"), []
+    sets = training.prepare_training(rows, Recipe(("x",)), "id", "y")
+    forest = fit_forest(sets.training, ForestSettings(trees=2, depth=1))
+
+    def in_order(vectors):
+        return vectors.select(F.spark_partition_id(), "label", "features", "weight").collect()
+
+    def watched_fit(vectors, _):
+        level = vectors.storageLevel
+        seen.append((level.useDisk, level.useMemory, in_order(vectors)))
+        return forest
+
+    monkeypatch.setattr(training, "fit_forest", watched_fit)
+    with sets.trainer() as trainer:
+        fitting = in_order(trainer.training.where(sets.sampling.tuning_side("id") == FIT))
+        trainer.tuned()
+        assert seen[10:] == [(False, False, in_order(trainer.training))]
+    assert [fit == (True, False, fitting) for fit in seen[:10]] == [True] * 10
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_numbered_rows_can_be_written_without_another_shuffle(spark):
     rows = spark.range(4_000, numPartitions=3).selectExpr("hash(id) AS key", "id % 2 AS g")
     numbered = number_rows(rows, Order.of(rows, "key"), partition_in_order=True, n=["g"])

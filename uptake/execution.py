@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,9 +15,11 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for one block. Lost partitions are computed again."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

@@ -4,19 +4,20 @@ Training rows have the columns ``label``, ``features`` and ``weight``.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.execution import run_together, small_frame
+from uptake.execution import cached, run_together, small_frame
 from uptake.functions.metrics import balanced_accuracy, confusion_aggregates
 from uptake.functions.randomness import DEFAULT_SEED
 from uptake.operators.vectors import VECTOR
@@ -85,6 +86,18 @@ def held_for_fitting(
     return checkpointed(ordered.select(*columns))
 
 
+@contextmanager
+def shared_by_fits(held: DataFrame) -> Iterator[DataFrame]:
+    """Copy checkpointed rows to the executors' disks, for several fits in a ``with`` block.
+
+    Each fit reads its input three times, and a checkpoint is decoded row by row. The copy keeps
+    tasks and order, and leaves the memory to MLlib's binned rows.
+    """
+    with cached(held, StorageLevel.DISK_ONLY):
+        held.count()
+        yield held
+
+
 def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     """How many fits on about ``n_rows`` rows each may run side by side.
 

@@ -20,6 +20,7 @@ from uptake.operators.forest import (
     fits_at_once,
     held_for_fitting,
     predict,
+    shared_by_fits,
     tune_bins,
 )
 from uptake.operators.preparation import Preparation, Recipe
@@ -126,7 +127,8 @@ class Trainer:
         is_fit = self.sets.sampling.tuning_side(self.sets.key) == FIT
         fitting, validation = self.training.where(is_fit), self.training.where(~is_fit)
         candidates = bin_candidates(centre or self.settings.bins)
-        tuning = tune_bins(partial(self._in_turn, fitting), validation, candidates, self.settings)
+        with shared_by_fits(fitting.drop(self.sets.key)) as rows:
+            tuning = tune_bins(partial(self._in_turn, rows), validation, candidates, self.settings)
         return self._fit(tuning.best)._replace(candidates=tuning.candidates)
 
     def _in_turn(self, rows: DataFrame, settings: ForestSettings) -> Forest:
