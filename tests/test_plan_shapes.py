@@ -8,13 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, executed_plan, rows_of
-from uptake.execution import run_together, settings
+from uptake.execution import run_together, settings, storage_memory
 from uptake.insurance import REPLY_WAIT
-from uptake.operators.forest import ForestSettings, fit_forest, held_for_fitting, predict, tune_bins
+from uptake.operators.forest import (
+    ForestSettings,
+    fit_forest,
+    fits_at_once,
+    held_for_fitting,
+    predict,
+    tune_bins,
+)
 from uptake.operators.ordering import Order, number_rows
 from uptake.operators.preparation import Recipe
 from uptake.operators.replies import label_from_replies, match_replies
-from uptake.operators.sampling import FIT, Sampling, class_weight, positive_share
+from uptake.operators.sampling import FIT, TRAINING, Sampling, class_weight, positive_share
 from uptake.operators.skew import hot_keys
 from uptake.operators.vectors import model_vector
 from uptake.plans import experiments, training
@@ -132,6 +139,43 @@ def test_folds_read_finished_vectors_scaled_by_their_own_bounds(spark, monkeypat
     assert len(plans) == 3 and not any(re.search(r"UDF|array", plan) for plan in plans)
 
 
+@pytest.mark.parametrize(
+    ("gigabytes", "trees", "n_features", "expected"),
+    [(0, 20, 9, 1), (4, 20, 9, 1), (8, 20, 9, 2), (8, 100, 9, 1), (8, 20, 90, 1), (64, 20, 9, 4)],
+)
+def test_large_fits_overlap_as_far_as_memory_allows(
+    spark, monkeypatch, gigabytes, trees, n_features, expected
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr("uptake.operators.forest.storage_memory", lambda _: gigabytes * 10**9)
+    assert fits_at_once(spark, 10_000_000, ForestSettings(trees).row_bytes(n_features)) == expected
+
+
+def test_storage_memory_is_a_part_of_the_heap(spark):
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    assert heap / 4 < storage_memory(spark) < heap
+
+
+def test_each_feature_set_is_fitted_from_a_copy_of_its_own_vectors(spark, monkeypatch):
+    rows = spark.range(9_000).selectExpr("id", "id AS a", "id div 7 AS b", "int(id > 6000) AS y")
+    small, seen = ForestSettings(trees=2, depth=1), {}
+
+    def watched_fit(vectors, shape, name):
+        held = [column for column, kind in vectors.dtypes if kind == "vector"]
+        in_order = vectors.select(F.spark_partition_id(), name).collect()
+        seen[name] = (held, vectors.storageLevel.useDisk, in_order)
+        return fit_forest(vectors, shape, name)
+
+    monkeypatch.setattr(experiments, "fit_forest", watched_fit)
+    experiments.compare_feature_sets(rows, Recipe(("a", "b")), "id", "y", 1, settings=small)
+    assert [fit[:2] == ([name], True) for name, fit in seen.items()] == [True] * 4
+    side = rows.where(Sampling().side("id") == TRAINING)
+    with held_for_fitting(side, "id", side.count(), small) as held:
+        expected = held.select(F.spark_partition_id(), model_vector(["a", "b"])).collect()
+    assert [seen[name][2] == expected for name in ("coded", "derived", "selected")] == [True] * 3
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_all_candidates_are_validated_in_one_pass(spark):
     rows = spark.range(200).selectExpr("id", "id % 2 AS label", "1D AS weight")
     forest = fit_forest(rows.select("*", model_vector(["id"])), ForestSettings(trees=2))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from statistics import median_low
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -47,6 +48,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def storage_memory(spark: SparkSession) -> int:
+    """The bytes of heap that the present executors together can spend on cached rows."""
+    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    sizes = [process.totalOnHeapStorageMemory() for process in processes] or [0]
+    # The application's own process is listed too, but it runs tasks only in local mode.
+    return median_low(sizes) * (1 if is_local(spark) else len(sizes) - 1)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

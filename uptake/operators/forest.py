@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.execution import cached, run_together, small_frame
+from uptake.execution import cached, run_together, small_frame, storage_memory
 from uptake.functions.metrics import balanced_accuracy, confusion_aggregates
 from uptake.functions.randomness import DEFAULT_SEED
 from uptake.operators.vectors import VECTOR
@@ -28,7 +28,9 @@ Forest = RandomForestClassificationModel
 # A table of one full task's rows is cut into this many extra tasks.
 EXTRA_TASKS = 14
 # At most this many fits run side by side, on at most this many rows per core together.
-MAX_FITS_AT_ONCE, MAX_ROWS_PER_CORE = 6, 1_000_000
+MAX_FITS_AT_ONCE, MAX_ROWS_PER_CORE = 6, 5_000_000
+# Together they may fill this share of the executors' storage memory.
+MAX_MEMORY_SHARE = 2 / 3
 # Declaring both classes saves MLlib a pass, and keeps class 1 in models that never saw it.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -52,6 +54,10 @@ class ForestSettings:
         full_tasks = n_rows / self.task_rows
         return math.ceil(full_tasks + EXTRA_TASKS * math.sqrt(full_tasks))
 
+    def row_bytes(self, n_features: int) -> int:
+        """About what a fit caches per row: four objects, a bin per feature, a count per tree."""
+        return 112 + 4 * (n_features + self.trees)
+
 
 class Tuning(NamedTuple):
     """The validation result of each candidate, and the settings of the best one."""
@@ -88,7 +94,7 @@ def held_for_fitting(
 
 @contextmanager
 def shared_by_fits(held: DataFrame) -> Iterator[DataFrame]:
-    """Copy checkpointed rows to the executors' disks, for several fits in a ``with`` block.
+    """Copy checkpointed rows to the executors' disks, for the fits in a ``with`` block.
 
     Each fit reads its input three times, and a checkpoint is decoded row by row. The copy keeps
     tasks and order, and leaves the memory to MLlib's binned rows.
@@ -98,19 +104,20 @@ def shared_by_fits(held: DataFrame) -> Iterator[DataFrame]:
         yield held
 
 
-def fits_at_once(spark: SparkSession, n_rows: int) -> int:
-    """How many fits on about ``n_rows`` rows each may run side by side.
+def fits_at_once(spark: SparkSession, n_rows: int, row_bytes: int) -> int:
+    """How many fits may run side by side if each caches about ``n_rows`` rows of ``row_bytes``.
 
-    Small fits leave cores idle between their stages. Large ones take turns, as each keeps its own
-    binned copy of the rows in the executors' memory.
+    A fit on its own leaves cores idle at the end of every stage. Fits take turns once their binned
+    copies of the rows would crowd each other out of the executors' memory.
     """
-    room = MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(1, n_rows)
-    return max(1, min(MAX_FITS_AT_ONCE, room))
+    by_cores = MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    by_memory = int(MAX_MEMORY_SHARE * storage_memory(spark) / row_bytes)
+    return max(1, min(MAX_FITS_AT_ONCE, min(by_cores, by_memory) // max(1, n_rows)))
 
 
-def run_fits(spark: SparkSession, fits: Sequence[Callable], n_rows: int) -> list:
-    """Run fits on about ``n_rows`` rows each, and return their results in order."""
-    return run_together(spark, fits, fits_at_once(spark, n_rows))
+def run_fits(spark: SparkSession, fits: Sequence[Callable], n_rows: int, row_bytes: int) -> list:
+    """Run as many fits side by side as ``fits_at_once`` allows; return their results in order."""
+    return run_together(spark, fits, fits_at_once(spark, n_rows, row_bytes))
 
 
 def fit_forest(

@@ -20,6 +20,7 @@ from uptake.operators.forest import (
     predict,
     require_rows,
     run_fits,
+    shared_by_fits,
 )
 from uptake.operators.pca import Components
 from uptake.operators.preparation import Recipe
@@ -63,7 +64,8 @@ def compare_imbalance_handling(
             "both": oversample(weighted, key, "label", sampling),
         }
         fits = [partial(fit_forest, training, settings) for training in variants.values()]
-        forests = dict(zip(variants, run_fits(rows.sparkSession, fits, totals.n_rows)))
+        row_bytes = settings.row_bytes(len(recipe.outputs))
+        forests = dict(zip(variants, run_fits(rows.sparkSession, fits, totals.n_rows, row_bytes)))
     return _scoreboard(forests, vectors.where(~is_training), "variant_name", totals.n_rows)
 
 
@@ -78,7 +80,8 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Check forests on the coded, the derived, the selected and the projected features.
 
-    Bounds, selection, components and weights are all learned from the training side.
+    Bounds, selection, components and weights are all learned from the training side. Only the
+    coded columns are shuffled and checkpointed; each fit reads a copy of its own vectors alone.
     """
     spark = rows.sparkSession
     labelled, is_training = rows.withColumnRenamed(label, "label"), sampling.side(key) == TRAINING
@@ -101,13 +104,25 @@ def compare_feature_sets(
         "selected": [derived[slot] for slot in slots],
         "projected": principal.names,
     }
-    packed = [model_vector(columns, into=name) for name, columns in feature_sets.items()]
-    vectors = principal.project(extended, derived).select(key, "label", weight, *packed)
-    with held_for_fitting(vectors.where(is_training), key, n_training, settings) as training:
-        fits = [partial(fit_forest, training, settings, name) for name in feature_sets]
-        forests = dict(zip(feature_sets, run_fits(spark, fits, n_training)))
 
-    board = _scoreboard(forests, vectors.where(~is_training), "feature_set", n_training)
+    def vectors(side: DataFrame, *names: str) -> DataFrame:
+        projected = principal.project(side.withColumns(derivations), derived)
+        packed = [model_vector(feature_sets[name], into=name) for name in names]
+        return projected.select("label", weight, *packed)
+
+    def fit(training: DataFrame, name: str) -> Forest:
+        # Without its name, a set would share the copy of an equal one, and lose it with that fit.
+        with shared_by_fits(vectors(training, name).withColumn("feature_set", F.lit(name))) as own:
+            return fit_forest(own, settings, name)
+
+    coded = labelled.where(is_training).select(*dict.fromkeys([key, "label", *recipe.inputs]))
+    with held_for_fitting(coded, key, n_training, settings) as training:
+        fits = [partial(fit, training, name) for name in feature_sets]
+        row_bytes = settings.row_bytes(len(recipe.inputs))
+        forests = dict(zip(feature_sets, run_fits(spark, fits, n_training, row_bytes)))
+
+    check = vectors(labelled.where(~is_training), *feature_sets)
+    board = _scoreboard(forests, check, "feature_set", n_training)
     widths = F.map_from_arrays(F.lit(list(feature_sets)), F.lit([*map(len, feature_sets.values())]))
     n_features = widths[F.col("feature_set")].alias("n_features")
     return board.select("feature_set", n_features, *board.columns[1:])
@@ -151,7 +166,8 @@ def cross_validate(
 
     with held_for_fitting(folded, key, n_rows, settings, columns) as held:
         fits = [partial(score_fold, held, fold) for fold in range(folds)]
-        scores = reduce(DataFrame.union, run_fits(rows.sparkSession, fits, n_rows))
+        row_bytes = settings.row_bytes(len(recipe.outputs))
+        scores = reduce(DataFrame.union, run_fits(rows.sparkSession, fits, n_rows, row_bytes))
         return materialize(scores, "folds")
 
 

@@ -65,7 +65,8 @@ class TrainingSets:
         """Checkpoint the training side for the fits that are made within a ``with`` block."""
         n_rows = self.preparation.n_rows
         with held_for_fitting(self.training, self.key, n_rows, settings) as training:
-            turns = Semaphore(fits_at_once(training.sparkSession, n_rows))
+            row_bytes = settings.row_bytes(len(self.feature_names))
+            turns = Semaphore(fits_at_once(training.sparkSession, n_rows, row_bytes))
             yield Trainer(self, training, settings, turns)
 
     def _side(self, side: str) -> DataFrame:
