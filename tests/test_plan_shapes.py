@@ -201,6 +201,21 @@ def test_the_baseline_waits_for_its_turn_among_the_candidates(spark, monkeypatch
         run_together(spark, [trainer.baseline, trainer.tuned])
 
 
+@pytest.mark.parametrize(
+    ("fit_on", "oversampling", "expected"),
+    [("all", 0.15, 3), ("training", 0.15, 3), ("training", 4.0, 1)],
+)
+def test_turns_follow_the_rows_that_a_fit_holds(spark, monkeypatch, fit_on, oversampling, expected):
+    rows = spark.range(10_000).selectExpr("id", "id % 9 AS x", "id % 2 AS y")
+    sampling = Sampling(oversampling=oversampling)
+    sets = training.prepare_training(rows, Recipe(("x",)), "id", "y", sampling, fit_on)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr("uptake.operators.forest.MAX_ROWS_PER_CORE", 25_000)
+    with sets.trainer() as trainer:
+        assert sum(trainer.turns.acquire(blocking=False) for _ in range(10)) == expected
+        assert sets.n_training == pytest.approx(trainer.training.count(), rel=0.03)
+
+
 def test_candidates_share_one_local_copy_of_their_rows_in_the_same_order(spark, monkeypatch):
     rows, seen = spark.range(12_000).selectExpr("id", "id AS x", "int(id > 9000) AS y"), []
     sets = training.prepare_training(rows, Recipe(("x",)), "id", "y")

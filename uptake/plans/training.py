@@ -37,13 +37,15 @@ class TrainingSets:
     """Prepared rows and the preparation behind them.
 
     ``rows`` has one row per input row, with the key, ``label``, the selected features both as
-    columns and as the vector ``features``, ``weight``, ``side`` and ``copies``.
+    columns and as the vector ``features``, ``weight``, ``side`` and ``copies``. ``fit_on`` names
+    the rows that the preparation was learned from.
     """
 
     rows: DataFrame
     key: str
     preparation: Preparation
     sampling: Sampling
+    fit_on: Literal["training", "all"] = "training"
 
     @property
     def feature_names(self) -> tuple[str, ...]:
@@ -55,6 +57,12 @@ class TrainingSets:
         """The key, label, features and weight of the training side, each row once per copy."""
         return repeat_rows(self._side(TRAINING), F.col("copies")).drop("copies", "copy_no")
 
+    @property
+    def n_training(self) -> int:
+        """The expected number of rows in ``training``, which takes no pass over them."""
+        n_rows = self.preparation.n_rows + self.sampling.oversampling * self.preparation.positives
+        return round(n_rows * (self.sampling.training_share if self.fit_on == "all" else 1))
+
     @property
     def check(self) -> DataFrame:
         """The same columns for the check side, which has no copies."""
@@ -66,7 +74,7 @@ class TrainingSets:
         n_rows = self.preparation.n_rows
         with held_for_fitting(self.training, self.key, n_rows, settings) as training:
             row_bytes = settings.row_bytes(len(self.feature_names))
-            turns = Semaphore(fits_at_once(training.sparkSession, n_rows, row_bytes))
+            turns = Semaphore(fits_at_once(training.sparkSession, self.n_training, row_bytes))
             yield Trainer(self, training, settings, turns)
 
     def _side(self, side: str) -> DataFrame:
@@ -95,7 +103,7 @@ def prepare_training(
     preparation = Preparation.fit(fitted, recipe, "label", max_p_value)
     prepared = preparation.transform(labelled)
     balanced = balance(prepared, key, "label", preparation.positive_share, sampling)
-    return TrainingSets(balanced, key, preparation, sampling)
+    return TrainingSets(balanced, key, preparation, sampling, fit_on)
 
 
 class Trained(NamedTuple):
