@@ -16,6 +16,7 @@ from uptake.operators.forest import (
     fits_at_once,
     held_for_fitting,
     predict,
+    shared_by_fits,
     tune_bins,
 )
 from uptake.operators.ordering import Order, number_rows
@@ -57,6 +58,22 @@ def counting_reads(rows):
     return rows.mapInArrow(count, rows.schema), n_read
 
 
+def filled_copies(spark):
+    """The plan behind each cache that holds rows on disk, by its id."""
+    caches = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+    return {cache.id(): cache.name() for cache in caches if cache.diskSize()}
+
+
+def checked_copies_since(spark, earlier):
+    """For each copy filled since ``earlier``, whether its rows have passed the checks of a fit."""
+    copies = filled_copies(spark)
+    return ["raise_error" in copies[number] for number in copies.keys() - earlier.keys()]
+
+
+def trees_of(forest):
+    return forest.toDebugString.partition("\n")[2]
+
+
 def shuffles(plan):
     return len(re.findall(r"\bExchange (?:hash|range|Single|RoundRobin)", plan))
 
@@ -238,6 +255,33 @@ def test_candidates_share_one_local_copy_of_their_rows_in_the_same_order(spark,
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+@pytest.mark.parametrize("vector", ["features", "projected"])
+def test_shared_rows_are_checked_once_for_all_fits(spark, vector):
+    rows = spark.range(600, numPartitions=3).selectExpr(
+        "id", "int(pmod(hash(id), 600) < id) AS label", "id % 3 / 2 AS weight"
+    )
+    watched, n_read = counting_reads(rows)
+    vectors, earlier = watched.select("*", model_vector(["id"], into=vector)), filled_copies(spark)
+    shapes = [ForestSettings(trees=2, depth=2, bins=bins) for bins in (20, 21)]
+    with shared_by_fits(vectors, vector) as shared:
+        forests = [trees_of(fit_forest(shared, shape, vector)) for shape in shapes]
+        assert (checked_copies_since(spark, earlier), n_read.value) == ([True], 600)
+    assert forests == [trees_of(fit_forest(vectors, shape, vector)) for shape in shapes]
+
+
+@pytest.mark.parametrize(
+    ("column", "value", "fault"),
+    [("label", 2, "Labels"), ("weight", float("inf"), "Weights"), ("x", float("nan"), "values")],
+)
+def test_unfit_rows_are_refused_before_they_are_shared(spark, column, value, fault):
+    rows = spark.range(9).selectExpr("id AS x", "id % 2 AS label", "1D AS weight")
+    spoiled = rows.withColumn(column, F.when(F.col("x") == 4, value).otherwise(F.col(column)))
+    vectors = spoiled.select("*", model_vector(["x"]))
+    with pytest.raises(Exception, match=f"{fault} MUST"), shared_by_fits(vectors):
+        pass
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_numbered_rows_can_be_written_without_another_shuffle(spark):
     rows = spark.range(4_000, numPartitions=3).selectExpr("hash(id) AS key", "id % 2 AS g")
     numbered = number_rows(rows, Order.of(rows, "key"), partition_in_order=True, n=["g"])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from uptake.execution import cached, run_together, small_frame, storage_memory
 from uptake.functions.metrics import balanced_accuracy, confusion_aggregates
 from uptake.functions.randomness import DEFAULT_SEED
+from uptake.operators.fit_input import checked_input, fit_input
 from uptake.operators.vectors import VECTOR
 from uptake.sources.storage import checkpointed
 
@@ -31,8 +32,6 @@ EXTRA_TASKS = 14
 MAX_FITS_AT_ONCE, MAX_ROWS_PER_CORE = 6, 5_000_000
 # Together they may fill this share of the executors' storage memory.
 MAX_MEMORY_SHARE = 2 / 3
-# Declaring both classes saves MLlib a pass, and keeps class 1 in models that never saw it.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -93,15 +92,17 @@ def held_for_fitting(
 
 
 @contextmanager
-def shared_by_fits(held: DataFrame) -> Iterator[DataFrame]:
-    """Copy checkpointed rows to the executors' disks, for the fits in a ``with`` block.
+def shared_by_fits(held: DataFrame, vector: str = VECTOR) -> Iterator[DataFrame]:
+    """Check checkpointed rows once and keep them on the executors' disks for a block's fits.
 
-    Each fit reads its input three times, and a checkpoint is decoded row by row. The copy keeps
-    tasks and order, and leaves the memory to MLlib's binned rows.
+    Each fit reads its input three times, and would decode it and check every slot each time. The
+    copy keeps tasks and order, and leaves the memory to MLlib's binned rows.
     """
-    with cached(held, StorageLevel.DISK_ONLY):
-        held.count()
-        yield held
+    with cached(checked_input(held, vector), StorageLevel.DISK_ONLY) as checked:
+        checked.count()
+        # This plain copy is filled only if a reader cannot use the checked one.
+        with cached(held, StorageLevel.DISK_ONLY):
+            yield held
 
 
 def fits_at_once(spark: SparkSession, n_rows: int, row_bytes: int) -> int:
@@ -124,9 +125,6 @@ def fit_forest(
     training: DataFrame, settings: ForestSettings = ForestSettings(), vector: str = VECTOR
 ) -> Forest:
     """Fit one forest on the given vector column."""
-    # Class weights are all 0 when only one class occurs; such a forest should predict that class.
-    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(1.0)
-    label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
     classifier = RandomForestClassifier(
         featuresCol=vector,
         weightCol="weight",
@@ -136,7 +134,7 @@ def fit_forest(
         impurity="gini",
         seed=settings.seed,
     )
-    return classifier.fit(training.select(label, vector, weight.alias("weight")))
+    return classifier.fit(fit_input(training, vector))
 
 
 def predict(forest: Forest, rows: DataFrame) -> DataFrame:

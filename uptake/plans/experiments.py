@@ -112,7 +112,8 @@ def compare_feature_sets(
 
     def fit(training: DataFrame, name: str) -> Forest:
         # Without its name, a set would share the copy of an equal one, and lose it with that fit.
-        with shared_by_fits(vectors(training, name).withColumn("feature_set", F.lit(name))) as own:
+        named = vectors(training, name).withColumn("feature_set", F.lit(name))
+        with shared_by_fits(named, name) as own:
             return fit_forest(own, settings, name)
 
     coded = labelled.where(is_training).select(*dict.fromkeys([key, "label", *recipe.inputs]))
