@@ -2,6 +2,7 @@
 
 import re
 import time
+from contextlib import nullcontext
 from threading import Lock
 
 import pytest
@@ -22,7 +23,14 @@ from uptake.operators.forest import (
 from uptake.operators.ordering import Order, number_rows
 from uptake.operators.preparation import Recipe
 from uptake.operators.replies import label_from_replies, match_replies
-from uptake.operators.sampling import FIT, TRAINING, Sampling, class_weight, positive_share
+from uptake.operators.sampling import (
+    FIT,
+    TRAINING,
+    Sampling,
+    class_weight,
+    oversample,
+    positive_share,
+)
 from uptake.operators.skew import hot_keys
 from uptake.operators.vectors import model_vector
 from uptake.plans import experiments, training
@@ -282,6 +290,28 @@ def test_unfit_rows_are_refused_before_they_are_shared(spark, column, value, fau
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_each_imbalance_variant_reads_the_training_side_once(spark, monkeypatch):
+    rows = spark.range(3_000).selectExpr("id", "id AS x", "int(pmod(hash(id), 5000) < id) AS label")
+    small, side = ForestSettings(trees=2, depth=2), rows.where(Sampling().side("id") == TRAINING)
+    weight = class_weight("label", positive_share(side, "label")).alias("weight")
+    watched, n_read = counting_reads(side.coalesce(2))
+    weighted, fitted = watched.select("id", "label", weight, model_vector(["x"])), []
+
+    def watched_fit(*args):
+        fitted.append(forest := fit_forest(*args))
+        return forest
+
+    monkeypatch.setattr(experiments, "held_for_fitting", lambda *_: nullcontext(weighted))
+    monkeypatch.setattr(experiments, "fit_forest", watched_fit)
+    experiments.compare_imbalance_handling(rows, Recipe(("x",)), "id", "label", settings=small)
+    assert n_read.value == 4 * side.count()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    variants = [weighted, weighted.withColumn("weight", F.lit(1.0))]
+    variants += [oversample(variant, "id", "label") for variant in variants]
+    direct = [fit_forest(variant, small) for variant in variants]
+    assert sorted(map(trees_of, fitted)) == sorted(map(trees_of, direct))
+
+
 def test_numbered_rows_can_be_written_without_another_shuffle(spark):
     rows = spark.range(4_000, numPartitions=3).selectExpr("hash(id) AS key", "id % 2 AS g")
     numbered = number_rows(rows, Order.of(rows, "key"), partition_in_order=True, n=["g"])

@@ -45,7 +45,8 @@ def compare_imbalance_handling(
 ) -> DataFrame:
     """Check forests trained with class weights, with oversampling, with both and with neither.
 
-    All four get the same features, derived from all rows.
+    All four get the same features, derived from all rows. Each variant's rows are drawn and
+    checked once, instead of in every pass that its fit makes over them.
     """
     labelled, is_training = rows.withColumnRenamed(label, "label"), sampling.side(key) == TRAINING
     training_labels = F.when(is_training, F.col("label"))
@@ -55,6 +56,11 @@ def compare_imbalance_handling(
     weight = class_weight("label", totals.share or 0.0).alias("weight")
     derived = recipe.derive(labelled, bounds)
     vectors = derived.select(key, "label", weight, model_vector(recipe.outputs))
+
+    def fit(training: DataFrame) -> Forest:
+        with shared_by_fits(training.drop(key)) as own:
+            return fit_forest(own, settings)
+
     with held_for_fitting(vectors.where(is_training), key, totals.n_rows, settings) as weighted:
         plain = weighted.withColumn("weight", F.lit(1.0))
         variants = {
@@ -63,7 +69,7 @@ def compare_imbalance_handling(
             "oversampling": oversample(plain, key, "label", sampling),
             "both": oversample(weighted, key, "label", sampling),
         }
-        fits = [partial(fit_forest, training, settings) for training in variants.values()]
+        fits = [partial(fit, training) for training in variants.values()]
         row_bytes = settings.row_bytes(len(recipe.outputs))
         forests = dict(zip(variants, run_fits(rows.sparkSession, fits, totals.n_rows, row_bytes)))
     return _scoreboard(forests, vectors.where(~is_training), "variant_name", totals.n_rows)
