@@ -312,6 +312,26 @@ def test_each_imbalance_variant_reads_the_training_side_once(spark, monkeypatch)
     assert sorted(map(trees_of, fitted)) == sorted(map(trees_of, direct))
 
 
+def test_a_forest_tuned_on_checked_rows_exports_the_same_nodes(spark, monkeypatch):
+    rows = spark.range(900).selectExpr("id", "id AS x", "int(pmod(hash(id), 900) < id) AS y")
+    sets = training.prepare_training(rows, Recipe(("x",)), "id", "y")
+    earlier, copies = filled_copies(spark), []
+
+    def watched_tuning(*args):
+        tuning = tune_bins(*args)
+        copies.append(checked_copies_since(spark, earlier))
+        return tuning
+
+    monkeypatch.setattr(training, "tune_bins", watched_tuning)
+    with sets.trainer(ForestSettings(trees=2, depth=2)) as trainer:
+        shared = trainer.tuned()
+        assert copies == [[True]]
+        monkeypatch.setattr(training, "shared_by_fits", nullcontext)
+        direct = trainer.tuned()
+    assert_same_rows(shared.candidates, direct.candidates)
+    assert_same_rows(shared.model.export(spark), direct.model.export(spark))
+
+
 def test_numbered_rows_can_be_written_without_another_shuffle(spark):
     rows = spark.range(4_000, numPartitions=3).selectExpr("hash(id) AS key", "id % 2 AS g")
     numbered = number_rows(rows, Order.of(rows, "key"), partition_in_order=True, n=["g"])
